@@ -1,0 +1,30 @@
+"""Submit independent Spark actions side by side, so that small ones share the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run the actions concurrently under the caller's job group, and return results by name.
+
+    All of them have ended by the time the first failure is raised, so no write outlives the call.
+    """
+
+    def in_callers_context(action: Callable[[], Result]) -> Callable[[], Result]:
+        inherit = inheritable_thread_target(spark)
+        # With thread pinning switched off, PySpark hands back its argument, not a decorator.
+        return action if inherit is spark else inherit(action)
+
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = {name: pool.submit(in_callers_context(run)) for name, run in actions.items()}
+    return {name: future.result() for name, future in futures.items()}

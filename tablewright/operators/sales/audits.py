@@ -1,0 +1,130 @@
+"""Checks on what resolving by name alone does to the sales data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions import text
+from tablewright.functions.rounding import exact_price
+from tablewright.operators.components import connected_components
+from tablewright.operators.constraints import union_all
+from tablewright.operators.joins import lookup
+from tablewright.operators.sales import export
+from tablewright.operators.sales.normalize import IDENTITY, mentions
+from tablewright.operators.sales.warehouse import NAME_FIELDS
+from tablewright.operators.shaping import compute_once
+from tablewright.sources.scratch import materialize
+
+_AMBIGUOUS_DIMENSIONS = ("Country", "Customer", "ProductCategory", "Product")
+_NAME = ["FirstName", "LastName", "CountryID"]
+_HOME = ["Address", "City", "CountryID"]
+
+
+def name_conflicts(good: DataFrame) -> DataFrame:
+    """Names that stand for several dimension rows, of which a lookup silently picks one.
+
+    ``version_count`` is the number of such rows, and ``line_count`` that of the lines affected.
+    """
+
+    def versions_of(dimension: str) -> DataFrame:
+        name, *details = IDENTITY[dimension]
+        # No field can hold a tab, so joining with one keeps different versions different.
+        return mentions(good, dimension).select(
+            F.lit(dimension).alias("dimension"),
+            F.col(name).alias("natural_key"),
+            F.concat_ws("\t", *details).alias("version"),
+        )
+
+    def lines_of(dimension: str) -> DataFrame:
+        name = F.col(NAME_FIELDS[dimension])
+        if dimension in ("ProductCategory", "Product"):
+            name = F.explode(F.array_distinct(F.split(name, ";")))
+        return good.select(
+            F.lit(dimension).alias("dimension"),
+            name.alias("natural_key"),
+            F.lit(None).cast("string").alias("version"),
+        )
+
+    key = ["dimension", "natural_key"]
+    rows = union_all(
+        part(dimension) for part in (versions_of, lines_of) for dimension in _AMBIGUOUS_DIMENSIONS
+    )
+    return (
+        rows.groupBy(*key, "version")
+        .count()
+        .groupBy(*key)
+        .agg(
+            F.count("version").alias("version_count"),
+            F.sum(F.when(F.col("version").isNull(), F.col("count"))).alias("line_count"),
+        )
+        .where(F.col("version_count") > 1)
+    )
+
+
+def price_drift(good: DataFrame) -> DataFrame:
+    """Each product's revenue at its lines' own prices against that at the price a load keeps.
+
+    A load links all orders of a name to its highest ID, which is the greatest price text.
+    """
+    lists = ["ProductName", "ProductUnitPrice", "QuantityOrdered"]
+    positions = export.unpack(
+        compute_once(good, items=export.item_count()),
+        export.length_of("ProductName"),
+        lists,
+        keep=["items"],
+    )
+    is_item = F.col("item_no") <= F.col("items")
+    per_price = positions.groupBy("ProductName", "ProductUnitPrice").agg(
+        F.count_if(is_item).alias("items"),
+        F.sum(F.when(is_item, F.col("QuantityOrdered").try_cast("long"))).alias("quantity"),
+    )
+    products = per_price.groupBy("ProductName").agg(
+        F.sum("items").alias("item_count"),
+        exact_price(F.max("ProductUnitPrice")).alias("price"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(F.col("quantity") * exact_price(F.col("ProductUnitPrice"))).alias("revenue"),
+    )
+    kept_revenue = F.col("quantity") * F.col("price")
+    return products.where(F.col("item_count") > 0).select(
+        "ProductName",
+        "item_count",
+        F.col("price").cast("double").alias("kept_price"),
+        F.col("revenue").cast("double").alias("line_revenue"),
+        kept_revenue.cast("double").alias("kept_revenue"),
+        (kept_revenue - F.col("revenue")).cast("double").alias("drift"),
+    )
+
+
+def duplicate_clusters(customers: DataFrame) -> DataFrame:
+    """Group customers linked by chains of shared names or shared homes within a country.
+
+    ``cluster_id`` is the highest ID in the cluster. Customers are linked only to the highest ID
+    with their name or home, so a group of any size gives one edge per member and no pairs.
+    """
+    housed = customers.where(~text.is_blank(F.col("Address")))
+    traits = union_all(
+        rows.select("CustomerID", F.lit(index), *columns).toDF(
+            "CustomerID", "trait", "first_text", "second_text", "CountryID"
+        )
+        for index, (rows, columns) in enumerate([(customers, _NAME), (housed, _HOME)])
+    )
+    trait = traits.columns[1:]
+    shared = (
+        traits.groupBy(*trait)
+        .agg(F.max("CustomerID").alias("highest"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    links = lookup(traits, materialize(shared, "shared-traits"), trait, spread_by=["CustomerID"])
+
+    followers = connected_components(links.select("CustomerID", "highest"))
+    followers = followers.toDF("CustomerID", "cluster_id")
+    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    members = lookup(followers, sizes, "cluster_id", spread_by=["CustomerID"]).unionByName(
+        sizes.withColumn("CustomerID", F.col("cluster_id"))
+    )
+    return customers.join(members, "CustomerID", "left").select(
+        "CustomerID",
+        F.coalesce("cluster_id", "CustomerID").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )

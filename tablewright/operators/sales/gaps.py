@@ -1,0 +1,38 @@
+"""Gaps between a customer's orders."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.shaping import compute_once
+
+
+def longest_gaps(order_lines: DataFrame, *measures: Column) -> DataFrame:
+    """Each customer's longest gap between consecutive order dates, the earliest on ties.
+
+    Gives ``CustomerID``, the extra aggregates in ``measures``, ``LastOrderDate``, and the gap as
+    ``PreviousOrderDate``, ``OrderDate`` and ``MaxDaysWithoutOrder``. A customer with a single
+    date has a gap of 0 on that date.
+
+    Lines are reduced to a set of days per customer before the shuffle. The calendar bounds that
+    set however many lines a customer has, and sets merge in any order, so the same aggregate is
+    the state of a stream in which lines may come arbitrarily late.
+    """
+    per_customer = order_lines.groupBy("CustomerID").agg(
+        *measures, F.sort_array(F.collect_set("OrderDate")).alias("days")
+    )
+    days = F.col("days")
+    waits = F.transform(
+        days, lambda day, index: F.datediff(day, F.get(days, F.greatest(index - 1, F.lit(0))))
+    )
+    longest = F.array_max("waits")
+    end = F.get(days, F.array_position("waits", longest).cast("int") - 1)
+    gaps = compute_once(
+        per_customer.withColumn("waits", waits),
+        LastOrderDate=F.array_max(days),
+        PreviousOrderDate=F.date_sub(end, longest),
+        OrderDate=end,
+        MaxDaysWithoutOrder=longest.cast("long"),
+    )
+    return gaps.drop("days", "waits")

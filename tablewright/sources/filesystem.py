@@ -1,0 +1,53 @@
+"""The few path operations that Spark has no API for, on whichever Hadoop file system it uses."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below a folder, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def is_parquet(location: str) -> bool:
+    """Whether a location names a Parquet table. Any other location holds text files."""
+    return str(location).rstrip("/").endswith(".parquet")
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, resolved = _resolve(spark, path)
+    return system.exists(resolved)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The URIs that match a pattern."""
+    system, resolved = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(resolved) or []]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    system, resolved = _resolve(spark, path)
+    system.create(resolved).close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    system, resolved = _resolve(spark, path)
+    if system.exists(resolved):
+        raise FileExistsError(path)
+    system.mkdirs(resolved)
+    system.deleteOnExit(resolved)
+
+
+def _resolve(spark: SparkSession, path: str):
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -1,0 +1,60 @@
+"""Intermediate results that survive the loss of an executor.
+
+They live in the shared folder named by ``spark.checkpoint.dir``. Each application makes its own
+subfolder there, and only that subfolder is removed when the application ends.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.sources import filesystem
+
+_lock = threading.Lock()
+_folders: dict[tuple[str, str | None], str] = {}
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path that every executor can reach, valid until the application ends."""
+    return filesystem.join(_application_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once into a scratch table, whose size the planner then knows."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a reliable checkpoint, which keeps partitions and row order."""
+    spark = rows.sparkSession
+    folder = _application_folder(spark)
+    with _lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    owner = (spark.sparkContext.applicationId, configured)
+    with _lock:
+        if owner not in _folders:
+            shared = configured or spark.sparkContext.getCheckpointDir() or _local_folder(spark)
+            folder = filesystem.join(shared, f"tablewright-{uuid.uuid4().hex}")
+            filesystem.make_temporary_folder(spark, folder)
+            _folders[owner] = folder
+        return _folders[owner]
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"

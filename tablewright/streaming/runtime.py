@@ -1,0 +1,91 @@
+"""Reading a growing Parquet table as a stream, and running the queries of a streaming job."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tablewright.sources import filesystem
+from tablewright.streaming.keyed_table import KeyedTable
+
+
+def stream_table(
+    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a Parquet folder as a stream of the files that appear in it, or a single file once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes a folder or a glob. A glob of one choice also matches a plain file.
+    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", str(location)))
+
+
+class StreamJob:
+    """The running queries of one job.
+
+    With an ``interval`` such as ``"1 minute"`` they run until stopped. Without one they work off
+    what has arrived and then end, which suits being started by a scheduler.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, interval: str | None = None) -> None:
+        self._spark = spark
+        self._output = output
+        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._queries: list[StreamingQuery] = []
+        self._readers: dict[str, Callable[[], DataFrame]] = {}
+
+    def path_of(self, name: str) -> str:
+        """Where the result of that name goes."""
+        return filesystem.join(self._output, name)
+
+    def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Keep appending rows to a folder. The sink's own log makes each appear exactly once."""
+        path = self.path_of(name)
+        self._readers[name] = lambda: self._spark.read.load(path, file_format, rows.schema)
+        self._start(name, rows.writeStream.format(file_format).option("path", path))
+
+    def upsert(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> None:
+        """Keep a running aggregate in a ``KeyedTable``, writing only the rows that change."""
+        table = KeyedTable(self._spark, self.path_of(name), keys, aggregate.schema)
+        self.for_each_batch(name, aggregate, table.upsert, table.read)
+
+    def for_each_batch(
+        self,
+        name: str,
+        rows: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        read: Callable[[], DataFrame],
+    ) -> None:
+        """Hand each batch of new or changed rows to ``apply``, which may see a batch twice."""
+        self._readers[name] = read
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply))
+
+    def read(self, name: str) -> DataFrame:
+        """The result of that name as it stands."""
+        return self._readers[name]()
+
+    def wait(self) -> StreamJob:
+        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(timeout=1) for query in self._queries]):
+                continue
+        finally:
+            self.stop()
+        return self
+
+    def catch_up(self) -> None:
+        """Block until everything that has arrived is processed, and keep running."""
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all queries. Starting the job again resumes where they stopped."""
+        for query in self._queries:
+            query.stop()
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
+        checkpoint = self.path_of(f"checkpoints/{name}")
+        self._queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))
