@@ -14,8 +14,8 @@ from tablewright.functions.text import NUMBER, matches
 INT, FLOAT, STR = range(3)
 KIND_NAMES = ("int", "float", "str")
 
-_INTEGER = r"\s*+[+-]?+\d++\s*+"
-_NOT_FINITE = r"\s*+[+-]?+(?i:nan|infinity|inf)\s*+"
+_INTEGER = r"\s*[+-]?\d+\s*"
+_NOT_FINITE = r"\s*[+-]?(?i:nan|infinity|inf)\s*"
 
 
 def kind_of(text: Column) -> Column:

@@ -6,28 +6,30 @@ paired value wins. Spark's map constructors raise an error in both cases.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def last_pairs(keys: Column, values: Column) -> Column:
-    """An array of ``(key, value)`` structs in which no key repeats."""
+    """An array of ``(key, value)`` structs in which no key repeats. No element may be null."""
+    padded = F.arrays_zip(keys.alias("key"), values.alias("value"))
+    return last_per_key(
+        F.filter(padded, lambda pair: pair.key.isNotNull() & pair.value.isNotNull())
+    )
+
 
-    def pair_up(given: Column) -> Column:
-        zipped = F.arrays_zip(given["keys"].alias("key"), given["values"].alias("value"))
-        return F.slice(zipped, 1, F.least(F.size(given["keys"]), F.size(given["values"])))
+def last_per_key(pairs: Column) -> Column:
+    """An array of ``(key, value)`` structs without those whose key comes again later."""
 
-    def drop_overridden(pairs: Column) -> Column:
+    def drop_overridden(given: Column) -> Column:
         def is_last(pair: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(pairs["key"], index + 2, F.size(pairs)), pair["key"])
+            return ~F.array_contains(F.slice(given.key, index + 2, F.size(given)), pair.key)
 
-        all_distinct = F.size(F.array_distinct(pairs["key"])) == F.size(pairs)
-        return F.when(all_distinct, pairs).otherwise(F.filter(pairs, is_last))
+        all_distinct = F.size(F.array_distinct(given.key)) == F.size(given)
+        return F.when(all_distinct, given).otherwise(F.filter(given, is_last))
 
-    given = F.struct(keys.alias("keys"), values.alias("values"))
-    return _let(_let(given, pair_up), drop_overridden)
+    # Spark shares no subexpressions with lambdas, so bind the array to evaluate it only once.
+    return F.transform(F.array(pairs), drop_overridden)[0]
 
 
 def last_value(keys: Column, values: Column, key: str) -> Column:
@@ -35,8 +37,3 @@ def last_value(keys: Column, values: Column, key: str) -> Column:
     paired = F.least(F.size(keys), F.size(values))
     from_end = F.array_position(F.reverse(F.slice(keys, 1, paired)), key).cast("int")
     return F.when(from_end > 0, F.get(values, paired - from_end))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]

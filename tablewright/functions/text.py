@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = "\t\n\v\f\r "
 
-NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
-SMALL_INTEGER = r"\s*+[+-]?+\d{1,9}+\s*+"
+NUMBER = r"\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*"
+SMALL_INTEGER = r"\s*[+-]?\d{1,9}\s*"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -26,7 +26,7 @@ def all_match(packed: Column, separator: str, pattern: str) -> Column:
 
     The repetition is possessive, so Java loops instead of recursing and any length is safe.
     """
-    return matches(packed, f"(?:(?:{pattern}){separator})*+(?:{pattern})")
+    return matches(F.concat(packed, F.lit(separator)), f"(?:(?:{pattern}){separator})++")
 
 
 def list_length(packed: Column, separator: str) -> Column:
@@ -69,5 +69,13 @@ def to_number(text: Column) -> Column:
 
     A bare cast would also accept ``1d``, ``0x1p3``, ``NaN`` and ``Infinity``.
     """
-    value = text.try_cast("double")
-    return F.when(matches(text, NUMBER) & (F.abs(value) < math.inf), value)
+    return F.when(matches(text, NUMBER), if_finite(text.cast("double")))
+
+
+def if_finite(value: Column) -> Column:
+    """The double if it is finite, else null.
+
+    The remainder by infinity keeps finite values and makes the others NaN, which needs the value
+    only once where a comparison would parse its text twice.
+    """
+    return F.nanvl(value % math.inf, F.lit(None))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -10,9 +10,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.literals import array_literal
 from tablewright.operators.joins import lookup, measured
+from tablewright.operators.shaping import union_all
 
-_RULE = ["table_name", "rule", "column_name"]
+_RULE = ("table_name", "rule", "column_name")
+
+_Tables = Mapping[str, DataFrame]
+_RuleNumbers = Mapping[tuple[str, str, str], int]
 
 
 @dataclass(frozen=True)
@@ -41,20 +46,39 @@ class ConstraintViolation(Exception):
     """Tables break a rule that they are required to keep."""
 
 
-def check_constraints(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+def check_constraints(tables: _Tables, specs: Sequence[TableSpec]) -> DataFrame:
     """Count the violations of every rule: ``table_name, rule, column_name, violations``.
 
     ``not_null`` counts nulls, ``primary_key`` the surplus copies of non-null keys, and
     ``foreign_key`` the rows whose non-null value the direct parent lacks. Rules that hold are
     listed with 0. All tables share each shuffle.
     """
-    parts = [_every_rule(tables, specs), _nulls(tables, specs), _repeated_keys(tables, specs)]
+    rules = [
+        (spec.name, rule, column)
+        for spec in specs
+        for rule, columns in (
+            ("not_null", spec.columns),
+            ("primary_key", [spec.key]),
+            ("foreign_key", spec.foreign_keys),
+        )
+        for column in columns
+    ]
+    # Rules travel through the shuffles as numbers, and get their names back at the end.
+    numbers = {rule: number for number, rule in enumerate(rules)}
+    spark = tables[specs[0].name].sparkSession
+    parts = [
+        spark.range(len(rules), numPartitions=1).selectExpr("int(id) AS number", "0 AS violations"),
+        _nulls(tables, specs, numbers),
+        _repeated_keys(tables, specs, numbers),
+    ]
     if any(spec.foreign_keys for spec in specs):
-        parts.append(_orphans(tables, specs))
-    return union_all(parts).groupBy(*_RULE).agg(F.sum("violations").alias("violations"))
+        parts.append(_orphans(tables, specs, numbers))
+    counts = union_all(parts).groupBy("number").agg(F.sum("violations").alias("violations"))
+    labels = F.get(array_literal(rules, "array<string>"), "number")
+    return counts.select(*[labels[at].alias(name) for at, name in enumerate(_RULE)], "violations")
 
 
-def require_constraints(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
+def require_constraints(tables: _Tables, specs: Sequence[TableSpec]) -> None:
     """Raise ``ConstraintViolation``, naming each broken rule, unless all rules hold."""
     broken = check_constraints(tables, specs).where(F.col("violations") > 0).collect()
     if broken:
@@ -67,7 +91,7 @@ def require_constraints(tables: Mapping[str, DataFrame], specs: Sequence[TableSp
 
 
 def cascade_delete(
-    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], where: Mapping[str, Column]
+    tables: _Tables, specs: Sequence[TableSpec], where: Mapping[str, Column]
 ) -> dict[str, DataFrame]:
     """The tables without the rows that ``where`` picks and without all their descendants.
 
@@ -97,83 +121,51 @@ def cascade_delete(
     return survivors
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same column names."""
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _labels(table: str, rule: str, column: str) -> list[Column]:
-    return [F.lit(value).alias(name) for name, value in zip(_RULE, (table, rule, column))]
-
-
-def _every_rule(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    rules = [
-        F.struct(*_labels(spec.name, rule, column))
-        for spec in specs
-        for rule, columns in (
-            ("not_null", spec.columns),
-            ("primary_key", [spec.key]),
-            ("foreign_key", spec.foreign_keys),
-        )
-        for column in columns
-    ]
-    one_row = tables[specs[0].name].sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.inline(F.array(*rules)), F.lit(0).alias("violations"))
+def _nulls(tables: _Tables, specs: Sequence[TableSpec], numbers: _RuleNumbers) -> DataFrame:
+    """One row per null cell. The filter reaches Parquet, which skips blocks without nulls."""
 
+    def null_cells(spec: TableSpec) -> DataFrame:
+        is_null = {name: F.isnull(name) for name in spec.columns}
+        broken = [F.when(is_null[name], numbers[spec.name, "not_null", name]) for name in is_null]
+        with_nulls = tables[spec.name].where(reduce(or_, is_null.values()))
+        return with_nulls.select(F.explode(F.array(*broken)).alias("number"))
 
-def _nulls(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    """One row per null cell. The filter reaches Parquet, which skips blocks without nulls."""
-    return union_all(
-        tables[spec.name]
-        .where(reduce(or_, map(F.isnull, spec.columns)))
-        .select(
-            F.lit(spec.name).alias("table_name"),
-            F.lit("not_null").alias("rule"),
-            F.explode(F.array(*[F.when(F.isnull(name), name) for name in spec.columns])).alias(
-                "column_name"
-            ),
-            F.lit(1).alias("violations"),
-        )
-        for spec in specs
-    ).where(F.col("column_name").isNotNull())
+    return union_all(map(null_cells, specs)).dropna().withColumn("violations", F.lit(1))
 
 
-def _repeated_keys(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+def _repeated_keys(tables: _Tables, specs: Sequence[TableSpec], numbers: _RuleNumbers) -> DataFrame:
     """Rows minus distinct keys. Each run of 64 keys is shuffled as one word of bits."""
     keys = union_all(
-        tables[spec.name].select(
-            *_labels(spec.name, "primary_key", spec.key), F.col(spec.key).alias("value")
-        )
+        _values(tables[spec.name], spec.key, numbers[spec.name, "primary_key", spec.key])
         for spec in specs
-    ).where(F.col("value").isNotNull())
+    )
     distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(value & 63))")))
     return (
-        keys.groupBy(*_RULE, F.shiftright("value", 6))
+        keys.dropna()
+        .groupBy("number", F.shiftright("value", 6))
         .agg((F.count("*") - distinct).alias("violations"))
-        .select(*_RULE, "violations")
+        .select("number", "violations")
     )
 
 
-def _orphans(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+def _orphans(tables: _Tables, specs: Sequence[TableSpec], numbers: _RuleNumbers) -> DataFrame:
     """Rows without a parent. Values are counted before the join, so none is hot in it."""
-    links = [(spec, *link) for spec in specs for link in spec.foreign_keys.items()]
-    wanted = union_all(
-        tables[spec.name].select(
-            *_labels(spec.name, "foreign_key", column),
-            F.lit(parent).alias("parent"),
-            F.col(column).alias("value"),
-        )
-        for spec, column, parent in links
-    )
-    present = union_all(
-        tables[spec.name].select(F.lit(spec.name).alias("parent"), F.col(spec.key).alias("value"))
-        for spec in specs
-        if any(parent == spec.name for _, _, parent in links)
-    )
+    keys = {spec.name: spec.key for spec in specs}
+    wanted, present = [], []
+    for spec in specs:
+        for column, parent in spec.foreign_keys.items():
+            number = numbers[spec.name, "foreign_key", column]
+            wanted.append(_values(tables[spec.name], column, number))
+            present.append(_values(tables[parent], keys[parent], number))
     return (
-        wanted.where(F.col("value").isNotNull())
-        .groupBy(*_RULE, "parent", "value")
+        union_all(wanted)
+        .dropna()
+        .groupBy("number", "value")
         .agg(F.count("*").alias("violations"))
-        .join(present, ["parent", "value"], "left_anti")
-        .select(*_RULE, "violations")
+        .join(union_all(present), ["number", "value"], "left_anti")
+        .drop("value")
     )
+
+
+def _values(table: DataFrame, column: str, number: int) -> DataFrame:
+    return table.select(F.lit(number).alias("number"), F.col(column).alias("value"))

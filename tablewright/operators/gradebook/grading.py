@@ -5,6 +5,7 @@ No row affects another, so everything but the class summary is a projection with
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import text
 from tablewright.functions.rounding import round_score
 from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
+from tablewright.operators.shaping import compute_once
 
 
 def count_true(conditions: Iterable[Column]) -> Column:
@@ -145,17 +147,26 @@ def letter_distribution(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame
 
 def flag_impact(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
     """Each flagged row's grade with flags as zeros, and as it would be with flags filled in."""
-    flagged = book.withColumns(
-        {"flagged_cells": _flags(scheme.names, scheme), "cells": F.struct(*scheme.names)}
-    ).where("flagged_cells > 0")
+    flags = _flags(scheme.names, scheme)
+    flagged = book.withColumn("flagged_cells", flags).where("flagged_cells > 0")
+    # Flags are parsed to NaN, which no number can be, so that one parse serves both gradings.
     kept = ["row_id", "username", "flagged_cells"]
-    excused = grade(flagged, scheme, flag_value=None).select(
+    parsed = parse_scores(flagged, scheme, flag_value=math.nan).select(*kept, *scheme.names)
+
+    def graded(rows: DataFrame, flag_value: float | None) -> DataFrame:
+        # Without a break here, parsing and both gradings become one method too long to compile.
+        scores = compute_once(rows, *rows.columns).withColumns(
+            {name: F.nanvl(name, F.lit(flag_value)) for name in scheme.names}
+        )
+        return final_grades(fill_gaps(scores, scheme), scheme)
+
+    excused = graded(parsed.withColumn("parsed", F.struct(*scheme.names)), None).select(
         *kept,
-        "cells.*",
+        "parsed.*",
         F.col("Grade").alias("excused_grade"),
         F.col("LetterGrade").alias("excused_letter"),
     )
-    return grade(excused, scheme).select(
+    return graded(excused, 0.0).select(
         *kept,
         "Grade",
         "LetterGrade",

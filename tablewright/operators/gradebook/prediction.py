@@ -28,7 +28,7 @@ def predict_assessment(book: DataFrame, target: str, scheme: Scheme = STANDARD)
     peers = [name for names in scheme.groups.values() if target in names for name in names]
     peers.remove(target)
     scores = parse_scores(book, scheme, flag_value=None)
-    scores = compute_once(scores, **{name: F.col(name) for name in scheme.names}).withColumns(
+    scores = compute_once(scores, *scheme.names).withColumns(
         {
             "actual": F.col(target),
             "row_mean": row_mean(peers),

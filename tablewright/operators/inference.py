@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.kinds import KIND_NAMES, kind_of
 from tablewright.functions.text import empty_as_null
+from tablewright.operators.shaping import quoted
 
 
 def infer_column_types(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -21,7 +22,7 @@ def infer_column_types(table: DataFrame, columns: Sequence[str] | None = None) -
         columns = [name for name, sql_type in table.dtypes if sql_type == "string"]
     kinds = table.select(
         *[
-            kind_of(empty_as_null(F.col(f"`{name}`"))).alias(f"kind{index}")
+            kind_of(empty_as_null(F.col(quoted(name)))).alias(f"kind{index}")
             for index, name in enumerate(columns)
         ]
     )
@@ -36,7 +37,9 @@ def infer_column_types(table: DataFrame, columns: Sequence[str] | None = None) -
         for name, kind_column in zip(columns, kinds.columns)
     ]
     widest = (
-        F.when(F.col("str_cells") > 0, "str").when(F.col("float_cells") > 0, "float").otherwise("int")
+        F.when(F.col("str_cells") > 0, "str")
+        .when(F.col("float_cells") > 0, "float")
+        .otherwise("int")
     )
     counts = kinds.agg(F.array(*profiles).alias("rows")).select(F.inline_outer("rows"))
     return counts.select("column_name", widest.alias("inferred_type"), *counts.columns[1:])

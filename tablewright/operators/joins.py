@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,10 @@ def lookup(
 
     hot_keys = F.broadcast(_hot_keys(facts, keys))
     slices = F.coalesce("_slices", F.lit(1))
+    scatter = F.xxhash64(*spread_by)
+    matches_nothing = reduce(or_, map(F.isnull, keys))
     dealt = facts.join(hot_keys, keys, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*spread_by), slices)
+        "_slice", F.when(matches_nothing, scatter).otherwise(F.pmod(scatter, slices))
     )
     copied = dimension.join(hot_keys, keys, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.literals import array_literal
 from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import checkpoint
 
@@ -35,7 +36,7 @@ def number_rows(
     earlier_ranges = range(placed.rdd.getNumPartitions() - 1)
     sizes = dict(placed.groupBy(partition).count().collect()) if earlier_ranges else {}
     starts = accumulate((sizes.get(index, 0) for index in earlier_ranges), initial=first)
-    start = F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), partition)
+    start = F.get(array_literal(starts, "bigint"), partition)
     return placed.select((start + place).alias(name), *rows.columns)
 
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
 from tablewright.functions.rounding import exact_price
 from tablewright.operators.components import connected_components
-from tablewright.operators.constraints import union_all
 from tablewright.operators.joins import lookup
 from tablewright.operators.sales import export
-from tablewright.operators.sales.normalize import IDENTITY, mentions
-from tablewright.operators.sales.warehouse import NAME_FIELDS
-from tablewright.operators.shaping import compute_once
+from tablewright.operators.sales.normalize import IDENTITY, PACKED
+from tablewright.operators.shaping import compute_once, union_all
 from tablewright.sources.scratch import materialize
 
 _AMBIGUOUS_DIMENSIONS = ("Country", "Customer", "ProductCategory", "Product")
@@ -26,32 +24,13 @@ def name_conflicts(good: DataFrame) -> DataFrame:
 
     ``version_count`` is the number of such rows, and ``line_count`` that of the lines affected.
     """
-
-    def versions_of(dimension: str) -> DataFrame:
-        name, *details = IDENTITY[dimension]
-        # No field can hold a tab, so joining with one keeps different versions different.
-        return mentions(good, dimension).select(
-            F.lit(dimension).alias("dimension"),
-            F.col(name).alias("natural_key"),
-            F.concat_ws("\t", *details).alias("version"),
-        )
-
-    def lines_of(dimension: str) -> DataFrame:
-        name = F.col(NAME_FIELDS[dimension])
-        if dimension in ("ProductCategory", "Product"):
-            name = F.explode(F.array_distinct(F.split(name, ";")))
-        return good.select(
-            F.lit(dimension).alias("dimension"),
-            name.alias("natural_key"),
-            F.lit(None).cast("string").alias("version"),
-        )
-
+    # One array per line holds all its mentions, so the lines are parsed only once. A mention
+    # without a version stands for the line itself, and is made once per name.
+    mentions = F.concat(*map(_mentions, _AMBIGUOUS_DIMENSIONS))
     key = ["dimension", "natural_key"]
-    rows = union_all(
-        part(dimension) for part in (versions_of, lines_of) for dimension in _AMBIGUOUS_DIMENSIONS
-    )
     return (
-        rows.groupBy(*key, "version")
+        good.select(F.inline(mentions))
+        .groupBy(*key, "version")
         .count()
         .groupBy(*key)
         .agg(
@@ -128,3 +107,21 @@ def duplicate_clusters(customers: DataFrame) -> DataFrame:
         F.coalesce("cluster_id", "CustomerID").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def _mentions(dimension: str) -> Column:
+    def mention(name: Column, version: Column) -> Column:
+        label = F.lit(dimension).alias("dimension")
+        return F.struct(label, name.alias("natural_key"), version.alias("version"))
+
+    def versioned(row: Column) -> Column:
+        # No field can hold a tab, so joining with one keeps different versions different.
+        return mention(row[name], F.concat_ws("\t", *[row[field] for field in details]))
+
+    name, *details = fields = IDENTITY[dimension]
+    lists = {one: F.split(one, ";") if dimension in PACKED else F.array(one) for one in fields}
+    zipped = F.arrays_zip(*[values.alias(field) for field, values in lists.items()])
+    return F.concat(
+        F.transform(F.filter(zipped, lambda row: row[name].isNotNull()), versioned),
+        F.transform(F.array_distinct(lists[name]), lambda one: mention(one, F.lit(None))),
+    )

@@ -32,8 +32,14 @@ FIELDS = (
 HEADER = "\t".join(FIELDS)
 
 _MAY_BE_BLANK = ("Address", "City")
-_PRICE = r"\d{1,9}+(?:\.\d{1,4}+)?+"
-_EIGHT_DIGITS_FROM_1900 = r"(?:19|[2-9]\d)\d{6}"
+_PRICE = r"\d{1,9}(?:\.\d{1,4})?"
+
+# A real day from 1900 on, as YYYYMMDD. A pattern checks a whole list without unpacking it.
+_CENTURY = r"(?:19|[2-9]\d)"
+_UP_TO_28TH = r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])"
+_MONTH_END = r"(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_LEAP_YEAR = rf"{_CENTURY}(?:0[48]|[2468][048]|[13579][26])|(?:[2468][048]|[3579][26])00"
+_DAY = rf"{_CENTURY}\d\d(?:{_UP_TO_28TH}|{_MONTH_END})|(?:{_LEAP_YEAR})0229"
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def order_items(good: DataFrame, *fields: str) -> DataFrame:
 
 
 def _to_date(digits: Column) -> Column:
-    return F.try_to_date(digits, "yyyyMMdd")
+    return F.make_date(digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
 
 
 _ITEM_PARSERS: dict[str, Callable[[Column], Column]] = {
@@ -137,14 +143,11 @@ def _reason() -> Column:
     used_prices = F.call_function(
         "substring_index", F.col("ProductUnitPrice"), F.lit(";"), products
     )
-    real_days = text.all_match(F.col("OrderDate"), ";", _EIGHT_DIGITS_FROM_1900) & F.forall(
-        F.split("OrderDate", ";"), lambda digits: _to_date(digits).isNotNull()
-    )
     return (
         F.when(F.col("field_count") != len(FIELDS), "field_count")
         .when(blank, "blank_field")
         .when(short, "short_list")
         .when(~text.all_match(used_prices, ";", _PRICE), "bad_price")
         .when(~text.all_match(F.col("QuantityOrdered"), ";", text.SMALL_INTEGER), "bad_quantity")
-        .when(~real_days, "bad_date")
+        .when(~text.all_match(F.col("OrderDate"), ";", _DAY), "bad_date")
     )

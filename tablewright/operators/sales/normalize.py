@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_together
 from tablewright.functions import text
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, measured
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.sales import export
 from tablewright.operators.sales.warehouse import (
@@ -29,21 +29,11 @@ IDENTITY = {
     "ProductCategory": ["ProductCategory", "ProductCategoryDescription"],
     "Product": ["ProductName", "ProductUnitPrice", "ProductCategory"],
 }
-_PACKED = ("ProductCategory", "Product")
+# These come from lists that pair by position, where the list of names sets the length.
+PACKED = ("ProductCategory", "Product")
 ITEM_ORDER = ["line_id", "item_no"]
 
 
-def mentions(good: DataFrame, dimension: str) -> DataFrame:
-    """``line_id`` and the identifying texts, each time a line mentions a row of the dimension.
-
-    Lists pair by position, and the list of names sets the length.
-    """
-    fields = IDENTITY[dimension]
-    if dimension in _PACKED:
-        good = export.unpack(good, export.length_of(fields[0]), fields, keep=["line_id"])
-    return good.select("line_id", *fields)
-
-
 def number_dimensions(good: DataFrame, *dimensions: str) -> dict[str, DataFrame]:
     """The distinct rows of each named dimension with their IDs, parents still given by name.
 
@@ -95,7 +85,7 @@ def number_order_lines(items: DataFrame, first_id: int = 1) -> DataFrame:
 
 def resolve(rows: DataFrame, tables: Warehouse, dimension: str, spread_by: list[str]) -> DataFrame:
     """Add the ID that each row's name for the dimension resolves to, or null."""
-    ids = ids_by_name(tables, dimension)
+    ids = measured(ids_by_name(tables, dimension), "ids")
     return lookup(rows, ids, NAME_FIELDS[dimension], spread_by=spread_by, how="left")
 
 
@@ -106,8 +96,10 @@ def name_parts() -> dict[str, Column]:
 
 
 def _number(good: DataFrame, dimension: str) -> DataFrame:
-    members = mentions(good, dimension).drop("line_id").distinct()
-    numbered = number_rows(members, IDENTITY[dimension], SPECS[dimension].key)
+    fields = IDENTITY[dimension]
+    if dimension in PACKED:
+        good = export.unpack(good, export.length_of(fields[0]), fields, keep=[])
+    numbered = number_rows(good.select(*fields).distinct(), fields, SPECS[dimension].key)
     if dimension == "Customer":
         return numbered.withColumns(name_parts())
     if dimension == "Product":

@@ -104,7 +104,7 @@ def top_customers_per_quarter(tables: Warehouse, places: int = 5) -> DataFrame:
 
 
 def monthly_sales_rank(tables: Warehouse) -> DataFrame:
-    """The calendar months ranked by sales, all years pooled. Each line is rounded before summing."""
+    """The calendar months ranked by sales, all years pooled. Lines are rounded before summing."""
     months = (
         _priced(tables["OrderDetail"], tables)
         .groupBy(F.month("OrderDate").alias("number"))

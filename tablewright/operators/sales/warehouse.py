@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import full_name
-from tablewright.operators.constraints import TableSpec, union_all
+from tablewright.operators.constraints import TableSpec
+from tablewright.operators.shaping import union_all
 
 Warehouse = Mapping[str, DataFrame]
 

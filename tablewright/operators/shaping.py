@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +25,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that they are evaluated exactly once per row.
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames with the same column names."""
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
+def quoted(name: str) -> str:
+    """A column name that is safe to refer to even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def compute_once(rows: DataFrame, /, *existing: str, **added: Column) -> DataFrame:
+    """Have costly columns, existing or added here, evaluated exactly once per row.
 
     After a plain ``withColumns``, Spark copies an expression into every filter that mentions the
     column, and may evaluate it again for each row of a later ``explode``. Passing the values
     through a one-row generator prevents both and stays within generated code.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    names = [*existing, *added]
+    others = [quoted(name) for name in rows.columns if name not in names]
+    return rows.withColumns(added).select(*others, F.inline(F.array(F.struct(*map(quoted, names)))))
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

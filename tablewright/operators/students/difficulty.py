@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import fits_broadcast, lookup
-from tablewright.sources.scratch import materialize
+from tablewright.functions.literals import array_literal
+from tablewright.operators.joins import lookup
+from tablewright.operators.numbering import number_rows
+from tablewright.operators.shaping import compute_once
+from tablewright.sources.scratch import checkpoint, materialize
+
+# Up to this many exams, their effects are sent to the tasks as one vector of 800 kB at most.
+_MAX_VECTOR_EXAMS = 100_000
 
 
 def adjusted_averages(scores: DataFrame, iterations: int = 10) -> DataFrame:
@@ -14,7 +20,7 @@ def adjusted_averages(scores: DataFrame, iterations: int = 10) -> DataFrame:
 
     Gives each ``Exam`` with ``score_count``, ``raw_average`` and ``adjusted_average``, the mean of
     all scores plus the exam's effect. Repeated sittings are merged first, so every pass reads one
-    row per student and exam.
+    entry per student and exam.
     """
     sittings = materialize(
         scores.groupBy("StudentID", "Exam").agg(
@@ -22,46 +28,66 @@ def adjusted_averages(scores: DataFrame, iterations: int = 10) -> DataFrame:
         ),
         "sittings",
     )
-    exams = materialize(
-        sittings.groupBy("Exam").agg(*[F.sum(name).alias(name) for name in ("taken", "points")]),
-        "exams",
-    )
-    refine = _refine_few_exams if fits_broadcast(exams) else _refine_many_exams
-    effects = exams.select("Exam", F.lit(0.0).alias("effect"))
-    for _ in range(iterations):
-        effects = refine(sittings, effects)
-
-    overall = exams.agg(F.sum("points") / F.sum("taken")).scalar()
-    return exams.join(effects, "Exam").select(
+    totals = [F.sum(name).alias(name) for name in ("taken", "points")]
+    exams = number_rows(sittings.groupBy("Exam").agg(*totals), ["Exam"], "index", first=0)
+    exam_count, overall = exams.agg(F.count("*"), F.sum("points") / F.sum("taken")).first()
+
+    if exam_count <= _MAX_VECTOR_EXAMS:
+        effects = _fit_as_vector(sittings, exams, exam_count, iterations)
+        fitted = exams.withColumn("effect", F.get(effects, F.col("index").cast("int")))
+    else:
+        fitted = exams.join(_fit_as_table(sittings, exams, iterations), "Exam")
+    return fitted.select(
         "Exam",
         F.col("taken").alias("score_count"),
         (F.col("points") / F.col("taken")).alias("raw_average"),
-        (overall + F.col("effect")).alias("adjusted_average"),
+        (F.col("effect") + overall).alias("adjusted_average"),
     )
 
 
-def _refine_few_exams(sittings: DataFrame, effects: DataFrame) -> DataFrame:
-    """One pass when the exams fit a broadcast, which also bounds each student's rows.
+def _fit_as_vector(sittings: DataFrame, exams: DataFrame, size: int, iterations: int) -> Column:
+    """The effects as an array by exam ``index``.
 
-    The shuffle by student is the same in every pass, so Spark runs it once and reuses it.
+    Each student's sittings, at most one per exam, are gathered once. A pass then finds the level
+    within the row, and shuffles nothing but one partial sum per exam and task.
     """
-    student = Window.partitionBy("StudentID")
-    level = F.sum(_without("effect")).over(student) / F.sum("taken").over(student)
-    by_student = sittings.repartition("StudentID").join(F.broadcast(effects), "Exam")
-    return _mean_without(by_student.withColumn("level", level), "level", "Exam", "effect")
+    indexes = exams.select("Exam", F.col("index").cast("int"))
+    students = checkpoint(
+        lookup(sittings, indexes, "Exam", spread_by=["StudentID"])
+        .groupBy("StudentID")
+        .agg(
+            F.collect_list(F.struct("index", "taken", "points")).alias("sittings"),
+            F.sum("taken").alias("all_taken"),
+            F.sum("points").cast("double").alias("all_points"),
+        )
+    )
 
+    def refined(effects: Column) -> Column:
+        unexplained = F.aggregate(
+            "sittings", "all_points", lambda rest, one: rest - one["taken"] * effects[one["index"]]
+        )
+        levelled = compute_once(students, level=unexplained / F.col("all_taken"))
+        means = _mean_without(levelled.select("level", F.inline("sittings")), "level", "index")
+        return array_literal([effect for _, effect in sorted(means.collect())], "double")
 
-def _refine_many_exams(sittings: DataFrame, effects: DataFrame) -> DataFrame:
-    """One pass that assumes no bound on the exams or on any student's rows."""
-    with_effects = lookup(sittings, effects, "Exam", spread_by=["StudentID"])
-    levels = materialize(_mean_without(with_effects, "effect", "StudentID", "level"), "levels")
-    with_levels = lookup(sittings, levels, "StudentID", spread_by=["Exam"])
-    return materialize(_mean_without(with_levels, "level", "Exam", "effect"), "effects")
+    effects = array_literal([0.0] * size, "double")
+    for _ in range(iterations):
+        effects = refined(effects)
+    return effects
 
 
-def _without(estimate: str) -> Column:
-    return F.col("points") - F.col("taken") * F.col(estimate)
+def _fit_as_table(sittings: DataFrame, exams: DataFrame, iterations: int) -> DataFrame:
+    """The ``effect`` of each ``Exam``, assuming no bound on the exams or on any student's rows."""
+    effects = exams.select("Exam", F.lit(0.0).alias("mean"))
+    for _ in range(iterations):
+        with_effects = lookup(sittings, effects, "Exam", spread_by=["StudentID"])
+        levels = materialize(_mean_without(with_effects, "mean", "StudentID"), "levels")
+        with_levels = lookup(sittings, levels, "StudentID", spread_by=["Exam"])
+        effects = materialize(_mean_without(with_levels, "mean", "Exam"), "effects")
+    return effects.withColumnRenamed("mean", "effect")
 
 
-def _mean_without(sittings: DataFrame, estimate: str, key: str, name: str) -> DataFrame:
-    return sittings.groupBy(key).agg((F.sum(_without(estimate)) / F.sum("taken")).alias(name))
+def _mean_without(sittings: DataFrame, estimate: str, key: str) -> DataFrame:
+    """For each ``key``, the ``mean`` of its scores less the ``estimate`` that goes with each."""
+    rest = F.col("points") - F.col("taken") * F.col(estimate)
+    return sittings.groupBy(key).agg((F.sum(rest) / F.sum("taken")).alias("mean"))

@@ -7,7 +7,7 @@ be unique, and nothing here merges them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
@@ -15,7 +15,7 @@ from tablewright.operators.numbering import number_rows
 from tablewright.operators.shaping import compute_once
 
 # A well-formed exam: the name in group 1, white space, and the year in group 2.
-_EXAM = r"\s*+([^\s,]++)\s++\((\d{4})\)\s*+"
+_EXAM = r"\s*([^\s,]+)\s+\((\d{4})\)\s*"
 
 
 def build_degrees(records: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def build_degrees(records: DataFrame) -> DataFrame:
 
 def build_exams(records: DataFrame) -> DataFrame:
     """The distinct ``Exam`` and ``Year`` of all well-formed exams, in unusable records too."""
-    elements = records.select(F.explode(F.split("exams", ",")).alias("element"))
+    # Few elements are distinct, so they are matched against the pattern only after merging.
+    elements = records.select(F.explode(F.split("exams", ",")).alias("element")).distinct()
     return (
         elements.where(text.matches(F.col("element"), _EXAM))
         .select(
@@ -61,33 +62,36 @@ def build_exam_scores(records: DataFrame) -> DataFrame:
 
     The lists pair by position, and a lone score holds for every exam of its record.
     """
-    usable = records.where(_reason().isNull()).select(
-        F.col("student_id").alias("StudentID"),
-        F.regexp_extract_all("exams", F.lit(_EXAM), 1).alias("Exam"),
-        F.split("scores", ",").try_cast("array<bigint>").alias("given"),
+    usable = (
+        _checked(records)
+        .where(F.isnull("reason"))
+        .withColumn("given", F.split("scores", ",").try_cast("array<bigint>"))
     )
     given = F.col("given")
     scores = F.when(F.size(given) == 1, F.array_repeat(given[0], F.size("Exam"))).otherwise(given)
-    return usable.select("StudentID", F.inline(F.arrays_zip("Exam", scores.alias("Score"))))
+    pairs = F.arrays_zip("Exam", scores.alias("Score"))
+    return usable.select(F.col("student_id").alias("StudentID"), F.inline(pairs))
 
 
 def unusable_records(records: DataFrame) -> DataFrame:
     """The records whose lists cannot be paired, each with the first reason that applies."""
     return (
-        compute_once(records, reason=_reason())
+        _checked(records)
         .where(F.col("reason").isNotNull())
         .select("student_id", "reason", "exams", "scores")
         .toDF("StudentID", "reason", "Exams", "Scores")
     )
 
 
-def _reason() -> Column:
+def _checked(records: DataFrame) -> DataFrame:
+    """Add ``Exam``, the names up to the first ill-formed element, and the ``reason`` or null."""
     exams, scores = F.col("exams"), F.col("scores")
-    pairable = text.list_length(scores, ",").isin(F.lit(1), text.list_length(exams, ","))
-    return (
+    names = F.regexp_extract_all(F.concat(exams, F.lit(",")), F.lit(rf"\G{_EXAM},"), 1)
+    reason = (
         F.when(text.is_blank(exams), "no_exams")
         .when(text.is_blank(scores), "no_scores")
-        .when(~text.all_match(exams, ",", _EXAM), "bad_exam")
+        .when(F.size("Exam") < text.list_length(exams, ","), "bad_exam")
         .when(~text.all_match(scores, ",", text.SMALL_INTEGER), "bad_score")
-        .when(~pairable, "length_mismatch")
+        .when(~text.list_length(scores, ",").isin(F.lit(1), F.size("Exam")), "length_mismatch")
     )
+    return compute_once(compute_once(records, Exam=names), reason=reason)

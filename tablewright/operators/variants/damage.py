@@ -9,6 +9,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.literals import array_literal
 from tablewright.functions.pairs import last_value
 from tablewright.functions.text import to_number
 from tablewright.operators.numbering import rank_rows
@@ -34,7 +35,9 @@ def rare_damaging(lines: DataFrame, below: float = 0.01, weights: Weights = WEIG
 
 def gene_ranking(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     """Rank genes by the scores of their distinct sites, each counted at its greatest score."""
-    scored = vcf.with_numbers(predictors.scored(predictors.judge_lines(lines, weights, genes=GENES)))
+    scored = vcf.with_numbers(
+        predictors.scored(predictors.judge_lines(lines, weights, genes=GENES))
+    )
     sites = (
         scored.select(F.explode(F.split("genes", ",")).alias("gene"), *vcf.SITE, SUM)
         .where(F.col("gene") != "")
@@ -73,7 +76,7 @@ def code_audit(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     """Count the codes of all ``*_pred`` keys, to expose unknown codes and keys that go unscored."""
     counts = (
         vcf.variant_lines(lines)
-        .select(F.inline(info.final_pairs(r"[^;=]*+(?<=_pred)")).alias("info_key", "code"))
+        .select(F.inline(info.final_pairs("_pred")).alias("info_key", "code"))
         .groupBy("info_key", "code")
         .agg(F.count("*").alias("line_count"))
     )
@@ -98,11 +101,10 @@ def predictor_agreement(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFra
     few distinct values. Only those counts are spread over the fixed list of predictor pairs.
     """
     bits = {key: 1 << index for index, key in enumerate(sorted(weights))}
-    speaks = [F.when(F.isnotnull(key), bit).otherwise(0) for key, bit in bits.items()]
-    warns = [
-        F.when(predictors.weight_of(F.col(key), weights[key]) > 0, bit).otherwise(0)
-        for key, bit in bits.items()
-    ]
+    code = predictors.code_columns(weights)
+    speaks = [F.when(code[key].isNotNull(), bit).otherwise(0) for key, bit in bits.items()]
+    harmful = {key: [one for one in codes if codes[one] > 0] for key, codes in weights.items()}
+    warns = [F.when(code[key].isin(harmful[key]), bit).otherwise(0) for key, bit in bits.items()]
     verdicts = (
         predictors.scored(predictors.judge_lines(lines, weights))
         .groupBy(reduce(add, speaks).alias("speaks"), reduce(add, warns).alias("warns"))
@@ -111,14 +113,13 @@ def predictor_agreement(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFra
     # A verdict that no line gives keeps every pair listed when nothing is scored.
     verdicts = verdicts.union(lines.sparkSession.sql("SELECT 0, 0, 0"))
 
-    pairs = [
-        F.struct(
-            F.lit(one).alias("predictor_a"),
-            F.lit(other).alias("predictor_b"),
-            F.lit(bits[one] | bits[other]).alias("pair"),
-        )
-        for one, other in combinations(bits, 2)
-    ]
+    pairs = array_literal(
+        [
+            {"predictor_a": one, "predictor_b": other, "pair": bits[one] | bits[other]}
+            for one, other in combinations(bits, 2)
+        ],
+        "struct<predictor_a: string, predictor_b: string, pair: bigint>",
+    )
     pair = F.col("pair")
     both_speak = F.col("speaks").bitwiseAND(pair) == pair
     warnings = F.col("warns").bitwiseAND(pair)
@@ -128,9 +129,11 @@ def predictor_agreement(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFra
         "both_harmless": both_speak & (warnings == 0),
     }
     counts = (
-        verdicts.select("*", F.inline(F.array(*pairs)))
+        verdicts.select("*", F.inline(pairs))
         .groupBy("predictor_a", "predictor_b")
-        .agg(*[F.sum(F.col("count") * case.cast("int")).alias(name) for name, case in cases.items()])
+        .agg(
+            *[F.sum(F.col("count") * case.cast("int")).alias(name) for name, case in cases.items()]
+        )
     )
     agreeing = F.col("both_harmful") + F.col("both_harmless")
     return counts.withColumn("agreement", F.try_divide(agreeing, "both_present"))

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.kinds import KIND_NAMES, kind_name, kind_of
-from tablewright.functions.pairs import last_pairs, last_value
+from tablewright.functions.pairs import last_per_key
+from tablewright.functions.text import before_first
 from tablewright.operators.shaping import compute_once
 
 GENES = "Gene.refGene"
 POPULATION_FREQUENCY = "gnomAD_genome_ALL"
 
-_ANY_KEY = r"[^;=]*+"
-
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -40,20 +39,27 @@ def entries(variants: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def final_pairs(key_pattern: str = _ANY_KEY) -> Column:
-    """An array of ``(key, value)`` with the final value of each key that matches the pattern."""
-    return last_pairs(*_entry_lists(key_pattern))
+def final_pairs(key_suffix: str = "") -> Column:
+    """An array of ``(key, value)`` with the final value of each key, or of those with a suffix."""
+    return last_per_key(_entry_pairs(key_suffix))
 
 
 def with_final_values(variants: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Add one column per item of ``keys``, column name to INFO key, with its final value or null.
 
-    The wanted entries are picked out together, so the others are never split or copied.
+    One scan of INFO copies the wanted entries into a short text, in which each is then looked up.
     """
-    found_keys, found_values = _entry_lists("|".join(map(_literal, keys.values())))
-    found = compute_once(variants, _keys=found_keys, _values=found_values)
-    values = {name: last_value(F.col("_keys"), F.col("_values"), key) for name, key in keys.items()}
-    return found.withColumns(values).drop("_keys", "_values")
+    initials = "".join(_literal(key[0]) for key in keys.values())
+    wanted = rf";(?=[{initials}])(?:{'|'.join(map(_literal, keys.values()))})"
+    entry = F.lit(rf"{wanted}=(?!\.(?:;|\z))[^;]*")
+    picked = F.array_join(F.regexp_extract_all(F.concat(F.lit(";"), "INFO"), entry, 0), "")
+    short = F.col("_picked")
+
+    def final_value(start: str) -> Column:
+        return F.when(short.contains(start), before_first(F.substring_index(short, start, -1), ";"))
+
+    values = {name: final_value(f";{key}=") for name, key in keys.items()}
+    return compute_once(compute_once(variants, _picked=picked), **values).drop("_picked")
 
 
 def info_values(variants: DataFrame) -> DataFrame:
@@ -104,25 +110,32 @@ def cardinalities(variants: DataFrame) -> DataFrame:
     Values go into one HyperLogLog sketch per key and task, so they are never shuffled. They are
     hashed first, because the sketch would skip empty text.
     """
-    keys, values = _entry_lists(_ANY_KEY)
-    lists = compute_once(variants.select("INFO"), keys=keys, values=values)
-    repeats = F.size(F.array_distinct("keys")) < F.size("keys")
-    numbered = compute_once(lists, repeating_keys=F.when(repeats, F.col("keys"))).select(
-        "repeating_keys", F.posexplode(F.arrays_zip("keys", "values")).alias("index", "entry")
-    )
-    is_repeat = F.array_position("repeating_keys", F.col("entry.keys")) <= F.col("index")
-    sketch = F.hll_sketch_agg(F.xxhash64("entry.values"), _SKETCH_BITS)
-    return numbered.groupBy(F.col("entry.keys").alias("info_key")).agg(
-        (F.count("*") - F.count_if(is_repeat)).alias("line_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_values"),
+    keys = F.col("pairs.key")
+    repeating_keys = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
+    lines = compute_once(variants.select(_entry_pairs().alias("pairs")), repeating=repeating_keys)
+    numbered = lines.select("repeating", F.posexplode_outer("pairs").alias("index", "entry"))
+    is_repeat = F.array_position("repeating", F.col("entry.key")) <= F.col("index")
+    sketch = F.hll_sketch_agg(F.xxhash64("entry.value"), _SKETCH_BITS)
+    return (
+        numbered.dropna(subset="index")
+        .groupBy(F.col("entry.key").alias("info_key"))
+        .agg(
+            (F.count("*") - F.count_if(is_repeat)).alias("line_count"),
+            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+        )
     )
 
 
-def _entry_lists(key_pattern: str) -> tuple[Column, Column]:
-    """The keys and the values of the entries whose key matches, in the order of the line."""
-    packed = F.concat(F.lit(";"), "INFO")
-    entry = F.lit(rf";({key_pattern})=(?!\.(?:;|\z))([^;]*+)")
-    return F.regexp_extract_all(packed, entry, 1), F.regexp_extract_all(packed, entry, 2)
+def _entry_pairs(key_suffix: str = "") -> Column:
+    """A line's entries as an array of ``(key, value)``, in order."""
+    pieces = F.split("INFO", ";")
+    if key_suffix:
+        pieces = F.filter(pieces, lambda piece: before_first(piece, "=").endswith(key_suffix))
+    halves = F.transform(pieces, lambda piece: F.split(piece, "=", 2))
+    return F.transform(
+        F.filter(halves, lambda half: F.get(half, 1) != "."),
+        lambda half: F.struct(half[0].alias("key"), half[1].alias("value")),
+    )
 
 
 def _literal(key: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.variants import predictors, vcf
-from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights
+from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights, code_columns
 from tablewright.sources.scratch import checkpoint, materialize
 
 _PATHOGENIC = ("Pathogenic", "Likely_pathogenic")
@@ -35,7 +35,9 @@ def predict_pathogenicity(lines: DataFrame, weights: Weights = WEIGHTS) -> DataF
     held_out = F.col("POS") % _HOLD_OUT_EVERY == 0
     rows = materialize(
         vcf.with_numbers(scored).select(
-            "line_id", label.alias("label"), held_out.alias("held_out"), SUM, *weights
+            "line_id", label.alias("label"), held_out.alias(
+                "held_out"
+            ), SUM, *code_columns(weights).values()
         ),
         "scored-lines",
     )
@@ -48,22 +50,24 @@ def _fit(training: DataFrame, weights: Weights) -> Column:
 
     Equal rows are merged into one weighted example, so the iterations cost the same at any scale.
     """
-    examples = checkpoint(training.groupBy("label", *weights).count())
+    columns = code_columns(weights)
+    examples = checkpoint(training.groupBy("label", *columns.values()).count())
     per_label = dict(examples.groupBy("label").sum("count").collect())
     if len(per_label) < 2:
         return F.lit(None).cast("double")
 
-    features = [F.col(key).eqNullSafe(code) for key, codes in weights.items() for code in codes]
+    features = [columns[key].eqNullSafe(code) for key, codes in weights.items() for code in codes]
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
     model = LogisticRegression(
         weightCol="count",
         regParam=_PRIOR_PRECISION / sum(per_label.values()),
         standardization=False,
         tol=1e-4,
-    ).fit(examples.withColumn("features", array_to_vector(F.array(*features).cast("array<double>"))))
+    ).fit(examples.withColumn("features", vector))
 
     coefficients = map(float, model.coefficients)
     terms = [
-        predictors.weight_of(F.col(key), {code: next(coefficients) for code in codes})
+        predictors.weight_of(columns[key], {code: next(coefficients) for code in codes})
         for key, codes in weights.items()
     ]
     return 1 / (1 + F.exp(-reduce(add, terms, F.lit(model.intercept))))

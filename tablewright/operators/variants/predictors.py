@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.shaping import compute_once
+from tablewright.operators.shaping import compute_once, quoted
 from tablewright.operators.variants import info, vcf
 
 Weights = Mapping[str, Mapping[str, float]]
@@ -34,6 +34,7 @@ WEIGHTS: Weights = {
     "fathmm_MKL_coding_pred": {"D": 1.0, "N": 0.0},
 }
 SUM = "sum_predictor_values"
+VERDICT = ("predictor_count", SUM, "reason")
 
 
 def judge_lines(lines: DataFrame, weights: Weights = WEIGHTS, **info_keys: str) -> DataFrame:
@@ -58,6 +59,14 @@ def judge_records(records: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     return _judge(records.withColumns({**codes, "reason": F.lit(None).cast("string")}), weights)
 
 
+def verdicts(judged_lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
+    """Judged lines cut down to what scores and quarantine need, a small part of their size."""
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    return judged_lines.select(
+        "line_id", "file_name", *vcf.SITE, *code_columns(weights).values(), *VERDICT, rejected_text
+    )
+
+
 def scored(judged: DataFrame) -> DataFrame:
     """The judged rows that are scored. A sum of 0 is kept."""
     return judged.where(F.isnull("reason") & (F.col("predictor_count") > 0))
@@ -68,6 +77,11 @@ def harmful(scores: DataFrame) -> DataFrame:
     return scores.where(F.col(SUM) > 0)
 
 
+def code_columns(weights: Weights) -> dict[str, Column]:
+    """Each predictor's column of judged rows. It is named by the INFO key, which may hold dots."""
+    return {key: F.col(quoted(key)) for key in weights}
+
+
 def weight_of(code: Column, code_weights: Mapping[str, float]) -> Column:
     """The weight of one predictor's code: 0 without a code, and null for an unknown one."""
     weight = F.when(code.isNull(), 0.0)
@@ -77,7 +91,8 @@ def weight_of(code: Column, code_weights: Mapping[str, float]) -> Column:
 
 
 def _judge(coded: DataFrame, weights: Weights) -> DataFrame:
-    total = reduce(add, [weight_of(F.col(key), codes) for key, codes in weights.items()])
-    count = reduce(add, [F.isnotnull(key).cast("long") for key in weights])
+    codes = code_columns(weights)
+    total = reduce(add, [weight_of(code, weights[key]) for key, code in codes.items()])
+    count = reduce(add, [code.isNotNull().cast("long") for code in codes.values()])
     judged = compute_once(coded, predictor_count=count, **{SUM: total})
     return judged.withColumn("reason", F.coalesce("reason", F.when(F.isnull(SUM), "unknown_code")))

@@ -49,7 +49,9 @@ def sample_values(variants: DataFrame) -> DataFrame:
     """One row per line, sample and FORMAT key that has a value. ``.`` and empty text are kept."""
     return (
         sample_calls(variants, "line_id")
-        .select("line_id", "sample_name", F.inline(last_pairs(F.col("format_keys"), F.col("pieces"))))
+        .select(
+            "line_id", "sample_name", F.inline(last_pairs(F.col("format_keys"), F.col("pieces")))
+        )
         .withColumnsRenamed({"key": "format_key", "value": "format_value"})
     )
 

@@ -7,12 +7,12 @@ any set of keys. The *wide table* has one column per key, which suits filters on
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import to_number
+from tablewright.functions.text import if_finite
 from tablewright.operators.joins import lookup
 from tablewright.operators.shaping import compute_once
 from tablewright.operators.variants import info, vcf
@@ -20,6 +20,12 @@ from tablewright.operators.variants import info, vcf
 _MAX_INLINED_KEYS = 2000
 _MAX_INFO_COLUMNS = 500
 
+_CASTS: dict[str, Callable[[Column], Column]] = {
+    "int": lambda value: value.cast("long"),
+    "float": lambda value: if_finite(value.try_cast("double")),
+    "str": lambda value: value,
+}
+
 
 def type_variants(variants: DataFrame, types: DataFrame) -> DataFrame:
     """Give POS, QUAL and each key's final INFO value their types, as listed by ``info_types``.
@@ -85,9 +91,8 @@ def wide_table(variants: DataFrame, columns: Sequence[tuple[str, str, str]]) ->
     Keys without a column of their own stay as text in the map ``other_info``, so none is lost.
     """
     parsed = compute_once(variants, INFO=F.map_from_entries(info.final_pairs()))
-    casts = {"int": lambda value: value.try_cast("long"), "float": to_number, "str": lambda v: v}
     typed = [
-        casts[inferred](F.col("INFO")[key]).alias(name, metadata={"info_key": key})
+        _CASTS[inferred](F.col("INFO")[key]).alias(name, metadata={"info_key": key})
         for name, key, inferred in columns
     ]
     others = F.map_filter("INFO", lambda key, _value: ~key.isin([key for _, key, _ in columns]))
@@ -96,8 +101,8 @@ def wide_table(variants: DataFrame, columns: Sequence[tuple[str, str, str]]) ->
 
 def _as_variant(value: Column, is_int: Column, is_float: Column) -> Column:
     return (
-        F.when(is_int, value.cast("long").cast("variant"))
-        .when(is_float, to_number(value).cast("variant"))
+        F.when(is_int, _CASTS["int"](value).cast("variant"))
+        .when(is_float, _CASTS["float"](value).cast("variant"))
         .otherwise(value.cast("variant"))
     )
 

@@ -28,7 +28,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     fields after FORMAT. This is a per-line projection, so ``lines`` may be a stream.
     """
     line = F.col("line_text")
-    data = lines.where(~line.startswith("#") & (text.strip(line) != ""))
+    data = lines.where(~line.startswith("#") & (F.ltrim(line, F.lit(text.WHITE_SPACE)) != ""))
     split = compute_once(data, fields=F.split(line, "\t", len(_NAMED_FIELDS) + 1))
     reason = F.when(F.size("fields") < len(FIXED_FIELDS), "few_fields").when(
         ~text.matches(F.get("fields", 1), r"\d{1,18}"), "bad_pos"
@@ -158,7 +158,9 @@ def _headers_by_block(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .select("block", F.max("last_header").over(earlier_blocks).alias("header_line"))
         .dropna()
     )
-    inherited = lookup(materialize(inherited, "blocks"), headers, "header_line", spread_by=["block"])
+    inherited = lookup(
+        materialize(inherited, "blocks"), headers, "header_line", spread_by=["block"]
+    )
     return headers.withColumn("block", _block_of("header_line")).unionByName(inherited)
 
 

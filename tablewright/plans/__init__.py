@@ -1 +1 @@
-"""End-to-end batch jobs. Each takes input locations and an output folder, and can be run again."""
+"""End-to-end jobs. Each takes input locations and an output folder, and can be run again."""

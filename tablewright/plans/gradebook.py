@@ -26,7 +26,10 @@ def grade_gradebook(
     """
     book = read_gradebook(spark, source, scheme)
     written = OutputFolder(spark, output, inputs=[source]).write_tables(
-        {"grades": grading.grade(book, scheme), "invalid_cells": grading.invalid_cells(book, scheme)}
+        {
+            "grades": grading.grade(book, scheme),
+            "invalid_cells": grading.invalid_cells(book, scheme),
+        }
     )
     return grading.grade_report(written["grades"], scheme)
 

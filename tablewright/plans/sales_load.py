@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.concurrency import run_together
-from tablewright.operators.constraints import require_constraints, union_all
+from tablewright.operators.constraints import require_constraints
 from tablewright.operators.sales import export, normalize, reports
-from tablewright.operators.sales.warehouse import TABLES, Warehouse
+from tablewright.operators.sales.warehouse import SPECS, TABLES, Warehouse
+from tablewright.operators.shaping import union_all
 from tablewright.sources.lines import read_lines
 from tablewright.sources.output import OutputFolder
 from tablewright.sources.scratch import materialize
@@ -45,6 +46,10 @@ def load_dimension(spark: SparkSession, source: str, output: str, dimension: str
     """Write a single dimension table from the export at ``source``, and return it."""
     folder = OutputFolder(spark, output, inputs=[source])
     good = export.good_lines(export.check_lines(read_lines(spark, source)))
+    if parents := SPECS[dimension].foreign_keys.values():
+        # Each parent is numbered as well, so keep the fields in use instead of parsing again.
+        used = {field for name in (dimension, *parents) for field in normalize.IDENTITY[name]}
+        good = materialize(good.select(*sorted(used)), "good-lines")
     return folder.write_table(dimension, normalize.build_dimensions(good, dimension)[dimension])
 
 

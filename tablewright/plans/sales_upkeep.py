@@ -109,7 +109,10 @@ class _Merge:
         layout = self.stored.layout
         name = prefix + layout.file_name(table)
         reason = F.coalesce(
-            *[F.when(F.isnull(key), why) for key, why in _REASONS.items() if key in resolved.columns]
+            *[
+                F.when(F.isnull(key), why)
+                for key, why in _REASONS.items() if key in resolved.columns
+            ]
         )
         written = self.folder.write_tables(
             {

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
 from tablewright.operators.variants import info, predictors, samples, search, typed, vcf
-from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights
+from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights, code_columns
 from tablewright.sources import variants as stored
-from tablewright.sources.lines import read_lines
+from tablewright.sources.lines import read_lines, scan_lines
 from tablewright.sources.output import OutputFolder
+from tablewright.sources.scratch import materialize
 
 RECORDS = "records"
 INFO_TYPES = "info_types"
@@ -77,7 +78,8 @@ def score_records(
     """
     folder = OutputFolder(spark, output, inputs=[records])
     judged = predictors.judge_records(stored.read_records(spark, records), weights)
-    shown = ["line_id", *vcf.SITE, *weights]
+    shown = ["line_id", *vcf.SITE, *code_columns(weights).values()]
+    judged = materialize(judged.select(*shown, *predictors.VERDICT), "verdicts")
     rejected = judged.dropna(subset="reason").select(*shown, "reason")
     scores = predictors.scored(judged).select(*shown, SUM)
     return _write_scores(folder, scores, REJECTED_RECORDS, rejected)
@@ -92,8 +94,11 @@ def score_files(
     predictor code are quarantined along with the malformed ones.
     """
     folder = OutputFolder(spark, output, inputs=[source])
-    judged = predictors.judge_lines(read_lines(spark, source), weights)
-    scores = predictors.scored(judged).select(*vcf.SITE, *weights, SUM)
+    verdicts = predictors.verdicts(
+        predictors.judge_lines(scan_lines(spark, source), weights), weights
+    )
+    judged = materialize(verdicts, "verdicts")
+    scores = predictors.scored(judged).select(*vcf.SITE, *code_columns(weights).values(), SUM)
     return _write_scores(folder, scores, REJECTED_LINES, vcf.rejected_lines(judged))
 
 

@@ -70,10 +70,12 @@ _GRADED = _graded(f"SELECT {_WHO}, {_count(_is_flag)} AS flags, {_parsed('0')} F
 
 ROSTER = f"""
 SELECT row_id,
-       lower(first_name[:2]) || (1000 + ('0x' || md5('0:' || row_id)[:8])::BIGINT % 8999) AS username,
+       lower(first_name[:2]) || (1000 + ('0x' || md5('0:' || row_id)[:8])::BIGINT % 8999)
+           AS username,
        first_name, name[length(first_name) + 2:] AS last_name
 FROM (
-    SELECT row_id, nullif({strip("full_name")}, '') AS name, string_split(name, ' ')[1] AS first_name
+    SELECT row_id, nullif({strip("full_name")}, '') AS name,
+           string_split(name, ' ')[1] AS first_name
     FROM class_roster
 )
 """
@@ -110,12 +112,6 @@ SELECT * FROM (SELECT {_WHO}, {_count(_is_flag, _NAMES + _SCORES)} AS AI_Count F
 WHERE AI_Count > 0
 """
 
-CELL_COUNTS = f"""
-SELECT {_WHO}, {_each(lambda name: f"nullif({name}, '')")}, {_count(is_blank)} AS blank_cells,
-       {_count(_is_flag)} AS flagged_cells, {_count(_is_invalid)} AS invalid_cells
-FROM gradebook
-"""
-
 INVALID_CELLS = " UNION ALL ".join(
     f"""
     SELECT row_id, nullif(username, '') AS username, '{name}' AS assessment, {name} AS cell
@@ -181,3 +177,8 @@ COLUMN_TYPES = " UNION ALL ".join(
     FROM (SELECT {kind(name)} AS level FROM gradebook WHERE {name} <> '')"""
     for name in _NAMES + _SCORES
 )
+
+LAST_EXAM_AND_ROW_MEAN = f"""
+SELECT row_id, Exam4 AS actual, {_mean_of(_EXAMS[:-1])} AS row_mean, row_id % 4 = 0 AS held_out
+FROM (SELECT row_id, {_parsed("NULL")} FROM gradebook)
+"""

@@ -7,7 +7,8 @@ from tablewright.queries.shared_sql import money, to_double
 
 _PRICED = """
 priced AS (
-    SELECT *, quantity_ordered::DECIMAL(19, 0) * product_unit_price::VARCHAR::DECIMAL(18, 4) AS amount
+    SELECT *, quantity_ordered::DECIMAL(19, 0) * product_unit_price::VARCHAR::DECIMAL(18, 4)
+           AS amount
     FROM wh_order_detail JOIN wh_product USING (product_id)
 )"""
 _NAME = "first_name || ' ' || last_name"

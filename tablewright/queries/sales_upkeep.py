@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.constraints import union_all
 from tablewright.operators.sales import audits, warehouse
+from tablewright.operators.shaping import union_all
 from tablewright.plans import sales_upkeep
 from tablewright.queries.sales_load import export_path
 from tablewright.sources.scratch import scratch_path

@@ -44,7 +44,8 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
 SURVIVING_KEYS = f"""
 WITH gone_wh_region AS (SELECT region_id FROM wh_region WHERE region_name = '{CLOSED_REGION}'),
 gone_wh_country AS (SELECT country_id FROM wh_country WHERE region_id IN (FROM gone_wh_region)),
-gone_wh_customer AS (SELECT customer_id FROM wh_customer WHERE country_id IN (FROM gone_wh_country)),
+gone_wh_customer AS (SELECT customer_id FROM wh_customer
+    WHERE country_id IN (FROM gone_wh_country)),
 gone_wh_product_category AS (
     SELECT product_category_id FROM wh_product_category WHERE category_name = '{DROPPED_CATEGORY}'
 ),

@@ -27,7 +27,7 @@ def any_fails(elements: str, pattern: str) -> str:
 def number(text: str) -> str:
     """The text as a finite double, or null."""
     value = f"try_cast({strip(text)} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 def kind(text: str) -> str:
@@ -35,7 +35,8 @@ def kind(text: str) -> str:
     return f"""CASE
         WHEN regexp_full_match({text}, '{SPACE}*[+-]?[0-9]+{SPACE}*')
              AND try_cast({strip(text)} AS BIGINT) IS NOT NULL THEN 1
-        WHEN regexp_full_match({text}, '{_NUMBER}|{SPACE}*[+-]?(?i:nan|inf|infinity){SPACE}*') THEN 2
+        WHEN regexp_full_match({text}, '{_NUMBER}|{SPACE}*[+-]?(?i:nan|inf|infinity){SPACE}*')
+            THEN 2
         WHEN {text} IS NOT NULL THEN 3 END"""
 
 

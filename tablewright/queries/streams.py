@@ -4,56 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans import continuous
 from tablewright.queries import table_path
-from tablewright.sources.gradebook import gradebook_schema
 from tablewright.sources.scratch import scratch_path
-from tablewright.sources.tables import LINES
-from tablewright.sources.warehouse import STORED, WarehouseFolder
 from tablewright.streaming import gradebook, sales, variants
-from tablewright.streaming.runtime import stream_table
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order items unpacked from arriving export lines."""
-    lines = stream_table(spark, table_path(data_dir, "sales_export"), LINES)
-    return sales.ingest_export(lines, _output(spark)).wait().read(sales.ITEMS)
+    job = continuous.ingest_export(spark, table_path(data_dir, "sales_export"), _output(spark))
+    return job.wait().read(sales.ITEMS)
 
 
 def stream_quarterly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly sales by region, kept current as order lines arrive."""
-    dimensions = WarehouseFolder(spark, data_dir)
-    job = sales.track_region_sales(_order_lines(spark, data_dir), dimensions, _output(spark))
+    job = continuous.track_region_sales(spark, data_dir, _output(spark))
     return job.wait().read(sales.REGION_SALES)
 
 
 def stream_longest_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's longest gap between orders, kept current as lines arrive in any order."""
-    job = sales.track_order_gaps(_order_lines(spark, data_dir), _output(spark))
+    job = continuous.track_order_gaps(spark, data_dir, _output(spark))
     return job.wait().read(sales.ORDER_GAPS)
 
 
 def stream_nonzero_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving variants that some predictor calls harmful."""
-    lines = stream_table(spark, table_path(data_dir, "vcf_lines"), LINES)
-    return variants.publish_harmful(lines, _output(spark)).wait().read(variants.HARMFUL)
+    job = continuous.publish_harmful(spark, table_path(data_dir, "vcf_lines"), _output(spark))
+    return job.wait().read(variants.HARMFUL)
 
 
 def stream_info_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of INFO keys and their types, widened as variant lines arrive."""
-    lines = stream_table(spark, table_path(data_dir, "vcf_lines"), LINES)
-    return variants.track_info_types(lines, _output(spark)).wait().read(variants.INFO_TYPES)
+    job = continuous.track_info_types(spark, table_path(data_dir, "vcf_lines"), _output(spark))
+    return job.wait().read(variants.INFO_TYPES)
 
 
 def stream_latest_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's current grade, as gradebook rows and regrades arrive."""
-    rows = stream_table(spark, table_path(data_dir, "gradebook"), gradebook_schema())
-    return gradebook.track_latest_grades(rows, _output(spark)).wait().read(gradebook.GRADES)
-
-
-def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    spec = STORED.specs["OrderDetail"]
-    rows = stream_table(spark, table_path(data_dir, spec.name), spec.schema)
-    return STORED.from_disk("OrderDetail", rows)
+    job = continuous.track_latest_grades(spark, table_path(data_dir, "gradebook"), _output(spark))
+    return job.wait().read(gradebook.GRADES)
 
 
 def _output(spark: SparkSession) -> str:

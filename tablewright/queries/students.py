@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.constraints import union_all
+from tablewright.operators.shaping import union_all
 from tablewright.operators.students import difficulty, records, reports
 from tablewright.plans import students as jobs
 from tablewright.queries import table_path

@@ -38,7 +38,8 @@ catalogue AS (
     WHERE regexp_full_match(element, '{_EXAM}')
 ),
 students AS (
-    SELECT student_id AS StudentID, nullif(regexp_extract(full_name, '{_NAME}', 2), '') AS First_Name,
+    SELECT student_id AS StudentID,
+           nullif(regexp_extract(full_name, '{_NAME}', 2), '') AS First_Name,
            replace(nullif(regexp_extract(full_name, '{_NAME}', 1), ''), ',', '') AS Last_Name,
            degree AS Degree
     FROM student_records
@@ -71,13 +72,15 @@ top_students AS (
                         First_Name NULLS FIRST
            ) AS position, First_Name, Last_Name, Degree, {half_even("mean", 2)} AS average
     FROM students
-    JOIN (SELECT StudentID, sum(Score)::DOUBLE / count(*) AS mean FROM score_rows GROUP BY StudentID)
+    JOIN (SELECT StudentID, sum(Score)::DOUBLE / count(*) AS mean FROM score_rows
+        GROUP BY StudentID)
         USING (StudentID)
     QUALIFY position <= 10
 )"""
 
 DEGREES = """
-SELECT row_number() OVER (ORDER BY min(student_id), degree NULLS FIRST) AS position, degree AS Degree
+SELECT row_number() OVER (ORDER BY min(student_id), degree NULLS FIRST) AS position,
+       degree AS Degree
 FROM student_records GROUP BY degree
 """
 
@@ -98,7 +101,8 @@ FROM checked WHERE reason IS NOT NULL
 
 REPORT_LISTING = f"""
 WITH {_TABLES}
-SELECT 'exams_by_year' AS report, position, Exam AS label, Year::DOUBLE AS measure FROM exams_by_year
+SELECT 'exams_by_year' AS report, position, Exam AS label, Year::DOUBLE AS measure
+FROM exams_by_year
 UNION ALL SELECT 'degree_counts', position, Degree, Count FROM degree_counts
 UNION ALL SELECT 'exam_averages', position, Exam, average FROM exam_averages
 UNION ALL SELECT 'degree_averages', position, Degree, Average FROM degree_averages

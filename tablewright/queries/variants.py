@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from tablewright.operators.variants import damage, info, pathogenicity, samples, search, typed, vcf
 from tablewright.plans import variants as jobs
 from tablewright.queries import table_path
-from tablewright.sources import filesystem
 from tablewright.sources.lines import read_lines
 from tablewright.sources.scratch import scratch_path
 
-# The site and the file that the two lookups are about unless told otherwise.
-WATCHED_SITE = ("1", "G", "A", 20481357)
 COHORT_FILE = "cohort_merged.vcf.gz"
 
 
@@ -85,14 +82,6 @@ def variant_wide_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumns({name: F.to_json(name) for name in ("SAMPLE", "other_info")})
 
 
-def find_variant(
-    spark: SparkSession, data_dir: str, site: tuple[str, str, str, int] = WATCHED_SITE
-) -> DataFrame:
-    """Convert the files to typed JSON, and look up one site (CHROM, REF, ALT, POS) in it."""
-    matches = jobs.find_variant(spark, *site, _converted(spark, data_dir))
-    return typed.typed_values(matches, "line_id", "ID", "QUAL", "FILTER", keep_empty=True)
-
-
 def find_variants_batch(
     spark: SparkSession, data_dir: str, file_name: str = COHORT_FILE
 ) -> DataFrame:
@@ -100,18 +89,6 @@ def find_variants_batch(
     return search.find_file_sites(_variants(spark, data_dir), file_name)
 
 
-def score_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the files to typed JSON, and score the stored records."""
-    return jobs.score_records(spark, _converted(spark, data_dir), scratch_path(spark, "variants"))
-
-
-def nonzero_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the files, and keep the saved scores that some predictor calls harmful."""
-    output = scratch_path(spark, "variants")
-    jobs.score_files(spark, vcf_path(data_dir), output)
-    return jobs.keep_harmful(spark, filesystem.join(output, jobs.SCORES), output)
-
-
 def predictor_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of all predictor-like keys, including those that the scoring does not know."""
     return damage.code_audit(_lines(spark, data_dir))
@@ -153,9 +130,3 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return vcf.variant_lines(_lines(spark, data_dir))
-
-
-def _converted(spark: SparkSession, data_dir: str) -> str:
-    output = scratch_path(spark, "variants")
-    jobs.convert_to_json(spark, vcf_path(data_dir), output)
-    return filesystem.join(output, jobs.RECORDS)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from tablewright.operators.variants.predictors import WEIGHTS
-from tablewright.operators.variants.search import KEPT_INFO_KEYS
 from tablewright.queries.shared_sql import is_blank, kind, kind_name, number, strip
-from tablewright.queries.variants import COHORT_FILE, WATCHED_SITE
+from tablewright.queries.variants import COHORT_FILE
 
 _WEIGHT_ROWS = ", ".join(
     f"('{key}', '{code}', {weight}::DOUBLE)"
@@ -13,7 +12,9 @@ _WEIGHT_ROWS = ", ".join(
     for code, weight in codes.items()
 )
 _CODES = ", ".join(WEIGHTS)
-_PIVOTED_CODES = ", ".join(f"max(info_value) FILTER (info_key = '{key}') AS {key}" for key in WEIGHTS)
+_PIVOTED_CODES = ", ".join(
+    f"max(info_value) FILTER (info_key = '{key}') AS {key}" for key in WEIGHTS
+)
 
 PARSED_LINES = f"""
 split AS (SELECT *, string_split(line_text, chr(9)) AS f FROM vcf_lines),
@@ -52,7 +53,8 @@ key_kinds AS (
     FROM entries GROUP BY info_key
 ),
 typed AS (
-    SELECT line_id, info_key, if(level = 1, try_cast({strip("info_value")} AS BIGINT), NULL) AS int_value,
+    SELECT line_id, info_key,
+           if(level = 1, try_cast({strip("info_value")} AS BIGINT), NULL) AS int_value,
            if(level = 2, {number("info_value")}, NULL) AS float_value,
            if(level = 3, info_value, NULL) AS str_value
     FROM finals JOIN key_kinds USING (info_key)
@@ -106,20 +108,23 @@ SAMPLE_VALUES = f"WITH {PARSED_LINES} SELECT * FROM call_values"
 
 SAMPLE_FIELD_TYPES = f"""
 WITH {PARSED_LINES}
-SELECT format_key, {kind_name("coalesce(max(level) FILTER (format_value <> '.'), 1)")} AS inferred_type,
+SELECT format_key, {kind_name("coalesce(max(level) FILTER (format_value <> '.'), 1)")}
+       AS inferred_type,
        count(*) AS value_count, count(*) FILTER (format_value = '.') AS missing_count
 FROM (SELECT *, {kind("format_value")} AS level FROM call_values) GROUP BY format_key
 """
 
 LINE_ISSUES = f"""
 WITH {PARSED_LINES}
-SELECT line_id, file_name, reason AS issue, true AS rejected FROM data_lines WHERE reason IS NOT NULL
+SELECT line_id, file_name, reason AS issue, true AS rejected FROM data_lines
+       WHERE reason IS NOT NULL
 UNION ALL
 SELECT line_id, file_name, 'bad_qual', false FROM variants WHERE QUAL IS NULL AND qual_text <> '.'
 UNION ALL
 SELECT line_id, file_name, 'no_header', false FROM variants WHERE names IS NULL
 UNION ALL
-SELECT line_id, file_name, 'sample_count', false FROM variants WHERE len(names) <> len(sample_fields)
+SELECT line_id, file_name, 'sample_count', false FROM variants
+       WHERE len(names) <> len(sample_fields)
 """
 
 PACKED_INFO = f"WITH {PARSED_LINES} SELECT line_id, INFO FROM variants"
@@ -147,7 +152,8 @@ QUALIFY count(*) OVER (PARTITION BY info_key) > 1
 
 EXACT_INFO_CARDINALITIES = f"""
 WITH {PARSED_LINES}
-SELECT info_key, count(DISTINCT line_id) AS line_count, count(DISTINCT info_value) AS distinct_values
+SELECT info_key, count(DISTINCT line_id) AS line_count,
+       count(DISTINCT info_value) AS distinct_values
 FROM entries GROUP BY info_key
 """
 
@@ -157,14 +163,6 @@ SELECT line_id, CHROM, POS, QUAL, info_key, int_value, float_value, str_value
 FROM variants JOIN typed USING (line_id)
 """
 
-WATCHED_SITE_VALUES = f"""
-WITH {PARSED_LINES}
-SELECT line_id, ID, QUAL, "FILTER", coalesce(info_key, '') AS info_key, int_value, float_value,
-       str_value
-FROM variants LEFT JOIN (SELECT * FROM typed WHERE info_key IN {KEPT_INFO_KEYS}) USING (line_id)
-WHERE (CHROM, REF, ALT, POS) = {WATCHED_SITE}
-"""
-
 COHORT_SITE_MATCHES = f"""
 WITH {PARSED_LINES}
 SELECT CHROM, POS, REF, ALT, count(line_id) AS match_count, count(DISTINCT file_name) AS file_count,
@@ -174,18 +172,6 @@ LEFT JOIN (SELECT * FROM variants WHERE file_name <> '{COHORT_FILE}') USING (CHR
 GROUP BY ALL
 """
 
-PREDICTOR_SCORES = f"""
-WITH {PARSED_LINES}
-SELECT line_id, CHROM, POS, REF, ALT, {_CODES}, sum_predictor_values FROM scored
-"""
-
-SAVED_SCORES = f"""
-WITH {PARSED_LINES}
-SELECT CHROM, pos_text AS POS, REF, ALT, {_CODES}, sum_predictor_values FROM scored
-"""
-
-HARMFUL_SAVED_SCORES = f"SELECT * FROM ({SAVED_SCORES}) WHERE sum_predictor_values > 0"
-
 HARMFUL_LINES = f"""
 WITH {PARSED_LINES}
 SELECT line_id, file_name, CHROM, POS, REF, ALT, predictor_count, sum_predictor_values
@@ -219,7 +205,8 @@ meetings AS (
     FROM counted AS a JOIN counted AS b USING (line_id)
 )
 SELECT predictor_a, predictor_b, count(warnings) AS both_present,
-       count(*) FILTER (warnings = 2) AS both_harmful, count(*) FILTER (warnings = 0) AS both_harmless,
+       count(*) FILTER (warnings = 2) AS both_harmful,
+       count(*) FILTER (warnings = 0) AS both_harmless,
        (both_harmful + both_harmless) / nullif(both_present, 0) AS agreement
 FROM pairs LEFT JOIN meetings USING (predictor_a, predictor_b)
 GROUP BY predictor_a, predictor_b
@@ -229,7 +216,8 @@ GENE_RANKING = f"""
 WITH {PARSED_LINES},
 sites AS (
     SELECT symbol, max(sum_predictor_values) AS score
-    FROM (SELECT *, unnest(string_split(gene, ',')) AS symbol FROM scored JOIN genes USING (line_id))
+    FROM (SELECT *, unnest(string_split(gene, ',')) AS symbol FROM scored
+        JOIN genes USING (line_id))
     WHERE symbol <> ''
     GROUP BY symbol, CHROM, POS, REF, ALT
 )

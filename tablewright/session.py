@@ -7,27 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.app.name": "tablewright",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression slows down building wide projections.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. ``settings`` and ``spark-submit`` options beat the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. Without a ``master``, that of ``spark-submit`` applies."""
+    builder = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -19,4 +19,6 @@ def read_json(
     With ``arrays``, each file holds one JSON array that may span many lines. Such a file cannot
     be split, so the read scales with the number of files.
     """
-    return spark.read.schema(schema).json(str(location), multiLine=arrays, mode="FAILFAST")
+    return spark.read.json(
+        str(location), schema, multiLine=arrays, mode="FAILFAST", recursiveFileLookup=True
+    )

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.shaping import spread
+from tablewright.operators.shaping import quoted, shuffle_partitions, spread
 from tablewright.sources import filesystem, tables
 from tablewright.sources.scratch import materialize
 
+_COMPRESSED = r"\.(?:gz|gzip|zst|zstd|lz4|snappy|deflate)\z"
+
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read a stored line table (``*.parquet``), or a file, folder or glob of text files.
@@ -30,6 +32,27 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return spread(lines, "line_id")
 
 
+def scan_lines(spark: SparkSession, location: str) -> DataFrame:
+    """``read_lines`` for jobs that need no reading order: text files get a null ``line_id``.
+
+    That spares copying the files. Lines are shuffled only if one compressed file, which a single
+    task has to read, holds more than a fair share of the input.
+    """
+    if filesystem.is_parquet(location):
+        return read_lines(spark, location)
+    text = spark.read.text(str(location), recursiveFileLookup=True)
+    lines = text.select(
+        F.lit(None).cast("long").alias("line_id"),
+        _relative_file_name(text).alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+    files = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
+    unsplittable = F.when(F.col("path").rlike(_COMPRESSED), F.col("length"))
+    share = files.agg(F.try_divide(F.max(unsplittable), F.sum("length"))).first()[0] or 0
+    fair_share = 1 / spark.sparkContext.defaultParallelism
+    return lines.repartition(shuffle_partitions(lines)) if share > 2 * fair_share else lines
+
+
 def in_reading_order(scan: DataFrame, id_column: str, first_id: int = 1) -> DataFrame:
     """Number the rows of a file scan by file name, then place in the file, and add ``file_name``.
 
@@ -56,7 +79,7 @@ def in_reading_order(scan: DataFrame, id_column: str, first_id: int = 1) -> Data
     return lookup(placed, materialize(shifts, "splits"), split, spread_by=["_place"]).select(
         (F.col("_place") + F.col("_shift")).alias(id_column),
         "file_name",
-        *[f"`{name}`" for name in scan.columns],
+        *map(quoted, scan.columns),
     )
 
 

@@ -112,10 +112,11 @@ class WarehouseFolder(Mapping[str, DataFrame]):
 
     def locations(self) -> list[str]:
         """The paths of the six tables."""
-        return [self._location(table) for table in self]
+        return [self.location(table) for table in self]
 
-    def _location(self, table: str) -> str:
+    def location(self, table: str) -> str:
+        """The path of one table."""
         return filesystem.join(self._folder, self.layout.file_name(table))
 
     def _read(self, table: str) -> DataFrame:
-        return read_table(self._spark, self._location(table), self.layout.specs[table].schema)
+        return read_table(self._spark, self.location(table), self.layout.specs[table].schema)

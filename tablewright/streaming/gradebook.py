@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.gradebook import grading
 from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
 from tablewright.sources.gradebook import tidy_gradebook
-from tablewright.streaming.runtime import StreamJob
+from tablewright.streaming.runtime import StreamJob, upsert_result
 
 GRADES = "grades"
 
@@ -31,8 +31,5 @@ def track_latest_grades(
         )
     )
     letter = scheme.letter(F.col("Grade")).alias("LetterGrade")
-    job = StreamJob(rows.sparkSession, output, interval)
-    job.upsert(
-        GRADES, latest.select("row_id", *NAME_COLUMNS, "Grade", letter, "version_count"), NAME_COLUMNS
-    )
-    return job
+    grades = latest.select("row_id", *NAME_COLUMNS, "Grade", letter, "version_count")
+    return upsert_result(grades, GRADES, NAME_COLUMNS, output, interval)

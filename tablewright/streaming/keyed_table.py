@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.constraints import union_all
+from tablewright.operators.shaping import union_all
 from tablewright.sources import filesystem
 
 _COMMITTED = "_COMMITTED"
@@ -72,6 +72,8 @@ class KeyedTable:
         """Each key's row from the last part that has the key. Null keys are equal."""
         if len(parts) == 1:
             return parts[0]
-        aged = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts[::-1]))
+        aged = union_all(
+            part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts[::-1])
+        )
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_age"))
         return aged.withColumn("_place", place).where("_place = 1").drop("_age", "_place")

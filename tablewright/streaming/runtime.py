@@ -1,12 +1,15 @@
-"""Reading a growing Parquet table as a stream, and running the queries of a streaming job."""
+"""Reading a growing Parquet table as a stream, and starting a job on it."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.sources import filesystem
 from tablewright.streaming.keyed_table import KeyedTable
@@ -23,69 +26,78 @@ def stream_table(
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", str(location)))
 
 
+@dataclass(frozen=True)
 class StreamJob:
-    """The running queries of one job.
+    """A started job: its query, and a way to read each of its results as it stands."""
 
-    With an ``interval`` such as ``"1 minute"`` they run until stopped. Without one they work off
-    what has arrived and then end, which suits being started by a scheduler.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, interval: str | None = None) -> None:
-        self._spark = spark
-        self._output = output
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._queries: list[StreamingQuery] = []
-        self._readers: dict[str, Callable[[], DataFrame]] = {}
-
-    def path_of(self, name: str) -> str:
-        """Where the result of that name goes."""
-        return filesystem.join(self._output, name)
-
-    def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        """Keep appending rows to a folder. The sink's own log makes each appear exactly once."""
-        path = self.path_of(name)
-        self._readers[name] = lambda: self._spark.read.load(path, file_format, rows.schema)
-        self._start(name, rows.writeStream.format(file_format).option("path", path))
-
-    def upsert(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> None:
-        """Keep a running aggregate in a ``KeyedTable``, writing only the rows that change."""
-        table = KeyedTable(self._spark, self.path_of(name), keys, aggregate.schema)
-        self.for_each_batch(name, aggregate, table.upsert, table.read)
-
-    def for_each_batch(
-        self,
-        name: str,
-        rows: DataFrame,
-        apply: Callable[[DataFrame, int], None],
-        read: Callable[[], DataFrame],
-    ) -> None:
-        """Hand each batch of new or changed rows to ``apply``, which may see a batch twice."""
-        self._readers[name] = read
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply))
+    query: StreamingQuery
+    readers: Mapping[str, Callable[[], DataFrame]]
 
     def read(self, name: str) -> DataFrame:
-        """The result of that name as it stands."""
-        return self._readers[name]()
+        """The result of that name."""
+        return self.readers[name]()
 
     def wait(self) -> StreamJob:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        try:
-            while not all([query.awaitTermination(timeout=1) for query in self._queries]):
-                continue
-        finally:
-            self.stop()
+        """Block until the query has ended, and raise its error if it failed."""
+        self.query.awaitTermination()
         return self
 
-    def catch_up(self) -> None:
-        """Block until everything that has arrived is processed, and keep running."""
-        for query in self._queries:
-            query.processAllAvailable()
 
-    def stop(self) -> None:
-        """Stop all queries. Starting the job again resumes where they stopped."""
-        for query in self._queries:
-            query.stop()
+class Appended(NamedTuple):
+    """An append-only result: how to derive its rows from a batch, and their file format."""
+
+    derive: Callable[[DataFrame], DataFrame]
+    file_format: str = "parquet"
+
+
+def start_query(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch of new or changed rows to ``apply``, which after a stop may see one twice.
+
+    With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
+    works off what has arrived and then ends, which suits being started by a scheduler.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=filesystem.join(output, "checkpoint"))
+
+
+def append_results(
+    rows: DataFrame, results: Mapping[str, Appended], output: str, interval: str | None
+) -> StreamJob:
+    """Feed several append-only folders from one pass over the stream.
+
+    Each batch writes a subfolder of its own, so repeating a batch replaces what it wrote before.
+    """
+
+    def write(batch: DataFrame, batch_id: int, name: str) -> None:
+        folder = filesystem.join(output, name, f"batch-{batch_id}")
+        results[name].derive(batch).write.save(folder, results[name].file_format, "overwrite")
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        checkpoint = self.path_of(f"checkpoints/{name}")
-        self._queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))
+    def write_all(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name in results:
+                write(batch, batch_id, name)
+        finally:
+            batch.unpersist()
+
+    def read(name: str) -> DataFrame:
+        derive, file_format = results[name]
+        spark, folder = rows.sparkSession, filesystem.join(output, name)
+        written = [folder] if filesystem.exists(spark, folder) else []
+        return spark.read.load(written, file_format, derive(rows).schema, recursiveFileLookup=True)
+
+    query = start_query(rows, write_all, output, interval)
+    return StreamJob(query, {name: partial(read, name) for name in results})
+
+
+def upsert_result(
+    aggregate: DataFrame, name: str, keys: Sequence[str], output: str, interval: str | None
+) -> StreamJob:
+    """Keep a running aggregate in a ``KeyedTable``, writing only the rows that change."""
+    table = KeyedTable(
+        aggregate.sparkSession, filesystem.join(output, name), keys, aggregate.schema
+    )
+    return StreamJob(start_query(aggregate, table.upsert, output, interval), {name: table.read})

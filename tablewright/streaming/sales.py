@@ -10,8 +10,15 @@ from tablewright.functions.rounding import round_money
 from tablewright.operators.sales import export, reports
 from tablewright.operators.sales.gaps import longest_gaps
 from tablewright.operators.sales.warehouse import Warehouse
+from tablewright.sources import filesystem
 from tablewright.streaming.keyed_table import KeyedTable
-from tablewright.streaming.runtime import StreamJob
+from tablewright.streaming.runtime import (
+    Appended,
+    StreamJob,
+    append_results,
+    start_query,
+    upsert_result,
+)
 
 ITEMS = "items"
 REJECTED_LINES = "quarantine/lines"
@@ -35,11 +42,8 @@ _REGION_SALES_SCHEMA = (
 
 def ingest_export(lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
     """Unpack arriving export lines into typed ``items``, and quarantine the rejected ones."""
-    checked = export.check_lines(lines)
-    job = StreamJob(lines.sparkSession, output, interval)
-    job.append(ITEMS, export.order_items(export.good_lines(checked), *_ITEM_FIELDS))
-    job.append(REJECTED_LINES, export.rejected_lines(checked))
-    return job
+    results = {ITEMS: Appended(_items), REJECTED_LINES: Appended(export.rejected_lines)}
+    return append_results(export.check_lines(lines), results, output, interval)
 
 
 def track_region_sales(
@@ -50,10 +54,8 @@ def track_region_sales(
     Each batch is summed by the batch report, with its care for hot customers and products, and
     added to the totals from before that batch. Totals are stored exact and rounded when read.
     """
-    spark = order_lines.sparkSession
-    job = StreamJob(spark, output, interval)
-    schema = StructType.fromDDL(_REGION_SALES_SCHEMA)
-    totals = KeyedTable(spark, job.path_of(REGION_SALES), _REGION_QUARTER, schema, snapshot_every=1)
+    path, schema = filesystem.join(output, REGION_SALES), StructType.fromDDL(_REGION_SALES_SCHEMA)
+    totals = KeyedTable(order_lines.sparkSession, path, _REGION_QUARTER, schema, snapshot_every=1)
     tables = {name: dimensions[name] for name in ("Product", "Customer", "Country", "Region")}
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -68,8 +70,8 @@ def track_region_sales(
     def read_rounded() -> DataFrame:
         return totals.read().withColumn("Total", round_money("amount", 2)).drop("amount")
 
-    job.for_each_batch(REGION_SALES, order_lines, add_batch, read_rounded)
-    return job
+    query = start_query(order_lines, add_batch, output, interval)
+    return StreamJob(query, {REGION_SALES: read_rounded})
 
 
 def track_order_gaps(order_lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
@@ -78,6 +80,8 @@ def track_order_gaps(order_lines: DataFrame, output: str, interval: str | None =
     A late line can split a known gap, so the state is each customer's set of order dates.
     """
     gaps = longest_gaps(order_lines).where(F.col("MaxDaysWithoutOrder") > 0).drop("LastOrderDate")
-    job = StreamJob(order_lines.sparkSession, output, interval)
-    job.upsert(ORDER_GAPS, gaps, ["CustomerID"])
-    return job
+    return upsert_result(gaps, ORDER_GAPS, ["CustomerID"], output, interval)
+
+
+def _items(checked: DataFrame) -> DataFrame:
+    return export.order_items(export.good_lines(checked), *_ITEM_FIELDS)

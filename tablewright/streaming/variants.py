@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.operators.variants import info, predictors, vcf
 from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights
-from tablewright.streaming.runtime import StreamJob
+from tablewright.streaming.runtime import Appended, StreamJob, append_results, upsert_result
 
 HARMFUL = "harmful"
 REJECTED_LINES = "quarantine/lines"
@@ -20,16 +21,19 @@ def publish_harmful(
 
     Scoring needs no header. Malformed lines and lines with an unknown code are quarantined.
     """
-    judged = predictors.judge_lines(lines, weights)
-    kept = vcf.with_numbers(predictors.harmful(predictors.scored(judged)))
-    job = StreamJob(lines.sparkSession, output, interval)
-    job.append(HARMFUL, kept.select("line_id", "file_name", *vcf.SITE, "predictor_count", SUM), "json")
-    job.append(REJECTED_LINES, vcf.rejected_lines(judged))
-    return job
+    verdicts = predictors.verdicts(predictors.judge_lines(lines, weights), weights)
+    results = {HARMFUL: Appended(_harmful, "json"), REJECTED_LINES: Appended(vcf.rejected_lines)}
+    return append_results(verdicts, results, output, interval)
 
 
 def track_info_types(lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
     """Keep ``info_types``, a register of INFO keys whose types widen as lines arrive."""
-    job = StreamJob(lines.sparkSession, output, interval)
-    job.upsert(INFO_TYPES, info.info_types(vcf.variant_lines(lines)), ["info_key"])
-    return job
+    types = info.info_types(vcf.variant_lines(lines))
+    return upsert_result(types, INFO_TYPES, ["info_key"], output, interval)
+
+
+def _harmful(verdicts: DataFrame) -> DataFrame:
+    kept = predictors.harmful(predictors.scored(verdicts))
+    return kept.select("line_id", "file_name", *vcf.SITE, "predictor_count", SUM).withColumn(
+        "POS", F.col("POS").cast("long")
+    )

@@ -37,13 +37,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, tolerance: float = 0.0) -> None:
     """Require the same column names, types and rows, in any order of rows."""
     with open_tables(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES[str(sql_type)] for sql_type in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(rows_of(frame), expected.fetchall())
+        assert_same_rows(rows_of(frame), expected.fetchall(), tolerance)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 0.0) -> None:
