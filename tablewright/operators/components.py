@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
@@ -20,30 +20,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and alter steps of Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
     Components" (2019). It runs until no edge moves, when every component is a star.
     """
-    edges = materialize(_upward(edges, *map(F.col, edges.columns)), "edges")
-    while True:
-        parents = edges.groupBy("low").agg(F.max("high"))
-        step = lookup(edges, parents.toDF("low", "above_low"), "low", spread_by=["high"])
-        step = lookup(
-            step, parents.toDF("high", "above_high"), "high", spread_by=["low"], how="left"
-        )
-        to_parent = F.col("high") == F.col("above_low")
-        progress = Observation()
-        step = step.observe(
-            progress, F.count_if(~to_parent | F.col("above_high").isNotNull()).alias("moved")
-        )
-        one_end = F.when(to_parent, F.col("low")).otherwise(F.col("above_low"))
-        edges = materialize(_upward(step, one_end, F.coalesce("above_high", "high")), "edges")
-        if not progress.get.get("moved"):
-            return edges.toDF("node", "component")
-
-
-def _upward(rows: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
-    """The distinct edges between different nodes, each from its lower to its higher end."""
-    return (
-        rows.where(one_end != other_end)
-        .select(
-            F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high")
-        )
-        .distinct()
+    edges = _store(edges, *map(F.col, edges.columns), moved=F.lit(True))
+    while not edges.where("moved").isEmpty():
+        edges = _move_up(edges)
+    return edges.drop("moved").toDF("node", "component")
+
+
+def _move_up(edges: DataFrame) -> DataFrame:
+    parents = edges.groupBy("low").agg(F.max("high"))
+    edges = lookup(edges, parents.toDF("low", "above_low"), "low", spread_by=["high"])
+    edges = lookup(edges, parents.toDF("high", "above_high"), "high", spread_by=["low"], how="left")
+    to_parent = F.col("high") == F.col("above_low")
+    return _store(
+        edges,
+        F.when(to_parent, F.col("low")).otherwise(F.col("above_low")),
+        F.coalesce("above_high", "high"),
+        moved=~to_parent | F.isnotnull("above_high"),
     )
+
+
+def _store(rows: DataFrame, one_end: Column, other_end: Column, moved: Column) -> DataFrame:
+    """The distinct edges between different nodes, each from its ``low`` to its ``high`` end."""
+    ends = F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high")
+    edges = rows.where(one_end != other_end).groupBy(*ends).agg(F.bool_or(moved).alias("moved"))
+    return materialize(edges, "edges")

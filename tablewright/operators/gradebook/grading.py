@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import text
 from tablewright.functions.rounding import round_score
 from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
-from tablewright.operators.shaping import compute_once
+from tablewright.operators.shaping import compute_once, shuffle_partitions
 
 
 def count_true(conditions: Iterable[Column]) -> Column:
@@ -191,7 +191,9 @@ def score_quartiles(book: DataFrame, scheme: Scheme = STANDARD, accuracy: int =
         )
         for name in scheme.names
     ]
-    rows = parse_scores(book, scheme).agg(F.array(*summaries).alias("rows"))
+    # One task merges all partial summaries, so their number must not grow with the input.
+    scores = parse_scores(book, scheme).coalesce(shuffle_partitions(book))
+    rows = scores.agg(F.array(*summaries).alias("rows"))
     return rows.select(F.inline_outer("rows")).select(
         "assessment",
         "score_count",

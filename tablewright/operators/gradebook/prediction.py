@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.gradebook.grading import parse_scores, row_mean
 from tablewright.operators.gradebook.scheme import STANDARD, Scheme
-from tablewright.operators.shaping import compute_once
+from tablewright.sources.scratch import materialize
 
 _HOLD_OUT_EVERY = 4
 _RIDGE = 0.01
@@ -23,12 +23,12 @@ def predict_assessment(book: DataFrame, target: str, scheme: Scheme = STANDARD)
 
     Gives ``row_id``, the ``actual`` score, the ``row_mean`` of the rest of its group, whether the
     row was ``held_out`` of training so that the two can be compared fairly, and ``predicted``.
-    Flags count as missing. The fit solves the normal equations, so it takes a single pass.
+    Flags count as missing. The fit solves the normal equations, so it needs no iterations.
     """
     peers = [name for names in scheme.groups.values() if target in names for name in names]
     peers.remove(target)
     scores = parse_scores(book, scheme, flag_value=None)
-    scores = compute_once(scores, *scheme.names).withColumns(
+    scores = materialize(scores.select("row_id", *scheme.names), "scores").withColumns(
         {
             "actual": F.col(target),
             "row_mean": row_mean(peers),

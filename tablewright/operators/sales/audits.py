@@ -1,4 +1,4 @@
-"""Checks on what resolving by name alone does to the sales data."""
+"""Checks on what a load loses or blurs without raising an error."""
 
 from __future__ import annotations
 
@@ -19,6 +19,28 @@ _NAME = ["FirstName", "LastName", "CountryID"]
 _HOME = ["Address", "City", "CountryID"]
 
 
+def reconcile_files(checked: DataFrame) -> DataFrame:
+    """Account for each file's data lines, and for what its good lines lose on the way to items.
+
+    Lists are cut to the shortest of product, quantity and date without any error, so this is the
+    only place where ``uneven_lines`` and their ``dropped_positions`` show.
+    """
+    is_good = F.isnull("reason")
+    lengths = [export.length_of(name) for name in export.ITEM_LISTS]
+    lines = checked.select(
+        "file_name",
+        F.when(is_good, F.least(*lengths)).alias("items"),
+        F.when(is_good, F.greatest(*lengths) - F.least(*lengths)).otherwise(0).alias("dropped"),
+    )
+    return lines.groupBy("file_name").agg(
+        F.count("items").alias("good_lines"),
+        F.count_if(F.isnull("items")).alias("rejected_lines"),
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+        F.count_if(F.col("dropped") > 0).alias("uneven_lines"),
+        F.sum("dropped").alias("dropped_positions"),
+    )
+
+
 def name_conflicts(good: DataFrame) -> DataFrame:
     """Names that stand for several dimension rows, of which a lookup silently picks one.
 

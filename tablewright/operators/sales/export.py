@@ -30,6 +30,7 @@ FIELDS = (
     "OrderDate",
 )
 HEADER = "\t".join(FIELDS)
+ITEM_LISTS = ("ProductName", "QuantityOrdered", "OrderDate")
 
 _MAY_BE_BLANK = ("Address", "City")
 _PRICE = r"\d{1,9}(?:\.\d{1,4})?"
@@ -96,7 +97,7 @@ def length_of(packed_field: str) -> Column:
 
 def item_count() -> Column:
     """A line's number of items: the positions that have a product, a quantity and a date."""
-    return F.least(*map(length_of, ("ProductName", "QuantityOrdered", "OrderDate")))
+    return F.least(*map(length_of, ITEM_LISTS))
 
 
 def order_items(good: DataFrame, *fields: str) -> DataFrame:

@@ -79,7 +79,7 @@ def top_students(scores: DataFrame, students: DataFrame, places: int = 10) -> Re
     best_first = [F.desc("mean"), "StudentID"]
     best_ids = _means(scores, "StudentID").orderBy(*best_first).limit(places)
     order = [*best_first, "Degree", "Last_Name", "First_Name"]
-    rows = students.join(best_ids, "StudentID").orderBy(*order).limit(places)
+    rows = students.join(F.broadcast(best_ids), "StudentID").orderBy(*order).limit(places)
     return Report(rows, ["First_Name", "Last_Name", "Degree", "average"], order)
 
 

@@ -67,19 +67,13 @@ def report_sales(spark: SparkSession, warehouse: str, output: str, customer: str
     """
     tables = WarehouseFolder(spark, warehouse)
     folder = OutputFolder(spark, output, inputs=tables.locations())
-    opened = dict(tables)
-
-    def write(name: str, report: Callable[[Warehouse], DataFrame]) -> DataFrame:
-        return folder.write_table(f"reports/{name}", report(opened))
-
-    writes = {name: partial(write, name, report) for name, report in _reports(customer).items()}
-    return _control_rows(run_together(spark, writes))
+    return _write_reports(spark, dict(tables), folder, customer)
 
 
 def load_and_report(spark: SparkSession, source: str, output: str, customer: str) -> DataFrame:
-    """Run ``load_warehouse`` and then ``report_sales`` on the tables it wrote."""
-    load_warehouse(spark, source, output)
-    return report_sales(spark, output, output, customer)
+    """Run ``load_warehouse``, and write the reports of ``report_sales`` from its tables."""
+    tables = load_warehouse(spark, source, output)
+    return _write_reports(spark, tables, OutputFolder(spark, output, inputs=[source]), customer)
 
 
 def checked_export(spark: SparkSession, source: str) -> DataFrame:
@@ -103,6 +97,16 @@ def _reports(customer: str) -> dict[str, Callable[[Warehouse], DataFrame]]:
     }
 
 
+def _write_reports(
+    spark: SparkSession, tables: Warehouse, folder: OutputFolder, customer: str
+) -> DataFrame:
+    def write(name: str, report: Callable[[Warehouse], DataFrame]) -> DataFrame:
+        return folder.write_table(f"reports/{name}", report(tables))
+
+    writes = {name: partial(write, name, report) for name, report in _reports(customer).items()}
+    return _control_rows(run_together(spark, writes))
+
+
 def _control_rows(written: Mapping[str, DataFrame]) -> DataFrame:
     def control_row(name: str, report: DataFrame) -> DataFrame:
         measure = next(column for column in report.columns if column in _CONTROL_COLUMNS)

@@ -1,11 +1,15 @@
 """Convert, store, search and score variant call files.
 
-``source`` is a file, folder or glob of plain or gzip VCF files, or a line table of them. Data lines
-that are not variants go to ``quarantine/lines`` with their reason.
+``source`` is a file, folder or glob of plain or gzip VCF files, or a line table of them; set
+``gzipped`` if files are gzip without their names saying so. Data lines that are not variants go to
+``quarantine/lines`` with their reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.concurrency import run_together
@@ -25,114 +29,137 @@ REJECTED_LINES = "quarantine/lines"
 REJECTED_RECORDS = "quarantine/records"
 
 
-def import_variants(spark: SparkSession, source: str, output: str) -> DataFrame:
+def import_variants(
+    spark: SparkSession, source: str, output: str, gzipped: bool = False
+) -> DataFrame:
     """Quarantine the malformed lines, and return the variant lines under their headers."""
-    return _import(spark, source, OutputFolder(spark, output, inputs=[source]))["variants"]
+    job = _Import(spark, source, output, gzipped)
+    (variants,) = job.run(job.variants_with_headers)
+    return variants
 
 
-def audit_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
+def audit_lines(spark: SparkSession, source: str, output: str, gzipped: bool = False) -> DataFrame:
     """Quarantine the malformed lines, and list them along with those that lose data."""
-    lines = read_lines(spark, source)
-    folder = OutputFolder(spark, output, inputs=[source])
-    steps = {"rejects": lambda: _quarantine(folder, lines), "audit": lambda: vcf.audit_lines(lines)}
-    return run_together(spark, steps)["audit"]
+    job = _Import(spark, source, output, gzipped)
+    (issues,) = job.run(partial(vcf.audit_lines, job.lines))
+    return issues
 
 
-def convert_to_json(spark: SparkSession, source: str, output: str) -> DataFrame:
+def convert_to_json(
+    spark: SparkSession, source: str, output: str, gzipped: bool = False
+) -> DataFrame:
     """Write one typed JSON record per variant line to ``records``, and return them as read back.
 
     INFO types are inferred from the whole input first, and written to ``info_types``.
     """
-    folder = OutputFolder(spark, output, inputs=[source])
-    imported = _import(spark, source, folder, infer_types=True)
-    records = typed.type_variants(samples.nest_samples(imported["variants"]), imported["types"])
-    return folder.write_json(RECORDS, records.select(*stored.RECORD_FIELDS))
+    job = _Import(spark, source, output, gzipped)
+    variants, types = job.run(job.variants_with_headers, job.write_info_types)
+    records = typed.type_variants(samples.nest_samples(variants), types)
+    return job.folder.write_json(RECORDS, records.select(*stored.RECORD_FIELDS), keep_nulls=True)
 
 
-def store_wide_table(spark: SparkSession, source: str, output: str) -> DataFrame:
+def store_wide_table(
+    spark: SparkSession, source: str, output: str, gzipped: bool = False
+) -> DataFrame:
     """Write the Parquet table ``variants`` with one typed column per INFO key, and return it.
 
     Rows are stored in ranges of CHROM and POS, so a lookup by site skips nearly all blocks by their
     statistics, while a large chromosome is still spread over many files.
     """
-    folder = OutputFolder(spark, output, inputs=[source])
-    imported = _import(spark, source, folder, infer_types=True)
-    by_site = vcf.sort_by_site(imported["variants"])
-    table = typed.wide_table(samples.nest_samples(by_site), typed.info_columns(imported["types"]))
-    return folder.write_table(WIDE_TABLE, table)
+    job = _Import(spark, source, output, gzipped)
+    variants, types = job.run(job.variants_with_headers, job.write_info_types)
+    by_site = samples.nest_samples(vcf.sort_by_site(variants))
+    return job.folder.write_table(WIDE_TABLE, typed.wide_table(by_site, typed.info_columns(types)))
 
 
 def find_variant(
-    spark: SparkSession, chrom: str, ref: str, alt: str, pos: int, records: str
+    spark: SparkSession,
+    chrom: str,
+    ref: str,
+    alt: str,
+    pos: int,
+    records: str,
+    arrays: bool = False,
 ) -> DataFrame:
-    """The typed JSON records at one site: fixed fields, the chosen INFO keys and all samples."""
-    return search.find_variant(stored.read_typed_records(spark, records), chrom, ref, alt, pos)
+    """The typed JSON records at one site: fixed fields, the chosen INFO keys and all samples.
+
+    Set ``arrays`` if each file at ``records`` holds one JSON array instead of JSON Lines.
+    """
+    typed_records = stored.read_typed_records(spark, records, arrays)
+    return search.find_variant(typed_records, chrom, ref, alt, pos)
 
 
 def score_records(
-    spark: SparkSession, records: str, output: str, weights: Weights = WEIGHTS
+    spark: SparkSession, records: str, output: str, arrays: bool = False, weights: Weights = WEIGHTS
 ) -> DataFrame:
     """Score stored JSON records, write the scored ones to ``scores``, and return those.
 
-    A record with an unknown predictor code goes to ``quarantine/records`` instead.
+    A record with an unknown predictor code goes to ``quarantine/records`` instead. Set ``arrays``
+    if each file at ``records`` holds one JSON array instead of JSON Lines.
     """
     folder = OutputFolder(spark, output, inputs=[records])
-    judged = predictors.judge_records(stored.read_records(spark, records), weights)
+    judged = predictors.judge_records(stored.read_records(spark, records, arrays), weights)
     shown = ["line_id", *vcf.SITE, *code_columns(weights).values()]
-    judged = materialize(judged.select(*shown, *predictors.VERDICT), "verdicts")
-    rejected = judged.dropna(subset="reason").select(*shown, "reason")
-    scores = predictors.scored(judged).select(*shown, SUM)
+    verdicts = materialize(judged.select(*shown, *predictors.VERDICT), "verdicts")
+    rejected = verdicts.dropna(subset="reason").select(*shown, "reason")
+    scores = predictors.scored(verdicts).select(*shown, SUM)
     return _write_scores(folder, scores, REJECTED_RECORDS, rejected)
 
 
 def score_files(
-    spark: SparkSession, source: str, output: str, weights: Weights = WEIGHTS
+    spark: SparkSession, source: str, output: str, gzipped: bool = False, weights: Weights = WEIGHTS
 ) -> DataFrame:
     """Score VCF files directly, write the scored lines to ``scores``, and return those.
 
-    No types are inferred and no headers are needed, so POS stays text. Lines with an unknown
-    predictor code are quarantined along with the malformed ones.
+    No types are inferred and no headers are needed, so the files are read once and POS stays text.
+    Lines with an unknown predictor code are quarantined along with the malformed ones.
     """
     folder = OutputFolder(spark, output, inputs=[source])
-    verdicts = predictors.verdicts(
-        predictors.judge_lines(scan_lines(spark, source), weights), weights
-    )
-    judged = materialize(verdicts, "verdicts")
-    scores = predictors.scored(judged).select(*vcf.SITE, *code_columns(weights).values(), SUM)
-    return _write_scores(folder, scores, REJECTED_LINES, vcf.rejected_lines(judged))
+    judged = predictors.judge_lines(scan_lines(spark, source, gzipped), weights)
+    verdicts = materialize(predictors.verdicts(judged, weights), "verdicts")
+    scores = predictors.scored(verdicts).select(*vcf.SITE, *code_columns(weights).values(), SUM)
+    return _write_scores(folder, scores, REJECTED_LINES, vcf.rejected_lines(verdicts))
 
 
 def keep_harmful(
-    spark: SparkSession, scores: str, output: str, weights: Weights = WEIGHTS
+    spark: SparkSession, scores: str, output: str, arrays: bool = False, weights: Weights = WEIGHTS
 ) -> DataFrame:
-    """Write the saved scores whose sum is above 0 to ``harmful``, and return them."""
-    kept = predictors.harmful(stored.read_scores(spark, scores, weights))
+    """Write the saved scores whose sum is above 0 to ``harmful``, and return them.
+
+    Set ``arrays`` if each file at ``scores`` holds one JSON array instead of JSON Lines.
+    """
+    kept = predictors.harmful(stored.read_scores(spark, scores, weights, arrays))
     return OutputFolder(spark, output, inputs=[scores]).write_json(HARMFUL, kept)
 
 
-def _quarantine(folder: OutputFolder, lines: DataFrame) -> DataFrame:
-    return folder.write_table(REJECTED_LINES, vcf.rejected_lines(vcf.check_lines(lines)))
+class _Import:
+    """The first passes over the lines, which do not depend on each other."""
 
+    def __init__(self, spark: SparkSession, source: str, output: str, gzipped: bool) -> None:
+        self.folder = OutputFolder(spark, output, inputs=[source])
+        self.lines = read_lines(spark, source, gzipped)
 
-def _import(
-    spark: SparkSession, source: str, folder: OutputFolder, infer_types: bool = False
-) -> dict[str, DataFrame]:
-    lines = read_lines(spark, source)
-    variants = vcf.variant_lines(lines)
-    steps = {
-        "rejects": lambda: _quarantine(folder, lines),
-        "variants": lambda: vcf.with_header(variants, lines),
-    }
-    if infer_types:
-        steps["types"] = lambda: folder.write_table(INFO_TYPES, info.info_types(variants))
-    return run_together(spark, steps)
+    def run(self, *passes: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Run the passes side by side with the one that writes the quarantine."""
+        named = {str(index): step for index, step in enumerate([self._quarantine, *passes])}
+        return list(run_together(self.lines.sparkSession, named).values())[1:]
+
+    def variants_with_headers(self) -> DataFrame:
+        return vcf.with_header(vcf.variant_lines(self.lines), self.lines)
+
+    def write_info_types(self) -> DataFrame:
+        return self.folder.write_table(INFO_TYPES, info.info_types(vcf.variant_lines(self.lines)))
+
+    def _quarantine(self) -> DataFrame:
+        rejected = vcf.rejected_lines(vcf.check_lines(self.lines))
+        return self.folder.write_table(REJECTED_LINES, rejected)
 
 
 def _write_scores(
     folder: OutputFolder, scores: DataFrame, quarantine: str, rejected: DataFrame
 ) -> DataFrame:
     writes = {
-        SCORES: lambda: folder.write_json(SCORES, scores),
-        quarantine: lambda: folder.write_table(quarantine, rejected),
+        SCORES: partial(folder.write_json, SCORES, scores),
+        quarantine: partial(folder.write_table, quarantine, rejected),
     }
     return run_together(scores.sparkSession, writes)[SCORES]

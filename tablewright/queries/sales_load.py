@@ -79,6 +79,11 @@ def sales_load_and_report(
     return sales_load.load_and_report(spark, export_path(data_dir), output, customer)
 
 
+def export_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's good and rejected lines, its items, and the list positions a load drops."""
+    return audits.reconcile_files(export.check_lines(read_lines(spark, export_path(data_dir))))
+
+
 def export_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that stand for several dimension rows, of which a load silently picks one."""
     return audits.name_conflicts(_good_lines(spark, data_dir))

@@ -200,6 +200,19 @@ REPORT_CONTROL_ROWS = f"WITH {_LOADED}" + " UNION ALL ".join(
     for report, measure in _MEASURES.items()
 )
 
+FILE_RECONCILIATION = f"""
+WITH {GOOD_LINES_AND_ITEMS},
+lengths AS (
+    SELECT line_id, kept, greatest(len(products), len(quantities), len(dates)) - kept AS dropped
+    FROM good JOIN (SELECT line_id, count(*) AS kept FROM items GROUP BY line_id) USING (line_id)
+)
+SELECT file_name, count(kept) AS good_lines, count(reason) AS rejected_lines,
+       coalesce(sum(kept), 0)::BIGINT AS items, count(*) FILTER (dropped > 0) AS uneven_lines,
+       coalesce(sum(dropped), 0)::BIGINT AS dropped_positions
+FROM checked LEFT JOIN lengths USING (line_id)
+GROUP BY file_name
+"""
+
 NAME_CONFLICTS = f"""
 WITH {GOOD_LINES_AND_ITEMS},
 versions (dimension, natural_key, details, line_id) AS (

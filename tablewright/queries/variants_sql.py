@@ -11,7 +11,6 @@ _WEIGHT_ROWS = ", ".join(
     for key, codes in WEIGHTS.items()
     for code, weight in codes.items()
 )
-_CODES = ", ".join(WEIGHTS)
 _PIVOTED_CODES = ", ".join(
     f"max(info_value) FILTER (info_key = '{key}') AS {key}" for key in WEIGHTS
 )

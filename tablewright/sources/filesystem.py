@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a plain file."""
+    system, resolved = _resolve(spark, path)
+    return system.exists(resolved) and system.getFileStatus(resolved).isFile()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The URIs that match a pattern."""
     system, resolved = _resolve(spark, pattern)

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_json(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write JSON Lines, which unlike one big array can be written and read in parallel."""
-    records.write.mode(mode).json(path)
+def write_json(
+    records: DataFrame, path: str, mode: str = "errorifexists", keep_nulls: bool = False
+) -> None:
+    """Write JSON Lines, which unlike one big array can be written and read in parallel.
+
+    Null fields are left out of a record unless ``keep_nulls`` is set.
+    """
+    records.write.json(path, mode, ignoreNullFields=not keep_nulls)
 
 
 def read_json(

@@ -6,7 +6,11 @@ as data, so no later step depends on how the files were split.
 
 from __future__ import annotations
 
+import gzip
+import io
 import os.path
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,59 +20,55 @@ from tablewright.operators.shaping import quoted, shuffle_partitions, spread
 from tablewright.sources import filesystem, tables
 from tablewright.sources.scratch import materialize
 
-_COMPRESSED = r"\.(?:gz|gzip|zst|zstd|lz4|snappy|deflate)\z"
+# Spark decompresses files with these extensions by itself, each file in a single task.
+_COMPRESSED = r"\.(?:gz|gzip|zst|zstd|lz4|snappy|deflate)$"
+_GZIP_SIGNATURE = b"\x1f\x8b"
+_POSITION = ["file_name", "_split", "_place"]
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
     """Read a stored line table (``*.parquet``), or a file, folder or glob of text files.
 
-    Compressed files are recognized by their extension and may be mixed with plain ones.
+    Compressed files are recognized by their extension and may be mixed with plain ones. With
+    ``gzipped``, files are gzip whatever their name; without it such a file fails the read.
     """
     if filesystem.is_parquet(location):
         lines = tables.read_table(spark, location, tables.LINES)
     else:
-        text = spark.read.text(str(location), recursiveFileLookup=True)
-        lines = in_reading_order(text, "line_id").withColumnRenamed("value", "line_text")
+        lines = _numbered(_positioned_lines(spark, location, gzipped), "line_id", first_id=1)
     return spread(lines, "line_id")
 
 
-def scan_lines(spark: SparkSession, location: str) -> DataFrame:
+def scan_lines(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
     """``read_lines`` for jobs that need no reading order: text files get a null ``line_id``.
 
     That spares copying the files. Lines are shuffled only if one compressed file, which a single
-    task has to read, holds more than a fair share of the input.
+    task has to read, holds more than twice a fair share of the input.
     """
     if filesystem.is_parquet(location):
         return read_lines(spark, location)
-    text = spark.read.text(str(location), recursiveFileLookup=True)
-    lines = text.select(
-        F.lit(None).cast("long").alias("line_id"),
-        _relative_file_name(text).alias("file_name"),
-        F.col("value").alias("line_text"),
+    lines = _positioned_lines(spark, location, gzipped).select(
+        F.lit(None).cast("long").alias("line_id"), "file_name", "line_text"
     )
-    files = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
-    unsplittable = F.when(F.col("path").rlike(_COMPRESSED), F.col("length"))
-    share = files.agg(F.try_divide(F.max(unsplittable), F.sum("length"))).first()[0] or 0
+    unsplittable = F.when(F.lit(gzipped) | F.col("path").rlike(_COMPRESSED), F.col("length"))
+    largest = F.try_divide(F.max(unsplittable), F.sum("length"))
+    share = _whole_files(spark, location).agg(largest).first()[0] or 0
     fair_share = 1 / spark.sparkContext.defaultParallelism
     return lines.repartition(shuffle_partitions(lines)) if share > 2 * fair_share else lines
 
 
-def in_reading_order(scan: DataFrame, id_column: str, first_id: int = 1) -> DataFrame:
-    """Number the rows of a file scan by file name, then place in the file, and add ``file_name``.
+def in_reading_order(scan: DataFrame, id_column: str, first_id: int) -> DataFrame:
+    """Number the rows of a file scan by file, then place in the file, and add ``file_name``."""
+    return _numbered(_positioned(scan), id_column, first_id)
 
-    The rows are copied to scratch once with their place in the task that read them. That fixes
-    the numbers whatever fails later, and lets many tasks share what one gzip file held. Only one
-    summary row per file split is sorted; the rows themselves are not.
+
+def _numbered(positioned: DataFrame, id_column: str, first_id: int) -> DataFrame:
+    """Turn positions into numbers without gaps.
+
+    The rows are copied to scratch once. That fixes the numbers whatever fails later, and lets many
+    tasks share what one gzip file held. Only one summary row per file split is sorted.
     """
-    placed = materialize(
-        scan.select(
-            "*",
-            _relative_file_name(scan).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_place"),
-        ),
-        "rows-read",
-    )
+    placed = materialize(positioned, "rows-read")
     split = ["file_name", "_split"]
     rows_before = F.sum("_rows").over(Window.orderBy(*split)) - F.col("_rows")
     shifts = (
@@ -79,10 +79,53 @@ def in_reading_order(scan: DataFrame, id_column: str, first_id: int = 1) -> Data
     return lookup(placed, materialize(shifts, "splits"), split, spread_by=["_place"]).select(
         (F.col("_place") + F.col("_shift")).alias(id_column),
         "file_name",
-        *map(quoted, scan.columns),
+        *[quoted(name) for name in placed.columns if name not in _POSITION],
+    )
+
+
+def _positioned(scan: DataFrame) -> DataFrame:
+    """Add each row's file, the split of it that a task read, and the row's place in that task."""
+    return scan.withColumns(
+        {
+            "file_name": _relative_file_name(scan),
+            "_split": F.col("_metadata.file_block_start"),
+            "_place": F.monotonically_increasing_id(),
+        }
     )
 
 
+def _positioned_lines(spark: SparkSession, location: str, gzipped: bool) -> DataFrame:
+    text = spark.read.schema("line_text string").text(str(location), recursiveFileLookup=True)
+    if not gzipped or all(re.search(_COMPRESSED, uri) for uri in text.inputFiles()):
+        line = F.col("line_text")
+        misnamed = F.raise_error(F.concat("file_name", F.lit(" is gzip; read it as gzipped")))
+        checked = F.when(F.startswith(line.cast("binary"), F.lit(_GZIP_SIGNATURE)), misnamed)
+        return _positioned(text).withColumn("line_text", checked.otherwise(line))
+
+    has_extension = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    others = _whole_files(spark, location).where(~has_extension)
+    return _positioned(text.where(has_extension)).unionByName(_gunzip(others))
+
+
+def _gunzip(files: DataFrame) -> DataFrame:
+    """Lines of gzip files that Spark would not recognize. Each file may have up to 2 GB."""
+
+    # Defined here, the class is sent to the executors, which then need no copy of this package.
+    @F.udtf(returnType="_place bigint, line_text string")
+    class Lines:
+        def eval(self, content: bytes) -> Iterator[tuple[int, str]]:
+            with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace") as file:
+                yield from enumerate(line.removesuffix("\n") for line in file)
+
+    named = files.select(_relative_file_name(files).alias("file_name"), "content")
+    lines = named.lateralJoin(Lines(F.col("content").outer()))
+    return lines.drop("content").withColumn("_split", F.lit(0))
+
+
+def _whole_files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
+
+
 def _relative_file_name(scan: DataFrame) -> Column:
     """The path below the folder all files share, which keeps files of equal name apart."""
     depth = len(os.path.commonprefix([_steps(uri)[:-1] for uri in scan.inputFiles()]))

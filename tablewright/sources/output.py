@@ -18,8 +18,8 @@ class OutputFolder:
     """Writes each result to a named subfolder and hands it back as read from there.
 
     A write replaces the earlier result of that name and touches nothing else in the folder, so
-    running a job again, also after a stop, doubles nothing. A result that would land on, above or
-    inside one of the job's inputs is refused.
+    running a job again, also after a stop, doubles nothing. A write is refused if it would land on,
+    above or inside one of the job's inputs, or on something that is not an earlier result.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str] = ()) -> None:
@@ -27,17 +27,9 @@ class OutputFolder:
         self._path = filesystem.qualify(spark, path)
         self._inputs = [filesystem.qualify(spark, location) for location in inputs]
 
-    def path_of(self, name: str) -> str:
-        """Where the result of that name goes."""
-        target = filesystem.join(self._path, name)
-        for location in self._inputs:
-            if _overlap(target, location):
-                raise ValueError(f"output {target} overlaps input {location}")
-        return target
-
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one Parquet table."""
-        target = self.path_of(name)
+        target = self._claim(name)
         rows.write.mode("overwrite").parquet(target)
         return self._spark.read.schema(rows.schema).parquet(target)
 
@@ -46,12 +38,25 @@ class OutputFolder:
         writes = {name: partial(self.write_table, name, rows) for name, rows in tables.items()}
         return run_together(self._spark, writes)
 
-    def write_json(self, name: str, records: DataFrame) -> DataFrame:
+    def write_json(self, name: str, records: DataFrame, keep_nulls: bool = False) -> DataFrame:
         """Write one folder of JSON Lines."""
-        target = self.path_of(name)
-        write_json(records, target, mode="overwrite")
+        target = self._claim(name)
+        write_json(records, target, "overwrite", keep_nulls)
         return read_json(self._spark, target, records.schema)
 
+    def _claim(self, name: str) -> str:
+        """The path for a result, noted under ``_results`` before anything is written there."""
+        target = filesystem.join(self._path, name)
+        for location in self._inputs:
+            if _overlap(target, location):
+                raise ValueError(f"output {target} overlaps input {location}")
+        note = filesystem.join(self._path, "_results", name)
+        if not filesystem.is_file(self._spark, note):
+            if filesystem.exists(self._spark, target):
+                raise FileExistsError(f"{target} is not the result of an earlier job")
+            filesystem.touch(self._spark, note)
+        return target
+
 
 def _overlap(target: str, location: str) -> bool:
     """Whether one path lies within the other. The location may hold wildcards."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.sources import filesystem
 
 _lock = threading.Lock()
-_folders: dict[tuple[str, str | None], str] = {}
+_folders: dict[str, str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -43,15 +43,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    owner = (spark.sparkContext.applicationId, configured)
+    context = spark.sparkContext
     with _lock:
-        if owner not in _folders:
-            shared = configured or spark.sparkContext.getCheckpointDir() or _local_folder(spark)
-            folder = filesystem.join(shared, f"tablewright-{uuid.uuid4().hex}")
+        if context.applicationId not in _folders:
+            shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+            folder = filesystem.join(shared or _local_folder(spark), f"tablewright-{uuid.uuid4()}")
             filesystem.make_temporary_folder(spark, folder)
-            _folders[owner] = folder
-        return _folders[owner]
+            _folders[context.applicationId] = folder
+        return _folders[context.applicationId]
 
 
 def _local_folder(spark: SparkSession) -> str:

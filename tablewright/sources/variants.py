@@ -20,12 +20,12 @@ _TYPED_RECORD = {**_TEXT_RECORD, "POS": "bigint", "QUAL": "double", "INFO": "map
 RECORD_FIELDS = tuple(_TEXT_RECORD)
 
 
-def read_vcf(spark: SparkSession, location: str) -> DataFrame:
+def read_vcf(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
     """Read plain or gzip VCF files, each under its own headers, or a line table of them.
 
     Gives one row per variant line: the eight fixed fields as text and a nested ``SAMPLE``.
     """
-    lines = read_lines(spark, location)
+    lines = read_lines(spark, location, gzipped)
     return samples.nest_samples(vcf.with_header(vcf.variant_lines(lines), lines))
 
 

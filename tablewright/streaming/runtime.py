@@ -14,16 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.sources import filesystem
 from tablewright.streaming.keyed_table import KeyedTable
 
+_BATCH_BYTES_PER_CORE = 256 << 20
 
-def stream_table(
-    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a Parquet folder as a stream of the files that appear in it, or a single file once."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a glob. A glob of one choice also matches a plain file.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", str(location)))
+
+def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Read a Parquet folder as a stream of the files that appear in it, or a single file once.
+
+    A backlog is worked off in batches sized to the cluster, so a stop loses little work.
+    """
+    path = str(location)
+    if filesystem.is_file(spark, path):
+        # The file source takes only folders and globs, so name the file by a glob of one choice.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)

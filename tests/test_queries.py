@@ -30,6 +30,7 @@ SQL = {
     sales_load.build_order_detail: sales_load_sql.ORDER_DETAIL_TABLE,
     sales_load.sales_warehouse_load: sales_load_sql.LINKED_ORDER_LINES,
     sales_load.sales_load_and_report: sales_load_sql.REPORT_CONTROL_ROWS,
+    sales_load.export_file_reconciliation: sales_load_sql.FILE_RECONCILIATION,
     sales_load.export_name_conflicts: sales_load_sql.NAME_CONFLICTS,
     sales_load.price_resolution_drift: sales_load_sql.PRICE_DRIFT,
     sales_upkeep.key_lookup: sales_upkeep_sql.KEY_LOOKUP,

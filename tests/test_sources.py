@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tablewright.sources import scratch
 from tablewright.sources.gradebook import read_gradebook
@@ -64,6 +65,21 @@ def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, text_files):
         assert lines.rdd.getNumPartitions() > 1
 
 
+def test_gzip_files_are_read_whatever_their_name(spark, tmp_path):
+    names = ["a.bgz", "b.gz", "c d.vcf"]
+    for name in names:
+        (tmp_path / name).write_bytes(
+            gzip.compress("one\r\nü\n".encode()) + gzip.compress(b"\nend")
+        )
+    lines = [(name, line) for name in names for line in ("one", "ü", "", "end")]
+    expected = [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
+    assert rows_of(read_lines(spark, str(tmp_path), gzipped=True)) == expected
+    unnumbered = scan_lines(spark, str(tmp_path), gzipped=True)
+    assert rows_of(unnumbered.drop("line_id")) == sorted(lines)
+    with pytest.raises(SparkRuntimeException, match="c d.vcf is gzip"):
+        scan_lines(spark, f"{tmp_path}/*.vcf").collect()
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_csv_cells_come_back_unchanged(spark, configure, tmp_path, line_breaks):
     configure("spark.sql.files.maxPartitionBytes", 2000)
@@ -113,7 +129,9 @@ def test_a_write_replaces_only_its_own_result(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     folder.write_tables({"one": spark.range(5), "other": spark.range(7)})
     assert folder.write_table("one", spark.range(2)).count() == 2
-    assert spark.read.parquet(folder.path_of("other")).count() == 7
+    assert spark.read.parquet(str(tmp_path / "other")).count() == 7
+    with pytest.raises(FileExistsError):
+        folder.write_table("notes.txt", spark.range(1))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -129,7 +147,7 @@ def test_output_may_not_overlap_an_input(spark, tmp_path, location):
 @pytest.mark.parametrize("location", ["out/t2", "output", "*.tsv"])
 def test_output_may_lie_beside_an_input(spark, tmp_path, location):
     folder = OutputFolder(spark, str(tmp_path / "out"), inputs=[f"{tmp_path}/{location}"])
-    assert folder.path_of("t").endswith("/out/t")
+    assert folder.write_table("t", spark.range(1)).count() == 1
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):
