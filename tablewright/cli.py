@@ -1,34 +1,65 @@
-"""The command line. Each command is one job, and its arguments are the job's parameters."""
+"""The command line. Each command runs one job, and its arguments are that job's parameters."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import continuous, gradebook, sales_load, sales_upkeep, students, variants
-from tablewright.session import build_session
-from tablewright.streaming.runtime import StreamJob
+from tablewright.operators.gradebook.scheme import Scheme
+from tablewright.operators.sales.warehouse import DIMENSIONS
+from tablewright.plans import (
+    continuous,
+    gradebook,
+    sales_load,
+    sales_reports,
+    sales_upkeep,
+    students,
+    variants,
+)
+from tablewright.runtime.session import build_session
+from tablewright.streaming.jobs import StreamJob
 
 
-def _delete(spark: SparkSession, warehouse: str, output: str, dimension: str, name: str) -> None:
+def _delete_one_name(
+    spark: SparkSession, warehouse: str, output: str, dimension: str, name: str
+) -> dict[str, DataFrame]:
     """Write the sales tables without the rows of that name and all that depends on them."""
-    sales_upkeep.delete_by_name(spark, warehouse, output, {dimension: [name]})
+    return sales_upkeep.delete_by_name(spark, warehouse, output, {dimension: [name]})
+
+
+def _json_file(path: str) -> Any:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
+def _scheme_file(path: str) -> Scheme:
+    try:
+        return Scheme.from_dict(_json_file(path))
+    except (KeyError, TypeError) as error:
+        raise argparse.ArgumentTypeError(f"{path} is not a grading scheme: {error}") from error
 
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "load-sales": sales_load.load_warehouse,
     "load-dimension": sales_load.load_dimension,
     "quarantine-sales": sales_load.quarantine_export,
-    "report-sales": sales_load.report_sales,
-    "load-and-report-sales": sales_load.load_and_report,
+    "report-sales": sales_reports.report_sales,
+    "load-and-report-sales": sales_reports.load_and_report,
     "audit-sales": sales_upkeep.audit_constraints,
+    "merge-sales": sales_upkeep.merge_export,
     "upsert-customers": sales_upkeep.upsert_customers,
     "upsert-products": sales_upkeep.upsert_products,
     "append-orders": sales_upkeep.append_orders,
-    "delete-sales": _delete,
+    "delete-sales": _delete_one_name,
     "load-and-report-students": students.load_and_report,
     "prepare-class": gradebook.prepare_class,
     "list-flags": gradebook.flag_report,
@@ -37,6 +68,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "vcf-to-json": variants.convert_to_json,
     "vcf-to-table": variants.store_wide_table,
     "find-variant": variants.find_variant,
+    "find-in-table": variants.find_in_table,
     "score-records": variants.score_records,
     "score-vcf": variants.score_files,
     "keep-harmful": variants.keep_harmful,
@@ -48,38 +80,74 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-grades": continuous.track_latest_grades,
 }
 
+# A parameter means the same in every job that has it, so each is described once.
+_PARAMETERS: dict[str, dict[str, Any]] = {
+    "source": {"help": "the input: a file, folder or glob, or a table that ends in .parquet"},
+    "output": {"help": "the folder for the results"},
+    "warehouse": {"help": "the folder with the six sales tables"},
+    "dimension": {"help": "a sales table other than the order lines", "choices": DIMENSIONS},
+    "name": {"help": "the exact name of the rows to delete"},
+    "customer": {"help": "the full name that the single-customer reports are about"},
+    "copy_stored": {"help": "also copy the stored rows that do not change", "action": "store_true"},
+    "class_list": {"help": "a table with row_id and full_name"},
+    "raw_points": {"help": "a table with row_id and the points of each assessment"},
+    "scheme": {"help": "a JSON file with the course's grading scheme", "type": _scheme_file},
+    "chrom": {"help": "the chromosome, as the files write it"},
+    "ref": {"help": "the reference allele"},
+    "alt": {"help": "the alternate allele"},
+    "pos": {"help": "the position", "type": int},
+    "records": {"help": "the JSON variant records"},
+    "scores": {"help": "the saved JSON predictor scores"},
+    "table": {"help": "the wide variant table"},
+    "gzipped": {"help": "the files are gzip, whatever their names", "action": "store_true"},
+    "arrays": {"help": "each file is one JSON array, not JSON Lines", "action": "store_true"},
+    "weights": {"help": "a JSON file with each predictor's code weights", "type": _json_file},
+    "interval": {"help": 'keep running, and look for new input this often, such as "1 minute"'},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. A job that returns one table shows its first rows."""
+    """Run the job that the arguments name, and show what it returns."""
     arguments = vars(_parser().parse_args(argv))
     job, rows_shown = COMMANDS[arguments.pop("command")], arguments.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
+
     result = job(build_session(), **arguments)
     if isinstance(result, StreamJob):
         result.wait()
-    elif isinstance(result, DataFrame) and rows_shown:
+    elif rows_shown and isinstance(result, DataFrame):
         result.show(rows_shown, truncate=False)
+    elif rows_shown:
+        _print_row_counts(result)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description="Run one job on Spark.")
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+    parser.add_argument(
+        "--show", type=int, default=20, metavar="ROWS", help="result rows to print; 0 for no output"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            name, help=description.split("\n")[0], description=description
-        )
-        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
-            _add_argument(command, parameter)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
+        _spark, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, **_PARAMETERS[parameter.name])
+            else:
+                option = "--" + parameter.name.replace("_", "-")
+                command.add_argument(
+                    option, default=parameter.default, **_PARAMETERS[parameter.name]
+                )
     return parser
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a parameter. Those with structured defaults, such as weights, are for Python only."""
-    option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=parameter.annotation)
-    elif parameter.default is False:
-        command.add_argument(option, action="store_true")
-    elif parameter.default is None:
-        command.add_argument(option)
+def _print_row_counts(results: Any) -> None:
+    """Print the size of each table in a mapping or named tuple, which may be nested."""
+    for name, result in (results if isinstance(results, Mapping) else results._asdict()).items():
+        if isinstance(result, DataFrame):
+            print(f"{name}: {result.count()} rows")
+        else:
+            _print_row_counts(result)

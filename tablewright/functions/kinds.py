@@ -14,8 +14,8 @@ from tablewright.functions.text import NUMBER, matches
 INT, FLOAT, STR = range(3)
 KIND_NAMES = ("int", "float", "str")
 
-_INTEGER = r"\s*[+-]?\d+\s*"
-_NOT_FINITE = r"\s*[+-]?(?i:nan|infinity|inf)\s*"
+_INTEGER = r"\s*+[+-]?+\d++\s*+"
+_NOT_FINITE = r"\s*+[+-]?+(?i:nan|infinity|inf)\s*+"
 
 
 def kind_of(text: Column) -> Column:
@@ -24,9 +24,9 @@ def kind_of(text: Column) -> Column:
     ``nan``, ``inf`` and ``infinity`` count as floats. Null stays null.
     """
     return (
-        F.when(~matches(text, f"{NUMBER}|{_NOT_FINITE}"), STR)
-        .when(matches(text, _INTEGER) & text.try_cast("long").isNotNull(), INT)
-        .when(text.isNotNull(), FLOAT)
+        F.when(matches(text, _INTEGER) & text.try_cast("long").isNotNull(), INT)
+        .when(matches(text, f"{NUMBER}|{_NOT_FINITE}"), FLOAT)
+        .when(text.isNotNull(), STR)
     )
 
 

@@ -10,12 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def has_repeats(keys: Column) -> Column:
+    """Whether some element of an array occurs twice."""
+    return F.size(F.array_distinct(keys)) < F.size(keys)
+
+
 def last_pairs(keys: Column, values: Column) -> Column:
     """An array of ``(key, value)`` structs in which no key repeats. No element may be null."""
     padded = F.arrays_zip(keys.alias("key"), values.alias("value"))
-    return last_per_key(
-        F.filter(padded, lambda pair: pair.key.isNotNull() & pair.value.isNotNull())
-    )
+    paired = F.filter(padded, lambda pair: pair.key.isNotNull() & pair.value.isNotNull())
+    return last_per_key(paired)
 
 
 def last_per_key(pairs: Column) -> Column:
@@ -25,8 +29,7 @@ def last_per_key(pairs: Column) -> Column:
         def is_last(pair: Column, index: Column) -> Column:
             return ~F.array_contains(F.slice(given.key, index + 2, F.size(given)), pair.key)
 
-        all_distinct = F.size(F.array_distinct(given.key)) == F.size(given)
-        return F.when(all_distinct, given).otherwise(F.filter(given, is_last))
+        return F.when(has_repeats(given.key), F.filter(given, is_last)).otherwise(given)
 
     # Spark shares no subexpressions with lambdas, so bind the array to evaluate it only once.
     return F.transform(F.array(pairs), drop_overridden)[0]

@@ -1,6 +1,7 @@
 r"""White space, packed lists and numbers written as text.
 
 In Java's regular expressions ``\s`` is exactly ``WHITE_SPACE`` and ``\d`` is ASCII only.
+Quantifiers such as ``*+`` are possessive: they never give back what they matched, which is faster.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = "\t\n\v\f\r "
 
-NUMBER = r"\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*"
+NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
 SMALL_INTEGER = r"\s*[+-]?\d{1,9}\s*"
 
 
@@ -55,8 +56,12 @@ def before_first(text: Column, separator: str) -> Column:
 
 
 def after_first(text: Column, separator: str) -> Column:
-    """What follows the first separator, or empty text without one."""
-    return F.substr(text, F.length(before_first(text, separator)) + (len(separator) + 1))
+    """What follows the first separator, or empty text without one.
+
+    The text is cut by bytes, which unlike characters need not be counted one by one.
+    """
+    start = F.octet_length(before_first(text, separator)) + (len(separator.encode()) + 1)
+    return F.substr(text.cast("binary"), start).cast("string")
 
 
 def full_name(first_name: Column | str, last_name: Column | str) -> Column:

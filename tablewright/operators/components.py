@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.sources.scratch import materialize
+from tablewright.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,19 +20,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and alter steps of Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
     Components" (2019). It runs until no edge moves, when every component is a star.
     """
-    edges = _store(edges, *map(F.col, edges.columns), moved=F.lit(True))
+    one_end, other_end = map(F.col, edges.columns)
+    edges = _store(edges, one_end, other_end, moved=F.lit(True))
     while not edges.where("moved").isEmpty():
         edges = _move_up(edges)
-    return edges.drop("moved").toDF("node", "component")
+    return edges.select(F.col("low").alias("node"), F.col("high").alias("component"))
 
 
 def _move_up(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("low").agg(F.max("high"))
-    edges = lookup(edges, parents.toDF("low", "above_low"), "low", spread_by=["high"])
-    edges = lookup(edges, parents.toDF("high", "above_high"), "high", spread_by=["low"], how="left")
+    linked = lookup(edges, parents.toDF("low", "above_low"), "low", spread_by=["high"])
+    linked = lookup(
+        linked,
+        parents.toDF("high", "above_high"),
+        "high",
+        spread_by=["low"],
+        how="left",
+        sample_from=edges,
+    )
     to_parent = F.col("high") == F.col("above_low")
     return _store(
-        edges,
+        linked,
         F.when(to_parent, F.col("low")).otherwise(F.col("above_low")),
         F.coalesce("above_high", "high"),
         moved=~to_parent | F.isnotnull("above_high"),

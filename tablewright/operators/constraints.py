@@ -6,18 +6,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array_literal
-from tablewright.operators.joins import lookup, measured
-from tablewright.operators.shaping import union_all
+from tablewright.operators.joins import lookup
+from tablewright.operators.shaping import sum_by, union_all
+from tablewright.runtime.scratch import with_known_size
 
-_RULE = ("table_name", "rule", "column_name")
+NOT_NULL, PRIMARY_KEY, FOREIGN_KEY = "not_null", "primary_key", "foreign_key"
 
-_Tables = Mapping[str, DataFrame]
-_RuleNumbers = Mapping[tuple[str, str, str], int]
+
+class Rule(NamedTuple):
+    """One rule on one column."""
+
+    table_name: str
+    rule: str
+    column_name: str
 
 
 @dataclass(frozen=True)
@@ -41,44 +48,31 @@ class TableSpec:
         """The columns as DDL."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def rules(self) -> list[Rule]:
+        """Everything that the table's rows must keep to."""
+        return [
+            *[Rule(self.name, NOT_NULL, column) for column in self.columns],
+            Rule(self.name, PRIMARY_KEY, self.key),
+            *[Rule(self.name, FOREIGN_KEY, column) for column in self.foreign_keys],
+        ]
+
 
 class ConstraintViolation(Exception):
     """Tables break a rule that they are required to keep."""
 
 
-def check_constraints(tables: _Tables, specs: Sequence[TableSpec]) -> DataFrame:
+def check_constraints(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """Count the violations of every rule: ``table_name, rule, column_name, violations``.
 
     ``not_null`` counts nulls, ``primary_key`` the surplus copies of non-null keys, and
     ``foreign_key`` the rows whose non-null value the direct parent lacks. Rules that hold are
-    listed with 0. All tables share each shuffle.
+    listed with 0.
     """
-    rules = [
-        (spec.name, rule, column)
-        for spec in specs
-        for rule, columns in (
-            ("not_null", spec.columns),
-            ("primary_key", [spec.key]),
-            ("foreign_key", spec.foreign_keys),
-        )
-        for column in columns
-    ]
-    # Rules travel through the shuffles as numbers, and get their names back at the end.
-    numbers = {rule: number for number, rule in enumerate(rules)}
-    spark = tables[specs[0].name].sparkSession
-    parts = [
-        spark.range(len(rules), numPartitions=1).selectExpr("int(id) AS number", "0 AS violations"),
-        _nulls(tables, specs, numbers),
-        _repeated_keys(tables, specs, numbers),
-    ]
-    if any(spec.foreign_keys for spec in specs):
-        parts.append(_orphans(tables, specs, numbers))
-    counts = union_all(parts).groupBy("number").agg(F.sum("violations").alias("violations"))
-    labels = F.get(array_literal(rules, "array<string>"), "number")
-    return counts.select(*[labels[at].alias(name) for at, name in enumerate(_RULE)], "violations")
-
-
-def require_constraints(tables: _Tables, specs: Sequence[TableSpec]) -> None:
+    return _Audit(tables, specs).violations()
+
+
+def require_constraints(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
     """Raise ``ConstraintViolation``, naming each broken rule, unless all rules hold."""
     broken = check_constraints(tables, specs).where(F.col("violations") > 0).collect()
     if broken:
@@ -91,7 +85,7 @@ def require_constraints(tables: _Tables, specs: Sequence[TableSpec]) -> None:
 
 
 def cascade_delete(
-    tables: _Tables, specs: Sequence[TableSpec], where: Mapping[str, Column]
+    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], where: Mapping[str, Column]
 ) -> dict[str, DataFrame]:
     """The tables without the rows that ``where`` picks and without all their descendants.
 
@@ -112,60 +106,89 @@ def cascade_delete(
             if parent not in deleted_keys:
                 continue
             gone = deleted_keys[parent].toDF(column)
-            kept = lookup(kept, gone, column, spread_by=[spec.key], how="left_anti")
+            kept = lookup(
+                kept, gone, column, spread_by=[spec.key], how="left_anti", sample_from=table
+            )
             if spec.name in parents:
                 deleted.append(lookup(table, gone, column, spread_by=[spec.key], how="left_semi"))
         if deleted and spec.name in parents:
-            deleted_keys[spec.name] = measured(union_all(deleted).select(spec.key), "deleted")
+            deleted_keys[spec.name] = with_known_size(union_all(deleted).select(spec.key), "gone")
         survivors[spec.name] = kept.select(*table.columns)
     return survivors
 
 
-def _nulls(tables: _Tables, specs: Sequence[TableSpec], numbers: _RuleNumbers) -> DataFrame:
-    """One row per null cell. The filter reaches Parquet, which skips blocks without nulls."""
+class _Audit:
+    """Checks each kind of rule on all tables together, so that they share its shuffles.
 
-    def null_cells(spec: TableSpec) -> DataFrame:
-        is_null = {name: F.isnull(name) for name in spec.columns}
-        broken = [F.when(is_null[name], numbers[spec.name, "not_null", name]) for name in is_null]
-        with_nulls = tables[spec.name].where(reduce(or_, is_null.values()))
-        return with_nulls.select(F.explode(F.array(*broken)).alias("number"))
+    A rule travels through the shuffles as its ``number``, and gets its name back at the end.
+    """
 
-    return union_all(map(null_cells, specs)).dropna().withColumn("violations", F.lit(1))
+    def __init__(self, tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
+        self._tables = tables
+        self._specs = specs
+        self._rules = [rule for spec in specs for rule in spec.rules]
 
+    def violations(self) -> DataFrame:
+        spark = self._tables[self._specs[0].name].sparkSession
+        every_rule = spark.range(len(self._rules), numPartitions=1).select(
+            F.col("id").cast("int").alias("number"), F.lit(0).alias("violations")
+        )
+        found = [every_rule, *map(self._null_cells, self._specs), self._repeated_keys()]
+        if any(spec.foreign_keys for spec in self._specs):
+            found.append(self._orphans())
+        labels = F.get(array_literal(self._rules, "array<string>"), "number")
+        return sum_by(union_all(found), ["number"], ["violations"]).select(
+            *[labels[index].alias(name) for index, name in enumerate(Rule._fields)], "violations"
+        )
 
-def _repeated_keys(tables: _Tables, specs: Sequence[TableSpec], numbers: _RuleNumbers) -> DataFrame:
-    """Rows minus distinct keys. Each run of 64 keys is shuffled as one word of bits."""
-    keys = union_all(
-        _values(tables[spec.name], spec.key, numbers[spec.name, "primary_key", spec.key])
-        for spec in specs
-    )
-    distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(value & 63))")))
-    return (
-        keys.dropna()
-        .groupBy("number", F.shiftright("value", 6))
-        .agg((F.count("*") - distinct).alias("violations"))
-        .select("number", "violations")
-    )
+    def _null_cells(self, spec: TableSpec) -> DataFrame:
+        """One row per null cell. The filter reaches Parquet, which skips blocks without nulls."""
+        broken = [
+            F.when(F.isnull(column), self._rules.index(Rule(spec.name, NOT_NULL, column)))
+            for column in spec.columns
+        ]
+        return (
+            self._tables[spec.name]
+            .where(reduce(or_, map(F.isnull, spec.columns)))
+            .select(F.explode(F.array(*broken)).alias("number"), F.lit(1).alias("violations"))
+            .dropna()
+        )
 
+    def _repeated_keys(self) -> DataFrame:
+        """Rows minus distinct keys.
 
-def _orphans(tables: _Tables, specs: Sequence[TableSpec], numbers: _RuleNumbers) -> DataFrame:
-    """Rows without a parent. Values are counted before the join, so none is hot in it."""
-    keys = {spec.name: spec.key for spec in specs}
-    wanted, present = [], []
-    for spec in specs:
-        for column, parent in spec.foreign_keys.items():
-            number = numbers[spec.name, "foreign_key", column]
-            wanted.append(_values(tables[spec.name], column, number))
-            present.append(_values(tables[parent], keys[parent], number))
-    return (
-        union_all(wanted)
-        .dropna()
-        .groupBy("number", "value")
-        .agg(F.count("*").alias("violations"))
-        .join(union_all(present), ["number", "value"], "left_anti")
-        .drop("value")
-    )
-
-
-def _values(table: DataFrame, column: str, number: int) -> DataFrame:
-    return table.select(F.lit(number).alias("number"), F.col(column).alias("value"))
+        Keys are mostly consecutive, so each run of 64 is reduced to one word with a bit per key
+        before the shuffle.
+        """
+        keys = union_all(
+            self._values(spec.name, spec.key, Rule(spec.name, PRIMARY_KEY, spec.key))
+            for spec in self._specs
+        )
+        distinct_keys = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(value & 63))")))
+        return (
+            keys.groupBy("number", F.shiftright("value", 6))
+            .agg((F.count("*") - distinct_keys).alias("violations"))
+            .select("number", "violations")
+        )
+
+    def _orphans(self) -> DataFrame:
+        """Rows without a parent. Values are counted before the join, so none is hot in it."""
+        keys = {spec.name: spec.key for spec in self._specs}
+        wanted, present = [], []
+        for spec in self._specs:
+            for column, parent in spec.foreign_keys.items():
+                rule = Rule(spec.name, FOREIGN_KEY, column)
+                wanted.append(self._values(spec.name, column, rule))
+                present.append(self._values(parent, keys[parent], rule))
+        return (
+            union_all(wanted)
+            .groupBy("number", "value")
+            .agg(F.count("*").alias("violations"))
+            .join(union_all(present), ["number", "value"], "left_anti")
+            .drop("value")
+        )
+
+    def _values(self, table: str, column: str, rule: Rule) -> DataFrame:
+        """A column's non-null values, marked with the rule that they are checked for."""
+        number = F.lit(self._rules.index(rule)).alias("number")
+        return self._tables[table].select(number, F.col(column).alias("value")).dropna()

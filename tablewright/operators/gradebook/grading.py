@@ -1,71 +1,22 @@
-"""Grade a gradebook whose cells are all text: a percent, the flag for suspect work, or nothing.
+"""Fill the gaps in a row's scores, and weight them into a final grade.
 
-No row affects another, so everything but the class summary is a projection without a shuffle.
+No row affects another, so all of this is a projection without a shuffle and also runs on streams.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import text
+from tablewright.functions.across import row_mean
 from tablewright.functions.rounding import round_score
-from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
-from tablewright.operators.shaping import compute_once, shuffle_partitions
-
-
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold in a row. Null does not count."""
-    return reduce(add, [F.when(condition, 1).otherwise(0) for condition in conditions]).cast("long")
-
-
-def row_mean(columns: Sequence[str]) -> Column:
-    """The mean of a row's non-null values, added left to right, or null without any."""
-    total = reduce(add, [F.coalesce(name, F.lit(0.0)) for name in columns])
-    return F.try_divide(total, count_true(map(F.isnotnull, columns)))
-
-
-def count_flags(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
-    """The rows with a flag in any cell, names included, and their number of flags."""
-    flags = _flags([*NAME_COLUMNS, *scheme.names], scheme)
-    return book.select("row_id", *NAME_COLUMNS, flags.alias("AI_Count")).where("AI_Count > 0")
-
-
-def count_cells(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
-    """Add each row's number of blank, flagged and invalid score cells."""
-    cells = [F.col(name) for name in scheme.names]
-    return book.withColumns(
-        {
-            "blank_cells": count_true(map(text.is_blank, cells)),
-            "flagged_cells": _flags(scheme.names, scheme),
-            "invalid_cells": count_true(_is_invalid(cell, scheme) for cell in cells),
-        }
-    )
-
+from tablewright.operators.gradebook.cells import parse_scores
+from tablewright.operators.gradebook.scheme import STANDARD, Scheme
 
-def invalid_cells(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
-    """The score cells that are neither number, flag nor blank. Grading treats them as missing."""
-    cells = book.unpivot(["row_id", "username"], scheme.names, "assessment", "cell")
-    return cells.where(_is_invalid(F.col("cell"), scheme))
 
-
-def parse_scores(
-    book: DataFrame, scheme: Scheme = STANDARD, flag_value: float | None = 0.0
-) -> DataFrame:
-    """Turn score cells into doubles: a number is itself, the flag ``flag_value``, the rest null."""
-    return book.withColumns(
-        {
-            name: F.when(F.col(name) == scheme.flag, flag_value).otherwise(
-                text.to_number(F.col(name))
-            )
-            for name in scheme.names
-        }
-    )
+def grade(book: DataFrame, scheme: Scheme = STANDARD, flag_value: float | None = 0.0) -> DataFrame:
+    """Parse, fill and grade a gradebook. A ``flag_value`` of ``None`` makes flagged cells gaps."""
+    return final_grades(fill_gaps(parse_scores(book, scheme, flag_value), scheme), scheme)
 
 
 def fill_gaps(scores: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
@@ -75,137 +26,31 @@ def fill_gaps(scores: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
     """
     means = {f"_{group}_mean": row_mean(names) for group, names in scheme.groups.items()}
     filled = {
-        one.name: round_score(F.coalesce(one.name, f"_{one.group}_mean"))
-        for one in scheme.assessments
+        assessment.name: round_score(F.coalesce(assessment.name, f"_{assessment.group}_mean"))
+        for assessment in scheme.assessments
     }
     return scores.withColumns(means).withColumns(filled).drop(*means)
 
 
 def final_grades(scores: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
     """Add ``Grade`` and ``LetterGrade`` to filled percent scores."""
-    graded = scores.withColumn("Grade", scheme.grade({name: F.col(name) for name in scheme.names}))
+    graded = scores.withColumn("Grade", scheme.grade())
     return graded.withColumn("LetterGrade", scheme.letter(F.col("Grade")))
 
 
-def grade(book: DataFrame, scheme: Scheme = STANDARD, flag_value: float | None = 0.0) -> DataFrame:
-    """Parse, fill and grade a gradebook, which may be a stream."""
-    return final_grades(fill_gaps(parse_scores(book, scheme, flag_value), scheme), scheme)
-
-
 def impute_scores(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
     """One row per score with its ``origin``: ``given``, ``flag``, ``filled`` or ``missing``."""
-    flagged = F.array(*[F.col(name) == scheme.flag for name in scheme.names])
-    parsed = parse_scores(book.withColumn("flagged", flagged), scheme)
-    filled = fill_gaps(parsed.withColumn("parsed", F.array(*scheme.names)), scheme)
-    cells = F.arrays_zip(
-        F.lit(scheme.names).alias("assessment"),
-        F.array(*scheme.names).alias("score"),
-        "parsed",
-        "flagged",
+    all_scores = F.array(*scheme.names)
+    parsed = parse_scores(book.withColumn("cell", all_scores), scheme)
+    filled = fill_gaps(parsed.withColumn("parsed", all_scores), scheme)
+    stages = F.arrays_zip(
+        F.lit(scheme.names).alias("assessment"), "cell", "parsed", all_scores.alias("score")
     )
     origin = (
-        F.when(F.col("flagged"), "flag")
-        .when(F.col("parsed").isNotNull(), "given")
-        .when(F.col("score").isNotNull(), "filled")
+        F.when(F.col("cell") == scheme.flag, "flag")
+        .when(F.isnotnull("parsed"), "given")
+        .when(F.isnotnull("score"), "filled")
         .otherwise("missing")
     )
-    return filled.select("row_id", F.inline(cells)).select(
-        "row_id", "assessment", "score", origin.alias("origin")
-    )
-
-
-def grade_report(graded: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
-    """The graded rows, labelled by ``row_id``, followed by the class's ``mean`` and ``std``."""
-    numeric = [*scheme.names, "Grade"]
-    summaries = [
-        F.struct(
-            F.lit(label).alias("row_label"),
-            *[round_score(statistic(name)).alias(name) for name in numeric],
-        )
-        for label, statistic in (("mean", F.avg), ("std", F.stddev_samp))
-    ]
-    summary = graded.agg(F.array(*summaries).alias("rows")).select(F.inline_outer("rows"))
-    students = graded.select(
-        F.col("row_id").cast("string").alias("row_label"), *NAME_COLUMNS, *numeric, "LetterGrade"
-    )
-    return students.unionByName(summary, allowMissingColumns=True)
-
-
-def letter_distribution(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
-    """Count the letter grades, apart for rows with and without a flagged score."""
-    marked = book.withColumn("flagged", _flags(scheme.names, scheme) > 0)
-    return (
-        grade(marked, scheme)
-        .groupBy("LetterGrade", "flagged")
-        .agg(
-            F.count("*").alias("students"),
-            F.count_if(F.isnull("Grade")).alias("ungraded"),
-            F.avg("Grade").alias("mean_grade"),
-        )
-    )
-
-
-def flag_impact(book: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
-    """Each flagged row's grade with flags as zeros, and as it would be with flags filled in."""
-    flags = _flags(scheme.names, scheme)
-    flagged = book.withColumn("flagged_cells", flags).where("flagged_cells > 0")
-    # Flags are parsed to NaN, which no number can be, so that one parse serves both gradings.
-    kept = ["row_id", "username", "flagged_cells"]
-    parsed = parse_scores(flagged, scheme, flag_value=math.nan).select(*kept, *scheme.names)
-
-    def graded(rows: DataFrame, flag_value: float | None) -> DataFrame:
-        # Without a break here, parsing and both gradings become one method too long to compile.
-        scores = compute_once(rows, *rows.columns).withColumns(
-            {name: F.nanvl(name, F.lit(flag_value)) for name in scheme.names}
-        )
-        return final_grades(fill_gaps(scores, scheme), scheme)
-
-    excused = graded(parsed.withColumn("parsed", F.struct(*scheme.names)), None).select(
-        *kept,
-        "parsed.*",
-        F.col("Grade").alias("excused_grade"),
-        F.col("LetterGrade").alias("excused_letter"),
-    )
-    return graded(excused, 0.0).select(
-        *kept,
-        "Grade",
-        "LetterGrade",
-        "excused_grade",
-        "excused_letter",
-        (F.col("excused_grade") - F.col("Grade")).alias("points_lost"),
-    )
-
-
-def score_quartiles(book: DataFrame, scheme: Scheme = STANDARD, accuracy: int = 1000) -> DataFrame:
-    """Each assessment's count, range and quartiles, with flags as zeros and nothing filled.
-
-    Quartiles come from a mergeable summary, and are off by at most 1 / ``accuracy`` in rank.
-    """
-    summaries = [
-        F.struct(
-            F.lit(name).alias("assessment"),
-            F.count(name).alias("score_count"),
-            F.min(name).alias("min_score"),
-            F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
-            F.max(name).alias("max_score"),
-        )
-        for name in scheme.names
-    ]
-    # One task merges all partial summaries, so their number must not grow with the input.
-    scores = parse_scores(book, scheme).coalesce(shuffle_partitions(book))
-    rows = scores.agg(F.array(*summaries).alias("rows"))
-    return rows.select(F.inline_outer("rows")).select(
-        "assessment",
-        "score_count",
-        "min_score",
-        *[F.get("quartiles", at).alias(name) for at, name in enumerate(("q25", "q50", "q75"))],
-        "max_score",
-    )
-
-
-def _flags(columns: Sequence[str], scheme: Scheme) -> Column:
-    return count_true(F.col(name) == scheme.flag for name in columns)
-
-
-def _is_invalid(cell: Column, scheme: Scheme) -> Column:
-    return text.to_number(cell).isNull() & ~text.is_blank(cell) & (cell != scheme.flag)
+    scores = filled.select("row_id", F.inline(stages))
+    return scores.select("row_id", "assessment", "score", origin.alias("origin"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
+from tablewright.functions.across import count_true
 from tablewright.functions.rounding import round_score
-from tablewright.operators.gradebook.grading import count_true, fill_gaps, final_grades
-from tablewright.operators.gradebook.scheme import STANDARD, Scheme
+from tablewright.operators.gradebook.grading import fill_gaps, final_grades
+from tablewright.operators.gradebook.scheme import STANDARD, Assessment, Scheme
+from tablewright.operators.shaping import summary_rows
 
 # The numbers that end a username.
 _USERNAME_NUMBERS = range(1000, 9999)
@@ -76,22 +78,19 @@ def grade_raw_points(
 
 def compare_score_stats(points: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
     """Each assessment's mean and sample deviation beside the expected ones, from a single pass."""
-    rows = []
-    for assessment in scheme.assessments:
+
+    def comparison(assessment: Assessment) -> dict[str, Column]:
         mean, std = F.avg(assessment.name), F.stddev_samp(assessment.name)
-        figures = {
+        return {
+            "assessment": F.lit(assessment.name),
             "mean": mean,
             "std": std,
-            "mean_theoretical": F.lit(assessment.expected_mean),
-            "std_theoretical": F.lit(assessment.expected_std),
+            "mean_theoretical": F.lit(float(assessment.expected_mean)),
+            "std_theoretical": F.lit(float(assessment.expected_std)),
             "abs_mean_diff": F.abs(mean - assessment.expected_mean),
             "abs_std_diff": F.abs(std - assessment.expected_std),
         }
-        rows.append(
-            F.struct(
-                F.lit(assessment.name).alias("assessment"),
-                *[figure.cast("double").alias(name) for name, figure in figures.items()],
-            )
-        )
-    exact = points.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
-    return exact.withColumns({name: round_score(F.col(name), 2) for name in exact.columns[1:]})
+
+    exact = summary_rows(points, map(comparison, scheme.assessments))
+    figures = [name for name in exact.columns if name != "assessment"]
+    return exact.withColumns({name: round_score(F.col(name), 2) for name in figures})

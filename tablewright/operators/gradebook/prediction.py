@@ -10,9 +10,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.gradebook.grading import parse_scores, row_mean
+from tablewright.functions.across import row_mean
+from tablewright.operators.gradebook.cells import parse_scores
 from tablewright.operators.gradebook.scheme import STANDARD, Scheme
-from tablewright.sources.scratch import materialize
+from tablewright.runtime.scratch import materialize
 
 _HOLD_OUT_EVERY = 4
 _RIDGE = 0.01

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
-from operator import add
+from operator import add, itemgetter
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,19 @@ class Scheme:
     failing_letter: str = "F"
     flag: str = "AI_ISSUE"
 
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> Scheme:
+        """A scheme from parsed JSON: a list of ``assessments``, and optionally the other fields.
+
+        ``cutoffs`` maps each letter to the lowest grade that earns it, in any order.
+        """
+        fields = dict(settings)
+        fields["assessments"] = tuple(Assessment(**one) for one in settings["assessments"])
+        if "cutoffs" in settings:
+            cutoffs = settings["cutoffs"].items()
+            fields["cutoffs"] = tuple(sorted(cutoffs, key=itemgetter(1), reverse=True))
+        return cls(**fields)
+
     @property
     def names(self) -> list[str]:
         """The score columns, in order."""
@@ -50,14 +64,14 @@ class Scheme:
             groups.setdefault(assessment.group, []).append(assessment.name)
         return groups
 
-    def grade(self, percents: Mapping[str, Column]) -> Column:
-        """The weighted sum of the percents as a whole number, or null if any is null.
+    def grade(self) -> Column:
+        """The weighted sum of the score columns as a whole number, or null if any is null.
 
         Neighbors of equal weight are added before they are weighted. The order is part of the
         rule, because it decides on which side of a half a sum of doubles falls.
         """
         runs = groupby(self.assessments, key=lambda assessment: assessment.weight)
-        terms = [weight * reduce(add, [percents[one.name] for one in run]) for weight, run in runs]
+        terms = [weight * reduce(add, [F.col(one.name) for one in run]) for weight, run in runs]
         return round_score(reduce(add, terms))
 
     def letter(self, grade: Column) -> Column:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.kinds import KIND_NAMES, kind_of
+from tablewright.functions.kinds import FLOAT, INT, STR, kind_of
 from tablewright.functions.text import empty_as_null
-from tablewright.operators.shaping import quoted
+from tablewright.operators.shaping import quoted, summary_rows
 
 
 def infer_column_types(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -21,25 +21,23 @@ def infer_column_types(table: DataFrame, columns: Sequence[str] | None = None) -
     if columns is None:
         columns = [name for name, sql_type in table.dtypes if sql_type == "string"]
     kinds = table.select(
-        *[
-            kind_of(empty_as_null(F.col(quoted(name)))).alias(f"kind{index}")
-            for index, name in enumerate(columns)
-        ]
+        *[kind_of(empty_as_null(F.col(quoted(name)))).alias(name) for name in columns]
     )
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[
-                F.count_if(F.col(kind_column) == kind).alias(f"{label}_cells")
-                for kind, label in enumerate(KIND_NAMES)
-            ],
-        )
-        for name, kind_column in zip(columns, kinds.columns)
-    ]
+
+    def profile(name: str) -> dict[str, Column]:
+        kind = F.col(quoted(name))
+        return {
+            "column_name": F.lit(name),
+            "int_cells": F.count_if(kind == INT),
+            "float_cells": F.count_if(kind == FLOAT),
+            "str_cells": F.count_if(kind == STR),
+        }
+
     widest = (
         F.when(F.col("str_cells") > 0, "str")
         .when(F.col("float_cells") > 0, "float")
         .otherwise("int")
     )
-    counts = kinds.agg(F.array(*profiles).alias("rows")).select(F.inline_outer("rows"))
-    return counts.select("column_name", widest.alias("inferred_type"), *counts.columns[1:])
+    return summary_rows(kinds, map(profile, columns)).select(
+        "column_name", widest.alias("inferred_type"), "int_cells", "float_cells", "str_cells"
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -9,25 +10,14 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.shaping import estimated_bytes, shuffle_partitions
-from tablewright.sources.scratch import materialize
-
-_HOT_KEY_SAMPLE = 0.01
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+from tablewright.operators.shaping import sum_by
+from tablewright.runtime.sizing import fits_broadcast, shuffle_partitions
 
+_log = logging.getLogger(__name__)
 
-def measured(rows: DataFrame, label: str) -> DataFrame:
-    """The same rows with a size the planner can trust.
-
-    The planner assumes that filters keep everything. Writing out a selection that only looks
-    large lets it be broadcast, which saves shuffling the other side of the join.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows, label)
+_HOT_KEY_SAMPLE = 0.01
+# A hot key is cut into slices of which this many fill one shuffle partition.
+_SLICES_PER_PARTITION = 4
 
 
 def lookup(
@@ -37,40 +27,68 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension, as an ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
-
-    A dimension that fits is broadcast. Otherwise both sides are shuffled, and each hot key is
-    salted: its facts are dealt into slices by a hash of ``spread_by``, columns that tell facts
-    apart, and its dimension row is copied to every slice. The result is the same either way.
+    """Join facts to a dimension without sending all facts of one key to one task.
+
+    A dimension that fits is broadcast. Otherwise both sides are shuffled, and the hot keys, found
+    in a sample, are salted: their facts are dealt into slices, and their dimension rows are copied
+    to every slice. The sample steers only the balance; the result is that of a plain join.
+
+    Args:
+        facts: The side on which a key may repeat any number of times.
+        dimension: The side with one row per key.
+        on: The key columns, named alike on both sides.
+        spread_by: Columns that tell the facts of one key apart. Their hash picks the slice.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        sample_from: Rows whose keys are distributed like those of ``facts``. Pass them when
+            ``facts`` comes from another join, which sampling would otherwise run a second time.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, keys))
+    hot_keys = _hot_keys(facts if sample_from is None else sample_from, keys)
+    if hot_keys is None:
+        return facts.join(dimension, keys, how)
+
     slices = F.coalesce("_slices", F.lit(1))
     scatter = F.xxhash64(*spread_by)
     matches_nothing = reduce(or_, map(F.isnull, keys))
-    dealt = facts.join(hot_keys, keys, "left").withColumn(
+    dealt = facts.join(F.broadcast(hot_keys), keys, "left").withColumn(
         "_slice", F.when(matches_nothing, scatter).otherwise(F.pmod(scatter, slices))
     )
-    copied = dimension.join(hot_keys, keys, "left").withColumn(
+    copied = dimension.join(F.broadcast(hot_keys), keys, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
     joined = dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how)
     return joined.drop("_slice")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that fill more than a quarter of a partition, with the slices each one needs.
+def join_for_sum(
+    facts: DataFrame, dimension: DataFrame, on: str, measures: Sequence[str]
+) -> DataFrame:
+    """An inner join for facts that are about to be summed, in which rows may merge early.
+
+    If the dimension is too large to broadcast, the ``measures`` are first summed over equal values
+    of the facts' other columns. A hot key then meets the join as a few rows and needs no salt.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), on)
+    groups = [name for name in facts.columns if name not in measures]
+    return sum_by(facts, groups, measures).join(dimension, on)
+
 
-    By that definition there are at most four per shuffle partition, so they can be broadcast. The
-    sample only steers the balance; it is stored so that both sides of the join see the same one.
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that need more than one slice, with their number of ``_slices``, if there are any.
+
+    Each holds more than a slice's share of the rows, so there are fewer of them than slices in a
+    shuffle. That bound is what allows collecting and broadcasting them.
     """
+    spark = facts.sparkSession
     counts = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * (4 * shuffle_partitions(facts)))
-    return materialize(
-        counts.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1), "hot-keys"
-    )
+    slices = F.ceil(share * (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    hot_keys = counts.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1).toArrow()
+    _log.info("shuffling the join on %s with %d hot keys", ", ".join(keys), len(hot_keys))
+    return spark.createDataFrame(hot_keys) if len(hot_keys) else None

@@ -1,43 +1,76 @@
-"""Gap-free numbers and ranks over a whole table, without moving it to one partition."""
+"""Gap-free numbers, running totals and ranks over a whole table, without a global window.
+
+All of them work alike: cut the ordered rows into pieces, count within each piece, and add what
+the earlier pieces hold.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array_literal
 from tablewright.operators.joins import lookup
-from tablewright.sources.scratch import checkpoint
+from tablewright.runtime.scratch import checkpoint
 
 # monotonically_increasing_id puts the row's place in its partition in the lower 33 bits.
-_PLACE_BITS = 33
+_PLACE_MASK = (1 << 33) - 1
+# A block is a run of 2^10 possible parent IDs.
+_BLOCK_BITS = 10
 
 
 def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], name: str, first: int = 1
 ) -> DataFrame:
-    """Put a column in front that counts from ``first`` in the given order, which has no ties.
+    """Put a column in front that counts from ``first`` in the given order, which has no ties."""
+    ranges = _sorted_ranges(rows, order_by)
+    number = _range_start(ranges, F.count("*"), first) + F.col("_place")
+    return ranges.select(number.alias(name), *rows.columns)
+
+
+def running_total(
+    rows: DataFrame, order_by: Sequence[Column | str], weight: str, name: str, first: int = 0
+) -> DataFrame:
+    """Add ``first`` plus the integer ``weight`` of all earlier rows, in an order without ties."""
+    ranges = _sorted_ranges(rows, order_by)
+    in_range = F.sum(weight).over(Window.partitionBy("_range").orderBy("_place")) - F.col(weight)
+    total = _range_start(ranges, F.sum(weight), first) + in_range
+    return ranges.select(*rows.columns, total.alias(name))
+
 
-    The rows are sorted into ranges, and each learns its place in its range. Adding the sizes of
-    the earlier ranges gives its number. Range bounds are sampled anew in every run of a plan, so
-    the sorted rows are checkpointed before they are counted.
+def number_children(
+    children: DataFrame,
+    order_by: Sequence[str],
+    name: str,
+    first: int = 1,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``number_rows`` for rows that were unpacked from lists, at the cost of one plain shuffle.
+
+    ``order_by`` starts with the integer ID of the parent row that held the list. Parents with
+    neighboring IDs form a block, which is small whatever the data, so only the blocks' sizes have
+    to be sorted. The children are neither sampled nor checkpointed.
+
+    ``sizes`` has the parent ID and its number of ``children``. Pass it when it is cheaper to
+    compute than the children, which are otherwise computed twice.
     """
-    placed = checkpoint(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_slot", F.monotonically_increasing_id())
-    )
-    partition = F.shiftright("_slot", _PLACE_BITS).cast("int")
-    place = F.col("_slot").bitwiseAND((1 << _PLACE_BITS) - 1)
+    parent = order_by[0]
+    if sizes is None:
+        sizes = children.select(parent, F.lit(1).alias("children"))
+    block = F.shiftright(parent, _BLOCK_BITS).alias("_block")
+    blocks = sizes.groupBy(block).agg(F.sum("children").alias("_size"))
+    starts = running_total(blocks, ["_block"], "_size", "_start", first)
 
-    earlier_ranges = range(placed.rdd.getNumPartitions() - 1)
-    sizes = dict(placed.groupBy(partition).count().collect()) if earlier_ranges else {}
-    starts = accumulate((sizes.get(index, 0) for index in earlier_ranges), initial=first)
-    start = F.get(array_literal(starts, "bigint"), partition)
-    return placed.select((start + place).alias(name), *rows.columns)
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(*order_by)) - 1
+    return (
+        children.select("*", block)
+        .withColumn("_place", place)
+        .join(starts, "_block")
+        .select((F.col("_start") + F.col("_place")).alias(name), *children.columns)
+    )
 
 
 def rank_rows(rows: DataFrame, measure: str, unique_key: str, name: str) -> DataFrame:
@@ -50,3 +83,25 @@ def rank_rows(rows: DataFrame, measure: str, unique_key: str, name: str) -> Data
 def next_id(table: DataFrame, key: str) -> int:
     """The number after a table's highest key, or 1 for an empty table."""
     return (table.agg(F.max(key)).first()[0] or 0) + 1
+
+
+def _sorted_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows sorted into ranges, each with its ``_range`` and its ``_place`` in it from 0.
+
+    Range bounds are sampled anew in every run of a plan, so the result is checkpointed: counting
+    the ranges and numbering their rows must see the same ones.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    return checkpoint(
+        rows.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumns({"_range": F.spark_partition_id(), "_place": place})
+    )
+
+
+def _range_start(ranges: DataFrame, size: Column, first: int) -> Column:
+    """``first`` plus the sizes of all earlier ranges. One number per range is collected."""
+    all_but_last = range(ranges.rdd.getNumPartitions() - 1)
+    sizes = dict(ranges.groupBy("_range").agg(size).collect()) if all_but_last else {}
+    starts = accumulate((sizes.get(index, 0) for index in all_but_last), initial=first)
+    return F.get(array_literal(starts, "bigint"), "_range")

@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import text
 from tablewright.functions.rounding import exact_price
-from tablewright.operators.components import connected_components
-from tablewright.operators.joins import lookup
 from tablewright.operators.sales import export
-from tablewright.operators.sales.normalize import IDENTITY, PACKED
-from tablewright.operators.shaping import compute_once, union_all
-from tablewright.sources.scratch import materialize
-
-_AMBIGUOUS_DIMENSIONS = ("Country", "Customer", "ProductCategory", "Product")
-_NAME = ["FirstName", "LastName", "CountryID"]
-_HOME = ["Address", "City", "CountryID"]
+from tablewright.operators.shaping import compute_once
 
 
 def reconcile_files(checked: DataFrame) -> DataFrame:
@@ -27,7 +18,7 @@ def reconcile_files(checked: DataFrame) -> DataFrame:
     """
     is_good = F.isnull("reason")
     lengths = [export.length_of(name) for name in export.ITEM_LISTS]
-    lines = checked.select(
+    lines = checked.where(is_good | export.is_rejected()).select(
         "file_name",
         F.when(is_good, F.least(*lengths)).alias("items"),
         F.when(is_good, F.greatest(*lengths) - F.least(*lengths)).otherwise(0).alias("dropped"),
@@ -45,19 +36,23 @@ def name_conflicts(good: DataFrame) -> DataFrame:
     """Names that stand for several dimension rows, of which a lookup silently picks one.
 
     ``version_count`` is the number of such rows, and ``line_count`` that of the lines affected.
+    All four dimensions and both counts come from one pass over the lines.
     """
-    # One array per line holds all its mentions, so the lines are parsed only once. A mention
-    # without a version stands for the line itself, and is made once per name.
-    mentions = F.concat(*map(_mentions, _AMBIGUOUS_DIMENSIONS))
-    key = ["dimension", "natural_key"]
+    lists = good.select(F.inline(_name_lists()))
+    # Each distinct name is listed once more, without details. That mention stands for the line.
+    mentions = F.arrays_zip(
+        F.concat("names", F.array_distinct("names")).alias("natural_key"),
+        F.slice("details", 1, F.size("names")).alias("detail"),
+        F.slice("more_details", 1, F.size("names")).alias("more_detail"),
+    )
     return (
-        good.select(F.inline(mentions))
-        .groupBy(*key, "version")
+        lists.select("dimension", F.inline_outer(mentions))
+        .groupBy("dimension", "natural_key", "detail", "more_detail")
         .count()
-        .groupBy(*key)
+        .groupBy("dimension", "natural_key")
         .agg(
-            F.count("version").alias("version_count"),
-            F.sum(F.when(F.col("version").isNull(), F.col("count"))).alias("line_count"),
+            F.count("detail").alias("version_count"),
+            F.sum(F.when(F.isnull("detail"), F.col("count"))).alias("line_count"),
         )
         .where(F.col("version_count") > 1)
     )
@@ -68,11 +63,10 @@ def price_drift(good: DataFrame) -> DataFrame:
 
     A load links all orders of a name to its highest ID, which is the greatest price text.
     """
-    lists = ["ProductName", "ProductUnitPrice", "QuantityOrdered"]
     positions = export.unpack(
         compute_once(good, items=export.item_count()),
+        ["ProductName", "ProductUnitPrice", "QuantityOrdered"],
         export.length_of("ProductName"),
-        lists,
         keep=["items"],
     )
     is_item = F.col("item_no") <= F.col("items")
@@ -97,53 +91,25 @@ def price_drift(good: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_clusters(customers: DataFrame) -> DataFrame:
-    """Group customers linked by chains of shared names or shared homes within a country.
+def _name_lists() -> Column:
+    """For each dimension, a line's names and the parallel lists that tell their versions apart."""
 
-    ``cluster_id`` is the highest ID in the cluster. Customers are linked only to the highest ID
-    with their name or home, so a group of any size gives one edge per member and no pairs.
-    """
-    housed = customers.where(~text.is_blank(F.col("Address")))
-    traits = union_all(
-        rows.select("CustomerID", F.lit(index), *columns).toDF(
-            "CustomerID", "trait", "first_text", "second_text", "CountryID"
+    def lists(dimension: str, names: Column, details: Column, more_details: Column) -> Column:
+        return F.struct(
+            F.lit(dimension).alias("dimension"),
+            names.alias("names"),
+            details.alias("details"),
+            more_details.alias("more_details"),
         )
-        for index, (rows, columns) in enumerate([(customers, _NAME), (housed, _HOME)])
-    )
-    trait = traits.columns[1:]
-    shared = (
-        traits.groupBy(*trait)
-        .agg(F.max("CustomerID").alias("highest"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    links = lookup(traits, materialize(shared, "shared-traits"), trait, spread_by=["CustomerID"])
 
-    followers = connected_components(links.select("CustomerID", "highest"))
-    followers = followers.toDF("CustomerID", "cluster_id")
-    sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = lookup(followers, sizes, "cluster_id", spread_by=["CustomerID"]).unionByName(
-        sizes.withColumn("CustomerID", F.col("cluster_id"))
+    products, categories, descriptions, prices = (
+        F.split(name, ";") for name in export.LIST_FIELDS[:4]
     )
-    return customers.join(members, "CustomerID", "left").select(
-        "CustomerID",
-        F.coalesce("cluster_id", "CustomerID").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-    )
-
-
-def _mentions(dimension: str) -> Column:
-    def mention(name: Column, version: Column) -> Column:
-        label = F.lit(dimension).alias("dimension")
-        return F.struct(label, name.alias("natural_key"), version.alias("version"))
-
-    def versioned(row: Column) -> Column:
-        # No field can hold a tab, so joining with one keeps different versions different.
-        return mention(row[name], F.concat_ws("\t", *[row[field] for field in details]))
-
-    name, *details = fields = IDENTITY[dimension]
-    lists = {one: F.split(one, ";") if dimension in PACKED else F.array(one) for one in fields}
-    zipped = F.arrays_zip(*[values.alias(field) for field, values in lists.items()])
-    return F.concat(
-        F.transform(F.filter(zipped, lambda row: row[name].isNotNull()), versioned),
-        F.transform(F.array_distinct(lists[name]), lambda one: mention(one, F.lit(None))),
+    # No field can hold a tab, so joining with one keeps different homes different.
+    home = F.concat_ws("\t", "Address", "City")
+    return F.array(
+        lists("Country", F.array("Country"), F.array("Region"), F.array()),
+        lists("Customer", F.array("Name"), F.array(home), F.array("Country")),
+        lists("ProductCategory", categories, descriptions, F.array()),
+        lists("Product", products, prices, categories),
     )

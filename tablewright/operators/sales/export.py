@@ -1,12 +1,13 @@
 """The wide sales export: one tab-separated line per purchase list.
 
 A line holds five customer fields and six parallel lists packed with semicolons. There is no
-quoting. Everything here is a per-line projection, so it serves batches and streams alike.
+quoting. An *item* is a list position that has a product, a quantity and a date. Everything here is
+a per-line projection, so it serves batches and streams alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,12 +17,8 @@ from pyspark.sql import functions as F
 from tablewright.functions import text
 from tablewright.operators.shaping import compute_once
 
-FIELDS = (
-    "Name",
-    "Address",
-    "City",
-    "Country",
-    "Region",
+CUSTOMER_FIELDS = ("Name", "Address", "City", "Country", "Region")
+LIST_FIELDS = (
     "ProductName",
     "ProductCategory",
     "ProductCategoryDescription",
@@ -29,9 +26,11 @@ FIELDS = (
     "QuantityOrdered",
     "OrderDate",
 )
+FIELDS = CUSTOMER_FIELDS + LIST_FIELDS
 HEADER = "\t".join(FIELDS)
 ITEM_LISTS = ("ProductName", "QuantityOrdered", "OrderDate")
 
+_IS_HEADER = "header"
 _MAY_BE_BLANK = ("Address", "City")
 _PRICE = r"\d{1,9}(?:\.\d{1,4})?"
 
@@ -42,89 +41,90 @@ _MONTH_END = r"(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
 _LEAP_YEAR = rf"{_CENTURY}(?:0[48]|[2468][048]|[13579][26])|(?:[2468][048]|[3579][26])00"
 _DAY = rf"{_CENTURY}\d\d(?:{_UP_TO_28TH}|{_MONTH_END})|(?:{_LEAP_YEAR})0229"
 
+# The lists whose elements are not text.
+_ELEMENT_PARSERS: dict[str, Callable[[Column], Column]] = {
+    "ProductUnitPrice": lambda price: price.try_cast("double"),
+    "QuantityOrdered": lambda quantity: quantity.try_cast("long"),
+    "OrderDate": lambda day: F.make_date(day.substr(1, 4), day.substr(5, 2), day.substr(7, 2)),
+}
+
 
 def parse_export(lines: DataFrame) -> DataFrame:
     """The eleven fields, unchanged and unchecked, of each data line that has exactly eleven."""
-    return _split(lines).where(F.col("field_count") == len(FIELDS)).drop("field_count", "line_text")
+    data = _split(lines.where(F.col("line_text") != HEADER))
+    return data.where(F.col("field_count") == len(FIELDS)).select("line_id", "file_name", *FIELDS)
 
 
 def wrong_width_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that ``parse_export`` leaves out."""
+    """The data lines that ``parse_export`` leaves out, with their ``field_count``."""
     return _split(lines).where(F.col("field_count") != len(FIELDS)).drop(*FIELDS)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its fields and the ``reason`` to reject it, which is null if it is good.
+def check_lines(lines: DataFrame, fields: Collection[str] = FIELDS) -> DataFrame:
+    """Every line with the wanted ``fields``, and the ``reason`` not to load it or null if good.
 
-    Only rejected lines keep their ``line_text``, so the result is no larger than the input.
+    All eleven fields are checked, whichever are kept. ``Name`` becomes a full name: the first
+    word, one space, and the other words joined by single spaces. Only lines with a reason keep
+    their ``line_text``, so the result is no larger than the input.
     """
     checked = compute_once(_split(lines), reason=_reason())
-    return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+    name = F.col("Name")
+    full_name = text.full_name(text.before_first(name, " "), text.after_first(name, " "))
+    return (
+        checked.withColumn("Name", F.regexp_replace(text.strip(name), r"\s+", " "))
+        .withColumn("Name", full_name)
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        .drop(*[field for field in FIELDS if field not in fields])
+    )
+
+
+def is_rejected() -> Column:
+    """Whether a checked line is neither good nor a header."""
+    return F.isnotnull("reason") & (F.col("reason") != _IS_HEADER)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that cannot be loaded, each with its reason."""
-    return checked.where(F.col("reason").isNotNull()).select(
+    return checked.where(is_rejected()).select(
         "line_id", "file_name", "reason", "field_count", "line_text"
     )
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that can be loaded, with lists still packed and ``Name`` as a full name.
-
-    A full name is the first word, one space, and the other words joined by single spaces.
-    """
-    words = F.regexp_replace(text.strip(F.col("Name")), r"\s+", " ")
-    good = checked.where(F.col("reason").isNull()).select("line_id", "file_name", *FIELDS)
-    name = F.col("Name")
-    return compute_once(
-        good.withColumn("Name", words),
-        Name=text.full_name(text.before_first(name, " "), text.after_first(name, " ")),
-    )
-
+    """The checked lines that can be loaded, with their lists still packed."""
+    return checked.where(F.isnull("reason")).drop("reason", "field_count", "line_text")
 
-def unpack(good: DataFrame, length: Column, lists: list[str], keep: list[str]) -> DataFrame:
-    """One row per list position up to ``length``: the ``lists``' elements and ``item_no``."""
-    zipped = F.arrays_zip(*[F.split(name, ";").alias(name) for name in lists])
-    positions = good.select(*keep, F.posexplode(F.slice(zipped, 1, length)).alias("index", "item"))
-    return positions.select(*keep, (F.col("index") + 1).cast("long").alias("item_no"), "item.*")
 
-
-def length_of(packed_field: str) -> Column:
+def length_of(list_field: str) -> Column:
     """The number of elements in one of a line's lists."""
-    return text.list_length(F.col(packed_field), ";")
+    return text.list_length(F.col(list_field), ";")
 
 
 def item_count() -> Column:
-    """A line's number of items: the positions that have a product, a quantity and a date."""
+    """A good line's number of items."""
     return F.least(*map(length_of, ITEM_LISTS))
 
 
-def order_items(good: DataFrame, *fields: str) -> DataFrame:
-    """One row per item with ``line_id``, ``item_no`` and the given fields in their proper types."""
-    lists = [name for name in fields if name in _ITEM_PARSERS]
-    keep = ["line_id", *[name for name in fields if name not in _ITEM_PARSERS]]
-    items = unpack(good, item_count(), lists, keep)
-    typed = items.withColumns({name: _ITEM_PARSERS[name](F.col(name)) for name in lists})
-    return typed.select("line_id", "item_no", *fields)
-
-
-def _to_date(digits: Column) -> Column:
-    return F.make_date(digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+def unpack(
+    good: DataFrame, lists: Sequence[str], length: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per position up to ``length``, with ``item_no`` from 1 and the lists' elements."""
+    zipped = F.arrays_zip(*[F.split(name, ";").alias(name) for name in lists])
+    positions = good.select(*keep, F.posexplode(F.slice(zipped, 1, length)).alias("index", "item"))
+    return positions.select(*keep, (F.col("index") + 1).cast("long").alias("item_no"), "item.*")
 
 
-_ITEM_PARSERS: dict[str, Callable[[Column], Column]] = {
-    "ProductName": lambda element: element,
-    "ProductCategory": lambda element: element,
-    "ProductUnitPrice": lambda element: element.try_cast("double"),
-    "QuantityOrdered": lambda element: element.try_cast("long"),
-    "OrderDate": _to_date,
-}
+def order_items(good: DataFrame, *columns: str) -> DataFrame:
+    """One row per item with ``line_id``, ``item_no`` and the columns in their proper types."""
+    lists = [name for name in columns if name in LIST_FIELDS]
+    per_line = [name for name in columns if name not in LIST_FIELDS]
+    parsed = {name: parse(F.col(name)) for name, parse in _ELEMENT_PARSERS.items() if name in lists}
+    items = unpack(good, lists, item_count(), keep=["line_id", *per_line])
+    return items.withColumns(parsed).select("line_id", "item_no", *columns)
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    data = lines.where(F.col("line_text") != HEADER)
-    return compute_once(data, fields=F.split("line_text", "\t")).select(
+    return compute_once(lines, fields=F.split("line_text", "\t")).select(
         "line_id",
         "file_name",
         F.size("fields").cast("long").alias("field_count"),
@@ -134,21 +134,21 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def _reason() -> Column:
+    """The first reason that applies. Prices beyond the product list are not checked."""
     products, categories = length_of("ProductName"), length_of("ProductCategory")
-    blank = reduce(
-        or_, [text.is_blank(F.col(name)) for name in FIELDS if name not in _MAY_BE_BLANK]
-    )
-    short = (F.least(categories, length_of("ProductUnitPrice")) < products) | (
-        length_of("ProductCategoryDescription") < categories
-    )
-    used_prices = F.call_function(
-        "substring_index", F.col("ProductUnitPrice"), F.lit(";"), products
+    required = [F.col(name) for name in FIELDS if name not in _MAY_BE_BLANK]
+    has_short_list = (
+        (categories < products)
+        | (length_of("ProductUnitPrice") < products)
+        | (length_of("ProductCategoryDescription") < categories)
     )
+    prices = F.call_function("substring_index", F.col("ProductUnitPrice"), F.lit(";"), products)
     return (
-        F.when(F.col("field_count") != len(FIELDS), "field_count")
-        .when(blank, "blank_field")
-        .when(short, "short_list")
-        .when(~text.all_match(used_prices, ";", _PRICE), "bad_price")
+        F.when(F.col("line_text") == HEADER, _IS_HEADER)
+        .when(F.col("field_count") != len(FIELDS), "field_count")
+        .when(reduce(or_, map(text.is_blank, required)), "blank_field")
+        .when(has_short_list, "short_list")
+        .when(~text.all_match(prices, ";", _PRICE), "bad_price")
         .when(~text.all_match(F.col("QuantityOrdered"), ";", text.SMALL_INTEGER), "bad_quantity")
         .when(~text.all_match(F.col("OrderDate"), ";", _DAY), "bad_date")
     )

@@ -1,70 +1,89 @@
-"""Merge a new export into stored tables without renumbering them.
+"""Merge the good lines of a new export into stored tables without renumbering them.
 
-Each merge has two halves. One resolves the export's names against the stored tables and leaves an
-ID null where a name is unknown, so that a job can quarantine those rows. The other applies the
-rows that resolved. Merging the same export into the result of an upsert changes nothing.
+Countries and categories are reference data: a merge never adds any, and sets aside the rows that
+name an unknown one. Merging the same export into the result of an upsert changes nothing.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.numbering import next_id, number_rows
-from tablewright.operators.sales import export
-from tablewright.operators.sales.normalize import (
-    ITEM_ORDER,
-    name_parts,
-    number_order_lines,
-    resolve,
-)
+from tablewright.operators.sales import export, normalize
+from tablewright.operators.sales.normalize import ITEM_ORDER
 from tablewright.operators.sales.warehouse import NAME_FIELDS, SPECS, Warehouse, ids_by_name
-from tablewright.sources.scratch import materialize
+from tablewright.runtime.scratch import materialize
 
+# The export fields that the merge into each table reads.
+FIELDS_READ = {
+    "Customer": ("Name", "Address", "City", "Country"),
+    "Product": ("ProductCategory", "ProductUnitPrice", *export.ITEM_LISTS),
+    "OrderDetail": ("Name", *export.ITEM_LISTS),
+}
 
-def customer_sightings(good: DataFrame, stored: Warehouse) -> DataFrame:
-    """Each line's customer, with the stored ``CountryID`` of its country or null."""
-    lines = good.select("line_id", "file_name", "Name", "Address", "City", "Country")
-    return resolve(lines, stored, "Country", spread_by=["line_id"])
 
+class Merged(NamedTuple):
+    """What a merge yields, and the input that it set aside, with a ``reason``."""
 
-def product_sightings(good: DataFrame, stored: Warehouse) -> DataFrame:
-    """Each item's product and price, with the stored ``ProductCategoryID`` or null."""
-    items = export.order_items(
-        good, "ProductName", "ProductCategory", "ProductUnitPrice", "OrderDate"
-    )
-    return resolve(items, stored, "ProductCategory", spread_by=ITEM_ORDER)
+    rows: DataFrame
+    unresolved: DataFrame
 
 
-def upsert_customers(sightings: DataFrame, stored: Warehouse) -> DataFrame:
+def upsert_customers(good: DataFrame, stored: Warehouse) -> Merged:
     """The merged ``Customer`` table with each row's ``action``. A name's last line wins."""
+    lines = good.select("line_id", "file_name", *FIELDS_READ["Customer"])
+    lines = normalize.resolve(lines, stored, "Country", spread_by=["line_id"])
     home = F.struct("Address", "City", "CountryID")
     latest = (
-        sightings.where(F.col("CountryID").isNotNull())
+        lines.where(F.isnotnull("CountryID"))
         .groupBy("Name")
         .agg(F.max_by(home, "line_id").alias("new"))
+        .withColumns(normalize.name_parts())
     )
-    return _upsert(stored, "Customer", latest.withColumns(name_parts()))
+    unresolved = lines.where(F.isnull("CountryID")).withColumn("reason", F.lit("unknown_country"))
+    return Merged(_upsert(stored, "Customer", latest), unresolved)
 
 
-def upsert_products(sightings: DataFrame, stored: Warehouse) -> DataFrame:
+def upsert_products(good: DataFrame, stored: Warehouse) -> Merged:
     """The merged ``Product`` table with each row's ``action``.
 
     A name's item with the latest date wins, and among those the one read last.
     """
+    items = export.order_items(
+        good, "ProductName", "ProductCategory", "ProductUnitPrice", "OrderDate"
+    )
+    items = normalize.resolve(items, stored, "ProductCategory", spread_by=ITEM_ORDER)
+    has_category = F.isnotnull("ProductCategoryID")
     offer = F.struct("ProductUnitPrice", "ProductCategoryID")
     latest = (
-        sightings.where(F.col("ProductCategoryID").isNotNull())
+        items.where(has_category)
         .groupBy("ProductName")
         .agg(F.max_by(offer, F.struct("OrderDate", *ITEM_ORDER)).alias("new"))
     )
-    return _upsert(stored, "Product", latest)
+    unresolved = items.where(~has_category).withColumn("reason", F.lit("unknown_category"))
+    return Merged(_upsert(stored, "Product", latest), unresolved)
+
+
+def new_order_lines(good: DataFrame, stored: Warehouse) -> Merged:
+    """The items as order lines whose IDs continue the stored ones without gaps.
 
+    Items whose customer or product is not stored take no number.
+    """
+    reason = F.coalesce(
+        F.when(F.isnull("CustomerID"), "unknown_customer"),
+        F.when(F.isnull("ProductID"), "unknown_product"),
+    )
+    # Names are most of an item's size, and only the unresolved items still need them.
+    names = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("Name", "ProductName")}
+    items = normalize.resolved_items(good, stored).withColumn("reason", reason).withColumns(names)
+    items = materialize(items, "items")
 
-def new_order_lines(items: DataFrame, stored: Warehouse) -> DataFrame:
-    """The fully resolved items as order lines whose IDs continue the stored ones without gaps."""
-    known = items.where(F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull())
-    return number_order_lines(known, next_id(stored["OrderDetail"], "OrderID"))
+    first_id = next_id(stored["OrderDetail"], "OrderID")
+    lines = normalize.number_order_lines(items.where(F.isnull("reason")), first_id)
+    return Merged(lines, items.where(F.isnotnull("reason")))
 
 
 def _upsert(stored: Warehouse, dimension: str, latest: DataFrame) -> DataFrame:
@@ -77,12 +96,12 @@ def _upsert(stored: Warehouse, dimension: str, latest: DataFrame) -> DataFrame:
     attributes = latest.schema["new"].dataType.names
     changes = materialize(latest.join(ids_by_name(stored, dimension), name, "left"), "changes")
 
-    unknown = changes.where(F.col(spec.key).isNull()).drop(spec.key)
+    unknown = changes.where(F.isnull(spec.key)).drop(spec.key)
     inserted = number_rows(unknown, [name], spec.key, next_id(table, spec.key)).select(
         "*", "new.*", F.lit("inserted").alias("action")
     )
 
-    updates = changes.where(F.col(spec.key).isNotNull()).select(spec.key, "new")
+    updates = changes.where(F.isnotnull(spec.key)).select(spec.key, "new")
     action = F.when(F.col("new") != F.struct(*attributes), "updated").otherwise("unchanged")
     kept = (
         table.join(updates, spec.key, "left")

@@ -2,66 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.concurrency import run_together
 from tablewright.functions import text
-from tablewright.operators.joins import lookup, measured
-from tablewright.operators.numbering import number_rows
+from tablewright.operators.joins import lookup
+from tablewright.operators.numbering import number_children, number_rows
 from tablewright.operators.sales import export
-from tablewright.operators.sales.warehouse import (
-    DIMENSIONS,
-    NAME_FIELDS,
-    SPECS,
-    Warehouse,
-    ids_by_name,
-)
+from tablewright.operators.sales.warehouse import NAME_FIELDS, SPECS, Warehouse, ids_by_name
+from tablewright.runtime.concurrency import run_for_each
+from tablewright.runtime.scratch import with_known_size
 
 # The texts that tell the rows of each dimension apart, in the order they are numbered by.
 # Prices count as text: "18" and "18.0" are two products, and "10" comes before "9".
 IDENTITY = {
-    "Region": ["Region"],
-    "Country": ["Country", "Region"],
-    "Customer": ["Name", "Address", "City", "Country"],
-    "ProductCategory": ["ProductCategory", "ProductCategoryDescription"],
-    "Product": ["ProductName", "ProductUnitPrice", "ProductCategory"],
+    "Region": ("Region",),
+    "Country": ("Country", "Region"),
+    "Customer": ("Name", "Address", "City", "Country"),
+    "ProductCategory": ("ProductCategory", "ProductCategoryDescription"),
+    "Product": ("ProductName", "ProductUnitPrice", "ProductCategory"),
 }
-# These come from lists that pair by position, where the list of names sets the length.
-PACKED = ("ProductCategory", "Product")
-ITEM_ORDER = ["line_id", "item_no"]
+ITEM_ORDER = ("line_id", "item_no")
 
 
-def number_dimensions(good: DataFrame, *dimensions: str) -> dict[str, DataFrame]:
+def number_dimensions(good: DataFrame, dimensions: Sequence[str]) -> dict[str, DataFrame]:
     """The distinct rows of each named dimension with their IDs, parents still given by name.
 
     Rows are numbered from 1 in code-point order of their identifying texts, so the IDs depend
     only on what the export mentions and not on its order. Since no numbering needs another's IDs,
     they all run side by side.
     """
-    numberings = {name: partial(_number, good, name) for name in dimensions}
-    return run_together(good.sparkSession, numberings)
+    return run_for_each(good.sparkSession, partial(_number_dimension, good), dimensions)
 
 
-def build_dimensions(good: DataFrame, *dimensions: str) -> dict[str, DataFrame]:
-    """Build the named dimension tables, or all five, with foreign keys resolved by name."""
-    wanted = dimensions or DIMENSIONS
-    parents = [parent for name in wanted for parent in SPECS[name].foreign_keys.values()]
-    numbered = number_dimensions(good, *wanted, *parents)
-    tables = {}
-    for name in wanted:
-        spec, table = SPECS[name], numbered[name]
-        for parent in spec.foreign_keys.values():
-            table = resolve(table, numbered, parent, spread_by=[spec.key])
-        tables[name] = table.select(*spec.columns)
-    return tables
+def link_dimension(numbered: Warehouse, dimension: str) -> DataFrame:
+    """The finished table of a numbered dimension, whose parent must be among the numbered too."""
+    spec, table = SPECS[dimension], numbered[dimension]
+    for parent in spec.foreign_keys.values():
+        table = resolve(table, numbered, parent, spread_by=[spec.key])
+    return table.select(*spec.columns)
 
 
 def build_order_detail(good: DataFrame, dimensions: Warehouse) -> DataFrame:
     """One order line per item, repeats kept, numbered from 1 in reading order."""
-    return number_order_lines(resolved_items(good, dimensions))
+    sizes = good.select("line_id", export.item_count().alias("children"))
+    return number_order_lines(resolved_items(good, dimensions), first_id=1, sizes=sizes)
 
 
 def resolved_items(good: DataFrame, dimensions: Warehouse) -> DataFrame:
@@ -70,23 +58,30 @@ def resolved_items(good: DataFrame, dimensions: Warehouse) -> DataFrame:
     Customers are resolved before the lists are unpacked: once per line, not once per item.
     """
     lines = resolve(good, dimensions, "Customer", spread_by=["line_id"])
-    items = export.order_items(
-        lines, "Name", "CustomerID", "ProductName", "OrderDate", "QuantityOrdered"
-    )
-    return resolve(items, dimensions, "Product", spread_by=ITEM_ORDER)
+    items = export.order_items(lines, "Name", "CustomerID", *export.ITEM_LISTS)
+    products = export.order_items(good, "ProductName")
+    return resolve(items, dimensions, "Product", spread_by=ITEM_ORDER, sample_from=products)
 
 
-def number_order_lines(items: DataFrame, first_id: int = 1) -> DataFrame:
+def number_order_lines(
+    items: DataFrame, first_id: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """Turn resolved items into ``OrderDetail`` rows, numbered by line and then list position."""
-    key, *attributes = SPECS["OrderDetail"].columns
-    numbered = number_rows(items.select(*ITEM_ORDER, *attributes), ITEM_ORDER, key, first_id)
-    return numbered.drop(*ITEM_ORDER)
+    spec = SPECS["OrderDetail"]
+    return number_children(items, ITEM_ORDER, spec.key, first_id, sizes).select(*spec.columns)
 
 
-def resolve(rows: DataFrame, tables: Warehouse, dimension: str, spread_by: list[str]) -> DataFrame:
+def resolve(
+    rows: DataFrame,
+    tables: Warehouse,
+    dimension: str,
+    spread_by: Sequence[str],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Add the ID that each row's name for the dimension resolves to, or null."""
-    ids = measured(ids_by_name(tables, dimension), "ids")
-    return lookup(rows, ids, NAME_FIELDS[dimension], spread_by=spread_by, how="left")
+    ids = with_known_size(ids_by_name(tables, dimension), "ids")
+    name = NAME_FIELDS[dimension]
+    return lookup(rows, ids, name, spread_by=spread_by, how="left", sample_from=sample_from)
 
 
 def name_parts() -> dict[str, Column]:
@@ -95,10 +90,11 @@ def name_parts() -> dict[str, Column]:
     return {"FirstName": text.before_first(name, " "), "LastName": text.after_first(name, " ")}
 
 
-def _number(good: DataFrame, dimension: str) -> DataFrame:
-    fields = IDENTITY[dimension]
-    if dimension in PACKED:
-        good = export.unpack(good, export.length_of(fields[0]), fields, keep=[])
+def _number_dimension(good: DataFrame, dimension: str) -> DataFrame:
+    fields, name = IDENTITY[dimension], NAME_FIELDS[dimension]
+    if name in export.LIST_FIELDS:
+        # The list of names sets the length, so a product counts even without a quantity or date.
+        good = export.unpack(good, fields, export.length_of(name))
     numbered = number_rows(good.select(*fields).distinct(), fields, SPECS[dimension].key)
     if dimension == "Customer":
         return numbered.withColumns(name_parts())

@@ -1,9 +1,7 @@
-"""Reports on the six sales tables.
+"""Totals and rankings from the six sales tables.
 
-An order line counts only if the rows it leads to exist. Amounts are summed as exact decimals and
-rounded last, with halves away from zero. Sums are rolled up one level before each further join
-(lines to customers, customers to countries), so a dominant customer or country is a single row by
-the time it is joined.
+Amounts are summed exactly and rounded last, with halves away from zero. Regions, countries and
+categories with equal names count as one.
 """
 
 from __future__ import annotations
@@ -11,20 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.rounding import exact_price, round_money
-from tablewright.operators.joins import lookup, measured
-from tablewright.operators.sales.gaps import longest_gaps
+from tablewright.functions.rounding import round_money
+from tablewright.operators.joins import lookup
+from tablewright.operators.sales import amounts
 from tablewright.operators.sales.warehouse import Warehouse, natural_key
-from tablewright.operators.shaping import repeat_rows
-
-# 2^14 registers give distinct counts a standard error of 0.8%.
-_SKETCH_BITS = 14
+from tablewright.operators.shaping import sum_by
+from tablewright.runtime.scratch import with_known_size
 
 
 def customer_order_lines(tables: Warehouse, name: str) -> DataFrame:
     """Every order line of the customers with that full name, with its product and line total."""
-    lines = _priced(_lines_of(tables, name), tables, "ProductName", "ProductUnitPrice")
-    return lines.select(
+    return amounts.priced(_lines_of(tables, name), tables["Product"]).select(
         F.lit(name).alias("Name"),
         "ProductName",
         "OrderDate",
@@ -36,16 +31,18 @@ def customer_order_lines(tables: Warehouse, name: str) -> DataFrame:
 
 def customer_total(tables: Warehouse, name: str) -> DataFrame:
     """The total of each customer with that full name. Namesakes with equal totals give one row."""
-    totals = _sum_by(_priced(_lines_of(tables, name), tables), "CustomerID")
-    return totals.select(
-        F.lit(name).alias("Name"), round_money("amount", 2).alias("Total")
-    ).distinct()
+    lines = amounts.priced(_lines_of(tables, name), amounts.prices(tables))
+    return (
+        sum_by(lines, ["CustomerID"], ["amount"])
+        .select(F.lit(name).alias("Name"), round_money("amount", 2).alias("Total"))
+        .distinct()
+    )
 
 
 def customer_totals(tables: Warehouse) -> DataFrame:
     """Every customer's total, largest first. Namesakes with equal totals give one row."""
     return (
-        _sum_by(_priced(tables["OrderDetail"], tables), "CustomerID")
+        sum_by(amounts.customer_amounts(tables), ["CustomerID"], ["amount"])
         .join(tables["Customer"], "CustomerID")
         .select(natural_key("Customer"), round_money("amount", 2).alias("Total"))
         .distinct()
@@ -54,18 +51,18 @@ def customer_totals(tables: Warehouse) -> DataFrame:
 
 
 def region_totals(tables: Warehouse) -> DataFrame:
-    """Sales by region name, largest first."""
+    """Sales by region, largest first."""
     return (
-        _sum_by(_country_sales(tables).join(tables["Region"], "RegionID"), "Region")
+        amounts.by_region(_undated_amounts(tables), tables, keys=[])
         .select("Region", round_money("amount", 2).alias("Total"))
         .orderBy(F.desc("Total"), "Region")
     )
 
 
 def country_totals(tables: Warehouse) -> DataFrame:
-    """Sales by country name in whole units, largest first."""
+    """Sales by country in whole units, largest first. The country's region need not exist."""
     return (
-        _sum_by(_country_sales(tables), "Country")
+        sum_by(amounts.by_country(_undated_amounts(tables), tables), ["Country"], ["amount"])
         .select("Country", round_money("amount", 0).alias("CountryTotal"))
         .orderBy(F.desc("CountryTotal"), "Country")
     )
@@ -106,7 +103,7 @@ def top_customers_per_quarter(tables: Warehouse, places: int = 5) -> DataFrame:
 def monthly_sales_rank(tables: Warehouse) -> DataFrame:
     """The calendar months ranked by sales, all years pooled. Lines are rounded before summing."""
     months = (
-        _priced(tables["OrderDetail"], tables)
+        amounts.priced(tables["OrderDetail"], amounts.prices(tables))
         .groupBy(F.month("OrderDate").alias("number"))
         .agg(F.sum(F.round("amount", 0)).alias("amount"))
     )
@@ -119,75 +116,18 @@ def monthly_sales_rank(tables: Warehouse) -> DataFrame:
     ).orderBy("TotalRank", "Month")
 
 
-def max_days_without_order(tables: Warehouse) -> DataFrame:
-    """The order line that ended each customer's longest wait, longest first.
-
-    Gaps are those between consecutive lines. A customer with one line has none, and one whose
-    k lines all share a date has k - 1 equal gaps of 0 days, each of which is listed.
-    """
-    gaps = longest_gaps(tables["OrderDetail"], F.count("*").alias("lines"))
-    customers = lookup(tables["Customer"], tables["Country"], "CountryID", spread_by=["CustomerID"])
-    copies = F.when(F.col("MaxDaysWithoutOrder") > 0, 1).otherwise(F.col("lines") - 1)
-    named = gaps.join(customers, "CustomerID").withColumn("copies", copies)
-    return (
-        repeat_rows(named, "copies", "CustomerID", "copy")
-        .orderBy(F.desc("MaxDaysWithoutOrder"), F.desc("CustomerID"), "copy")
-        .select(
-            "CustomerID",
-            "FirstName",
-            "LastName",
-            "Country",
-            "OrderDate",
-            "PreviousOrderDate",
-            F.col("MaxDaysWithoutOrder").cast("double"),
-        )
-    )
-
-
-def overdue_customers(tables: Warehouse) -> DataFrame:
-    """Customers who have been silent for longer than their longest gap, with their lifetime sales.
-
-    Silence is counted up to the latest order date of all. A line whose product is missing still
-    marks a day with an order, but adds no amount.
-    """
-    lines = tables["OrderDetail"]
-    today = lines.agg(F.max("OrderDate")).scalar()
-    gaps = longest_gaps(_priced(lines, tables, how="left"), F.sum("amount").alias("amount"))
-    longest = F.col("MaxDaysWithoutOrder")
-    return (
-        gaps.withColumn("DaysSilent", F.datediff(today, "LastOrderDate").cast("long"))
-        .where((longest > 0) & (F.col("DaysSilent") > longest))
-        .join(tables["Customer"], "CustomerID")
-        .select(
-            "CustomerID",
-            natural_key("Customer"),
-            "LastOrderDate",
-            "DaysSilent",
-            "MaxDaysWithoutOrder",
-            F.coalesce(round_money("amount", 2), F.lit(0.0)).alias("Total"),
-        )
-    )
-
-
 def category_rank_in_region(tables: Warehouse) -> DataFrame:
     """The product categories of each region, ranked by sales, with their number of customers."""
     categories = tables["ProductCategory"].select("ProductCategoryID", "ProductCategory")
     products = lookup(tables["Product"], categories, "ProductCategoryID", spread_by=["ProductID"])
-    products = measured(
-        products.select("ProductID", "ProductUnitPrice", "ProductCategory"), "products"
-    )
-    lines = _priced(tables["OrderDetail"], {"Product": products}, "ProductCategory")
+    products = products.select("ProductID", "ProductUnitPrice", "ProductCategory")
+    lines = amounts.priced(tables["OrderDetail"], with_known_size(products, "products"))
+
     # A customer is in one country, so counts of distinct customers add up from there.
-    sales = (
-        _sum_by(lines, "CustomerID", "ProductCategory")
-        .join(tables["Customer"], "CustomerID")
-        .groupBy("CountryID", "ProductCategory")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("Customers"))
-        .join(tables["Country"], "CountryID")
-        .join(tables["Region"], "RegionID")
-        .groupBy("Region", "ProductCategory")
-        .agg(F.sum("amount").alias("amount"), F.sum("Customers").alias("Customers"))
+    per_customer = lines.groupBy("CustomerID", "ProductCategory").agg(
+        F.sum("amount").alias("amount"), F.lit(1).alias("Customers")
     )
+    sales = amounts.by_region(per_customer, tables, ["ProductCategory"], ["amount", "Customers"])
     return sales.select(
         "Region",
         "ProductCategory",
@@ -197,97 +137,34 @@ def category_rank_in_region(tables: Warehouse) -> DataFrame:
     )
 
 
-def active_customers(tables: Warehouse) -> DataFrame:
-    """Order lines and estimated distinct customers per region, by quarter and by year.
-
-    Each region and quarter gets one HyperLogLog sketch, and a year is the union of its quarters'
-    sketches, so the order lines are read only once.
-    """
-    quarters = (
-        tables["OrderDetail"]
-        .groupBy("CustomerID", F.trunc("OrderDate", "quarter").alias("start"))
-        .agg(F.count("*").alias("lines"))
-        .join(tables["Customer"].select("CustomerID", "CountryID"), "CustomerID")
-    )
-    regions = tables["Country"].join(tables["Region"], "RegionID").select("CountryID", "Region")
-    sketches = (
-        lookup(quarters, measured(regions, "regions"), "CountryID", spread_by=["CustomerID"])
-        .groupBy("Region", "start")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.hll_sketch_agg("CustomerID", _SKETCH_BITS).alias("customers"),
-        )
-    )
-    year = F.year("start").cast("string")
-    periods = F.array(year, F.concat(year, F.lit("-"), quarter_label("start")))
-    return (
-        sketches.withColumn("Period", F.explode(periods))
-        .groupBy("Region", "Period")
-        .agg(
-            F.sum("lines").alias("LineCount"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("ActiveCustomers"),
-        )
-    )
-
-
 def quarterly_region_amounts(tables: Warehouse) -> DataFrame:
-    """Line counts and exact amounts by ``Region``, ``Year`` and ``Quarter``.
+    """``LineCount`` and exact ``amount`` by ``Region``, ``Year`` and ``Quarter``.
 
     Nothing is rounded, so the results for separate sets of order lines can be added up.
     """
-    sums = [F.sum(name).alias(name) for name in ("LineCount", "amount")]
+    lines = amounts.priced(tables["OrderDetail"], amounts.prices(tables)).select(
+        "CustomerID", amounts.quarter_start(), F.lit(1).alias("LineCount"), "amount"
+    )
     return (
-        _priced(tables["OrderDetail"], tables)
-        .groupBy("CustomerID", F.trunc("OrderDate", "quarter").alias("start"))
-        .agg(F.count("*").alias("LineCount"), F.sum("amount").alias("amount"))
-        .join(tables["Customer"], "CustomerID")
-        .groupBy("CountryID", "start")
-        .agg(*sums)
-        .join(tables["Country"], "CountryID")
-        .join(tables["Region"], "RegionID")
-        .groupBy(
-            "Region",
-            F.year("start").cast("long").alias("Year"),
-            quarter_label("start").alias("Quarter"),
-        )
-        .agg(*sums)
+        amounts.by_region(lines, tables, ["quarter_start"], ["LineCount", "amount"])
+        .withColumns(amounts.quarter_columns())
+        .select("Region", "Year", "Quarter", "LineCount", "amount")
     )
 
 
-def quarter_label(date: str) -> Column:
-    """``Q1`` to ``Q4`` for a date column."""
-    return F.concat(F.lit("Q"), F.quarter(date).cast("string"))
-
-
-def _priced(
-    lines: DataFrame, tables: Warehouse, *product_columns: str, how: str = "inner"
-) -> DataFrame:
-    """Order lines with their exact ``amount`` and any other product columns asked for."""
-    price = exact_price(F.col("ProductUnitPrice")).alias("price")
-    products = tables["Product"].select("ProductID", price, *product_columns)
-    priced = lookup(lines, products, "ProductID", spread_by=["OrderID"], how=how)
-    return priced.withColumn("amount", F.col("QuantityOrdered") * F.col("price"))
-
-
 def _lines_of(tables: Warehouse, name: str) -> DataFrame:
     namesakes = tables["Customer"].where(natural_key("Customer") == name).select("CustomerID")
     return lookup(
         tables["OrderDetail"],
-        measured(namesakes, "namesakes"),
+        with_known_size(namesakes, "namesakes"),
         "CustomerID",
         spread_by=["OrderID"],
         how="left_semi",
     )
 
 
-def _sum_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("amount").alias("amount"))
-
-
-def _country_sales(tables: Warehouse) -> DataFrame:
-    customers = _sum_by(_priced(tables["OrderDetail"], tables), "CustomerID")
-    countries = _sum_by(customers.join(tables["Customer"], "CustomerID"), "CountryID")
-    return countries.join(tables["Country"], "CountryID")
+def _undated_amounts(tables: Warehouse) -> DataFrame:
+    return amounts.customer_amounts(tables).select("CustomerID", "amount")
 
 
 def _rank_in_region() -> Column:
@@ -295,8 +172,7 @@ def _rank_in_region() -> Column:
 
 
 def _ranked_countries(tables: Warehouse) -> DataFrame:
-    sales = _sum_by(_country_sales(tables).join(tables["Region"], "RegionID"), "Region", "Country")
-    return sales.select(
+    return amounts.by_region(_undated_amounts(tables), tables, keys=["Country"]).select(
         "Region",
         "Country",
         round_money("amount", 0).alias("CountryTotal"),
@@ -305,14 +181,9 @@ def _ranked_countries(tables: Warehouse) -> DataFrame:
 
 
 def _quarterly_totals(tables: Warehouse) -> DataFrame:
-    quarter = F.trunc("OrderDate", "quarter").alias("start")
     return (
-        _sum_by(_priced(tables["OrderDetail"], tables), "CustomerID", quarter)
+        sum_by(amounts.customer_amounts(tables), ["CustomerID", "quarter_start"], ["amount"])
         .join(tables["Customer"], "CustomerID", "left_semi")
-        .select(
-            quarter_label("start").alias("Quarter"),
-            F.year("start").cast("long").alias("Year"),
-            "CustomerID",
-            round_money("amount", 0).alias("Total"),
-        )
+        .withColumns(amounts.quarter_columns())
+        .select("Quarter", "Year", "CustomerID", round_money("amount", 0).alias("Total"))
     )

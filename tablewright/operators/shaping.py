@@ -1,28 +1,23 @@
-"""Small steps that control where and how often Spark does per-row work."""
+"""Small steps that reshape rows, or control where and how often Spark does per-row work."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.runtime.sizing import cores, estimated_bytes
+
 _SMALLEST_FILE_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 _COPIES_PER_CHUNK = 100_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, the one its own broadcast decisions rest on."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks share a shuffle: the session's setting, and at least one per core."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def quoted(name: str) -> str:
+    """A column name that is safe to refer to even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -30,21 +25,34 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
-def quoted(name: str) -> str:
-    """A column name that is safe to refer to even if it holds dots."""
-    return "`" + name.replace("`", "``") + "`"
+def sum_by(rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
+    """The sum of each measure, under its own name, for each value of the keys."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """One result row per mapping of column names to aggregates, all from a single pass.
+
+    This gives a row of statistics for each column of a table without unpivoting it, and still
+    gives every such row when the table is empty.
+    """
+    structs = [
+        F.struct(*[aggregate.alias(name) for name, aggregate in summary.items()])
+        for summary in summaries
+    ]
+    return rows.agg(F.array(*structs).alias("summaries")).select(F.inline_outer("summaries"))
 
 
-def compute_once(rows: DataFrame, /, *existing: str, **added: Column) -> DataFrame:
-    """Have costly columns, existing or added here, evaluated exactly once per row.
+def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but each column is evaluated exactly once per row.
 
     After a plain ``withColumns``, Spark copies an expression into every filter that mentions the
     column, and may evaluate it again for each row of a later ``explode``. Passing the values
     through a one-row generator prevents both and stays within generated code.
     """
-    names = [*existing, *added]
-    others = [quoted(name) for name in rows.columns if name not in names]
-    return rows.withColumns(added).select(*others, F.inline(F.array(F.struct(*map(quoted, names)))))
+    others = [quoted(name) for name in rows.columns if name not in columns]
+    computed = F.struct(*map(quoted, columns))
+    return rows.withColumns(columns).select(*others, F.inline(F.array(computed)))
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -52,10 +60,9 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
 
     Well-compressed text is costly to parse for its size. Larger tables pass through unshuffled.
     """
-    size = estimated_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks <= 1 or size >= cores * _SMALLEST_FILE_SPLIT // 2:
+    size, available = estimated_bytes(rows), cores(rows.sparkSession)
+    tasks = min(available, size // _BYTES_WORTH_A_TASK)
+    if tasks <= 1 or size >= available * _SMALLEST_FILE_SPLIT // 2:
         return rows
     return rows.repartition(tasks, unique_key)
 
@@ -65,14 +72,13 @@ def repeat_rows(rows: DataFrame, copies: str, key: str, copy_number: str) -> Dat
 
     Copies are made in chunks that are dealt out to all tasks, so one row may stand for billions.
     """
+    chunk_starts = F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))
     first = F.col("_first_copy")
     last = F.least(first + (_COPIES_PER_CHUNK - 1), F.col(copies))
     return (
         rows.where(F.col(copies) > 0)
-        .withColumn(
-            "_first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
-        )
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, key, "_first_copy")
+        .withColumn("_first_copy", F.explode(chunk_starts))
+        .repartition(cores(rows.sparkSession), key, "_first_copy")
         .withColumn(copy_number, F.explode(F.sequence(first, last)))
         .drop("_first_copy")
     )

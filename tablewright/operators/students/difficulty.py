@@ -9,7 +9,7 @@ from tablewright.functions.literals import array_literal
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.shaping import compute_once
-from tablewright.sources.scratch import checkpoint, materialize
+from tablewright.runtime.scratch import checkpoint, materialize
 
 # Up to this many exams, their effects are sent to the tasks as one vector of 800 kB at most.
 _MAX_VECTOR_EXAMS = 100_000

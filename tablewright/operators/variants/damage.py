@@ -1,19 +1,14 @@
-"""Analyses built on predictor scores. Each takes a line table of variant call files."""
+"""Which variants, genes and samples the predictors call damaging. Each takes a line table."""
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.literals import array_literal
 from tablewright.functions.pairs import last_value
 from tablewright.functions.text import to_number
 from tablewright.operators.numbering import rank_rows
-from tablewright.operators.variants import info, predictors, samples, vcf
+from tablewright.operators.variants import predictors, samples, vcf
 from tablewright.operators.variants.info import GENES, POPULATION_FREQUENCY
 from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights
 
@@ -35,11 +30,10 @@ def rare_damaging(lines: DataFrame, below: float = 0.01, weights: Weights = WEIG
 
 def gene_ranking(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     """Rank genes by the scores of their distinct sites, each counted at its greatest score."""
-    scored = vcf.with_numbers(
-        predictors.scored(predictors.judge_lines(lines, weights, genes=GENES))
-    )
+    scored = predictors.scored(predictors.judge_lines(lines, weights, genes=GENES))
     sites = (
-        scored.select(F.explode(F.split("genes", ",")).alias("gene"), *vcf.SITE, SUM)
+        vcf.with_numbers(scored)
+        .select(F.explode(F.split("genes", ",")).alias("gene"), *vcf.SITE, SUM)
         .where(F.col("gene") != "")
         .groupBy("gene", *vcf.SITE)
         .agg(F.max(SUM).alias("score"))
@@ -53,16 +47,20 @@ def gene_ranking(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
 
 
 def sample_burden(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
-    """For each sample, the distinct sites it carries, the harmful ones, and their summed scores."""
+    """For each sample, the distinct sites it carries, the harmful ones, and their summed scores.
+
+    A line with an unknown predictor code is still carried, but has no score.
+    """
     judged = predictors.judge_lines(lines, weights)
-    variants = judged.where(F.isnull("reason") | (F.col("reason") == "unknown_code"))
+    variants = judged.where(F.isnull("reason") | (F.col("reason") == predictors.UNKNOWN_CODE))
     calls = samples.sample_calls(vcf.with_header(vcf.with_numbers(variants), lines), *vcf.SITE, SUM)
-    carries = last_value(F.col("format_keys"), F.col("pieces"), "GT").rlike(_CARRIES_ALTERNATE)
+    genotype = last_value(F.col("format_keys"), F.col("pieces"), "GT")
+
     # Calls that carry nothing share the null site, so they shrink to one row per sample and task.
-    site = [F.when(F.col("carries"), F.col(name)).alias(name) for name in vcf.SITE]
+    carried_site = [F.when(F.col("carries"), F.col(name)).alias(name) for name in vcf.SITE]
     sites = (
-        calls.withColumn("carries", carries)
-        .groupBy("sample_name", *site)
+        calls.withColumn("carries", genotype.rlike(_CARRIES_ALTERNATE))
+        .groupBy("sample_name", *carried_site)
         .agg(F.max(F.when(F.col("carries"), F.col(SUM))).alias("score"))
     )
     return sites.groupBy("sample_name").agg(
@@ -70,70 +68,3 @@ def sample_burden(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
         F.count_if(F.col("score") > 0).alias("damaging_sites"),
         F.coalesce(F.sum("score"), F.lit(0.0)).alias("burden"),
     )
-
-
-def code_audit(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
-    """Count the codes of all ``*_pred`` keys, to expose unknown codes and keys that go unscored."""
-    counts = (
-        vcf.variant_lines(lines)
-        .select(F.inline(info.final_pairs("_pred")).alias("info_key", "code"))
-        .groupBy("info_key", "code")
-        .agg(F.count("*").alias("line_count"))
-    )
-    key, code = F.col("info_key"), F.col("code")
-    weight = F.coalesce(
-        *[F.when(key == name, predictors.weight_of(code, codes)) for name, codes in weights.items()]
-    )
-    status = (
-        F.when(~key.isin(*weights), "ignored_key")
-        .when(F.isnull("weight"), "unknown_code")
-        .otherwise("weighted")
-    )
-    return counts.withColumn("weight", weight).select(
-        key, code, status.alias("status"), "weight", "line_count"
-    )
-
-
-def predictor_agreement(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
-    """How often each two predictors agree on harmful or harmless, among the scored lines.
-
-    Lines are first counted by which predictors speak and which of them warn, two sets of bits with
-    few distinct values. Only those counts are spread over the fixed list of predictor pairs.
-    """
-    bits = {key: 1 << index for index, key in enumerate(sorted(weights))}
-    code = predictors.code_columns(weights)
-    speaks = [F.when(code[key].isNotNull(), bit).otherwise(0) for key, bit in bits.items()]
-    harmful = {key: [one for one in codes if codes[one] > 0] for key, codes in weights.items()}
-    warns = [F.when(code[key].isin(harmful[key]), bit).otherwise(0) for key, bit in bits.items()]
-    verdicts = (
-        predictors.scored(predictors.judge_lines(lines, weights))
-        .groupBy(reduce(add, speaks).alias("speaks"), reduce(add, warns).alias("warns"))
-        .count()
-    )
-    # A verdict that no line gives keeps every pair listed when nothing is scored.
-    verdicts = verdicts.union(lines.sparkSession.sql("SELECT 0, 0, 0"))
-
-    pairs = array_literal(
-        [
-            {"predictor_a": one, "predictor_b": other, "pair": bits[one] | bits[other]}
-            for one, other in combinations(bits, 2)
-        ],
-        "struct<predictor_a: string, predictor_b: string, pair: bigint>",
-    )
-    pair = F.col("pair")
-    both_speak = F.col("speaks").bitwiseAND(pair) == pair
-    warnings = F.col("warns").bitwiseAND(pair)
-    cases = {
-        "both_present": both_speak,
-        "both_harmful": warnings == pair,
-        "both_harmless": both_speak & (warnings == 0),
-    }
-    counts = (
-        verdicts.select("*", F.inline(pairs))
-        .groupBy("predictor_a", "predictor_b")
-        .agg(
-            *[F.sum(F.col("count") * case.cast("int")).alias(name) for name, case in cases.items()]
-        )
-    )
-    agreeing = F.col("both_harmful") + F.col("both_harmless")
-    return counts.withColumn("agreement", F.try_divide(agreeing, "both_present"))

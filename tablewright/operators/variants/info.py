@@ -9,19 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.kinds import KIND_NAMES, kind_name, kind_of
 from tablewright.functions.pairs import last_per_key
-from tablewright.functions.text import before_first
+from tablewright.functions.text import after_first, before_first
 from tablewright.operators.shaping import compute_once
 
 GENES = "Gene.refGene"
 POPULATION_FREQUENCY = "gnomAD_genome_ALL"
-
-# 2^14 registers give distinct counts a standard error of 0.8%.
-_SKETCH_BITS = 14
+CLINICAL_VERDICT = "CLNSIG"
 
 
 def extract_info(variants: DataFrame) -> DataFrame:
@@ -31,112 +28,59 @@ def extract_info(variants: DataFrame) -> DataFrame:
 
 def entries(variants: DataFrame, *keep: str) -> DataFrame:
     """One row per entry, overridden ones included: ``info_key`` and ``info_value``."""
+    piece = F.col("piece")
     pieces = variants.select(*keep, F.explode(F.split("INFO", ";")).alias("piece"))
-    return (
-        compute_once(pieces, halves=F.split("piece", "=", 2))
-        .select(*keep, F.get("halves", 0).alias("info_key"), F.get("halves", 1).alias("info_value"))
-        .where(F.col("info_value") != ".")
+    halves = compute_once(
+        pieces.where(piece.contains("=")),
+        info_key=before_first(piece, "="),
+        info_value=after_first(piece, "="),
     )
+    return halves.where(F.col("info_value") != ".").drop("piece")
 
 
-def final_pairs(key_suffix: str = "") -> Column:
-    """An array of ``(key, value)`` with the final value of each key, or of those with a suffix."""
-    return last_per_key(_entry_pairs(key_suffix))
-
-
-def with_final_values(variants: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """Add one column per item of ``keys``, column name to INFO key, with its final value or null.
-
-    One scan of INFO copies the wanted entries into a short text, in which each is then looked up.
-    """
-    initials = "".join(_literal(key[0]) for key in keys.values())
-    wanted = rf";(?=[{initials}])(?:{'|'.join(map(_literal, keys.values()))})"
-    entry = F.lit(rf"{wanted}=(?!\.(?:;|\z))[^;]*")
-    picked = F.array_join(F.regexp_extract_all(F.concat(F.lit(";"), "INFO"), entry, 0), "")
-    short = F.col("_picked")
-
-    def final_value(start: str) -> Column:
-        return F.when(short.contains(start), before_first(F.substring_index(short, start, -1), ";"))
-
-    values = {name: final_value(f";{key}=") for name, key in keys.items()}
-    return compute_once(compute_once(variants, _picked=picked), **values).drop("_picked")
-
-
-def info_values(variants: DataFrame) -> DataFrame:
-    """The distinct values of every key."""
-    return entries(variants).distinct()
-
-
-def info_types(variants: DataFrame) -> DataFrame:
-    """Each key's ``inferred_type``, the widest kind of its entries, and its ``entry_count``.
-
-    On a stream this is a running aggregate in which a type can only widen.
-    """
-    return (
-        entries(variants)
-        .groupBy("info_key")
-        .agg(
-            kind_name(F.max(kind_of(F.col("info_value")))).alias("inferred_type"),
-            F.count("*").alias("entry_count"),
-        )
+def entry_pairs(key_suffix: str = "") -> Column:
+    """A line's entries, or those whose key has a suffix, as an array of ``(key, value)``."""
+    pieces = F.split("INFO", ";")
+    if key_suffix:
+        pieces = F.filter(pieces, lambda piece: before_first(piece, "=").endswith(key_suffix))
+    halves = F.transform(pieces, lambda piece: F.split(piece, "=", 2))
+    return F.transform(
+        F.filter(halves, lambda half: F.get(half, 1) != "."),
+        lambda half: F.struct(half[0].alias("key"), half[1].alias("value")),
     )
 
 
-def type_drift(variants: DataFrame) -> DataFrame:
-    """The keys that would get different types if each file were converted on its own.
+def final_pairs(key_suffix: str = "") -> Column:
+    """``entry_pairs`` with only the final value of each key."""
+    return last_per_key(entry_pairs(key_suffix))
 
-    One row per such key and ``file_type``, with the number of files that give it that type and
-    the first line in them with an entry of exactly that kind.
-    """
-    kinds = entries(variants, "file_name", "line_id").withColumn(
-        "kind", kind_of(F.col("info_value"))
-    )
-    first_lines = [
-        F.min(F.when(F.col("kind") == kind, F.col("line_id"))) for kind in range(len(KIND_NAMES))
-    ]
-    per_file = kinds.groupBy("info_key", "file_name").agg(
-        F.max("kind").alias("kind"), F.get(F.array(*first_lines), F.max("kind")).alias("line_id")
-    )
-    per_type = per_file.groupBy("info_key", kind_name(F.col("kind")).alias("file_type")).agg(
-        F.count("*").alias("file_count"), F.min("line_id").alias("first_line_id")
-    )
-    types = F.count("*").over(Window.partitionBy("info_key"))
-    return per_type.withColumn("types", types).where("types > 1").drop("types")
 
+def final_map() -> Column:
+    """A map from each of a line's keys to its final value."""
+    return F.map_from_entries(final_pairs())
 
-def cardinalities(variants: DataFrame) -> DataFrame:
-    """For each key, the exact number of lines that have it and about how many values it takes.
 
-    Values go into one HyperLogLog sketch per key and task, so they are never shuffled. They are
-    hashed first, because the sketch would skip empty text.
+def with_final_values(variants: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Add one column per item of ``keys``, column name to INFO key, with its final value or null.
+
+    This is much cheaper than ``final_map``: one scan of INFO copies the wanted entries into a
+    short text, in which each key is then looked up from the end.
     """
-    keys = F.col("pairs.key")
-    repeating_keys = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
-    lines = compute_once(variants.select(_entry_pairs().alias("pairs")), repeating=repeating_keys)
-    numbered = lines.select("repeating", F.posexplode_outer("pairs").alias("index", "entry"))
-    is_repeat = F.array_position("repeating", F.col("entry.key")) <= F.col("index")
-    sketch = F.hll_sketch_agg(F.xxhash64("entry.value"), _SKETCH_BITS)
-    return (
-        numbered.dropna(subset="index")
-        .groupBy(F.col("entry.key").alias("info_key"))
-        .agg(
-            (F.count("*") - F.count_if(is_repeat)).alias("line_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        )
-    )
+    initials = "".join(_escaped(key[0]) for key in keys.values())
+    any_key = "|".join(map(_escaped, keys.values()))
+    # Looking at the first letter spares trying every key on most of the unwanted entries.
+    wanted_entry = rf";(?=[{initials}])(?:{any_key})=(?!\.(?:;|\z))[^;]*"
+    found = F.regexp_extract_all(F.concat(F.lit(";"), "INFO"), F.lit(wanted_entry), 0)
 
+    def final_value(key: str) -> Column:
+        wanted, start = F.col("_wanted"), f";{key}="
+        after_last = F.substring_index(wanted, start, -1)
+        return F.when(wanted.contains(start), before_first(after_last, ";"))
 
-def _entry_pairs(key_suffix: str = "") -> Column:
-    """A line's entries as an array of ``(key, value)``, in order."""
-    pieces = F.split("INFO", ";")
-    if key_suffix:
-        pieces = F.filter(pieces, lambda piece: before_first(piece, "=").endswith(key_suffix))
-    halves = F.transform(pieces, lambda piece: F.split(piece, "=", 2))
-    return F.transform(
-        F.filter(halves, lambda half: F.get(half, 1) != "."),
-        lambda half: F.struct(half[0].alias("key"), half[1].alias("value")),
-    )
+    shortened = compute_once(variants, _wanted=F.array_join(found, ""))
+    values = {name: final_value(key) for name, key in keys.items()}
+    return compute_once(shortened, **values).drop("_wanted")
 
 
-def _literal(key: str) -> str:
+def _escaped(key: str) -> str:
     return "".join(char if char.isalnum() else f"\\{char}" for char in key)

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.variants import predictors, vcf
+from tablewright.operators.variants.info import CLINICAL_VERDICT
 from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights, code_columns
-from tablewright.sources.scratch import checkpoint, materialize
+from tablewright.runtime.scratch import checkpoint, materialize
 
 _PATHOGENIC = ("Pathogenic", "Likely_pathogenic")
 _BENIGN = ("Benign", "Likely_benign")
@@ -29,18 +30,17 @@ def predict_pathogenicity(lines: DataFrame, weights: Weights = WEIGHTS) -> DataF
     fixed sum, and the ``probability`` of being pathogenic, which is null unless training saw both
     labels. Lines are held out by position, so a site that recurs is never on both sides.
     """
-    scored = predictors.scored(predictors.judge_lines(lines, weights, verdict="CLNSIG"))
+    judged = predictors.judge_lines(lines, weights, verdict=CLINICAL_VERDICT)
     verdict = F.col("verdict")
-    label = F.when(verdict.isin(*_PATHOGENIC), 1).when(verdict.isin(*_BENIGN), 0).cast("long")
-    held_out = F.col("POS") % _HOLD_OUT_EVERY == 0
-    rows = materialize(
-        vcf.with_numbers(scored).select(
-            "line_id", label.alias("label"), held_out.alias(
-                "held_out"
-            ), SUM, *code_columns(weights).values()
-        ),
-        "scored-lines",
+    label = F.when(verdict.isin(*_PATHOGENIC), 1).when(verdict.isin(*_BENIGN), 0)
+    labelled = vcf.with_numbers(predictors.scored(judged)).select(
+        "line_id",
+        label.cast("long").alias("label"),
+        (F.col("POS") % _HOLD_OUT_EVERY == 0).alias("held_out"),
+        SUM,
+        *code_columns(weights).values(),
     )
+    rows = materialize(labelled, "scored-lines")
     probability = _fit(rows.where(F.isnotnull("label") & ~F.col("held_out")), weights)
     return rows.select("line_id", "label", "held_out", SUM, probability.alias("probability"))
 

@@ -34,6 +34,8 @@ WEIGHTS: Weights = {
     "fathmm_MKL_coding_pred": {"D": 1.0, "N": 0.0},
 }
 SUM = "sum_predictor_values"
+UNKNOWN_CODE = "unknown_code"
+# The columns that judging adds beside the codes.
 VERDICT = ("predictor_count", SUM, "reason")
 
 
@@ -95,4 +97,4 @@ def _judge(coded: DataFrame, weights: Weights) -> DataFrame:
     total = reduce(add, [weight_of(code, weights[key]) for key, code in codes.items()])
     count = reduce(add, [code.isNotNull().cast("long") for code in codes.values()])
     judged = compute_once(coded, predictor_count=count, **{SUM: total})
-    return judged.withColumn("reason", F.coalesce("reason", F.when(F.isnull(SUM), "unknown_code")))
+    return judged.withColumn("reason", F.coalesce("reason", F.when(F.isnull(SUM), UNKNOWN_CODE)))

@@ -1,16 +1,19 @@
 """The per-sample part of a variant line.
 
 A header's names pair with the line's sample fields, and the line's FORMAT keys with the pieces of
-each field. All functions take variant lines that ``vcf.with_header`` has been applied to.
+each field. Both pairings stop at the shorter side, and of a repeated name or key the last paired
+one wins. All functions take variant lines that ``vcf.with_header`` has been applied to.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.kinds import INT, kind_name, kind_of
-from tablewright.functions.pairs import last_pairs
+from tablewright.functions.pairs import has_repeats, last_pairs
 from tablewright.operators.shaping import compute_once
 
 
@@ -20,10 +23,10 @@ def nest_samples(variants: DataFrame) -> DataFrame:
     def values_of(_name: Column, field: Column) -> Column:
         return F.map_from_entries(last_pairs(F.col("format_keys"), F.split(field, ":")))
 
-    nested = F.transform_values(F.map_from_entries(_named_fields()), values_of)
+    fields = F.map_from_entries(last_pairs(_header_samples(), F.col("sample_fields")))
     return (
         _with_format_keys(variants)
-        .withColumn("SAMPLE", nested)
+        .withColumn("SAMPLE", F.transform_values(fields, values_of))
         .drop("FORMAT", "format_keys", "sample_fields", "header_samples")
     )
 
@@ -36,24 +39,18 @@ def sample_names() -> Column:
 
 def sample_calls(variants: DataFrame, *keep: str) -> DataFrame:
     """One row per line and ``sample_name``, with the arrays ``format_keys`` and ``pieces``."""
-    calls = _with_format_keys(variants).select(*keep, "format_keys", F.inline(_named_fields()))
-    return calls.select(
-        *keep,
-        F.col("key").alias("sample_name"),
-        "format_keys",
-        F.split("value", ":").alias("pieces"),
+    calls = _explode_pairs(
+        _with_format_keys(variants), "header_samples", "sample_fields", [*keep, "format_keys"]
     )
+    pieces = F.split("value", ":").alias("pieces")
+    return calls.select(*keep, F.col("key").alias("sample_name"), "format_keys", pieces)
 
 
 def sample_values(variants: DataFrame) -> DataFrame:
     """One row per line, sample and FORMAT key that has a value. ``.`` and empty text are kept."""
-    return (
-        sample_calls(variants, "line_id")
-        .select(
-            "line_id", "sample_name", F.inline(last_pairs(F.col("format_keys"), F.col("pieces")))
-        )
-        .withColumnsRenamed({"key": "format_key", "value": "format_value"})
-    )
+    calls = sample_calls(variants, "line_id")
+    values = _explode_pairs(calls, "format_keys", "pieces", ["line_id", "sample_name"])
+    return values.withColumnsRenamed({"key": "format_key", "value": "format_value"})
 
 
 def infer_sample_field_types(values: DataFrame) -> DataFrame:
@@ -67,12 +64,22 @@ def infer_sample_field_types(values: DataFrame) -> DataFrame:
     )
 
 
-def _header_samples() -> Column:
-    return F.coalesce("header_samples", F.array())
+def _explode_pairs(rows: DataFrame, keys: str, values: str, keep: Sequence[str]) -> DataFrame:
+    """``last_pairs`` of two array columns as rows. Using no lambda, it runs as generated code."""
+    sized = compute_once(
+        rows, paired=F.least(F.size(keys), F.size(values)), repeats=has_repeats(F.col(keys))
+    )
+    index, key = F.col("index"), F.get(keys, F.col("index"))
+    later_keys = F.slice(keys, index + 2, F.greatest(F.col("paired") - index - 1, F.lit(0)))
+    return (
+        sized.select("*", F.posexplode_outer(values).alias("index", "value"))
+        .where(key.isNotNull() & ~(F.col("repeats") & F.array_contains(later_keys, key)))
+        .select(*keep, key.alias("key"), "value")
+    )
 
 
-def _named_fields() -> Column:
-    return last_pairs(_header_samples(), F.col("sample_fields"))
+def _header_samples() -> Column:
+    return F.coalesce("header_samples", F.array())
 
 
 def _with_format_keys(variants: DataFrame) -> DataFrame:

@@ -23,6 +23,16 @@ KEPT_INFO_KEYS = tuple(
 )
 
 
+def at_site(variants: DataFrame, chrom: str, ref: str, alt: str, pos: int) -> DataFrame:
+    """The variants at one site. The filter is plain enough to reach a Parquet or JSON scan."""
+    return variants.where(
+        (F.col("CHROM") == chrom)
+        & (F.col("POS") == pos)
+        & (F.col("REF") == ref)
+        & (F.col("ALT") == alt)
+    )
+
+
 def find_variant(
     records: DataFrame,
     chrom: str,
@@ -32,13 +42,8 @@ def find_variant(
     info_keys: Sequence[str] = KEPT_INFO_KEYS,
 ) -> DataFrame:
     """Every typed record at one site, whole except that INFO is cut down to ``info_keys``."""
-    matches = records.where(
-        (F.col("CHROM") == chrom)
-        & (F.col("POS") == pos)
-        & (F.col("REF") == ref)
-        & (F.col("ALT") == alt)
-    )
-    return matches.withColumn("INFO", F.map_filter("INFO", lambda key, _: key.isin(*info_keys)))
+    kept = F.map_filter("INFO", lambda key, _value: key.isin(*info_keys))
+    return at_site(records, chrom, ref, alt, pos).withColumn("INFO", kept)
 
 
 def find_file_sites(variants: DataFrame, file_name: str) -> DataFrame:

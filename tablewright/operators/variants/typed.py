@@ -1,27 +1,25 @@
-"""Variants whose INFO values have the types inferred for their keys.
+"""Variant records whose INFO values have the types inferred for their keys.
 
-There are two shapes. A *record* keeps INFO as a map of ``variant`` values, which suits JSON and
-any set of keys. The *wide table* has one column per key, which suits filters on Parquet.
+INFO stays a map, with values of Spark's ``variant`` type. Written as JSON they become plain numbers
+and strings, and unlike a struct the map suits any set of keys.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import if_finite
 from tablewright.operators.joins import lookup
-from tablewright.operators.shaping import compute_once
 from tablewright.operators.variants import info, vcf
 
 _MAX_INLINED_KEYS = 2000
-_MAX_INFO_COLUMNS = 500
 
-_CASTS: dict[str, Callable[[Column], Column]] = {
-    "int": lambda value: value.cast("long"),
+# How a value's text becomes each inferred type. A float that is not finite becomes null.
+CASTS: dict[str, Callable[[Column], Column]] = {
+    "int": lambda value: value.try_cast("long"),
     "float": lambda value: if_finite(value.try_cast("double")),
     "str": lambda value: value,
 }
@@ -30,40 +28,35 @@ _CASTS: dict[str, Callable[[Column], Column]] = {
 def type_variants(variants: DataFrame, types: DataFrame) -> DataFrame:
     """Give POS, QUAL and each key's final INFO value their types, as listed by ``info_types``.
 
-    A float that is not finite becomes null and keeps its key. When the numeric keys are few, as
-    they normally are, they go into the expression and nothing is shuffled. Otherwise the entries
-    are joined with ``types`` and gathered again by line.
+    When the numeric keys are few, as they normally are, they go into the expression and nothing is
+    shuffled. Otherwise the entries are joined with ``types`` and gathered again by line.
     """
     numeric = types.where(F.col("inferred_type") != "str").select("info_key", "inferred_type")
     listed = numeric.take(_MAX_INLINED_KEYS + 1)
     if len(listed) > _MAX_INLINED_KEYS:
         return vcf.with_numbers(_type_by_join(variants, numeric))
 
-    def keys_of(wanted: str) -> list[str]:
-        return [key for key, inferred in listed if inferred == wanted]
-
+    int_keys = [key for key, inferred in listed if inferred == "int"]
+    float_keys = [key for key, inferred in listed if inferred == "float"]
     typed = F.transform_values(
-        F.map_from_entries(info.final_pairs()),
-        lambda key, value: _as_variant(value, key.isin(keys_of("int")), key.isin(keys_of("float"))),
+        info.final_map(),
+        lambda key, value: _as_variant(value, key.isin(int_keys), key.isin(float_keys)),
     )
     return vcf.with_numbers(variants.withColumn("INFO", typed))
 
 
-def typed_values(records: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
-    """One row per record and ``info_key``, with the value in the column for its stored type.
+def typed_values(records: DataFrame, types: DataFrame, *keep: str) -> DataFrame:
+    """One row per record and ``info_key``, from records whose INFO values were read as text.
 
-    With ``keep_empty``, a record without keys gives one row whose key is empty.
+    The value stands in ``int_value``, ``float_value`` or ``str_value``, as ``types`` says.
     """
-    explode = F.explode_outer if keep_empty else F.explode
-    pairs = records.select(*keep, explode("INFO")).withColumn("type", F.schema_of_variant("value"))
-    value, stored = F.col("value"), F.col("type")
-    return pairs.select(
-        *keep,
-        F.coalesce("key", F.lit("")).alias("info_key"),
-        F.when(stored == "BIGINT", value.cast("long")).alias("int_value"),
-        F.when(~stored.isin("BIGINT", "STRING"), value.cast("double")).alias("float_value"),
-        F.when(stored == "STRING", value.cast("string")).alias("str_value"),
-    )
+    pairs = records.select("line_id", *keep, F.explode("INFO").alias("info_key", "value"))
+    values = [
+        F.when(F.col("inferred_type") == name, cast(F.col("value"))).alias(f"{name}_value")
+        for name, cast in CASTS.items()
+    ]
+    with_types = lookup(pairs, types, "info_key", spread_by=["line_id"])
+    return with_types.select("line_id", *keep, "info_key", *values)
 
 
 def summarize_records(records: DataFrame) -> DataFrame:
@@ -77,32 +70,10 @@ def summarize_records(records: DataFrame) -> DataFrame:
     ).drop("INFO", "SAMPLE")
 
 
-def info_columns(types: DataFrame) -> list[tuple[str, str, str]]:
-    """The wide table's INFO columns as ``(column, key, type)``, for the most frequent keys."""
-    frequent = types.orderBy(F.desc("entry_count"), "info_key").take(_MAX_INFO_COLUMNS)
-    chosen = sorted((row.info_key, row.inferred_type) for row in frequent)
-    names = _column_names(key for key, _ in chosen)
-    return [(name, key, inferred) for name, (key, inferred) in zip(names, chosen)]
-
-
-def wide_table(variants: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Replace INFO by the typed ``columns``. Each holds its key in its ``info_key`` metadata.
-
-    Keys without a column of their own stay as text in the map ``other_info``, so none is lost.
-    """
-    parsed = compute_once(variants, INFO=F.map_from_entries(info.final_pairs()))
-    typed = [
-        _CASTS[inferred](F.col("INFO")[key]).alias(name, metadata={"info_key": key})
-        for name, key, inferred in columns
-    ]
-    others = F.map_filter("INFO", lambda key, _value: ~key.isin([key for _, key, _ in columns]))
-    return vcf.with_numbers(parsed).select("*", *typed, others.alias("other_info")).drop("INFO")
-
-
 def _as_variant(value: Column, is_int: Column, is_float: Column) -> Column:
     return (
-        F.when(is_int, _CASTS["int"](value).cast("variant"))
-        .when(is_float, _CASTS["float"](value).cast("variant"))
+        F.when(is_int, CASTS["int"](value).cast("variant"))
+        .when(is_float, CASTS["float"](value).cast("variant"))
         .otherwise(value.cast("variant"))
     )
 
@@ -119,16 +90,3 @@ def _type_by_join(variants: DataFrame, numeric: DataFrame) -> DataFrame:
     no_keys = F.create_map().cast("map<string,variant>")
     joined = variants.join(typed, "line_id", "left")
     return joined.withColumn("INFO", F.coalesce("typed", no_keys)).select(*variants.columns)
-
-
-def _column_names(keys: Iterable[str]) -> list[str]:
-    """Names that need no quoting and stay distinct when case is ignored."""
-    names: dict[str, str] = {}
-    for key in keys:
-        name = base = "INFO_" + re.sub(r"[^0-9A-Za-z]", "_", key)
-        copy = 1
-        while name.lower() in names:
-            copy += 1
-            name = f"{base}_{copy}"
-        names[name.lower()] = name
-    return list(names.values())

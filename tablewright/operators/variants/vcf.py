@@ -1,25 +1,23 @@
-"""Split the lines of variant call files into fields, and give each line its header."""
+"""Split the lines of variant call files into fields, and give each line its header.
+
+A *variant line* does not start with ``#``, has at least the eight fixed fields, and its POS is a
+number. Its *site* is its chromosome, position and both alleles.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
-from tablewright.operators.joins import lookup, measured
+from tablewright.operators.as_of import join_as_of
 from tablewright.operators.shaping import compute_once
-from tablewright.sources.scratch import materialize
 
 FIXED_FIELDS = ("CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO")
 SITE = ("CHROM", "POS", "REF", "ALT")
 
 _NAMED_FIELDS = (*FIXED_FIELDS, "FORMAT")
 
-# Headers are broadcast only within both limits. Each line is tried against all of its file's.
-_BROADCAST_HEADER_BYTES = 32 << 20
-_BROADCAST_HEADERS_PER_FILE = 1024
-_LINES_PER_BLOCK = 4096
-
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their fields as text, and the ``reason`` why one is not a variant.
@@ -29,11 +27,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     data = lines.where(~line.startswith("#") & (F.ltrim(line, F.lit(text.WHITE_SPACE)) != ""))
-    split = compute_once(data, fields=F.split(line, "\t", len(_NAMED_FIELDS) + 1))
-    reason = F.when(F.size("fields") < len(FIXED_FIELDS), "few_fields").when(
-        ~text.matches(F.get("fields", 1), r"\d{1,18}"), "bad_pos"
+    reason = F.coalesce(
+        F.when(F.size("fields") < len(FIXED_FIELDS), "few_fields"),
+        F.when(~text.matches(F.get("fields", FIXED_FIELDS.index("POS")), r"\d{1,18}"), "bad_pos"),
     )
-    return split.select(
+    return compute_once(data, fields=_fields(line)).select(
         *lines.columns,
         reason.alias("reason"),
         *[F.get("fields", index).alias(name) for index, name in enumerate(_NAMED_FIELDS)],
@@ -42,7 +40,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def variant_lines(lines: DataFrame) -> DataFrame:
-    """The lines with at least eight fields and a numeric POS, repeats kept and fields unchanged."""
+    """The variant lines, repeats kept and fields unchanged."""
     return check_lines(lines).where(F.isnull("reason")).drop("reason", "line_text")
 
 
@@ -67,33 +65,13 @@ def sort_by_site(variants: DataFrame) -> DataFrame:
 def with_header(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``header_samples``, the names in the nearest earlier ``#CHROM`` line of the row's file.
 
-    It is null without such a line. Each header governs a span of line IDs, which the rows are
-    joined to. Headers are usually few enough to broadcast, and then the rows do not move. If not,
-    files are cut into blocks of lines and joined block by block, so that no task gets a whole file.
+    It is null without such a line. Merged files have several headers with different samples.
     """
-    headers = measured(
-        lines.where(_is_header()).select(
-            "file_name",
-            F.col("line_id").alias("header_line"),
-            F.octet_length("line_text").alias("header_bytes"),
-            _after_format(F.split("line_text", "\t", len(_NAMED_FIELDS) + 1)).alias(
-                "header_samples"
-            ),
-        ),
-        "headers",
-    )
-    if _few_enough_to_broadcast(headers):
-        spans, block = F.broadcast(_spans(headers.withColumn("block", F.lit(0)))), F.lit(0)
-    else:
-        spans, block = _spans(_headers_by_block(headers, lines)), _block_of("line_id")
-
-    governs = (
-        (F.col("file_name") == F.col("header_file"))
-        & (block == F.col("block"))
-        & (F.col("line_id") > F.col("header_line"))
-        & (F.isnull("next_header") | (F.col("line_id") < F.col("next_header")))
+    line = F.col("line_text")
+    headers = lines.where(line.startswith("#CHROM")).select(
+        "file_name", "line_id", _after_format(_fields(line)).alias("header_samples")
     )
-    return rows.join(spans, governs, "left").select(*rows.columns, "header_samples")
+    return join_as_of(rows, headers, group="file_name", position="line_id")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -125,51 +103,10 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_header() -> Column:
-    return F.col("line_text").startswith("#CHROM")
+def _fields(line: Column) -> Column:
+    """The named fields, followed by all the sample fields as one text."""
+    return F.split(line, "\t", len(_NAMED_FIELDS) + 1)
 
 
 def _after_format(fields: Column) -> Column:
     return F.coalesce(F.split(F.get(fields, len(_NAMED_FIELDS)), "\t"), F.array())
-
-
-def _block_of(line_id: str) -> Column:
-    return F.expr(f"{line_id} div {_LINES_PER_BLOCK}")
-
-
-def _few_enough_to_broadcast(headers: DataFrame) -> bool:
-    most, size = (
-        headers.groupBy("file_name")
-        .agg(F.count("*").alias("headers"), F.sum("header_bytes").alias("bytes"))
-        .agg(F.max("headers"), F.sum("bytes"))
-        .first()
-    )
-    return (most or 0) <= _BROADCAST_HEADERS_PER_FILE and (size or 0) <= _BROADCAST_HEADER_BYTES
-
-
-def _headers_by_block(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each block's own headers, and the one in force where the block begins."""
-    earlier_blocks = (
-        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inherited = (
-        lines.groupBy("file_name", _block_of("line_id").alias("block"))
-        .agg(F.max(F.when(_is_header(), F.col("line_id"))).alias("last_header"))
-        .select("block", F.max("last_header").over(earlier_blocks).alias("header_line"))
-        .dropna()
-    )
-    inherited = lookup(
-        materialize(inherited, "blocks"), headers, "header_line", spread_by=["block"]
-    )
-    return headers.withColumn("block", _block_of("header_line")).unionByName(inherited)
-
-
-def _spans(headers: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("file_name", "block").orderBy("header_line")
-    return headers.select(
-        F.col("file_name").alias("header_file"),
-        "block",
-        "header_line",
-        F.lead("header_line").over(in_order).alias("next_header"),
-        "header_samples",
-    )

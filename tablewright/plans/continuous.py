@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.gradebook.scheme import STANDARD, Scheme
+from tablewright.operators.variants.predictors import WEIGHTS, Weights
 from tablewright.sources.gradebook import gradebook_schema
 from tablewright.sources.tables import LINES
 from tablewright.sources.warehouse import WarehouseFolder
 from tablewright.streaming import gradebook, sales, variants
-from tablewright.streaming.runtime import StreamJob, stream_table
+from tablewright.streaming.jobs import StreamJob, stream_table
 
 
 def ingest_export(
@@ -39,10 +41,14 @@ def track_order_gaps(
 
 
 def publish_harmful(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    weights: Weights = WEIGHTS,
 ) -> StreamJob:
     """Publish the harmful variants of a growing line table of variant calls."""
-    return variants.publish_harmful(stream_table(spark, source, LINES), output, interval)
+    return variants.publish_harmful(stream_table(spark, source, LINES), output, interval, weights)
 
 
 def track_info_types(
@@ -53,11 +59,15 @@ def track_info_types(
 
 
 def track_latest_grades(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    scheme: Scheme = STANDARD,
 ) -> StreamJob:
     """Keep each student's current grade as a gradebook table grows."""
-    rows = stream_table(spark, source, gradebook_schema())
-    return gradebook.track_latest_grades(rows, output, interval)
+    rows = stream_table(spark, source, gradebook_schema(scheme))
+    return gradebook.track_latest_grades(rows, output, interval, scheme)
 
 
 def _order_lines(spark: SparkSession, tables: WarehouseFolder) -> DataFrame:

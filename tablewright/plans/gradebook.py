@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.gradebook import grading, points
+from tablewright.operators.gradebook import cells, grading, points, reports
 from tablewright.operators.gradebook.scheme import STANDARD, Scheme
-from tablewright.sources.gradebook import read_gradebook
+from tablewright.sources.gradebook import raw_points_schema, read_gradebook
 from tablewright.sources.output import OutputFolder
-from tablewright.sources.tables import CLASS_ROSTER, RAW_SCORES, read_table
+from tablewright.sources.tables import CLASS_ROSTER, read_table
 
 
 def flag_report(spark: SparkSession, source: str, scheme: Scheme = STANDARD) -> DataFrame:
     """The rows with flagged work in the gradebook at ``source``: CSV files or a table."""
-    return grading.count_flags(read_gradebook(spark, source, scheme), scheme)
+    return cells.count_flags(read_gradebook(spark, source, scheme), scheme)
 
 
 def grade_gradebook(
@@ -28,23 +28,23 @@ def grade_gradebook(
     written = OutputFolder(spark, output, inputs=[source]).write_tables(
         {
             "grades": grading.grade(book, scheme),
-            "invalid_cells": grading.invalid_cells(book, scheme),
+            "invalid_cells": cells.invalid_cells(book, scheme),
         }
     )
-    return grading.grade_report(written["grades"], scheme)
+    return reports.grade_report(written["grades"], scheme)
 
 
 def prepare_class(
-    spark: SparkSession, class_list: str, raw_points: str, output: str
+    spark: SparkSession, class_list: str, raw_points: str, output: str, scheme: Scheme = STANDARD
 ) -> dict[str, DataFrame]:
     """Write a class's ``percents`` with usernames, its ``score_stats``, and its ``grades``."""
     names = read_table(spark, class_list, CLASS_ROSTER)
-    raw = read_table(spark, raw_points, RAW_SCORES)
-    clipped = points.clip_scores(raw)
+    raw = read_table(spark, raw_points, raw_points_schema(scheme))
+    clipped = points.clip_scores(raw, scheme)
     return OutputFolder(spark, output, inputs=[class_list, raw_points]).write_tables(
         {
-            "percents": points.scale_scores(points.build_roster(names), clipped),
-            "score_stats": points.compare_score_stats(clipped),
-            "grades": points.grade_raw_points(names, raw),
+            "percents": points.scale_scores(points.build_roster(names), clipped, scheme),
+            "score_stats": points.compare_score_stats(clipped, scheme),
+            "grades": points.grade_raw_points(names, raw, scheme),
         }
     )

@@ -1,27 +1,23 @@
-"""Load a sales export into six new tables, and report on them."""
+"""Load a sales export into six new tables.
+
+``source`` is a file, folder or glob of tab-separated exports, or a line table of them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.concurrency import run_together
 from tablewright.operators.constraints import require_constraints
-from tablewright.operators.sales import export, normalize, reports
-from tablewright.operators.sales.warehouse import SPECS, TABLES, Warehouse
-from tablewright.operators.shaping import union_all
-from tablewright.sources.lines import read_lines
+from tablewright.operators.sales import export, normalize
+from tablewright.operators.sales.warehouse import DIMENSIONS, SPECS, TABLES
+from tablewright.sources.lines import read_lines, scan_lines, stage_lines
 from tablewright.sources.output import OutputFolder
-from tablewright.sources.scratch import materialize
-from tablewright.sources.warehouse import WarehouseFolder
 
 REJECTED_LINES = "quarantine/lines"
 
-_CONTROL_COLUMNS = ("Total", "CountryTotal", "MaxDaysWithoutOrder")
-
 
 def load_warehouse(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Load the export at ``source`` into the six sales tables, and return them by name.
@@ -30,12 +26,14 @@ def load_warehouse(spark: SparkSession, source: str, output: str) -> dict[str, D
     checked, and a broken not-null, primary key or foreign key rule raises ``ConstraintViolation``.
     """
     folder = OutputFolder(spark, output, inputs=[source])
-    checked = checked_export(spark, source)
+    checked = stage_export(spark, source)
     good = export.good_lines(checked)
-    tables = folder.write_tables(
-        {REJECTED_LINES: export.rejected_lines(checked), **normalize.build_dimensions(good)}
-    )
-    del tables[REJECTED_LINES]
+
+    numbered = normalize.number_dimensions(good, DIMENSIONS)
+    dimensions = {name: normalize.link_dimension(numbered, name) for name in DIMENSIONS}
+    written = folder.write_tables({**dimensions, REJECTED_LINES: export.rejected_lines(checked)})
+
+    tables = {name: written[name] for name in DIMENSIONS}
     order_lines = normalize.build_order_detail(good, tables)
     tables["OrderDetail"] = folder.write_table("OrderDetail", order_lines)
     require_constraints(tables, TABLES)
@@ -45,12 +43,15 @@ def load_warehouse(spark: SparkSession, source: str, output: str) -> dict[str, D
 def load_dimension(spark: SparkSession, source: str, output: str, dimension: str) -> DataFrame:
     """Write a single dimension table from the export at ``source``, and return it."""
     folder = OutputFolder(spark, output, inputs=[source])
-    good = export.good_lines(export.check_lines(read_lines(spark, source)))
-    if parents := SPECS[dimension].foreign_keys.values():
-        # Each parent is numbered as well, so keep the fields in use instead of parsing again.
-        used = {field for name in (dimension, *parents) for field in normalize.IDENTITY[name]}
-        good = materialize(good.select(*sorted(used)), "good-lines")
-    return folder.write_table(dimension, normalize.build_dimensions(good, dimension)[dimension])
+    parents = SPECS[dimension].foreign_keys.values()
+    needed = [dimension, *parents]
+    if parents:
+        fields = {field for name in needed for field in normalize.IDENTITY[name]}
+        checked = stage_export(spark, source, fields)
+    else:
+        checked = export.check_lines(scan_lines(spark, source))
+    numbered = normalize.number_dimensions(export.good_lines(checked), needed)
+    return folder.write_table(dimension, normalize.link_dimension(numbered, dimension))
 
 
 def quarantine_export(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -59,62 +60,8 @@ def quarantine_export(spark: SparkSession, source: str, output: str) -> DataFram
     return OutputFolder(spark, output, inputs=[source]).write_table(REJECTED_LINES, rejected)
 
 
-def report_sales(spark: SparkSession, warehouse: str, output: str, customer: str) -> DataFrame:
-    """Write the eleven sales reports under ``reports/``, and return a control row for each.
-
-    ``customer`` is the full name that the two single-customer reports are about. A control row
-    holds the report's row count and the exact sum of its measure, both read from what was written.
-    """
-    tables = WarehouseFolder(spark, warehouse)
-    folder = OutputFolder(spark, output, inputs=tables.locations())
-    return _write_reports(spark, dict(tables), folder, customer)
-
-
-def load_and_report(spark: SparkSession, source: str, output: str, customer: str) -> DataFrame:
-    """Run ``load_warehouse``, and write the reports of ``report_sales`` from its tables."""
-    tables = load_warehouse(spark, source, output)
-    return _write_reports(spark, tables, OutputFolder(spark, output, inputs=[source]), customer)
-
-
-def checked_export(spark: SparkSession, source: str) -> DataFrame:
-    """The export's checked lines, stored by column so that later passes read only their fields."""
-    return materialize(export.check_lines(read_lines(spark, source)), "checked-lines")
-
-
-def _reports(customer: str) -> dict[str, Callable[[Warehouse], DataFrame]]:
-    return {
-        "customer_order_lines": partial(reports.customer_order_lines, name=customer),
-        "customer_total": partial(reports.customer_total, name=customer),
-        "customer_totals": reports.customer_totals,
-        "region_totals": reports.region_totals,
-        "country_totals": reports.country_totals,
-        "country_rank_in_region": reports.country_rank_in_region,
-        "top_country_per_region": reports.top_country_per_region,
-        "quarterly_customer_sales": reports.quarterly_customer_sales,
-        "top_customers_per_quarter": reports.top_customers_per_quarter,
-        "monthly_sales_rank": reports.monthly_sales_rank,
-        "max_days_without_order": reports.max_days_without_order,
-    }
-
-
-def _write_reports(
-    spark: SparkSession, tables: Warehouse, folder: OutputFolder, customer: str
+def stage_export(
+    spark: SparkSession, source: str, fields: Collection[str] = export.FIELDS
 ) -> DataFrame:
-    def write(name: str, report: Callable[[Warehouse], DataFrame]) -> DataFrame:
-        return folder.write_table(f"reports/{name}", report(tables))
-
-    writes = {name: partial(write, name, report) for name, report in _reports(customer).items()}
-    return _control_rows(run_together(spark, writes))
-
-
-def _control_rows(written: Mapping[str, DataFrame]) -> DataFrame:
-    def control_row(name: str, report: DataFrame) -> DataFrame:
-        measure = next(column for column in report.columns if column in _CONTROL_COLUMNS)
-        total = F.sum(F.col(measure).cast("decimal(38,2)")).cast("double")
-        return report.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            F.coalesce(total, F.lit(0.0)).alias("control_total"),
-        )
-
-    return union_all(control_row(name, report) for name, report in written.items())
+    """The export's checked lines, parsed once and stored by column for a job's further passes."""
+    return stage_lines(spark, source, partial(export.check_lines, fields=fields))

@@ -6,29 +6,29 @@ input, so a job that is run again starts from the same state and applies nothing
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.operators import constraints
-from tablewright.operators.sales import export, merge, normalize
-from tablewright.operators.sales.warehouse import TABLES, natural_key
-from tablewright.plans.sales_load import REJECTED_LINES, checked_export
+from tablewright.operators.sales import export, merge
+from tablewright.operators.sales.warehouse import DIMENSIONS, TABLES, Warehouse, natural_key
+from tablewright.plans.sales_load import REJECTED_LINES, stage_export
+from tablewright.runtime.concurrency import run_for_each
 from tablewright.sources.output import OutputFolder
-from tablewright.sources.warehouse import WarehouseFolder
+from tablewright.sources.warehouse import Layout, WarehouseFolder
 
-UNKNOWN_NAMES = "quarantine/unknown_names"
-
-# Why a row is quarantined when the given ID did not resolve.
-_REASONS = {
-    "CountryID": "unknown_country",
-    "ProductCategoryID": "unknown_category",
-    "CustomerID": "unknown_customer",
-    "ProductID": "unknown_product",
+# Where the merge into each table leaves the input whose names it could not resolve.
+UNRESOLVED = {
+    "Customer": "quarantine/customers",
+    "Product": "quarantine/products",
+    "OrderDetail": "quarantine/items",
 }
 
+_UPSERTS = {"Customer": merge.upsert_customers, "Product": merge.upsert_products}
+
 
 class AppendedOrders(NamedTuple):
     """The new order lines, and the order table made of the stored lines and the new ones."""
@@ -37,14 +37,21 @@ class AppendedOrders(NamedTuple):
     orders: DataFrame
 
 
+class MergedExport(NamedTuple):
+    """The merged customers and products with each row's ``action``, and the order lines."""
+
+    customers: DataFrame
+    products: DataFrame
+    appended: DataFrame
+    orders: DataFrame
+
+
 def upsert_customers(spark: SparkSession, source: str, warehouse: str, output: str) -> DataFrame:
     """Write the customer table with the export's customers merged in, and return it.
 
     Rejected lines and lines whose country is not stored are quarantined.
     """
-    job = _Merge(spark, source, warehouse, output)
-    sightings = merge.customer_sightings(job.good, job.stored)
-    return job.write("Customer", merge.upsert_customers(sightings, job.stored), sightings)
+    return _MergeJob(spark, source, warehouse, output, ["Customer"]).upsert("Customer")
 
 
 def upsert_products(spark: SparkSession, source: str, warehouse: str, output: str) -> DataFrame:
@@ -52,9 +59,7 @@ def upsert_products(spark: SparkSession, source: str, warehouse: str, output: st
 
     Rejected lines and items whose category is not stored are quarantined.
     """
-    job = _Merge(spark, source, warehouse, output)
-    sightings = merge.product_sightings(job.good, job.stored)
-    return job.write("Product", merge.upsert_products(sightings, job.stored), sightings)
+    return _MergeJob(spark, source, warehouse, output, ["Product"]).upsert("Product")
 
 
 def append_orders(
@@ -66,14 +71,26 @@ def append_orders(
     which spares rewriting the largest table; ``copy_stored`` writes it out as well. Rejected lines
     and items whose customer or product is not stored are quarantined and take no number.
     """
-    job = _Merge(spark, source, warehouse, output)
-    items = normalize.resolved_items(job.good, job.stored)
-    new_lines = merge.new_order_lines(items, job.stored)
-    appended = job.write("OrderDetail", new_lines, items, prefix="appended/")
-    orders = job.stored["OrderDetail"].unionByName(appended)
+    job = _MergeJob(spark, source, warehouse, output, ["OrderDetail"])
+    return job.append_orders(job.stored, copy_stored)
+
+
+def merge_export(
+    spark: SparkSession, source: str, warehouse: str, output: str, copy_stored: bool = False
+) -> MergedExport:
+    """Upsert an export's customers and products, and then append its orders.
+
+    Unlike the three jobs run one by one, this reads the export once and keeps the orders of new
+    customers and products. With ``copy_stored`` the output holds all six tables, and can be the
+    ``warehouse`` of the next merge.
+    """
+    job = _MergeJob(spark, source, warehouse, output, list(merge.FIELDS_READ))
+    merged = run_for_each(spark, job.upsert, _UPSERTS)
+    appended, orders = job.append_orders(ChainMap(merged, job.stored), copy_stored)
     if copy_stored:
-        orders = _write_like(job.stored, job.folder, {"OrderDetail": orders})["OrderDetail"]
-    return AppendedOrders(appended, orders)
+        unchanged = {name: job.stored[name] for name in DIMENSIONS if name not in merged}
+        _write_tables(job.folder, job.stored.layout, unchanged)
+    return MergedExport(merged["Customer"], merged["Product"], appended, orders)
 
 
 def delete_by_name(
@@ -86,7 +103,7 @@ def delete_by_name(
     stored = WarehouseFolder(spark, warehouse)
     folder = OutputFolder(spark, output, inputs=stored.locations())
     where = {dimension: natural_key(dimension).isin(*gone) for dimension, gone in names.items()}
-    return _write_like(stored, folder, constraints.cascade_delete(stored, TABLES, where))
+    return _write_tables(folder, stored.layout, constraints.cascade_delete(stored, TABLES, where))
 
 
 def audit_constraints(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -94,40 +111,42 @@ def audit_constraints(spark: SparkSession, warehouse: str) -> DataFrame:
     return constraints.check_constraints(*WarehouseFolder(spark, warehouse).as_on_disk())
 
 
-class _Merge:
-    """What the three merges share: the opened inputs, and writing a result with its quarantine."""
+class _MergeJob:
+    """An export that has been checked, and its rejected lines quarantined, for the given tables."""
 
-    def __init__(self, spark: SparkSession, source: str, warehouse: str, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str, warehouse: str, output: str, tables: Sequence[str]
+    ) -> None:
         self.stored = WarehouseFolder(spark, warehouse)
         self.folder = OutputFolder(spark, output, inputs=[source, *self.stored.locations()])
-        self._checked = checked_export(spark, source)
-        self.good = export.good_lines(self._checked)
-
-    def write(
-        self, table: str, rows: DataFrame, resolved: DataFrame, prefix: str = ""
-    ) -> DataFrame:
+        fields = {field for table in tables for field in merge.FIELDS_READ[table]}
+        checked = stage_export(spark, source, fields)
+        self.folder.write_table(REJECTED_LINES, export.rejected_lines(checked))
+        self._good = export.good_lines(checked)
+
+    def upsert(self, dimension: str) -> DataFrame:
+        """Write the stored dimension with the export merged in."""
+        return self._write(dimension, _UPSERTS[dimension](self._good, self.stored))
+
+    def append_orders(self, tables: Warehouse, copy_stored: bool) -> AppendedOrders:
+        """Write the items whose names resolve in ``tables`` as new order lines."""
+        new_lines = merge.new_order_lines(self._good, tables)
+        appended = self._write("OrderDetail", new_lines, prefix="appended/")
+        orders = {"OrderDetail": tables["OrderDetail"].unionByName(appended)}
+        if copy_stored:
+            orders = _write_tables(self.folder, self.stored.layout, orders)
+        return AppendedOrders(appended, orders["OrderDetail"])
+
+    def _write(self, table: str, merged: merge.Merged, prefix: str = "") -> DataFrame:
         layout = self.stored.layout
         name = prefix + layout.file_name(table)
-        reason = F.coalesce(
-            *[
-                F.when(F.isnull(key), why)
-                for key, why in _REASONS.items() if key in resolved.columns
-            ]
-        )
         written = self.folder.write_tables(
-            {
-                name: layout.to_disk(table, rows),
-                REJECTED_LINES: export.rejected_lines(self._checked),
-                UNKNOWN_NAMES: resolved.withColumn("reason", reason).dropna(subset="reason"),
-            }
+            {name: layout.to_disk(table, merged.rows), UNRESOLVED[table]: merged.unresolved}
         )
         return layout.from_disk(table, written[name])
 
 
-def _write_like(
-    stored: WarehouseFolder, folder: OutputFolder, tables: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    layout = stored.layout
+def _write_tables(folder: OutputFolder, layout: Layout, tables: Warehouse) -> dict[str, DataFrame]:
     written = folder.write_tables(
         {layout.file_name(table): layout.to_disk(table, rows) for table, rows in tables.items()}
     )

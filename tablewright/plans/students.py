@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.concurrency import run_together
 from tablewright.operators.students import records, reports
+from tablewright.runtime.concurrency import run_for_each
 from tablewright.sources.output import OutputFolder
 from tablewright.sources.tables import STUDENT_RECORDS, read_table
 
@@ -51,7 +50,7 @@ def load_and_report(spark: SparkSession, source: str, output: str) -> StudentRes
     def write(name: str) -> DataFrame:
         return folder.write_table(f"reports/{name}", wanted[name].numbered())
 
-    return StudentResults(tables, run_together(spark, {n: partial(write, n) for n in wanted}))
+    return StudentResults(tables, run_for_each(spark, write, wanted))
 
 
 def load_scores(spark: SparkSession, source: str, output: str) -> DataFrame:

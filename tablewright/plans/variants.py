@@ -7,18 +7,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.concurrency import run_together
-from tablewright.operators.variants import info, predictors, samples, search, typed, vcf
+from tablewright.operators.variants import (
+    info_profile,
+    predictors,
+    samples,
+    search,
+    typed,
+    vcf,
+    wide,
+)
 from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights, code_columns
+from tablewright.runtime import filesystem
+from tablewright.runtime.concurrency import run_together
+from tablewright.runtime.scratch import materialize
 from tablewright.sources import variants as stored
 from tablewright.sources.lines import read_lines, scan_lines
 from tablewright.sources.output import OutputFolder
-from tablewright.sources.scratch import materialize
+from tablewright.sources.tables import read_table
 
 RECORDS = "records"
 INFO_TYPES = "info_types"
@@ -33,15 +40,17 @@ def import_variants(
     spark: SparkSession, source: str, output: str, gzipped: bool = False
 ) -> DataFrame:
     """Quarantine the malformed lines, and return the variant lines under their headers."""
-    job = _Import(spark, source, output, gzipped)
-    (variants,) = job.run(job.variants_with_headers)
-    return variants
+    folder = OutputFolder(spark, output, inputs=[source])
+    return _import(read_lines(spark, source, gzipped), folder)
 
 
 def audit_lines(spark: SparkSession, source: str, output: str, gzipped: bool = False) -> DataFrame:
     """Quarantine the malformed lines, and list them along with those that lose data."""
-    job = _Import(spark, source, output, gzipped)
-    (issues,) = job.run(partial(vcf.audit_lines, job.lines))
+    folder = OutputFolder(spark, output, inputs=[source])
+    lines = read_lines(spark, source, gzipped)
+    issues, _ = run_together(
+        spark, lambda: vcf.audit_lines(lines), lambda: _quarantine(lines, folder)
+    )
     return issues
 
 
@@ -52,10 +61,17 @@ def convert_to_json(
 
     INFO types are inferred from the whole input first, and written to ``info_types``.
     """
-    job = _Import(spark, source, output, gzipped)
-    variants, types = job.run(job.variants_with_headers, job.write_info_types)
+    folder = OutputFolder(spark, output, inputs=[source])
+    variants, types = _import_with_types(read_lines(spark, source, gzipped), folder)
     records = typed.type_variants(samples.nest_samples(variants), types)
-    return job.folder.write_json(RECORDS, records.select(*stored.RECORD_FIELDS), keep_nulls=True)
+    return folder.write_json(RECORDS, records.select(*stored.RECORD_FIELDS), keep_nulls=True)
+
+
+def read_info_values(spark: SparkSession, converted: str) -> DataFrame:
+    """One typed row per INFO value in the records that ``convert_to_json`` wrote to a folder."""
+    records = stored.read_records(spark, filesystem.join(converted, RECORDS))
+    types = read_table(spark, filesystem.join(converted, INFO_TYPES), stored.INFO_TYPES)
+    return typed.typed_values(records, types, "CHROM", "POS", "QUAL")
 
 
 def store_wide_table(
@@ -66,10 +82,10 @@ def store_wide_table(
     Rows are stored in ranges of CHROM and POS, so a lookup by site skips nearly all blocks by their
     statistics, while a large chromosome is still spread over many files.
     """
-    job = _Import(spark, source, output, gzipped)
-    variants, types = job.run(job.variants_with_headers, job.write_info_types)
+    folder = OutputFolder(spark, output, inputs=[source])
+    variants, types = _import_with_types(read_lines(spark, source, gzipped), folder)
     by_site = samples.nest_samples(vcf.sort_by_site(variants))
-    return job.folder.write_table(WIDE_TABLE, typed.wide_table(by_site, typed.info_columns(types)))
+    return folder.write_table(WIDE_TABLE, wide.wide_table(by_site, wide.info_columns(types)))
 
 
 def find_variant(
@@ -89,6 +105,13 @@ def find_variant(
     return search.find_variant(typed_records, chrom, ref, alt, pos)
 
 
+def find_in_table(
+    spark: SparkSession, chrom: str, ref: str, alt: str, pos: int, table: str
+) -> DataFrame:
+    """The rows of a stored wide table at one site, read from only the blocks that can hold it."""
+    return search.at_site(read_table(spark, table), chrom, ref, alt, pos)
+
+
 def score_records(
     spark: SparkSession, records: str, output: str, arrays: bool = False, weights: Weights = WEIGHTS
 ) -> DataFrame:
@@ -132,34 +155,36 @@ def keep_harmful(
     return OutputFolder(spark, output, inputs=[scores]).write_json(HARMFUL, kept)
 
 
-class _Import:
-    """The first passes over the lines, which do not depend on each other."""
-
-    def __init__(self, spark: SparkSession, source: str, output: str, gzipped: bool) -> None:
-        self.folder = OutputFolder(spark, output, inputs=[source])
-        self.lines = read_lines(spark, source, gzipped)
+def _quarantine(lines: DataFrame, folder: OutputFolder) -> DataFrame:
+    return folder.write_table(REJECTED_LINES, vcf.rejected_lines(vcf.check_lines(lines)))
 
-    def run(self, *passes: Callable[[], DataFrame]) -> list[DataFrame]:
-        """Run the passes side by side with the one that writes the quarantine."""
-        named = {str(index): step for index, step in enumerate([self._quarantine, *passes])}
-        return list(run_together(self.lines.sparkSession, named).values())[1:]
 
-    def variants_with_headers(self) -> DataFrame:
-        return vcf.with_header(vcf.variant_lines(self.lines), self.lines)
+def _import(lines: DataFrame, folder: OutputFolder) -> DataFrame:
+    """The variant lines under their headers, which are found while the quarantine is written."""
+    variants, _ = run_together(
+        lines.sparkSession,
+        lambda: vcf.with_header(vcf.variant_lines(lines), lines),
+        lambda: _quarantine(lines, folder),
+    )
+    return variants
 
-    def write_info_types(self) -> DataFrame:
-        return self.folder.write_table(INFO_TYPES, info.info_types(vcf.variant_lines(self.lines)))
 
-    def _quarantine(self) -> DataFrame:
-        rejected = vcf.rejected_lines(vcf.check_lines(self.lines))
-        return self.folder.write_table(REJECTED_LINES, rejected)
+def _import_with_types(lines: DataFrame, folder: OutputFolder) -> list[DataFrame]:
+    """The imported variant lines, and the written table of their INFO types."""
+    types = info_profile.info_types(vcf.variant_lines(lines))
+    return run_together(
+        lines.sparkSession,
+        lambda: _import(lines, folder),
+        lambda: folder.write_table(INFO_TYPES, types),
+    )
 
 
 def _write_scores(
     folder: OutputFolder, scores: DataFrame, quarantine: str, rejected: DataFrame
 ) -> DataFrame:
-    writes = {
-        SCORES: partial(folder.write_json, SCORES, scores),
-        quarantine: partial(folder.write_table, quarantine, rejected),
-    }
-    return run_together(scores.sparkSession, writes)[SCORES]
+    written, _ = run_together(
+        scores.sparkSession,
+        lambda: folder.write_json(SCORES, scores),
+        lambda: folder.write_table(quarantine, rejected),
+    )
+    return written

@@ -7,7 +7,7 @@ job gives it a scratch output folder and returns what the job wrote. Beside each
 
 from __future__ import annotations
 
-from tablewright.sources import filesystem
+from tablewright.runtime import filesystem
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import inference
-from tablewright.operators.gradebook import grading, points, prediction
+from tablewright.operators.gradebook import cells, grading, points, prediction, reports
 from tablewright.plans import gradebook as jobs
 from tablewright.queries import table_path
-from tablewright.sources.gradebook import read_gradebook
-from tablewright.sources.scratch import scratch_path
-from tablewright.sources.tables import CLASS_ROSTER, RAW_SCORES, read_table
+from tablewright.runtime.scratch import scratch_path
+from tablewright.sources.gradebook import raw_points_schema, read_gradebook
+from tablewright.sources.tables import CLASS_ROSTER, read_table
 
 
 def build_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def gradebook_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gradebook_invalid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score cells that are neither number, flag nor blank, and are graded as missing."""
-    return grading.invalid_cells(_book(spark, data_dir))
+    return cells.invalid_cells(_book(spark, data_dir))
 
 
 def impute_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +67,17 @@ def gradebook_grade_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def letter_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter grades counted apart for students with and without flagged work."""
-    return grading.letter_distribution(_book(spark, data_dir))
+    return reports.letter_distribution(_book(spark, data_dir))
 
 
 def flag_grade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each flagged student's grade would be if the flagged work were excused."""
-    return grading.flag_impact(_book(spark, data_dir))
+    return reports.flag_impact(_book(spark, data_dir))
 
 
 def score_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assessment's range and approximate quartiles."""
-    return grading.score_quartiles(_book(spark, data_dir))
+    return reports.score_quartiles(_book(spark, data_dir))
 
 
 def exam4_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def _class_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "raw_scores"), RAW_SCORES)
+    return read_table(spark, table_path(data_dir, "raw_scores"), raw_points_schema())
 
 
 def _book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.joins import lookup
 from tablewright.operators.sales import audits, export, normalize
-from tablewright.operators.sales.warehouse import SPECS
-from tablewright.plans import sales_load
+from tablewright.plans import sales_load, sales_reports
 from tablewright.queries import table_path
 from tablewright.queries.sales_reports import KEY_ACCOUNT
+from tablewright.runtime.scratch import scratch_path
 from tablewright.sources.lines import read_lines
-from tablewright.sources.scratch import scratch_path
 
 
 def read_sales_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +50,8 @@ def build_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered OrderDetail table, each line linked to its customer and product."""
-    good = export.good_lines(sales_load.checked_export(spark, export_path(data_dir)))
-    dimensions = normalize.number_dimensions(good, "Customer", "Product")
+    good = export.good_lines(sales_load.stage_export(spark, export_path(data_dir)))
+    dimensions = normalize.number_dimensions(good, ["Customer", "Product"])
     return normalize.build_order_detail(good, dimensions)
 
 
@@ -60,15 +59,16 @@ def sales_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six tables, and follow each written order line through its foreign keys."""
     tables = sales_load.load_warehouse(spark, export_path(data_dir), scratch_path(spark, "sales"))
     lines = tables["OrderDetail"]
-    for dimension, columns in (
-        ("Customer", ["CountryID"]),
-        ("Country", ["RegionID"]),
-        ("Product", ["ProductCategoryID", "ProductUnitPrice"]),
-    ):
-        key = SPECS[dimension].key
-        joined = lookup(lines, tables[dimension].select(key, *columns), key, spread_by=["OrderID"])
-        lines = joined.select(*lines.columns, *columns)
-    return lines
+    customers = tables["Customer"].select("CustomerID", "CountryID")
+    countries = tables["Country"].select("CountryID", "RegionID")
+    products = tables["Product"].select("ProductID", "ProductCategoryID", "ProductUnitPrice")
+
+    linked = lookup(lines, customers, "CustomerID", spread_by=["OrderID"])
+    linked = lookup(linked, countries, "CountryID", spread_by=["OrderID"])
+    linked = lookup(linked, products, "ProductID", spread_by=["OrderID"], sample_from=lines)
+    return linked.select(
+        *lines.columns, "CountryID", "RegionID", "ProductCategoryID", "ProductUnitPrice"
+    )
 
 
 def sales_load_and_report(
@@ -76,7 +76,7 @@ def sales_load_and_report(
 ) -> DataFrame:
     """Load all six tables, write the eleven reports, and give a control row for each."""
     output = scratch_path(spark, "sales")
-    return sales_load.load_and_report(spark, export_path(data_dir), output, customer)
+    return sales_reports.load_and_report(spark, export_path(data_dir), output, customer)
 
 
 def export_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

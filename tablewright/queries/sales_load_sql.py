@@ -110,8 +110,7 @@ wh_product AS (
 wh_order_detail AS (
     SELECT row_number() OVER (ORDER BY line_id, item_no) AS order_id,
            (SELECT max(customer_id) FROM wh_customer
-               WHERE first_name || ' ' || last_name = full_name)
-               AS customer_id,
+            WHERE first_name || ' ' || last_name = full_name) AS customer_id,
            (SELECT max(product_id) FROM wh_product WHERE product_name = product) AS product_id,
            order_day AS order_date, quantity AS quantity_ordered
     FROM items

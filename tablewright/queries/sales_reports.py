@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.sales import reports
+from tablewright.operators.sales import activity, reports
 from tablewright.sources.warehouse import WarehouseFolder
 
 KEY_ACCOUNT = "Orvane Telmarik"
@@ -62,12 +62,12 @@ def monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_days_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's longest gap between consecutive orders."""
-    return reports.max_days_without_order(WarehouseFolder(spark, data_dir))
+    return activity.max_days_without_order(WarehouseFolder(spark, data_dir))
 
 
 def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who have never been silent this long before, with their lifetime sales."""
-    return reports.overdue_customers(WarehouseFolder(spark, data_dir))
+    return activity.overdue_customers(WarehouseFolder(spark, data_dir))
 
 
 def category_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def category_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers bought in each region, by quarter and by year."""
-    return reports.active_customers(WarehouseFolder(spark, data_dir))
+    return activity.active_customers(WarehouseFolder(spark, data_dir))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.sales import audits, warehouse
+from tablewright.operators.sales import duplicates, warehouse
 from tablewright.operators.shaping import union_all
 from tablewright.plans import sales_upkeep
 from tablewright.queries.sales_load import export_path
-from tablewright.sources.scratch import scratch_path
+from tablewright.runtime.scratch import scratch_path
 from tablewright.sources.warehouse import STORED, WarehouseFolder
 
 CLOSED_REGION = "Amber Littoral"
@@ -62,6 +62,12 @@ def order_detail_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_upkeep.append_orders(spark, export_path(data_dir), data_dir, output).appended
 
 
+def sales_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines that the export adds once its new customers and products are merged in."""
+    output = scratch_path(spark, "sales")
+    return sales_upkeep.merge_export(spark, export_path(data_dir), data_dir, output).appended
+
+
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of customers linked by shared names or homes, which are likely duplicates."""
-    return audits.duplicate_clusters(WarehouseFolder(spark, data_dir)["Customer"])
+    return duplicates.duplicate_clusters(WarehouseFolder(spark, data_dir)["Customer"])

@@ -44,8 +44,9 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
 SURVIVING_KEYS = f"""
 WITH gone_wh_region AS (SELECT region_id FROM wh_region WHERE region_name = '{CLOSED_REGION}'),
 gone_wh_country AS (SELECT country_id FROM wh_country WHERE region_id IN (FROM gone_wh_region)),
-gone_wh_customer AS (SELECT customer_id FROM wh_customer
-    WHERE country_id IN (FROM gone_wh_country)),
+gone_wh_customer AS (
+    SELECT customer_id FROM wh_customer WHERE country_id IN (FROM gone_wh_country)
+),
 gone_wh_product_category AS (
     SELECT product_category_id FROM wh_product_category WHERE category_name = '{DROPPED_CATEGORY}'
 ),
@@ -118,3 +119,18 @@ FROM items
 JOIN ids AS buyers ON buyers.dimension = 'Customer' AND buyers.natural_key = full_name
 JOIN ids AS goods ON goods.dimension = 'Product' AND goods.natural_key = product
 """
+
+ORDER_LINES_AFTER_MERGE = f"""
+WITH {GOOD_LINES_AND_ITEMS},
+buyers AS (
+    SELECT FirstName || ' ' || LastName AS full_name, max(CustomerID) AS CustomerID
+    FROM ({MERGED_CUSTOMERS}) GROUP BY 1
+),
+goods AS (
+    SELECT ProductName AS product, max(ProductID) AS ProductID FROM ({MERGED_PRODUCTS}) GROUP BY 1
+)
+SELECT (SELECT coalesce(max(order_id), 0) FROM wh_order_detail)
+           + row_number() OVER (ORDER BY line_id, item_no) AS OrderID,
+       CustomerID, ProductID, order_day AS OrderDate, quantity AS QuantityOrdered
+FROM items JOIN buyers USING (full_name) JOIN goods USING (product)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import continuous
 from tablewright.queries import table_path
-from tablewright.sources.scratch import scratch_path
+from tablewright.runtime.scratch import scratch_path
 from tablewright.streaming import gradebook, sales, variants
 
 

@@ -9,7 +9,7 @@ from tablewright.operators.shaping import union_all
 from tablewright.operators.students import difficulty, records, reports
 from tablewright.plans import students as jobs
 from tablewright.queries import table_path
-from tablewright.sources.scratch import scratch_path
+from tablewright.runtime.scratch import scratch_path
 from tablewright.sources.tables import STUDENT_RECORDS, read_table
 
 # The label and measure columns that stand for each report in the combined listing.

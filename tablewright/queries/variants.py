@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.variants import damage, info, pathogenicity, samples, search, typed, vcf
+from tablewright.operators.variants import (
+    damage,
+    info,
+    info_profile,
+    pathogenicity,
+    predictor_audits,
+    samples,
+    search,
+    vcf,
+)
 from tablewright.plans import variants as jobs
 from tablewright.queries import table_path
+from tablewright.runtime.scratch import scratch_path
 from tablewright.sources.lines import read_lines
-from tablewright.sources.scratch import scratch_path
 
 COHORT_FILE = "cohort_merged.vcf.gz"
 
@@ -49,28 +58,29 @@ def extract_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def info_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct values of every INFO key."""
-    return info.info_values(_variants(spark, data_dir))
+    return info_profile.info_values(_variants(spark, data_dir))
 
 
 def infer_info_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every INFO key, inferred from all its values."""
-    return info.info_types(_variants(spark, data_dir)).drop("entry_count")
+    return info_profile.info_types(_variants(spark, data_dir)).drop("entry_count")
 
 
 def info_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """INFO keys whose type differs from file to file, and the lines that cause it."""
-    return info.type_drift(_variants(spark, data_dir))
+    return info_profile.type_drift(_variants(spark, data_dir))
 
 
 def info_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many variants have each INFO key, and about how many values it takes."""
-    return info.cardinalities(_variants(spark, data_dir))
+    return info_profile.cardinalities(_variants(spark, data_dir))
 
 
 def vcf_to_typed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the files to typed JSON records, and list every INFO value as read back."""
-    records = jobs.convert_to_json(spark, vcf_path(data_dir), scratch_path(spark, "variants"))
-    return typed.typed_values(records, "line_id", "CHROM", "POS", "QUAL")
+    output = scratch_path(spark, "variants")
+    jobs.convert_to_json(spark, vcf_path(data_dir), output)
+    return jobs.read_info_values(spark, output)
 
 
 def variant_wide_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +101,12 @@ def find_variants_batch(
 
 def predictor_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of all predictor-like keys, including those that the scoring does not know."""
-    return damage.code_audit(_lines(spark, data_dir))
+    return predictor_audits.code_audit(_lines(spark, data_dir))
 
 
 def predictor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of predictors agrees."""
-    return damage.predictor_agreement(_lines(spark, data_dir))
+    return predictor_audits.predictor_agreement(_lines(spark, data_dir))
 
 
 def gene_damage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

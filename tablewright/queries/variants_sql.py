@@ -115,15 +115,15 @@ FROM (SELECT *, {kind("format_value")} AS level FROM call_values) GROUP BY forma
 
 LINE_ISSUES = f"""
 WITH {PARSED_LINES}
-SELECT line_id, file_name, reason AS issue, true AS rejected FROM data_lines
-       WHERE reason IS NOT NULL
+SELECT line_id, file_name, reason AS issue, true AS rejected
+FROM data_lines WHERE reason IS NOT NULL
 UNION ALL
 SELECT line_id, file_name, 'bad_qual', false FROM variants WHERE QUAL IS NULL AND qual_text <> '.'
 UNION ALL
 SELECT line_id, file_name, 'no_header', false FROM variants WHERE names IS NULL
 UNION ALL
-SELECT line_id, file_name, 'sample_count', false FROM variants
-       WHERE len(names) <> len(sample_fields)
+SELECT line_id, file_name, 'sample_count', false
+FROM variants WHERE len(names) <> len(sample_fields)
 """
 
 PACKED_INFO = f"WITH {PARSED_LINES} SELECT line_id, INFO FROM variants"
@@ -215,8 +215,9 @@ GENE_RANKING = f"""
 WITH {PARSED_LINES},
 sites AS (
     SELECT symbol, max(sum_predictor_values) AS score
-    FROM (SELECT *, unnest(string_split(gene, ',')) AS symbol FROM scored
-        JOIN genes USING (line_id))
+    FROM (
+        SELECT *, unnest(string_split(gene, ',')) AS symbol FROM scored JOIN genes USING (line_id)
+    )
     WHERE symbol <> ''
     GROUP BY symbol, CHROM, POS, REF, ALT
 )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,10 +13,8 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Run the actions concurrently under the caller's job group, and return results by name.
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions concurrently under the caller's job group, and return their results in order.
 
     All of them have ended by the time the first failure is raised, so no write outlives the call.
     """
@@ -26,5 +25,13 @@ def run_together(
         return action if inherit is spark else inherit(action)
 
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = {name: pool.submit(in_callers_context(run)) for name, run in actions.items()}
-    return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(in_callers_context(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def run_for_each(
+    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Run ``action(name)`` concurrently for each distinct name, and return the results by name."""
+    actions = {name: partial(action, name) for name in names}
+    return dict(zip(actions, run_together(spark, *actions.values())))

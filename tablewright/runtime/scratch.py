@@ -13,10 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources import filesystem
+from tablewright.runtime import filesystem
+from tablewright.runtime.sizing import fits_broadcast
 
 _lock = threading.Lock()
-_folders: dict[str, str] = {}
+_folders_by_application: dict[str, str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -25,13 +26,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a scratch table, whose size the planner then knows."""
+    """Compute the rows once into a Parquet table, of which later steps read only their columns."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_known_size(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, materialized unless they are already known to fit a broadcast.
+
+    The planner assumes that filters and aggregates keep every row. Writing out a result that only
+    looks large lets it be broadcast, which saves shuffling the other side of a join.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, label)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, which keeps partitions and row order."""
     spark = rows.sparkSession
@@ -45,15 +55,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _lock:
-        if context.applicationId not in _folders:
+        if context.applicationId not in _folders_by_application:
             shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
             folder = filesystem.join(shared or _local_folder(spark), f"tablewright-{uuid.uuid4()}")
             filesystem.make_temporary_folder(spark, folder)
-            _folders[context.applicationId] = folder
-        return _folders[context.applicationId]
+            _folders_by_application[context.applicationId] = folder
+        return _folders_by_application[context.applicationId]
 
 
 def _local_folder(spark: SparkSession) -> str:
+    """The machine's temporary folder, which serves only when all of Spark runs in one process."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"

@@ -1 +1 @@
-"""Readers and writers: text, CSV, JSON and Parquet, plus output and scratch folders."""
+"""Readers and writers for text, CSV, JSON and Parquet, and the output folder of a job."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import text
 from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
-from tablewright.sources import filesystem
+from tablewright.runtime import filesystem
 from tablewright.sources.lines import in_reading_order
 from tablewright.sources.tables import read_table
 
@@ -17,6 +17,11 @@ def gradebook_schema(scheme: Scheme = STANDARD) -> str:
     return ", ".join(["row_id bigint", *[f"{name} string" for name in _text_columns(scheme)]])
 
 
+def raw_points_schema(scheme: Scheme = STANDARD) -> str:
+    """The DDL of a table of raw points."""
+    return ", ".join(["row_id bigint", *[f"{name} double" for name in scheme.names]])
+
+
 def read_gradebook(spark: SparkSession, location: str, scheme: Scheme = STANDARD) -> DataFrame:
     """Read a gradebook table (``*.parquet``), or a file, folder or glob of CSV files."""
     if filesystem.is_parquet(location):

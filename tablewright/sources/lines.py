@@ -2,6 +2,10 @@
 
 Order lines are numbered, and VCF headers apply, in reading order. A line table carries that order
 as data, so no later step depends on how the files were split.
+
+A *location* is a stored line table (``*.parquet``), or a file, folder or glob of text files.
+Compressed files are recognized by their extension and may be mixed with plain ones. With
+``gzipped``, files are gzip whatever their name; without it such a file fails the read.
 """
 
 from __future__ import annotations
@@ -10,116 +14,131 @@ import gzip
 import io
 import os.path
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.shaping import quoted, shuffle_partitions, spread
-from tablewright.sources import filesystem, tables
-from tablewright.sources.scratch import materialize
+from tablewright.operators.numbering import running_total
+from tablewright.operators.shaping import quoted, spread
+from tablewright.runtime import filesystem
+from tablewright.runtime.scratch import materialize
+from tablewright.runtime.sizing import cores, shuffle_partitions
+from tablewright.sources.tables import LINES, read_table
 
 # Spark decompresses files with these extensions by itself, each file in a single task.
 _COMPRESSED = r"\.(?:gz|gzip|zst|zstd|lz4|snappy|deflate)$"
 _GZIP_SIGNATURE = b"\x1f\x8b"
-_POSITION = ["file_name", "_split", "_place"]
 
 
 def read_lines(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
-    """Read a stored line table (``*.parquet``), or a file, folder or glob of text files.
+    """The lines at a location, numbered from 1 if they come from text files.
 
-    Compressed files are recognized by their extension and may be mixed with plain ones. With
-    ``gzipped``, files are gzip whatever their name; without it such a file fails the read.
+    Text is copied to scratch once. That fixes the numbers whatever fails later, and lets many
+    tasks share what one gzip file held in every later pass.
     """
     if filesystem.is_parquet(location):
-        lines = tables.read_table(spark, location, tables.LINES)
+        lines = read_table(spark, location, LINES)
     else:
         lines = _numbered(_positioned_lines(spark, location, gzipped), "line_id", first_id=1)
     return spread(lines, "line_id")
 
 
+def stage_lines(
+    spark: SparkSession, location: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``parse(read_lines(...))`` kept in scratch, without a second copy of the unparsed text.
+
+    ``parse`` must give one row per line, and pass ``line_id`` and ``file_name`` on untouched.
+    """
+    if filesystem.is_parquet(location):
+        return materialize(parse(read_lines(spark, location)), "lines")
+    lines = _positioned_lines(spark, location, gzipped=False)
+    return _numbered(parse(_balanced(lines, location, gzipped=False)), "line_id", first_id=1)
+
+
 def scan_lines(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
-    """``read_lines`` for jobs that need no reading order: text files get a null ``line_id``.
+    """``read_lines`` for a single pass that needs no order, which spares copying the files.
 
-    That spares copying the files. Lines are shuffled only if one compressed file, which a single
-    task has to read, holds more than twice a fair share of the input.
+    Lines from text files have a null ``line_id``.
     """
     if filesystem.is_parquet(location):
         return read_lines(spark, location)
-    lines = _positioned_lines(spark, location, gzipped).select(
-        F.lit(None).cast("long").alias("line_id"), "file_name", "line_text"
-    )
-    unsplittable = F.when(F.lit(gzipped) | F.col("path").rlike(_COMPRESSED), F.col("length"))
-    largest = F.try_divide(F.max(unsplittable), F.sum("length"))
-    share = _whole_files(spark, location).agg(largest).first()[0] or 0
-    fair_share = 1 / spark.sparkContext.defaultParallelism
-    return lines.repartition(shuffle_partitions(lines)) if share > 2 * fair_share else lines
+    lines = _balanced(_positioned_lines(spark, location, gzipped), location, gzipped)
+    return lines.withColumn("line_id", F.lit(None).cast("long"))
 
 
 def in_reading_order(scan: DataFrame, id_column: str, first_id: int) -> DataFrame:
     """Number the rows of a file scan by file, then place in the file, and add ``file_name``."""
-    return _numbered(_positioned(scan), id_column, first_id)
+    return _numbered(_positioned(scan, id_column), id_column, first_id)
 
 
-def _numbered(positioned: DataFrame, id_column: str, first_id: int) -> DataFrame:
-    """Turn positions into numbers without gaps.
+def _positioned(scan: DataFrame, id_column: str) -> DataFrame:
+    """Put each row's position and ``file_name`` in front of a file scan's columns."""
+    position = _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return scan.select(position.alias(id_column), _relative_file_name(scan), "*")
 
-    The rows are copied to scratch once. That fixes the numbers whatever fails later, and lets many
-    tasks share what one gzip file held. Only one summary row per file split is sorted.
-    """
-    placed = materialize(positioned, "rows-read")
-    split = ["file_name", "_split"]
-    rows_before = F.sum("_rows").over(Window.orderBy(*split)) - F.col("_rows")
-    shifts = (
-        placed.groupBy(*split)
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
-        .select(*split, (rows_before + first_id - F.col("_first_place")).alias("_shift"))
-    )
-    return lookup(placed, materialize(shifts, "splits"), split, spread_by=["_place"]).select(
-        (F.col("_place") + F.col("_shift")).alias(id_column),
-        "file_name",
-        *[quoted(name) for name in placed.columns if name not in _POSITION],
-    )
+
+def _position(split: Column, place: Column) -> Column:
+    """The byte at which a row's split starts, and a number that rises by one within the split."""
+    return F.struct(split.cast("long").alias("split"), place.alias("place"))
 
 
-def _positioned(scan: DataFrame) -> DataFrame:
-    """Add each row's file, the split of it that a task read, and the row's place in that task."""
-    return scan.withColumns(
-        {
-            "file_name": _relative_file_name(scan),
-            "_split": F.col("_metadata.file_block_start"),
-            "_place": F.monotonically_increasing_id(),
-        }
+def _numbered(positioned: DataFrame, id_column: str, first_id: int) -> DataFrame:
+    """Store the rows, and turn their positions into numbers without gaps."""
+    stored = materialize(positioned, "lines")
+    split, place = F.col(id_column)["split"], F.col(id_column)["place"]
+    rows, keys = stored.withColumn("_split", split), ["file_name", "_split"]
+
+    splits = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.min(place).alias("first_place"))
+    shifts = running_total(splits, keys, "rows", "first_id", first_id).select(
+        *keys, (F.col("first_id") - F.col("first_place")).alias("_shift")
+    )
+    return (
+        lookup(rows, materialize(shifts, "splits"), keys, spread_by=[id_column])
+        .withColumn(id_column, place + F.col("_shift"))
+        .select(*map(quoted, stored.columns))
     )
 
 
 def _positioned_lines(spark: SparkSession, location: str, gzipped: bool) -> DataFrame:
     text = spark.read.schema("line_text string").text(str(location), recursiveFileLookup=True)
-    if not gzipped or all(re.search(_COMPRESSED, uri) for uri in text.inputFiles()):
-        line = F.col("line_text")
-        misnamed = F.raise_error(F.concat("file_name", F.lit(" is gzip; read it as gzipped")))
-        checked = F.when(F.startswith(line.cast("binary"), F.lit(_GZIP_SIGNATURE)), misnamed)
-        return _positioned(text).withColumn("line_text", checked.otherwise(line))
+    if gzipped and not all(re.search(_COMPRESSED, uri) for uri in text.inputFiles()):
+        has_extension = F.col("_metadata.file_name").rlike(_COMPRESSED)
+        others = _whole_files(spark, location).where(~has_extension)
+        return _positioned(text.where(has_extension), "line_id").unionByName(_gunzip(others))
+
+    is_gzip = F.startswith(F.col("line_text").cast("binary"), F.lit(_GZIP_SIGNATURE))
+    error = F.raise_error(F.concat("file_name", F.lit(" is gzip; read it as gzipped")))
+    checked = F.when(is_gzip, error).otherwise(F.col("line_text"))
+    return _positioned(text, "line_id").withColumn("line_text", checked)
 
-    has_extension = F.col("_metadata.file_name").rlike(_COMPRESSED)
-    others = _whole_files(spark, location).where(~has_extension)
-    return _positioned(text.where(has_extension)).unionByName(_gunzip(others))
+
+def _balanced(lines: DataFrame, location: str, gzipped: bool) -> DataFrame:
+    """Shuffle the lines if one compressed file holds more than twice a core's fair share."""
+    spark = lines.sparkSession
+    unsplittable = F.when(F.lit(gzipped) | F.col("path").rlike(_COMPRESSED), F.col("length"))
+    largest_share = F.try_divide(F.max(unsplittable), F.sum("length"))
+    if (_whole_files(spark, location).agg(largest_share).first()[0] or 0) > 2 / cores(spark):
+        return lines.repartition(shuffle_partitions(spark), "line_id")
+    return lines
 
 
 def _gunzip(files: DataFrame) -> DataFrame:
     """Lines of gzip files that Spark would not recognize. Each file may have up to 2 GB."""
 
     # Defined here, the class is sent to the executors, which then need no copy of this package.
-    @F.udtf(returnType="_place bigint, line_text string")
+    @F.udtf(returnType="place bigint, line_text string")
     class Lines:
         def eval(self, content: bytes) -> Iterator[tuple[int, str]]:
             with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace") as file:
                 yield from enumerate(line.removesuffix("\n") for line in file)
 
-    named = files.select(_relative_file_name(files).alias("file_name"), "content")
-    lines = named.lateralJoin(Lines(F.col("content").outer()))
-    return lines.drop("content").withColumn("_split", F.lit(0))
+    named = files.select(_relative_file_name(files), "content")
+    return named.lateralJoin(Lines(F.col("content").outer())).select(
+        _position(F.lit(0), F.col("place")).alias("line_id"), "file_name", "line_text"
+    )
 
 
 def _whole_files(spark: SparkSession, location: str) -> DataFrame:
@@ -128,10 +147,7 @@ def _whole_files(spark: SparkSession, location: str) -> DataFrame:
 
 def _relative_file_name(scan: DataFrame) -> Column:
     """The path below the folder all files share, which keeps files of equal name apart."""
-    depth = len(os.path.commonprefix([_steps(uri)[:-1] for uri in scan.inputFiles()]))
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _steps(uri: str) -> list[str]:
-    return [step for step in uri.split("/") if step]
+    folders = [[step for step in uri.split("/")[:-1] if step] for uri in scan.inputFiles()]
+    shared_steps = len(os.path.commonprefix(folders))
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{shared_steps}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Mapping
 from fnmatch import fnmatchcase
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.concurrency import run_together
-from tablewright.sources import filesystem
+from tablewright.runtime import filesystem
+from tablewright.runtime.concurrency import run_for_each
 from tablewright.sources.json_records import read_json, write_json
 
+_log = logging.getLogger(__name__)
+
+# Holds an empty marker file for each result, which tells results from anything else in the folder.
+_MARKERS = "_results"
+
 
 class OutputFolder:
     """Writes each result to a named subfolder and hands it back as read from there.
 
     A write replaces the earlier result of that name and touches nothing else in the folder, so
     running a job again, also after a stop, doubles nothing. A write is refused if it would land on,
-    above or inside one of the job's inputs, or on something that is not an earlier result.
+    above or inside one of the job's ``inputs``, or on something that is not an earlier result.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str] = ()) -> None:
@@ -31,30 +36,31 @@ class OutputFolder:
         """Write one Parquet table."""
         target = self._claim(name)
         rows.write.mode("overwrite").parquet(target)
+        _log.info("wrote %s", target)
         return self._spark.read.schema(rows.schema).parquet(target)
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several Parquet tables side by side."""
-        writes = {name: partial(self.write_table, name, rows) for name, rows in tables.items()}
-        return run_together(self._spark, writes)
+        return run_for_each(self._spark, lambda name: self.write_table(name, tables[name]), tables)
 
     def write_json(self, name: str, records: DataFrame, keep_nulls: bool = False) -> DataFrame:
         """Write one folder of JSON Lines."""
         target = self._claim(name)
         write_json(records, target, "overwrite", keep_nulls)
+        _log.info("wrote %s", target)
         return read_json(self._spark, target, records.schema)
 
     def _claim(self, name: str) -> str:
-        """The path for a result, noted under ``_results`` before anything is written there."""
+        """The path for a result, marked as one before anything is written there."""
         target = filesystem.join(self._path, name)
         for location in self._inputs:
             if _overlap(target, location):
                 raise ValueError(f"output {target} overlaps input {location}")
-        note = filesystem.join(self._path, "_results", name)
-        if not filesystem.is_file(self._spark, note):
+        marker = filesystem.join(self._path, _MARKERS, name)
+        if not filesystem.is_file(self._spark, marker):
             if filesystem.exists(self._spark, target):
                 raise FileExistsError(f"{target} is not the result of an earlier job")
-            filesystem.touch(self._spark, note)
+            filesystem.touch(self._spark, marker)
         return target
 
 

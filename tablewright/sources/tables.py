@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SCORES = ("hw1", "hw2", "hw3", "hw4", "hw5", "exam1", "exam2", "exam3", "exam4")
-
 LINES = "line_id bigint, file_name string, line_text string"
 STUDENT_RECORDS = "student_id bigint, full_name string, degree string, exams string, scores string"
 CLASS_ROSTER = "row_id bigint, full_name string"
-RAW_SCORES = "row_id bigint, " + ", ".join(f"{name} double" for name in _SCORES)
 
 
 def read_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:

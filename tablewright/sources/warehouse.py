@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.constraints import TableSpec
 from tablewright.operators.sales.warehouse import SPECS
-from tablewright.sources import filesystem
+from tablewright.runtime import filesystem
 from tablewright.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.gradebook import grading
 from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
 from tablewright.sources.gradebook import tidy_gradebook
-from tablewright.streaming.runtime import StreamJob, upsert_result
+from tablewright.streaming.jobs import StreamJob, upsert_result
 
 GRADES = "grades"
 

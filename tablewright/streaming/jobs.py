@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.sources import filesystem
+from tablewright.runtime import filesystem
+from tablewright.runtime.sizing import cores
 from tablewright.streaming.keyed_table import KeyedTable
 
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -26,7 +27,7 @@ def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # The file source takes only folders and globs, so name the file by a glob of one choice.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = _BATCH_BYTES_PER_CORE * cores(spark)
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.shaping import union_all
-from tablewright.sources import filesystem
+from tablewright.runtime import filesystem
 
 _COMMITTED = "_COMMITTED"
 

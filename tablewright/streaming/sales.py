@@ -8,17 +8,17 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.rounding import round_money
 from tablewright.operators.sales import export, reports
-from tablewright.operators.sales.gaps import longest_gaps
+from tablewright.operators.sales.activity import longest_gaps
 from tablewright.operators.sales.warehouse import Warehouse
-from tablewright.sources import filesystem
-from tablewright.streaming.keyed_table import KeyedTable
-from tablewright.streaming.runtime import (
+from tablewright.runtime import filesystem
+from tablewright.streaming.jobs import (
     Appended,
     StreamJob,
     append_results,
     start_query,
     upsert_result,
 )
+from tablewright.streaming.keyed_table import KeyedTable
 
 ITEMS = "items"
 REJECTED_LINES = "quarantine/lines"

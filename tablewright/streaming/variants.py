@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.variants import info, predictors, vcf
+from tablewright.operators.variants import info_profile, predictors, vcf
 from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights
-from tablewright.streaming.runtime import Appended, StreamJob, append_results, upsert_result
+from tablewright.streaming.jobs import Appended, StreamJob, append_results, upsert_result
 
 HARMFUL = "harmful"
 REJECTED_LINES = "quarantine/lines"
@@ -28,7 +28,7 @@ def publish_harmful(
 
 def track_info_types(lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
     """Keep ``info_types``, a register of INFO keys whose types widen as lines arrive."""
-    types = info.info_types(vcf.variant_lines(lines))
+    types = info_profile.info_types(vcf.variant_lines(lines))
     return upsert_result(types, INFO_TYPES, ["info_key"], output, interval)
 
 

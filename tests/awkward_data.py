@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.sales.export import HEADER
 from tablewright.operators.variants.predictors import WEIGHTS
 from tablewright.sources import tables
-from tablewright.sources.gradebook import gradebook_schema
+from tablewright.sources.gradebook import gradebook_schema, raw_points_schema
 from tablewright.sources.warehouse import STORED
 
 SCHEMAS = {
@@ -27,7 +27,7 @@ SCHEMAS = {
     "vcf_lines": tables.LINES,
     "student_records": tables.STUDENT_RECORDS,
     "class_roster": tables.CLASS_ROSTER,
-    "raw_scores": tables.RAW_SCORES,
+    "raw_scores": raw_points_schema().lower(),
     "gradebook": gradebook_schema().lower(),
     **{spec.name: spec.schema for spec in STORED.specs.values()},
 }

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tablewright.session import build_session
+from tablewright.runtime.session import build_session
 from tests.awkward_data import awkward_rows, write_folder
 
 

@@ -11,7 +11,7 @@ from tablewright.functions.text import WHITE_SPACE
 from tablewright.operators.gradebook.prediction import predict_assessment
 from tablewright.operators.gradebook.scheme import STANDARD
 from tablewright.operators.students import difficulty
-from tablewright.operators.variants import typed
+from tablewright.operators.variants import wide
 from tablewright.operators.variants.pathogenicity import predict_pathogenicity
 from tablewright.queries import (
     gradebook,
@@ -118,7 +118,7 @@ def test_wide_table_holds_every_typed_value(spark, data_dir):
 
 
 def test_wide_table_keeps_rarer_keys_in_a_map(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(typed, "_MAX_INFO_COLUMNS", 3)
+    monkeypatch.setattr(wide, "_MAX_INFO_COLUMNS", 3)
     table = variants.variant_wide_typed_table(spark, awkward_dir)
     own_columns = {field.metadata["info_key"] for field in table.schema if field.metadata}
     in_map = {(row.line_id, key) for row in table.collect() for key in json.loads(row.other_info)}

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tablewright.operators.gradebook import grading, points
 from tablewright.operators.gradebook.scheme import Assessment, Scheme
 from tablewright.plans import gradebook as jobs
-from tablewright.sources.gradebook import gradebook_schema
-from tablewright.sources.tables import CLASS_ROSTER, RAW_SCORES
+from tablewright.sources.gradebook import gradebook_schema, raw_points_schema
+from tablewright.sources.tables import CLASS_ROSTER
 from tests.awkward_data import frame_of, write_rows
 from tests.comparison import rows_of
 
+RAW_SCORES = raw_points_schema()
 BOOK = """username,first_name,last_name,Hw1,Hw2,Hw3,Hw4,Hw5,Exam1,Exam2,Exam3,Exam4
 bo1234,Bo,Ng,80,AI_ISSUE,,90,70,70,excused,75,72
 em5678,Em,Ray,,,,,,90,90,90,90

@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.concurrency import run_together
 from tablewright.operators import constraints
 from tablewright.operators.components import connected_components
 from tablewright.operators.constraints import TableSpec
@@ -14,6 +13,7 @@ from tablewright.operators.inference import infer_column_types
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_rows, rank_rows
 from tablewright.operators.shaping import repeat_rows
+from tablewright.runtime.concurrency import run_for_each, run_together
 from tests.awkward_data import frame_of
 from tests.brute_force import highest_connected
 from tests.comparison import rows_of
@@ -140,6 +140,6 @@ def test_column_types_widen_and_default_to_int(spark):
 def test_concurrent_actions_inherit_local_properties_and_raise_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "caller")
-    assert run_together(spark, {"a": lambda: context.getLocalProperty("owner")}) == {"a": "caller"}
+    assert run_for_each(spark, context.getLocalProperty, ["owner"]) == {"owner": "caller"}
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
+        run_together(spark, lambda: 1, lambda: 1 / 0)

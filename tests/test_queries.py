@@ -39,6 +39,7 @@ SQL = {
     sales_upkeep.customer_upsert: sales_upkeep_sql.MERGED_CUSTOMERS,
     sales_upkeep.product_upsert: sales_upkeep_sql.MERGED_PRODUCTS,
     sales_upkeep.order_detail_append: sales_upkeep_sql.APPENDED_ORDER_LINES,
+    sales_upkeep.sales_export_merge: sales_upkeep_sql.ORDER_LINES_AFTER_MERGE,
     sales_reports.customer_order_lines: sales_reports_sql.CUSTOMER_ORDER_LINES,
     sales_reports.customer_total: sales_reports_sql.CUSTOMER_TOTAL,
     sales_reports.customer_totals: sales_reports_sql.CUSTOMER_TOTALS,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.constraints import ConstraintViolation
-from tablewright.operators.sales import export, normalize, reports
+from tablewright.operators.sales import activity, export, normalize, reports
 from tablewright.plans import sales_load, sales_upkeep
 from tablewright.queries import sales_load_sql, sales_reports
 from tablewright.sources.warehouse import WarehouseFolder
@@ -79,7 +79,7 @@ def test_reports_round_where_they_should(spark, loaded):
     assert reports.country_totals(tables).collect() == [("Japan", 13.0), ("Holland", 5.0)]
     assert reports.monthly_sales_rank(tables).collect() == [("April", 13.0, 1), ("January", 6.0, 2)]
     assert reports.customer_total(tables, "Al Ito' OR '1'='1").collect() == []
-    assert reports.max_days_without_order(tables).collect() == [
+    assert activity.max_days_without_order(tables).collect() == [
         (2, "Zoe", "van Dam", "Holland", day(1, 15), day(1, 5), 10.0),
         (1, "Al", "Ito", "Japan", day(4, 11), day(4, 1), 10.0),
     ]
@@ -177,13 +177,13 @@ def test_reports_come_in_order(spark, sample_dir, configure, query, order):
 
 
 @pytest.mark.parametrize(
-    ("job", "reason"),
+    ("job", "table", "reason"),
     [
-        (sales_upkeep.upsert_customers, "unknown_country"),
-        (sales_upkeep.upsert_products, "unknown_category"),
+        (sales_upkeep.upsert_customers, "Customer", "unknown_country"),
+        (sales_upkeep.upsert_products, "Product", "unknown_category"),
     ],
 )
-def test_merging_an_export_again_changes_nothing(spark, awkward_dir, tmp_path, job, reason):
+def test_merging_an_export_again_changes_nothing(spark, awkward_dir, tmp_path, job, table, reason):
     source, before = f"{awkward_dir}/sales_export.parquet", contents(awkward_dir)
     first = job(spark, source, awkward_dir, str(tmp_path / "first"))
     for parent in ("wh_country.parquet", "wh_product_category.parquet"):
@@ -192,7 +192,7 @@ def test_merging_an_export_again_changes_nothing(spark, awkward_dir, tmp_path, j
 
     assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
     assert rows_of(second) == rows_of(first.withColumn("action", F.lit("unchanged")))
-    unknown = spark.read.parquet(str(tmp_path / "first" / sales_upkeep.UNKNOWN_NAMES))
+    unknown = spark.read.parquet(str(tmp_path / "first" / sales_upkeep.UNRESOLVED[table]))
     assert rows_of(unknown.select("reason").distinct()) == [(reason,)]
     assert contents(awkward_dir) == before
 
@@ -201,7 +201,7 @@ def test_every_item_is_appended_or_quarantined_once(spark, awkward_dir, tmp_path
     source = f"{awkward_dir}/sales_export.parquet"
     for _ in range(2):
         result = sales_upkeep.append_orders(spark, source, awkward_dir, str(tmp_path), True)
-    unknown = spark.read.parquet(str(tmp_path / sales_upkeep.UNKNOWN_NAMES))
+    unknown = spark.read.parquet(str(tmp_path / sales_upkeep.UNRESOLVED["OrderDetail"]))
     items = sql_rows(awkward_dir, sales_load_sql.ORDER_ITEMS)
     stored = sql_rows(awkward_dir, "FROM wh_order_detail")
     assert result.appended.count() + unknown.count() == len(items)

@@ -10,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from tablewright.sources import scratch
+from tablewright.runtime import scratch
 from tablewright.sources.gradebook import read_gradebook
 from tablewright.sources.json_records import read_json
 from tablewright.sources.lines import read_lines, scan_lines

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.variants import predictors, search, typed, vcf
+from tablewright.operators import as_of
+from tablewright.operators.variants import predictors, search, typed
 from tablewright.plans import variants as jobs
 from tablewright.queries import variants, variants_sql
 from tablewright.sources.variants import read_records, read_vcf
@@ -125,8 +126,8 @@ def test_callers_may_weigh_keys_of_any_spelling(spark):
 def test_headers_too_many_to_broadcast(
     spark, awkward_dir, as_if_large, monkeypatch, lines_per_block
 ):
-    monkeypatch.setattr(vcf, "_BROADCAST_HEADERS_PER_FILE", 0)
-    monkeypatch.setattr(vcf, "_LINES_PER_BLOCK", lines_per_block)
+    monkeypatch.setattr(as_of, "_BROADCAST_MARKERS_PER_GROUP", 0)
+    monkeypatch.setattr(as_of, "_POSITIONS_PER_BLOCK", lines_per_block)
     values = variants.parse_samples(spark, awkward_dir)
     assert_matches_sql(values, awkward_dir, variants_sql.SAMPLE_VALUES)
 
