@@ -23,6 +23,7 @@ from tablewright.plans import (
     students,
     variants,
 )
+from tablewright.queries.catalogue import QUERIES, run_query
 from tablewright.runtime.session import build_session
 from tablewright.streaming.jobs import StreamJob
 
@@ -78,11 +79,12 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-harmful": continuous.publish_harmful,
     "stream-info-types": continuous.track_info_types,
     "stream-grades": continuous.track_latest_grades,
+    "query": run_query,
 }
 
 # A parameter means the same in every job that has it, so each is described once.
 _PARAMETERS: dict[str, dict[str, Any]] = {
-    "source": {"help": "the input: a file, folder or glob, or a table that ends in .parquet"},
+    "source": {"help": "the input: a file, folder or glob of text or Parquet files"},
     "output": {"help": "the folder for the results"},
     "warehouse": {"help": "the folder with the six sales tables"},
     "dimension": {"help": "a sales table other than the order lines", "choices": DIMENSIONS},
@@ -103,6 +105,8 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "arrays": {"help": "each file is one JSON array, not JSON Lines", "action": "store_true"},
     "weights": {"help": "a JSON file with each predictor's code weights", "type": _json_file},
     "interval": {"help": 'keep running, and look for new input this often, such as "1 minute"'},
+    "query": {"help": "one of %(choices)s", "choices": list(QUERIES), "metavar": "query"},
+    "data_dir": {"help": "the folder with the tables that the query reads"},
 }
 
 

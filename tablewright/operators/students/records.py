@@ -83,6 +83,24 @@ def unusable_records(records: DataFrame) -> DataFrame:
     )
 
 
+def id_conflicts(records: DataFrame) -> DataFrame:
+    """The student IDs with several records, each of which counts the ID's scores in the reports.
+
+    One distinct record means a plain repeat. Several names suggest that two people share the ID.
+    """
+    contents = F.struct("full_name", "degree", "exams", "scores")
+    return (
+        records.groupBy(F.col("student_id").alias("StudentID"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct(contents).alias("distinct_records"),
+            F.count_distinct("full_name").alias("distinct_names"),
+            F.count_distinct("degree").alias("distinct_degrees"),
+        )
+        .where(F.col("record_count") > 1)
+    )
+
+
 def _checked(records: DataFrame) -> DataFrame:
     """Add ``Exam``, the names up to the first ill-formed element, and the ``reason`` or null."""
     exams, scores = F.col("exams"), F.col("scores")

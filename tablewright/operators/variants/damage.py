@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.pairs import last_value
 from tablewright.functions.text import to_number
 from tablewright.operators.numbering import rank_rows
 from tablewright.operators.variants import predictors, samples, vcf
@@ -54,12 +53,11 @@ def sample_burden(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     judged = predictors.judge_lines(lines, weights)
     variants = judged.where(F.isnull("reason") | (F.col("reason") == predictors.UNKNOWN_CODE))
     calls = samples.sample_calls(vcf.with_header(vcf.with_numbers(variants), lines), *vcf.SITE, SUM)
-    genotype = last_value(F.col("format_keys"), F.col("pieces"), "GT")
 
     # Calls that carry nothing share the null site, so they shrink to one row per sample and task.
     carried_site = [F.when(F.col("carries"), F.col(name)).alias(name) for name in vcf.SITE]
     sites = (
-        calls.withColumn("carries", genotype.rlike(_CARRIES_ALTERNATE))
+        calls.withColumn("carries", samples.call_value("GT").rlike(_CARRIES_ALTERNATE))
         .groupBy("sample_name", *carried_site)
         .agg(F.max(F.when(F.col("carries"), F.col(SUM))).alias("score"))
     )

@@ -29,13 +29,13 @@ def extract_info(variants: DataFrame) -> DataFrame:
 def entries(variants: DataFrame, *keep: str) -> DataFrame:
     """One row per entry, overridden ones included: ``info_key`` and ``info_value``."""
     piece = F.col("piece")
-    pieces = variants.select(*keep, F.explode(F.split("INFO", ";")).alias("piece"))
-    halves = compute_once(
-        pieces.where(piece.contains("=")),
-        info_key=before_first(piece, "="),
-        info_value=after_first(piece, "="),
+    key, value = before_first(piece, "="), after_first(piece, "=")
+    is_missing = piece.endswith("=.") & (value == ".")
+    return (
+        variants.select(*keep, F.explode(F.split("INFO", ";")).alias("piece"))
+        .where(piece.contains("=") & ~is_missing)
+        .select(*keep, key.alias("info_key"), value.alias("info_value"))
     )
-    return halves.where(F.col("info_value") != ".").drop("piece")
 
 
 def entry_pairs(key_suffix: str = "") -> Column:

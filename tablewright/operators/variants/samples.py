@@ -12,10 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions import text
 from tablewright.functions.kinds import INT, kind_name, kind_of
-from tablewright.functions.pairs import has_repeats, last_pairs
+from tablewright.functions.pairs import has_repeats, last_pairs, last_value
 from tablewright.operators.shaping import compute_once
 
+# Genotypes by the first pattern that matches: all alleles 0, all alleles equal, or any numbers.
+_ZYGOSITIES = {
+    "reference": r"0+(?:[/|]0+)*+",
+    "homozygous": r"(\d+)(?:[/|]\1)*+",
+    "heterozygous": r"\d+(?:[/|]\d+)*+",
+}
+
 
 def nest_samples(variants: DataFrame) -> DataFrame:
     """Replace FORMAT and the sample fields by ``SAMPLE``: name to FORMAT key to unchanged text."""
@@ -64,6 +72,35 @@ def infer_sample_field_types(values: DataFrame) -> DataFrame:
     )
 
 
+def call_value(format_key: str) -> Column:
+    """One FORMAT key's value in a row of ``sample_calls``, or null."""
+    return last_value(F.col("format_keys"), F.col("pieces"), format_key)
+
+
+def call_summary(variants: DataFrame) -> DataFrame:
+    """Each sample's calls by genotype and its mean read depth, which expose failed samples.
+
+    A genotype is missing unless all its alleles are numbers. Depths that are not whole numbers are
+    skipped.
+    """
+    calls = compute_once(sample_calls(variants), genotype=call_value("GT"), depth=call_value("DP"))
+    genotype, depth = F.col("genotype"), F.col("depth")
+    zygosity = F.coalesce(
+        *[F.when(text.matches(genotype, pattern), name) for name, pattern in _ZYGOSITIES.items()],
+        F.lit("missing"),
+    )
+    whole_depth = F.when(text.matches(depth, text.SMALL_INTEGER), depth.cast("long"))
+    counts = [
+        F.count_if(F.col("zygosity") == name).alias(f"{name}_calls")
+        for name in (*_ZYGOSITIES, "missing")
+    ]
+    return (
+        calls.withColumn("zygosity", zygosity)
+        .groupBy("sample_name")
+        .agg(*counts, F.avg(whole_depth).alias("mean_depth"))
+    )
+
+
 def _explode_pairs(rows: DataFrame, keys: str, values: str, keep: Sequence[str]) -> DataFrame:
     """``last_pairs`` of two array columns as rows. Using no lambda, it runs as generated code."""
     sized = compute_once(

@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright.operators.shaping import compute_once
 from tablewright.operators.variants import info, vcf
@@ -37,21 +36,14 @@ def wide_table(variants: DataFrame, columns: Sequence[InfoColumn]) -> DataFrame:
 
     Keys without a column of their own stay as text in the map ``other_info``, so none is lost.
     """
-    keys, names = [column.key for column in columns], [column.name for column in columns]
-    # Spark finds a key by scanning the map. Going through JSON places all keys in a single pass.
-    texts = F.from_json(F.to_json("INFO"), _text_struct(keys)).cast(_text_struct(names))
-    parsed = compute_once(compute_once(variants, INFO=info.final_map()), texts=texts)
-
+    parsed = compute_once(variants, INFO=info.final_map())
     typed = [
-        CASTS[inferred_type](F.col("texts")[name]).alias(name, metadata={"info_key": key})
+        CASTS[inferred_type](F.col("INFO")[key]).alias(name, metadata={"info_key": key})
         for name, key, inferred_type in columns
     ]
+    keys = [column.key for column in columns]
     others = F.map_filter("INFO", lambda key, _value: ~key.isin(keys)).alias("other_info")
-    return vcf.with_numbers(parsed).select("*", *typed, others).drop("INFO", "texts")
-
-
-def _text_struct(names: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+    return vcf.with_numbers(parsed).select("*", *typed, others).drop("INFO")
 
 
 def _column_names(keys: Iterable[str]) -> list[str]:

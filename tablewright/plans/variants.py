@@ -25,7 +25,6 @@ from tablewright.runtime.scratch import materialize
 from tablewright.sources import variants as stored
 from tablewright.sources.lines import read_lines, scan_lines
 from tablewright.sources.output import OutputFolder
-from tablewright.sources.tables import read_table
 
 RECORDS = "records"
 INFO_TYPES = "info_types"
@@ -70,7 +69,7 @@ def convert_to_json(
 def read_info_values(spark: SparkSession, converted: str) -> DataFrame:
     """One typed row per INFO value in the records that ``convert_to_json`` wrote to a folder."""
     records = stored.read_records(spark, filesystem.join(converted, RECORDS))
-    types = read_table(spark, filesystem.join(converted, INFO_TYPES), stored.INFO_TYPES)
+    types = spark.read.parquet(filesystem.join(converted, INFO_TYPES))
     return typed.typed_values(records, types, "CHROM", "POS", "QUAL")
 
 
@@ -109,7 +108,7 @@ def find_in_table(
     spark: SparkSession, chrom: str, ref: str, alt: str, pos: int, table: str
 ) -> DataFrame:
     """The rows of a stored wide table at one site, read from only the blocks that can hold it."""
-    return search.at_site(read_table(spark, table), chrom, ref, alt, pos)
+    return search.at_site(spark.read.parquet(table), chrom, ref, alt, pos)
 
 
 def score_records(

@@ -87,7 +87,7 @@ def exam4_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text column of the gradebook holds integers, floats or text."""
-    return inference.infer_column_types(read_table(spark, table_path(data_dir, "gradebook")))
+    return inference.infer_column_types(spark.read.parquet(table_path(data_dir, "gradebook")))
 
 
 def _class_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.joins import lookup
-from tablewright.operators.sales import audits, export, normalize
+from tablewright.operators.sales import export, export_audits, normalize
 from tablewright.plans import sales_load, sales_reports
 from tablewright.queries import table_path
 from tablewright.queries.sales_reports import KEY_ACCOUNT
 from tablewright.runtime.scratch import scratch_path
+from tablewright.sources import sales
 from tablewright.sources.lines import read_lines
 
 
 def read_sales_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's eleven text columns, without headers and lines of another width."""
-    return export.parse_export(read_lines(spark, export_path(data_dir)))
+    return sales.read_sales_tsv(spark, export_path(data_dir)).rows
 
 
 def sales_export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,17 +82,17 @@ def sales_load_and_report(
 
 def export_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's good and rejected lines, its items, and the list positions a load drops."""
-    return audits.reconcile_files(export.check_lines(read_lines(spark, export_path(data_dir))))
+    return export_audits.reconcile_files(_checked_lines(spark, data_dir))
 
 
 def export_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that stand for several dimension rows, of which a load silently picks one."""
-    return audits.name_conflicts(_good_lines(spark, data_dir))
+    return export_audits.name_conflicts(export.good_lines(_checked_lines(spark, data_dir)))
 
 
 def price_resolution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product's revenue moves because a load keeps only one of its prices."""
-    return audits.price_drift(_good_lines(spark, data_dir))
+    return export_audits.price_drift(export.good_lines(_checked_lines(spark, data_dir)))
 
 
 def export_path(data_dir: str) -> str:
@@ -99,8 +100,8 @@ def export_path(data_dir: str) -> str:
     return table_path(data_dir, "sales_export")
 
 
-def _good_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.good_lines(export.check_lines(read_lines(spark, export_path(data_dir))))
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.check_lines(read_lines(spark, export_path(data_dir)))
 
 
 def _dimension(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:

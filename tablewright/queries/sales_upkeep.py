@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.sales import duplicates, warehouse
+from tablewright.operators.sales import duplicates, order_audits, warehouse
 from tablewright.operators.shaping import union_all
 from tablewright.plans import sales_upkeep
 from tablewright.queries.sales_load import export_path
@@ -26,6 +26,16 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_upkeep.audit_constraints(spark, data_dir)
 
 
+def orphan_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines and sales that each kind of dangling reference keeps out of the reports."""
+    return order_audits.orphan_impact(WarehouseFolder(spark, data_dir))
+
+
+def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that are stored more than once under different IDs."""
+    return order_audits.repeated_lines(WarehouseFolder(spark, data_dir)["OrderDetail"])
+
+
 def cascade_delete(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tablewright.queries.sales_load_sql import GOOD_LINES_AND_ITEMS
 from tablewright.queries.sales_upkeep import CLOSED_REGION, DROPPED_CATEGORY
+from tablewright.queries.shared_sql import money
 from tablewright.sources.warehouse import STORED
 
 _KEYS = {spec.name: spec.key for spec in STORED.specs.values()}
@@ -41,6 +42,30 @@ CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     )
 )
 
+SALES_BY_MISSING_LINK = f"""
+WITH lines AS (
+    SELECT CASE WHEN p.product_id IS NULL THEN 'product'
+                WHEN c.customer_id IS NULL THEN 'customer'
+                WHEN n.country_id IS NULL THEN 'country'
+                WHEN r.region_id IS NULL THEN 'region'
+                ELSE 'nothing' END AS missing,
+           quantity_ordered::DECIMAL(19, 0) * product_unit_price::VARCHAR::DECIMAL(18, 4) AS amount
+    FROM wh_order_detail AS o
+    LEFT JOIN wh_product AS p ON p.product_id = o.product_id
+    LEFT JOIN wh_customer AS c ON c.customer_id = o.customer_id
+    LEFT JOIN wh_country AS n ON n.country_id = c.country_id
+    LEFT JOIN wh_region AS r ON r.region_id = n.region_id
+)
+SELECT missing, count(*) AS LineCount, {money("sum(amount)", 2)} AS Total FROM lines GROUP BY 1
+"""
+
+REPEATED_ORDER_LINES = """
+SELECT customer_id AS CustomerID, product_id AS ProductID, order_date AS OrderDate,
+       quantity_ordered AS QuantityOrdered, count(*) AS LineCount, min(order_id) AS FirstOrderID,
+       max(order_id) AS LastOrderID
+FROM wh_order_detail GROUP BY ALL HAVING LineCount > 1
+"""
+
 SURVIVING_KEYS = f"""
 WITH gone_wh_region AS (SELECT region_id FROM wh_region WHERE region_name = '{CLOSED_REGION}'),
 gone_wh_country AS (SELECT country_id FROM wh_country WHERE region_id IN (FROM gone_wh_region)),

@@ -47,6 +47,11 @@ def student_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.quarantine_records(spark, _source(data_dir), scratch_path(spark, "students"))
 
 
+def student_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student IDs that have several records, and how far those records differ."""
+    return records.id_conflicts(_records(spark, data_dir))
+
+
 def exams_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exam catalogue, numbered in order of year."""
     return reports.exams_by_year(records.build_exams(_records(spark, data_dir))).numbered()

@@ -72,8 +72,7 @@ top_students AS (
                         First_Name NULLS FIRST
            ) AS position, First_Name, Last_Name, Degree, {half_even("mean", 2)} AS average
     FROM students
-    JOIN (SELECT StudentID, sum(Score)::DOUBLE / count(*) AS mean FROM score_rows
-        GROUP BY StudentID)
+    JOIN (SELECT StudentID, sum(Score)::DOUBLE / count(*) AS mean FROM score_rows GROUP BY 1)
         USING (StudentID)
     QUALIFY position <= 10
 )"""
@@ -99,6 +98,13 @@ SELECT student_id AS StudentID, reason, exams AS Exams, scores AS Scores
 FROM checked WHERE reason IS NOT NULL
 """
 
+ID_CONFLICTS = """
+SELECT student_id AS StudentID, count(*) AS record_count,
+       count(DISTINCT [full_name, degree, exams, scores]) AS distinct_records,
+       count(DISTINCT full_name) AS distinct_names, count(DISTINCT degree) AS distinct_degrees
+FROM student_records GROUP BY student_id HAVING record_count > 1
+"""
+
 REPORT_LISTING = f"""
 WITH {_TABLES}
 SELECT 'exams_by_year' AS report, position, Exam AS label, Year::DOUBLE AS measure

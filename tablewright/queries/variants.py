@@ -37,8 +37,7 @@ def parse_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's values, unpacked by each line's own FORMAT keys."""
-    lines = _lines(spark, data_dir)
-    return samples.sample_values(vcf.with_header(vcf.variant_lines(lines), lines))
+    return samples.sample_values(_variants_with_headers(spark, data_dir))
 
 
 def infer_sample_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +45,11 @@ def infer_sample_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.infer_sample_field_types(parse_samples(spark, data_dir))
 
 
+def sample_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's reference, homozygous, heterozygous and missing calls, and its mean depth."""
+    return samples.call_summary(_variants_with_headers(spark, data_dir))
+
+
 def vcf_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be parsed, or that lose data when parsed."""
     return jobs.audit_lines(spark, vcf_path(data_dir), scratch_path(spark, "variants"))
@@ -140,3 +144,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return vcf.variant_lines(_lines(spark, data_dir))
+
+
+def _variants_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return vcf.with_header(vcf.variant_lines(lines), lines)

@@ -3,7 +3,15 @@
 from __future__ import annotations
 
 from tablewright.operators.variants.predictors import WEIGHTS
-from tablewright.queries.shared_sql import is_blank, kind, kind_name, number, strip
+from tablewright.queries.shared_sql import (
+    SMALL_INTEGER,
+    any_fails,
+    is_blank,
+    kind,
+    kind_name,
+    number,
+    strip,
+)
 from tablewright.queries.variants import COHORT_FILE
 
 _WEIGHT_ROWS = ", ".join(
@@ -113,6 +121,29 @@ SELECT format_key, {kind_name("coalesce(max(level) FILTER (format_value <> '.'),
 FROM (SELECT *, {kind("format_value")} AS level FROM call_values) GROUP BY format_key
 """
 
+SAMPLE_CALLS = f"""
+WITH {PARSED_LINES},
+genotypes AS (
+    SELECT sample_name, max(format_value) FILTER (format_key = 'DP') AS depth,
+           regexp_split_to_array(max(format_value) FILTER (format_key = 'GT'), '[/|]') AS alleles
+    FROM call_values GROUP BY line_id, sample_name
+),
+classified AS (
+    SELECT *, CASE WHEN alleles IS NULL OR {any_fails("alleles", "[0-9]+")} THEN 'missing'
+                   WHEN NOT {any_fails("alleles", "0+")} THEN 'reference'
+                   WHEN len(list_distinct(alleles)) = 1 THEN 'homozygous'
+                   ELSE 'heterozygous' END AS zygosity
+    FROM genotypes
+)
+SELECT sample_name, count(*) FILTER (zygosity = 'reference') AS reference_calls,
+       count(*) FILTER (zygosity = 'homozygous') AS homozygous_calls,
+       count(*) FILTER (zygosity = 'heterozygous') AS heterozygous_calls,
+       count(*) FILTER (zygosity = 'missing') AS missing_calls,
+       avg(try_cast({strip("depth")} AS DOUBLE))
+           FILTER (regexp_full_match(depth, '{SMALL_INTEGER}')) AS mean_depth
+FROM classified GROUP BY sample_name
+"""
+
 LINE_ISSUES = f"""
 WITH {PARSED_LINES}
 SELECT line_id, file_name, reason AS issue, true AS rejected

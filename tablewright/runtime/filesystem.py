@@ -10,9 +10,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def is_parquet(location: str) -> bool:
-    """Whether a location names a Parquet table. Any other location holds text files."""
-    return str(location).rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether a location ends in ``.parquet``, or is a folder of files that do."""
+    if str(location).rstrip("/").endswith(".parquet"):
+        return True
+    system, files = _resolve(spark, join(location, "*.parquet"))
+    return bool(system.globStatus(files))
 
 
 def qualify(spark: SparkSession, path: str) -> str:

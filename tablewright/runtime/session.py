@@ -9,11 +9,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.app.name": "tablewright",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes wide expressions slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no artifacts, and a class loader per session slows every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These apply unless the caller or spark-submit has set them.
+_TUNING = {
+    # Lets a shuffled join hash the dimension's partitions instead of sorting the order lines.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128MB",
+    # One sketch per INFO key, or per country and quarter, fits in memory without a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 
@@ -21,5 +33,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without a ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -9,7 +9,7 @@ from tablewright.functions import text
 from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
 from tablewright.runtime import filesystem
 from tablewright.sources.lines import in_reading_order
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_csv, read_table
 
 
 def gradebook_schema(scheme: Scheme = STANDARD) -> str:
@@ -23,26 +23,15 @@ def raw_points_schema(scheme: Scheme = STANDARD) -> str:
 
 
 def read_gradebook(spark: SparkSession, location: str, scheme: Scheme = STANDARD) -> DataFrame:
-    """Read a gradebook table (``*.parquet``), or a file, folder or glob of CSV files."""
-    if filesystem.is_parquet(location):
+    """Read a gradebook table in Parquet, or a file, folder or glob of CSV files."""
+    if filesystem.is_parquet(spark, location):
         return tidy_gradebook(read_table(spark, location, gradebook_schema(scheme)), scheme)
     return read_gradebook_csv(spark, location, scheme)
 
 
 def read_gradebook_csv(spark: SparkSession, location: str, scheme: Scheme = STANDARD) -> DataFrame:
-    """Read CSV files with a header. Cells come back unchanged, except that empty is null.
-
-    Columns are found by name, and files whose headers disagree fail the read. Without a ``row_id``
-    column, rows are numbered from 0 in reading order. Files are split among tasks unless a quoted
-    cell spans lines, in which case each has to be read from its start.
-    """
-    cells = spark.read.csv(
-        str(location),
-        header=True,
-        escape='"',
-        enforceSchema=False,
-        multiLine=_has_quoted_line_break(spark, location),
-    )
+    """Read CSV files with a header. Without a ``row_id`` column, rows count from 0 as read."""
+    cells = read_csv(spark, location)
     if "row_id" not in map(str.lower, cells.columns):
         cells = in_reading_order(cells, "row_id", first_id=0)
     return tidy_gradebook(cells, scheme)
@@ -58,8 +47,3 @@ def tidy_gradebook(cells: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:
 
 def _text_columns(scheme: Scheme) -> list[str]:
     return [*NAME_COLUMNS, *scheme.names]
-
-
-def _has_quoted_line_break(spark: SparkSession, location: str) -> bool:
-    quotes = text.list_length(F.col("value"), '"') - 1
-    return not spark.read.text(str(location)).where(quotes % 2 == 1).isEmpty()

@@ -3,7 +3,7 @@
 Order lines are numbered, and VCF headers apply, in reading order. A line table carries that order
 as data, so no later step depends on how the files were split.
 
-A *location* is a stored line table (``*.parquet``), or a file, folder or glob of text files.
+A *location* is a line table in Parquet, or a file, folder or glob of text files.
 Compressed files are recognized by their extension and may be mixed with plain ones. With
 ``gzipped``, files are gzip whatever their name; without it such a file fails the read.
 """
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, location: str, gzipped: bool = False) -> Dat
     Text is copied to scratch once. That fixes the numbers whatever fails later, and lets many
     tasks share what one gzip file held in every later pass.
     """
-    if filesystem.is_parquet(location):
+    if filesystem.is_parquet(spark, location):
         lines = read_table(spark, location, LINES)
     else:
         lines = _numbered(_positioned_lines(spark, location, gzipped), "line_id", first_id=1)
@@ -52,7 +52,7 @@ def stage_lines(
 
     ``parse`` must give one row per line, and pass ``line_id`` and ``file_name`` on untouched.
     """
-    if filesystem.is_parquet(location):
+    if filesystem.is_parquet(spark, location):
         return materialize(parse(read_lines(spark, location)), "lines")
     lines = _positioned_lines(spark, location, gzipped=False)
     return _numbered(parse(_balanced(lines, location, gzipped=False)), "line_id", first_id=1)
@@ -63,7 +63,7 @@ def scan_lines(spark: SparkSession, location: str, gzipped: bool = False) -> Dat
 
     Lines from text files have a null ``line_id``.
     """
-    if filesystem.is_parquet(location):
+    if filesystem.is_parquet(spark, location):
         return read_lines(spark, location)
     lines = _balanced(_positioned_lines(spark, location, gzipped), location, gzipped)
     return lines.withColumn("line_id", F.lit(None).cast("long"))

@@ -1,15 +1,46 @@
-"""Parquet tables and the schemas of the inputs that arrive in that form."""
+"""Tables in Parquet or CSV, and the schemas of the inputs that arrive in those forms."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablewright.functions.text import list_length
+from tablewright.runtime import filesystem
 
 LINES = "line_id bigint, file_name string, line_text string"
 STUDENT_RECORDS = "student_id bigint, full_name string, degree string, exams string, scores string"
 CLASS_ROSTER = "row_id bigint, full_name string"
 
 
-def read_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
-    """Scan a table: the columns in ``schema``, or without one all that the files hold."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(str(location))
+def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The columns in ``schema`` of a Parquet table or of CSV files.
+
+    Columns are found by name. A missing one is an error, where handing the schema to Spark's
+    reader would fill it with nulls.
+    """
+    is_parquet = filesystem.is_parquet(spark, location)
+    table = spark.read.parquet(str(location)) if is_parquet else read_csv(spark, location)
+    fields = StructType.fromDDL(schema)
+    return table.select(*[F.col(one.name).cast(one.dataType).alias(one.name) for one in fields])
+
+
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Read CSV files with a header. Cells come back as unchanged text, except that empty is null.
+
+    Files whose headers disagree fail the read. Files are split among tasks unless a quoted cell
+    spans lines, in which case each has to be read from its start.
+    """
+    return spark.read.csv(
+        str(location),
+        header=True,
+        escape='"',
+        enforceSchema=False,
+        multiLine=_has_quoted_line_break(spark, location),
+    )
+
+
+def _has_quoted_line_break(spark: SparkSession, location: str) -> bool:
+    quotes = list_length(F.col("value"), '"') - 1
+    return not spark.read.text(str(location)).where(quotes % 2 == 1).isEmpty()

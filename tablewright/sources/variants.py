@@ -18,7 +18,6 @@ _TEXT_RECORD = {
 _TYPED_RECORD = {**_TEXT_RECORD, "POS": "bigint", "QUAL": "double", "INFO": "map<string,variant>"}
 
 RECORD_FIELDS = tuple(_TEXT_RECORD)
-INFO_TYPES = "info_key string, inferred_type string"
 
 
 def read_vcf(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.constraints import TableSpec
 from tablewright.operators.sales.warehouse import SPECS
 from tablewright.runtime import filesystem
-from tablewright.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -119,4 +118,5 @@ class WarehouseFolder(Mapping[str, DataFrame]):
         return filesystem.join(self._folder, self.layout.file_name(table))
 
     def _read(self, table: str) -> DataFrame:
-        return read_table(self._spark, self.location(table), self.layout.specs[table].schema)
+        schema = self.layout.specs[table].schema
+        return self._spark.read.schema(schema).parquet(self.location(table))

@@ -16,6 +16,8 @@ from tablewright.runtime.sizing import cores
 from tablewright.streaming.keyed_table import KeyedTable
 
 _BATCH_BYTES_PER_CORE = 256 << 20
+# By default Spark silently skips a file that arrives with a modification time over a week old.
+_ANY_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -27,8 +29,12 @@ def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # The file source takes only folders and globs, so name the file by a glob of one choice.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    batch_bytes = _BATCH_BYTES_PER_CORE * cores(spark)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores(spark))
+        .option("maxFileAge", _ANY_FILE_AGE)
+        .parquet(path)
+    )
 
 
 @dataclass(frozen=True)

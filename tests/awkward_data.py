@@ -160,9 +160,8 @@ def _stored_sales(dice: random.Random) -> dict[str, list[tuple]]:
     regions = [(1, "East"), (2, "Amber Littoral"), (4, "East"), (5, "Empty"), (7, "Amber Littoral")]
     countries = [(1, "Orsalia", 1), (2, "Orsalia", 2), (3, "Val d'Oskel", 4), (5, "Adrift", 99)]
     countries += [(6, "orsalia", 7), (_LARGE_ID, "Val d'Oskel", 4)]
-    names = [
-        ("Orvane", "Telmarik"), ("Al", "Ito"), ("Al", ""), ("Zoe van", "Dam"), ("Zoe", "van Dam")
-    ]
+    names = [("Orvane", "Telmarik"), ("Al", "Ito"), ("Al", "")]
+    names += [("Zoe van", "Dam"), ("Zoe", "van Dam")]
     names += [(f"Solo{number}", "Trader") for number in range(25)]
     customers = [
         (
@@ -176,13 +175,19 @@ def _stored_sales(dice: random.Random) -> dict[str, list[tuple]]:
     ]
     customers += [(key, "Orvane", "Telmarik", "", "", 1) for key in (201, 202, 203)]
     categories = [
-        (1, "Pantry", "Dry"), (2, "Brewing", "Hot"), (3, "Pantry", "Jars"), (9, "Idle", "")
+        (1, "Pantry", "Dry"),
+        (2, "Brewing", "Hot"),
+        (3, "Pantry", "Jars"),
+        (9, "Idle", ""),
     ]
     products = [
-        (1, "Tea", 2.5, 2), (2, "Tea", 18.0, 1), (3, "Jam", 0.125, 3), (4, "Rope", 1.00005, 2)
-    ]
-    products += [
-        (6, "Stray", 0.0049, 97), (7, "Free", 0.0, 2), (_LARGE_ID, "Gold", 123456789.1234, 2)
+        (1, "Tea", 2.5, 2),
+        (2, "Tea", 18.0, 1),
+        (3, "Jam", 0.125, 3),
+        (4, "Rope", 1.00005, 2),
+        (6, "Stray", 0.0049, 97),
+        (7, "Free", 0.0, 2),
+        (_LARGE_ID, "Gold", 123456789.1234, 2),
     ]
 
     start = datetime.date(2019, 12, 1)
@@ -254,16 +259,12 @@ def _class_points(dice: random.Random) -> dict[str, list[tuple]]:
 
 
 def _gradebook(dice: random.Random) -> list[tuple]:
-    numbers = [
-        "80", "69.5", "70.5", " 91 ", "007", "1e2", "4.5E1", ".5", "7.", "-0.4", "+130", "\t3\f"
-    ]
-    others = [
-        None, "", " ", "AI_ISSUE", "AI_ISSUE", "AI_ISSUE", "ai_issue", "AI_ISSUE ", "85%", "6d"
-    ]
+    numbers = ["80", "69.5", "70.5", " 91 ", "007"]
+    numbers += ["1e2", "4.5E1", ".5", "7.", "-0.4", "+130", "\t3\f"]
+    others = [None, "", " ", *["AI_ISSUE"] * 3, "ai_issue", "AI_ISSUE ", "85%", "6d"]
     others += ["nan", "-Infinity", "1e999", "0x1p3", "72,5", "N/A", "1_0", "٣", "5\x85", "."]
-    names = [
-        "Bo", "", None, "AI_ISSUE", 'Ng, "Jr"', " pad ", "back\\slash\\", "#hash", "two\nlines"
-    ]
+    names = ["Bo", "", None, "AI_ISSUE"]
+    names += ['Ng, "Jr"', " pad ", "back\\slash\\", "#hash", "two\nlines"]
 
     def group(size: int) -> list[str | None]:
         odd_share = dice.choice([0.0, 0.2, 0.2, 1.0])
@@ -304,13 +305,11 @@ def _vcf_lines(dice: random.Random) -> list[tuple]:
     def info(file_name: str) -> str:
         pieces = [f"{key}={dice.choice(values[key])}" for key in dice.choices(list(values), k=9)]
         for key in dice.choices(list(WEIGHTS), k=dice.choice([0, 1, 3, 12])):
-            pieces.append(
-                f"{key}={_mostly(dice, [*WEIGHTS[key], '.'], ['', 'd', 'D,T', 'D '], 0.03)}"
-            )
+            code = _mostly(dice, [*WEIGHTS[key], "."], ["", "d", "D,T", "D "], 0.03)
+            pieces.append(f"{key}={code}")
         pieces += dice.choices(["DB", "", "SIFT_pred", "note=SIFT_pred=D"], k=2)
-        pieces += {
-            "b.vcf": ["DP=2.5"], "c.vcf.gz": ["DP=1d"]
-        }.get(file_name, []) * dice.randint(0, 1)
+        wider_in_file = {"b.vcf": ["DP=2.5"], "c.vcf.gz": ["DP=1d"]}
+        pieces += wider_in_file.get(file_name, []) * dice.randint(0, 1)
         dice.shuffle(pieces)
         return _mostly(dice, [";".join(pieces)], [".", "", "DB", "ac=1"], 0.1)
 

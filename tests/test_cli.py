@@ -1,8 +1,12 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from tablewright import cli
+from tablewright.queries.sales_reports_sql import REGION_TOTALS
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -21,3 +25,39 @@ def test_converting_a_file_and_looking_up_a_site(spark, tmp_path, capsys):
     cli.main(["find-variant", "7", "A", "G", "42", str(tmp_path / "out" / "records")])
     shown = capsys.readouterr().out
     assert "vx1" in shown and "{AC -> 3}" in shown
+
+
+def test_grading_by_a_scheme_from_a_file(spark, tmp_path):
+    quiz = dict(name="Quiz", group="all", weight=1, maximum=10, expected_mean=5, expected_std=1)
+    scheme = {"assessments": [quiz], "cutoffs": {"pass": 50, "merit": 75}, "flag": "COPIED"}
+    (tmp_path / "scheme.json").write_text(json.dumps(scheme))
+    # A made-up class.
+    rows = ["username,first_name,last_name,Quiz", "a,,,80", "b,,,60", "c,,,COPIED"]
+    (tmp_path / "book.csv").write_text("\n".join(rows))
+
+    cli.main(f"grade {tmp_path}/book.csv {tmp_path}/out --scheme {tmp_path}/scheme.json".split())
+    grades = spark.read.parquet(f"{tmp_path}/out/grades").select("username", "Grade", "LetterGrade")
+    assert rows_of(grades) == [("a", 80, "merit"), ("b", 60, "pass"), ("c", 0, "F")]
+
+
+@pytest.mark.parametrize("content", ["{", '{"assessments": [{"name": "Quiz"}]}'])
+def test_a_broken_scheme_is_refused_before_anything_runs(tmp_path, capsys, content):
+    (tmp_path / "scheme.json").write_text(content)
+    with pytest.raises(SystemExit):
+        cli.main(["grade", "book.csv", "out", "--scheme", str(tmp_path / "scheme.json")])
+    assert "scheme.json" in capsys.readouterr().err
+
+
+def test_a_job_with_several_results_prints_their_sizes(spark, tmp_path, capsys):
+    # A made-up student.
+    rows = ["student_id,full_name,degree,exams,scores", '1,"Ng, Bo",law,"a (2019), b (2020)",70']
+    (tmp_path / "records.csv").write_text("\n".join(rows))
+    cli.main(["load-and-report-students", str(tmp_path / "records.csv"), str(tmp_path / "out")])
+    printed = capsys.readouterr().out.splitlines()
+    assert {"scores: 2 rows", "quarantine/records: 0 rows", "exam_averages: 2 rows"} < set(printed)
+
+
+def test_a_ready_made_query_can_be_saved(spark, awkward_dir, tmp_path):
+    cli.main(["query", "region_totals", awkward_dir, "--output", str(tmp_path)])
+    saved = spark.read.parquet(str(tmp_path / "region_totals"))
+    assert_matches_sql(saved, awkward_dir, REGION_TOTALS)

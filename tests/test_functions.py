@@ -26,9 +26,8 @@ def test_kinds(spark):
         None: [None],
     }
     for name, values in expected.items():
-        assert evaluate(
-            spark, lambda value: kind_name(kind_of(value)), values
-        ) == [name] * len(values)
+        found = evaluate(spark, lambda value: kind_name(kind_of(value)), values)
+        assert found == [name] * len(values)
 
 
 def test_only_plain_finite_numbers_are_numbers(spark):
@@ -44,6 +43,14 @@ def test_white_space_is_ascii_only(spark):
     assert evaluate(spark, text.strip, values) == [None, "", "", "\xa0", "\x1f", "x"]
 
 
+def test_texts_split_at_their_first_separator(spark):
+    values = ["", "=", "a", "a=", "=b", "a=b=c", "ß€=\U0001f600=ü"]
+    halves = [value.partition("=") for value in values]
+    before = evaluate(spark, lambda value: text.before_first(value, "="), values)
+    after = evaluate(spark, lambda value: text.after_first(value, "="), values)
+    assert list(zip(before, after)) == [(left, right) for left, _, right in halves]
+
+
 def test_very_long_lists_are_checked_to_their_end(spark):
     numbers = ";".join(["12"] * 200_000)
     lists = [numbers, numbers + ";x", numbers + ";", ""]

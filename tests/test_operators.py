@@ -2,17 +2,18 @@
 
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import constraints
+from tablewright.operators import as_of, constraints
 from tablewright.operators.components import connected_components
 from tablewright.operators.constraints import TableSpec
 from tablewright.operators.inference import infer_column_types
-from tablewright.operators.joins import lookup
-from tablewright.operators.numbering import number_rows, rank_rows
-from tablewright.operators.shaping import repeat_rows
+from tablewright.operators.joins import join_for_sum, lookup
+from tablewright.operators.numbering import number_children, number_rows, rank_rows, running_total
+from tablewright.operators.shaping import repeat_rows, summary_rows
 from tablewright.runtime.concurrency import run_for_each, run_together
 from tests.awkward_data import frame_of
 from tests.brute_force import highest_connected
@@ -41,6 +42,29 @@ def test_numbers_have_no_gaps_across_partitions(spark, as_if_large):
     assert largest_partition(numbered) < len(words) / 4
 
 
+def test_running_totals_carry_across_partitions(spark, as_if_large):
+    weights = [random.Random(key).randrange(-3, 50) for key in range(2000)]
+    frame = frame_of(spark, "key bigint, weight bigint", list(enumerate(weights)))
+    totals = running_total(frame, ["key"], "weight", "before", first=7)
+    assert rows_of(totals) == list(zip(range(2000), weights, accumulate(weights, initial=7)))
+
+
+@pytest.mark.parametrize("sizes_given", [False, True])
+def test_children_are_numbered_by_parent_whatever_its_id(spark, as_if_large, sizes_given):
+    parents = [-(1 << 63), -1025, -1024, -1, *range(0, 30_000, 7), 1 << 40, (1 << 63) - 1]
+    sizes = [(parent, parent % 4) for parent in parents]
+    children = [(parent, place) for parent, size in sizes for place in range(size)]
+    numbered = number_children(
+        frame_of(spark, "parent bigint, place bigint", children[::-1]),
+        ["parent", "place"],
+        "id",
+        first=100,
+        sizes=frame_of(spark, "parent bigint, children bigint", sizes) if sizes_given else None,
+    )
+    assert rows_of(numbered) == [(at, *child) for at, child in enumerate(children, start=100)]
+    assert largest_partition(numbered) < len(children) / 3
+
+
 def test_ranks_share_ties_and_leave_gaps(spark, as_if_large):
     scores = [key % 7 if key % 3 else 0 for key in range(300)]
     frame = frame_of(spark, "key bigint, score bigint", list(enumerate(scores)))
@@ -67,6 +91,53 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(
     assert largest_partition(joined) < 2 * 300_000 / 32
 
 
+@pytest.mark.parametrize("sampled_key", ["id", "5L", "bigint(NULL)"])
+def test_lookup_is_exact_however_wrong_its_sample(spark, as_if_large, sampled_key):
+    facts = spark.range(3000).selectExpr("id % 10 AS key", "id")
+    dimension = spark.range(8).toDF("key")
+    unlike = spark.range(100_000).selectExpr(f"{sampled_key} AS key")
+    joined = lookup(facts, dimension, "key", spread_by=["id"], sample_from=unlike)
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key"))
+
+
+def test_a_hot_key_reaches_a_shuffled_join_as_its_sums(spark, as_if_large):
+    facts = spark.range(10_000).selectExpr("least(id, 1) AS key", "id % 2 AS kind", "id AS amount")
+    dimension = frame_of(spark, "key bigint, label string", [(1, "hot")])
+    joined = join_for_sum(facts, dimension, "key", ["amount"])
+    assert rows_of(joined) == [(1, 0, 24_995_000, "hot"), (1, 1, 25_000_000, "hot")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_rows_get_the_latest_earlier_marker_of_their_group(
+    spark, as_if_large, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(as_of, "_BROADCAST_BYTES", broadcast_bytes)
+    dice = random.Random(0)
+    rows = [(dice.choice("aaabc"), place) for place in range(-9000, 200_000, 41)]
+    markers = [(*row, f"mark{row[1]}") for row in dice.sample(rows, 40) if row[0] != "c"]
+    joined = as_of.join_as_of(
+        frame_of(spark, "file string, place bigint", rows),
+        frame_of(spark, "file string, place bigint, label string", markers),
+        group="file",
+        position="place",
+    )
+
+    def latest_label(file, place):
+        earlier = [marker for marker in markers if marker[0] == file and marker[1] < place]
+        return max(earlier)[2] if earlier else None
+
+    assert rows_of(joined) == [(*row, latest_label(*row)) for row in sorted(rows)]
+    if not broadcast_bytes:
+        assert largest_partition(joined) < len(rows) / 3
+
+
+def test_summary_rows_exist_even_for_an_empty_table(spark):
+    summaries = [{"name": F.lit(name), "most": F.max(name)} for name in ("id", "minus")]
+    table = spark.range(3).withColumn("minus", -F.col("id"))
+    assert rows_of(summary_rows(table, summaries)) == [("id", 2), ("minus", 0)]
+    assert rows_of(summary_rows(table.limit(0), summaries)) == [("id", None), ("minus", None)]
+
+
 def test_copies_of_one_row_are_made_by_many_tasks(spark):
     frame = frame_of(spark, "key bigint, copies bigint", [(1, 0), (2, 1), (3, 5_000_001)])
     repeated = repeat_rows(frame, "copies", "key", "copy")

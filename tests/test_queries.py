@@ -35,6 +35,8 @@ SQL = {
     sales_load.price_resolution_drift: sales_load_sql.PRICE_DRIFT,
     sales_upkeep.key_lookup: sales_upkeep_sql.KEY_LOOKUP,
     sales_upkeep.check_constraints: sales_upkeep_sql.CONSTRAINT_VIOLATIONS,
+    sales_upkeep.orphan_order_impact: sales_upkeep_sql.SALES_BY_MISSING_LINK,
+    sales_upkeep.repeated_order_lines: sales_upkeep_sql.REPEATED_ORDER_LINES,
     sales_upkeep.cascade_delete: sales_upkeep_sql.SURVIVING_KEYS,
     sales_upkeep.customer_upsert: sales_upkeep_sql.MERGED_CUSTOMERS,
     sales_upkeep.product_upsert: sales_upkeep_sql.MERGED_PRODUCTS,
@@ -58,6 +60,7 @@ SQL = {
     students.build_students: students_sql.STUDENTS,
     students.build_exam_scores: students_sql.EXAM_SCORES,
     students.student_record_quarantine: students_sql.UNUSABLE_RECORDS,
+    students.student_id_conflicts: students_sql.ID_CONFLICTS,
     students.exams_by_year: students_sql.EXAMS_BY_YEAR,
     students.degree_counts: students_sql.DEGREE_COUNTS,
     students.exam_averages: students_sql.EXAM_AVERAGES,
@@ -80,6 +83,7 @@ SQL = {
     variants.parse_variants: variants_sql.VARIANT_LINES,
     variants.parse_samples: variants_sql.SAMPLE_VALUES,
     variants.infer_sample_field_types: variants_sql.SAMPLE_FIELD_TYPES,
+    variants.sample_call_summary: variants_sql.SAMPLE_CALLS,
     variants.vcf_line_audit: variants_sql.LINE_ISSUES,
     variants.extract_info: variants_sql.PACKED_INFO,
     variants.info_values: variants_sql.INFO_VALUES,
@@ -106,7 +110,9 @@ SIZE_DEPENDENT = [
     sales_upkeep.cascade_delete,
     sales_upkeep.customer_upsert,
     sales_upkeep.order_detail_append,
+    sales_upkeep.orphan_order_impact,
     sales_reports.customer_order_lines,
+    sales_reports.country_rank_in_region,
     sales_reports.max_days_without_order,
     sales_reports.overdue_customers,
     sales_reports.category_rank_in_region,

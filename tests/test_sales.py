@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.constraints import ConstraintViolation
 from tablewright.operators.sales import activity, export, normalize, reports
 from tablewright.plans import sales_load, sales_upkeep
-from tablewright.queries import sales_load_sql, sales_reports
+from tablewright.plans.sales_reports import report_sales
+from tablewright.queries import sales_load_sql, sales_reports, sales_reports_sql
 from tablewright.sources.warehouse import WarehouseFolder
 from tests.awkward_data import lines_of, write_folder
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
@@ -210,6 +211,42 @@ def test_every_item_is_appended_or_quarantined_once(spark, awkward_dir, tmp_path
     assert rows_of(written) == rows_of(result.orders) == sorted(stored) + rows_of(result.appended)
 
 
+def test_merges_can_follow_one_another(spark, loaded, tmp_path):
+    new_buyer = "Bo Ng|3 Mill Ln|Delft|Holland|West|Ink|Spreads|Sweet|4|5|20200501"
+    moved = AL.replace("2 Hill Rd", "9 Bay St")
+    abroad = new_buyer.replace("Bo Ng", "Em Ray").replace("Holland", "Peru")
+    warehouse = loaded
+    for name, lines in {"first": [new_buyer], "second": [moved, abroad]}.items():
+        source = write_export(tmp_path / f"{name}.tsv", *lines)
+        output = str(tmp_path / name)
+        merged = sales_upkeep.merge_export(spark, source, warehouse, output, copy_stored=True)
+        warehouse = output
+
+    assert rows_of(merged.customers.select("CustomerID", "Address", "action")) == [
+        (1, "9 Bay St", "updated"),
+        (2, "1 Dock St", "unchanged"),
+        (3, "3 Mill Ln", "unchanged"),
+    ]
+    assert rows_of(WarehouseFolder(spark, warehouse)["OrderDetail"])[5:] == [
+        (6, 3, 3, day(5, 1), 5),
+        (7, 1, 2, day(4, 1), 2),
+        (8, 1, 2, day(4, 11), 1),
+        (9, 1, 1, day(4, 21), 4),
+    ]
+    set_aside = spark.read.parquet(f"{warehouse}/{sales_upkeep.UNRESOLVED['OrderDetail']}")
+    assert rows_of(set_aside.select("Name", "reason")) == [("Em Ray", "unknown_customer")]
+    assert sales_upkeep.audit_constraints(spark, warehouse).where("violations > 0").isEmpty()
+
+
+def test_reports_from_shared_sums_equal_those_from_the_lines(spark, awkward_dir, tmp_path):
+    controls = report_sales(spark, awkward_dir, str(tmp_path), sales_reports.KEY_ACCOUNT).collect()
+    assert len(controls) == 11
+    for name, row_count, _ in controls:
+        written = spark.read.parquet(str(tmp_path / "reports" / name))
+        assert_matches_sql(written, awkward_dir, getattr(sales_reports_sql, name.upper()))
+        assert written.count() == row_count
+
+
 def test_stored_tables_are_never_replaced_in_place(spark, awkward_dir):
     with pytest.raises(ValueError, match="overlaps input"):
         sales_upkeep.delete_by_name(spark, awkward_dir, awkward_dir, {"Region": ["East"]})

@@ -8,15 +8,19 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
+from tablewright.operators.sales.export import HEADER
 from tablewright.runtime import scratch
 from tablewright.sources.gradebook import read_gradebook
 from tablewright.sources.json_records import read_json
-from tablewright.sources.lines import read_lines, scan_lines
+from tablewright.sources.lines import read_lines, scan_lines, stage_lines
 from tablewright.sources.output import OutputFolder
+from tablewright.sources.sales import read_sales_tsv
+from tablewright.sources.tables import CLASS_ROSTER, read_table
 from tablewright.sources.variants import read_records
-from tests.awkward_data import awkward_rows
+from tests.awkward_data import awkward_rows, write_rows
 from tests.comparison import rows_of
 
 CSV_HEADER = "username first_name last_name Hw1 Hw2 Hw3 Hw4 Hw5 Exam1 Exam2 Exam3 Exam4".split()
@@ -53,6 +57,41 @@ def test_lines_are_numbered_in_reading_order(spark, configure, text_files, split
     assert rows_of(read_lines(spark, folder)) == expected
 
 
+def test_staged_lines_keep_their_numbers_through_a_shuffle(spark, text_files):
+    folder, lines = text_files
+    staged = stage_lines(
+        spark, f"{folder}/*.gz", lambda read: read.withColumn("line_text", F.length("line_text"))
+    )
+    lengths = [len(line) for name, line in lines if name == "big.txt.gz"]
+    assert rows_of(staged.drop("file_name")) == list(enumerate(lengths, start=1))
+
+
+def test_export_fields_are_plain_text_and_other_widths_are_rejects(spark, tmp_path):
+    fields = ['"Al', "", "NA", *[" x "] * 8]
+    lines = [HEADER, "\t".join(fields), HEADER, "", "\t".join([*fields, "surplus"])]
+    (tmp_path / "a.tsv").write_text("\n".join(lines))
+    rows, rejects = read_sales_tsv(spark, str(tmp_path))
+    assert rows_of(rows) == [(2, "a.tsv", *fields)]
+    assert rows_of(rejects.select("line_id", "field_count")) == [(4, 1), (5, 12)]
+
+
+def test_tables_are_read_from_csv_by_column_name(spark, tmp_path):
+    write_csv(tmp_path / "class.csv", ["note", "Full_Name", "row_id"], [["x", "Ng, Bo", "7"]])
+    table = read_table(spark, str(tmp_path / "class.csv"), CLASS_ROSTER)
+    assert (table.columns, rows_of(table)) == (["row_id", "full_name"], [(7, "Ng, Bo")])
+
+
+def test_a_folder_of_parquet_files_needs_no_suffix(spark, tmp_path):
+    write_rows(tmp_path / "class" / "part-0.parquet", CLASS_ROSTER, [(7, "Bo Ng")])
+    assert rows_of(read_table(spark, str(tmp_path / "class"), CLASS_ROSTER)) == [(7, "Bo Ng")]
+
+
+def test_a_table_without_a_needed_column_is_refused(spark, tmp_path):
+    write_rows(tmp_path / "class.parquet", "row_id bigint, name string", [(7, "Bo Ng")])
+    with pytest.raises(AnalysisException, match="full_name"):
+        read_table(spark, str(tmp_path / "class.parquet"), CLASS_ROSTER)
+
+
 def test_unnumbered_scan_gives_the_same_lines(spark, text_files):
     folder, lines = text_files
     assert rows_of(scan_lines(spark, folder)) == [(None, *line) for line in sorted(lines)]

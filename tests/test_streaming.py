@@ -1,5 +1,7 @@
 """Streams that arrive out of order in several batches, with stops and repeated batches between."""
 
+import os
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -9,7 +11,7 @@ from tablewright.sources.tables import LINES
 from tablewright.streaming import gradebook, sales, variants
 from tablewright.streaming.keyed_table import KeyedTable
 from tests.awkward_data import SCHEMAS, awkward_rows, frame_of, write_rows
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 JOBS = {
     continuous.ingest_export: (
@@ -79,6 +81,15 @@ def test_a_running_job_widens_types_as_lines_arrive(spark, tmp_path):
         job.query.stop()
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
+    for line_id, age in enumerate([0, 10**9]):
+        path = tmp_path / "in" / f"{line_id}.parquet"
+        write_rows(path, LINES, [(line_id, "a.vcf", "1\t1\t.\tA\tG\t.\tPASS\tDP=3")])
+        os.utime(path, (0, path.stat().st_mtime - age))
+        job = continuous.track_info_types(spark, str(tmp_path / "in"), str(tmp_path / "out")).wait()
+    assert rows_of(job.read(variants.INFO_TYPES)) == [("DP", "int", 2)]
+
+
 def test_results_are_empty_before_anything_arrives(spark, tmp_path):
     (tmp_path / "in").mkdir()
     job = continuous.publish_harmful(spark, str(tmp_path / "in"), str(tmp_path / "out")).wait()
@@ -94,9 +105,7 @@ def test_keyed_table_follows_a_dict_through_snapshots(spark, tmp_path):
         table.upsert(frame_of(spark, ddl, list(changes.items())), batch_id)
         assert dict(table.read(before=batch_id).collect()) == current
         current |= changes
-        assert sorted(
-            map(tuple, table.read().collect()), key=str
-        ) == sorted(current.items(), key=str)
+        assert_same_rows(rows_of(table.read()), list(current.items()))
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {
         "snapshot-3",
         "changes-4",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import as_of
-from tablewright.operators.variants import predictors, search, typed
+from tablewright.operators.variants import predictors, samples, search, typed, vcf
 from tablewright.plans import variants as jobs
 from tablewright.queries import variants, variants_sql
 from tablewright.sources.variants import read_records, read_vcf
@@ -82,6 +82,22 @@ def test_lookup_delivers_the_whole_record_with_chosen_keys(spark, converted):
     assert len(set(search.KEPT_INFO_KEYS)) == 46
 
 
+def test_lookup_in_the_wide_table_reaches_the_scan(spark, source, tmp_path, capsys):
+    jobs.store_wide_table(spark, source, str(tmp_path))
+    matches = jobs.find_in_table(spark, "1", "C", "T", 200, str(tmp_path / jobs.WIDE_TABLE))
+    assert rows_of(matches.select("INFO_AC", "INFO_AF", "INFO_ac_2")) == [(3, 1.0, "x")]
+    matches.explain("formatted")
+    assert "EqualTo(CHROM,1), EqualTo(POS,200)" in capsys.readouterr().out
+
+
+def test_calls_are_counted_by_zygosity(spark):
+    calls = ["0/0:10", "0:x", "1/1:20", "0/1", "1/11:.", "./1:30"]
+    header = "#CHROM|POS|ID|REF|ALT|QUAL|FILTER|INFO|FORMAT|SA"
+    lines = lines_of(spark, header, *[f"1|1|.|A|G|.|.|.|GT:DP|{call}" for call in calls])
+    summary = samples.call_summary(vcf.with_header(vcf.variant_lines(lines), lines))
+    assert rows_of(summary) == [("SA", 2, 1, 2, 1, 20.0)]
+
+
 def test_record_summaries(spark, converted):
     summaries = typed.summarize_records(read_records(spark, f"{converted}/records"))
     assert [row[-4:] for row in rows_of(summaries)] == [
