@@ -105,6 +105,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "arrays": {"help": "each file is one JSON array, not JSON Lines", "action": "store_true"},
     "weights": {"help": "a JSON file with each predictor's code weights", "type": _json_file},
     "interval": {"help": 'keep running, and look for new input this often, such as "1 minute"'},
+    "text_files": {"help": "text files arrive, not a line table", "action": "store_true"},
     "query": {"help": "one of %(choices)s", "choices": list(QUERIES), "metavar": "query"},
     "data_dir": {"help": "the folder with the tables that the query reads"},
 }
@@ -119,8 +120,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = job(build_session(), **arguments)
     if isinstance(result, StreamJob):
-        result.wait()
-    elif rows_shown and isinstance(result, DataFrame):
+        result = {name: read() for name, read in result.wait().readers.items()}
+    if rows_shown and isinstance(result, DataFrame):
         result.show(rows_shown, truncate=False)
     elif rows_shown:
         _print_row_counts(result)

@@ -1,6 +1,6 @@
 """Merge the good lines of a new export into stored tables without renumbering them.
 
-Countries and categories are reference data: a merge never adds any, and sets aside the rows that
+Countries and categories are kept by hand: a merge never adds any, and sets aside the rows that
 name an unknown one. Merging the same export into the result of an upsert changes nothing.
 """
 

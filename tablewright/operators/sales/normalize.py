@@ -14,7 +14,7 @@ from tablewright.operators.numbering import number_children, number_rows
 from tablewright.operators.sales import export
 from tablewright.operators.sales.warehouse import NAME_FIELDS, SPECS, Warehouse, ids_by_name
 from tablewright.runtime.concurrency import run_for_each
-from tablewright.runtime.scratch import with_known_size
+from tablewright.runtime.scratch import materialize, with_known_size
 
 # The texts that tell the rows of each dimension apart, in the order they are numbered by.
 # Prices count as text: "18" and "18.0" are two products, and "10" comes before "9".
@@ -33,9 +33,23 @@ def number_dimensions(good: DataFrame, dimensions: Sequence[str]) -> dict[str, D
 
     Rows are numbered from 1 in code-point order of their identifying texts, so the IDs depend
     only on what the export mentions and not on its order. Since no numbering needs another's IDs,
-    they all run side by side.
+    they all run side by side, each on its own columns of the lines.
     """
-    return run_for_each(good.sparkSession, partial(_number_dimension, good), dimensions)
+
+    def number(dimension: str) -> DataFrame:
+        return _number_mentions(_mentions(good, [dimension]), dimension)
+
+    return run_for_each(good.sparkSession, number, dimensions)
+
+
+def build_dimension(good: DataFrame, dimension: str) -> DataFrame:
+    """One finished dimension table from a single pass over the lines, parent included."""
+    needed = [dimension, *SPECS[dimension].foreign_keys.values()]
+    mentions = _mentions(good, needed)
+    if len(needed) > 1:
+        mentions = materialize(mentions.distinct(), "mentions")
+    numbered = run_for_each(good.sparkSession, partial(_number_mentions, mentions), needed)
+    return link_dimension(numbered, dimension)
 
 
 def link_dimension(numbered: Warehouse, dimension: str) -> DataFrame:
@@ -90,12 +104,22 @@ def name_parts() -> dict[str, Column]:
     return {"FirstName": text.before_first(name, " "), "LastName": text.after_first(name, " ")}
 
 
-def _number_dimension(good: DataFrame, dimension: str) -> DataFrame:
-    fields, name = IDENTITY[dimension], NAME_FIELDS[dimension]
-    if name in export.LIST_FIELDS:
-        # The list of names sets the length, so a product counts even without a quantity or date.
-        good = export.unpack(good, fields, export.length_of(name))
-    numbered = number_rows(good.select(*fields).distinct(), fields, SPECS[dimension].key)
+def _mentions(good: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The identifying texts of dimensions from one chain, once per line or list position.
+
+    A position counts even without a quantity or date. No good line has more products than
+    categories, and positions beyond the products have a null ``ProductName``.
+    """
+    fields = sorted({field for dimension in dimensions for field in IDENTITY[dimension]})
+    if "ProductCategory" in fields:
+        good = export.unpack(good, fields, export.length_of("ProductCategory"))
+    return good.select(*fields)
+
+
+def _number_mentions(mentions: DataFrame, dimension: str) -> DataFrame:
+    fields = IDENTITY[dimension]
+    distinct = mentions.select(*fields).dropna(subset=NAME_FIELDS[dimension]).distinct()
+    numbered = number_rows(distinct, fields, SPECS[dimension].key)
     if dimension == "Customer":
         return numbered.withColumns(name_parts())
     if dimension == "Product":

@@ -1,7 +1,8 @@
-"""Start the streaming jobs on a Parquet folder that new files keep arriving in.
+"""Start the streaming jobs on a folder that new files keep arriving in.
 
 With an ``interval`` such as ``"1 minute"`` a job runs until it is stopped. Without one it works
-off what has arrived since its last run and then ends.
+off what has arrived since its last run and then ends. The files are Parquet; jobs on lines also
+take the exports or VCF files themselves if ``text_files`` is set.
 """
 
 from __future__ import annotations
@@ -11,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.gradebook.scheme import STANDARD, Scheme
 from tablewright.operators.variants.predictors import WEIGHTS, Weights
 from tablewright.sources.gradebook import gradebook_schema
-from tablewright.sources.tables import LINES
 from tablewright.sources.warehouse import WarehouseFolder
 from tablewright.streaming import gradebook, sales, variants
-from tablewright.streaming.jobs import StreamJob, stream_table
+from tablewright.streaming.arrivals import stream_files, stream_lines
+from tablewright.streaming.jobs import StreamJob
 
 
 def ingest_export(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    text_files: bool = False,
 ) -> StreamJob:
     """Unpack a growing line table of sales exports into typed order items."""
-    return sales.ingest_export(stream_table(spark, source, LINES), output, interval)
+    return sales.ingest_export(stream_lines(spark, source, text_files), output, interval)
 
 
 def track_region_sales(
@@ -45,17 +50,23 @@ def publish_harmful(
     source: str,
     output: str,
     interval: str | None = None,
+    text_files: bool = False,
     weights: Weights = WEIGHTS,
 ) -> StreamJob:
     """Publish the harmful variants of a growing line table of variant calls."""
-    return variants.publish_harmful(stream_table(spark, source, LINES), output, interval, weights)
+    lines = stream_lines(spark, source, text_files)
+    return variants.publish_harmful(lines, output, interval, weights)
 
 
 def track_info_types(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    text_files: bool = False,
 ) -> StreamJob:
     """Keep a register of the INFO keys and types in a growing line table of variant calls."""
-    return variants.track_info_types(stream_table(spark, source, LINES), output, interval)
+    return variants.track_info_types(stream_lines(spark, source, text_files), output, interval)
 
 
 def track_latest_grades(
@@ -66,11 +77,11 @@ def track_latest_grades(
     scheme: Scheme = STANDARD,
 ) -> StreamJob:
     """Keep each student's current grade as a gradebook table grows."""
-    rows = stream_table(spark, source, gradebook_schema(scheme))
+    rows = stream_files(spark, source, gradebook_schema(scheme))
     return gradebook.track_latest_grades(rows, output, interval, scheme)
 
 
 def _order_lines(spark: SparkSession, tables: WarehouseFolder) -> DataFrame:
     schema = tables.layout.specs["OrderDetail"].schema
-    rows = stream_table(spark, tables.location("OrderDetail"), schema)
+    rows = stream_files(spark, tables.location("OrderDetail"), schema)
     return tables.layout.from_disk("OrderDetail", rows)

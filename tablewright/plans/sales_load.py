@@ -27,31 +27,24 @@ def load_warehouse(spark: SparkSession, source: str, output: str) -> dict[str, D
     """
     folder = OutputFolder(spark, output, inputs=[source])
     checked = stage_export(spark, source)
-    good = export.good_lines(checked)
-
+    good, rejected = export.good_lines(checked), export.rejected_lines(checked)
     numbered = normalize.number_dimensions(good, DIMENSIONS)
     dimensions = {name: normalize.link_dimension(numbered, name) for name in DIMENSIONS}
-    written = folder.write_tables({**dimensions, REJECTED_LINES: export.rejected_lines(checked)})
 
-    tables = {name: written[name] for name in DIMENSIONS}
-    order_lines = normalize.build_order_detail(good, tables)
-    tables["OrderDetail"] = folder.write_table("OrderDetail", order_lines)
-    require_constraints(tables, TABLES)
+    with folder.as_one_result(SPECS):
+        written = folder.write_tables({**dimensions, REJECTED_LINES: rejected})
+        tables = {name: written[name] for name in DIMENSIONS}
+        order_lines = normalize.build_order_detail(good, tables)
+        tables["OrderDetail"] = folder.write_table("OrderDetail", order_lines)
+        require_constraints(tables, TABLES)
     return tables
 
 
 def load_dimension(spark: SparkSession, source: str, output: str, dimension: str) -> DataFrame:
     """Write a single dimension table from the export at ``source``, and return it."""
     folder = OutputFolder(spark, output, inputs=[source])
-    parents = SPECS[dimension].foreign_keys.values()
-    needed = [dimension, *parents]
-    if parents:
-        fields = {field for name in needed for field in normalize.IDENTITY[name]}
-        checked = stage_export(spark, source, fields)
-    else:
-        checked = export.check_lines(scan_lines(spark, source))
-    numbered = normalize.number_dimensions(export.good_lines(checked), needed)
-    return folder.write_table(dimension, normalize.link_dimension(numbered, dimension))
+    good = export.good_lines(export.check_lines(scan_lines(spark, source)))
+    return folder.write_table(dimension, normalize.build_dimension(good, dimension))
 
 
 def quarantine_export(spark: SparkSession, source: str, output: str) -> DataFrame:

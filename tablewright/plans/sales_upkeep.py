@@ -85,11 +85,12 @@ def merge_export(
     ``warehouse`` of the next merge.
     """
     job = _MergeJob(spark, source, warehouse, output, list(merge.FIELDS_READ))
-    merged = run_for_each(spark, job.upsert, _UPSERTS)
-    appended, orders = job.append_orders(ChainMap(merged, job.stored), copy_stored)
-    if copy_stored:
-        unchanged = {name: job.stored[name] for name in DIMENSIONS if name not in merged}
-        _write_tables(job.folder, job.stored.layout, unchanged)
+    with job.folder.as_one_result(map(job.stored.layout.file_name, _UPSERTS)):
+        merged = run_for_each(spark, job.upsert, _UPSERTS)
+        appended, orders = job.append_orders(ChainMap(merged, job.stored), copy_stored)
+        if copy_stored:
+            unchanged = {name: job.stored[name] for name in DIMENSIONS if name not in merged}
+            _write_tables(job.folder, job.stored.layout, unchanged)
     return MergedExport(merged["Customer"], merged["Product"], appended, orders)
 
 
@@ -103,7 +104,9 @@ def delete_by_name(
     stored = WarehouseFolder(spark, warehouse)
     folder = OutputFolder(spark, output, inputs=stored.locations())
     where = {dimension: natural_key(dimension).isin(*gone) for dimension, gone in names.items()}
-    return _write_tables(folder, stored.layout, constraints.cascade_delete(stored, TABLES, where))
+    with folder.as_one_result(map(stored.layout.file_name, stored)):
+        survivors = constraints.cascade_delete(stored, TABLES, where)
+        return _write_tables(folder, stored.layout, survivors)
 
 
 def audit_constraints(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -42,10 +44,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(resolved) or []]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.create(resolved)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, resolved = _resolve(spark, path)
-    system.create(resolved).close()
+    with closing(system.open(resolved)) as file:
+        return file.readAllBytes().decode()
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

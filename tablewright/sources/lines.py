@@ -15,7 +15,9 @@ import io
 import os.path
 import re
 from collections.abc import Callable, Iterator
+from itertools import batched, chain
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from tablewright.sources.tables import LINES, read_table
 # Spark decompresses files with these extensions by itself, each file in a single task.
 _COMPRESSED = r"\.(?:gz|gzip|zst|zstd|lz4|snappy|deflate)$"
 _GZIP_SIGNATURE = b"\x1f\x8b"
+_LINES_PER_BATCH = 1000
 
 
 def read_lines(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
@@ -128,17 +131,17 @@ def _balanced(lines: DataFrame, location: str, gzipped: bool) -> DataFrame:
 def _gunzip(files: DataFrame) -> DataFrame:
     """Lines of gzip files that Spark would not recognize. Each file may have up to 2 GB."""
 
-    # Defined here, the class is sent to the executors, which then need no copy of this package.
-    @F.udtf(returnType="place bigint, line_text string")
-    class Lines:
-        def eval(self, content: bytes) -> Iterator[tuple[int, str]]:
+    # Defined here, the function is sent to the executors, which then need no copy of this package.
+    def decompress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for file_name, content in chain.from_iterable(batch.values for batch in batches):
             with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace") as file:
-                yield from enumerate(line.removesuffix("\n") for line in file)
+                rows = ((file_name, at, line.removesuffix("\n")) for at, line in enumerate(file))
+                yield from map(pd.DataFrame, batched(rows, _LINES_PER_BATCH))
 
     named = files.select(_relative_file_name(files), "content")
-    return named.lateralJoin(Lines(F.col("content").outer())).select(
-        _position(F.lit(0), F.col("place")).alias("line_id"), "file_name", "line_text"
-    )
+    lines = named.mapInPandas(decompress, "file_name string, place bigint, line_text string")
+    position = _position(F.lit(0), F.col("place"))
+    return lines.select(position.alias("line_id"), "file_name", "line_text")
 
 
 def _whole_files(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ _log = logging.getLogger(__name__)
 
 # Holds an empty marker file for each result, which tells results from anything else in the folder.
 _MARKERS = "_results"
+_STATUS, _UNFINISHED, _FINISHED = "_STATUS", "unfinished", "finished"
+
+
+class UnfinishedOutput(Exception):
+    """A folder holds results that belong together from a job that is running or has failed."""
 
 
 class OutputFolder:
@@ -50,6 +56,20 @@ class OutputFolder:
         _log.info("wrote %s", target)
         return read_json(self._spark, target, records.schema)
 
+    @contextmanager
+    def as_one_result(self, names: Iterable[str]) -> Iterator[None]:
+        """Mark the folder as unfinished until the block has written the named results.
+
+        This is for tables that refer to each other. After a stop, some could be new and some from
+        an earlier run, and ``require_finished`` keeps readers from joining those.
+        """
+        for name in names:
+            self._claim(name)
+        status = filesystem.join(self._path, _STATUS)
+        filesystem.write_text(self._spark, status, _UNFINISHED)
+        yield
+        filesystem.write_text(self._spark, status, _FINISHED)
+
     def _claim(self, name: str) -> str:
         """The path for a result, marked as one before anything is written there."""
         target = filesystem.join(self._path, name)
@@ -60,10 +80,17 @@ class OutputFolder:
         if not filesystem.is_file(self._spark, marker):
             if filesystem.exists(self._spark, target):
                 raise FileExistsError(f"{target} is not the result of an earlier job")
-            filesystem.touch(self._spark, marker)
+            filesystem.write_text(self._spark, marker, "")
         return target
 
 
+def require_finished(spark: SparkSession, folder: str) -> None:
+    """Raise ``UnfinishedOutput`` if a job began to replace the folder's tables and did not end."""
+    status = filesystem.join(folder, _STATUS)
+    if filesystem.exists(spark, status) and filesystem.read_text(spark, status) != _FINISHED:
+        raise UnfinishedOutput(f"the last job that wrote {folder} has not finished; run it again")
+
+
 def _overlap(target: str, location: str) -> bool:
     """Whether one path lies within the other. The location may hold wildcards."""
     pattern = re.sub(r"\{[^}]*\}", "*", location)

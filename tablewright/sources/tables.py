@@ -29,14 +29,16 @@ def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read CSV files with a header. Cells come back as unchanged text, except that empty is null.
 
-    Files whose headers disagree fail the read. Files are split among tasks unless a quoted cell
-    spans lines, in which case each has to be read from its start.
+    Headers that disagree fail the read, as does a row of another width when all columns are read.
+    Files are split among tasks unless a quoted cell spans lines, in which case each has to be read
+    from its start.
     """
     return spark.read.csv(
         str(location),
         header=True,
         escape='"',
         enforceSchema=False,
+        mode="FAILFAST",
         multiLine=_has_quoted_line_break(spark, location),
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.constraints import TableSpec
 from tablewright.operators.sales.warehouse import SPECS
 from tablewright.runtime import filesystem
+from tablewright.sources.output import require_finished
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,7 @@ class WarehouseFolder(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        require_finished(spark, folder)
         self._spark = spark
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}

@@ -1,41 +1,18 @@
-"""Reading a growing Parquet table as a stream, and starting a job on it."""
+"""Starting a streaming job that appends to its results or keeps them current."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.runtime import filesystem
-from tablewright.runtime.sizing import cores
 from tablewright.streaming.keyed_table import KeyedTable
 
-_BATCH_BYTES_PER_CORE = 256 << 20
-# By default Spark silently skips a file that arrives with a modification time over a week old.
-_ANY_FILE_AGE = "36500d"
-
-
-def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read a Parquet folder as a stream of the files that appear in it, or a single file once.
-
-    A backlog is worked off in batches sized to the cluster, so a stop loses little work.
-    """
-    path = str(location)
-    if filesystem.is_file(spark, path):
-        # The file source takes only folders and globs, so name the file by a glob of one choice.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return (
-        spark.readStream.schema(schema)
-        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores(spark))
-        .option("maxFileAge", _ANY_FILE_AGE)
-        .parquet(path)
-    )
-
 
 @dataclass(frozen=True)
 class StreamJob:

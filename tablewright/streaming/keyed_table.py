@@ -23,6 +23,8 @@ class KeyedTable:
     ``snapshot-<batch>`` instead, which bounds what a read has to merge. A folder counts once it has
     its marker file, so readers never see half a batch, and repeating a batch rewrites its folder.
     Folders older than the last snapshot are no longer read and can be left to a retention rule.
+
+    The ``schema`` is needed only to read a table that no batch has been written to yet.
     """
 
     def __init__(
@@ -30,7 +32,7 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        schema: StructType,
+        schema: StructType | str | None = None,
         snapshot_every: int = 16,
     ) -> None:
         self._spark = spark
@@ -42,38 +44,43 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Make the rows, at most one per key, the current ones for their keys."""
         if batch_id % self._snapshot_every == 0:
-            name, rows = "snapshot", self._merge([*self._parts(before=batch_id), changed])
+            folder = self._folder("snapshot", batch_id)
+            rows = self._merge([changed, *self._parts(before=batch_id)])
         else:
-            name, rows = "changes", changed
-        folder = filesystem.join(self._path, f"{name}-{batch_id}")
+            folder, rows = self._folder("changes", batch_id), changed
         rows.write.mode("overwrite").parquet(folder)
-        filesystem.touch(self._spark, filesystem.join(folder, _COMMITTED))
+        filesystem.write_text(self._spark, filesystem.join(folder, _COMMITTED), "")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of each key, or that which was current before the given batch."""
-        parts = self._parts(before)
-        return self._merge(parts) if parts else self._spark.read.schema(self._schema).parquet()
-
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        """The last snapshot and the changes since, oldest first."""
-        committed = []
-        for marker in filesystem.glob(self._spark, filesystem.join(self._path, "*", _COMMITTED)):
-            folder, kind, batch = re.fullmatch(r"(.*/(\w+)-(\d+))/[^/]+", marker).groups()
-            if before is None or int(batch) < before:
-                committed.append((int(batch), kind, folder))
-        start = max((batch for batch, kind, _ in committed if kind == "snapshot"), default=0)
-        return [
-            self._spark.read.schema(self._schema).parquet(folder)
-            for batch, _, folder in sorted(committed)
-            if batch >= start
-        ]
+        parts = self._parts(self._next_batch() if before is None else before)
+        return self._merge(parts) if parts else self._load([])
+
+    def _next_batch(self) -> int:
+        markers = filesystem.glob(self._spark, filesystem.join(self._path, "*", _COMMITTED))
+        batches = [int(re.search(rf"-(\d+)/{_COMMITTED}$", marker)[1]) for marker in markers]
+        return max(batches, default=-1) + 1
+
+    def _parts(self, before: int) -> list[DataFrame]:
+        """The changes of the earlier batches, newest first, back to and with their snapshot."""
+        parts = []
+        for batch_id in reversed(range(before)):
+            snapshot = self._folder("snapshot", batch_id)
+            if filesystem.exists(self._spark, snapshot):
+                return [*parts, self._load([snapshot])]
+            parts.append(self._load([self._folder("changes", batch_id)]))
+        return parts
 
     def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last part that has the key. Null keys are equal."""
+        """Each key's row from the first part that has the key. Null keys are equal."""
         if len(parts) == 1:
             return parts[0]
-        aged = union_all(
-            part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts[::-1])
-        )
+        aged = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_age"))
-        return aged.withColumn("_place", place).where("_place = 1").drop("_age", "_place")
+        return aged.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return filesystem.join(self._path, f"{kind}-{batch_id}")
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.load(folders, "parquet", self._schema)

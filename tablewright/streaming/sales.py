@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablewright.functions.rounding import round_money
 from tablewright.operators.sales import export, reports
 from tablewright.operators.sales.activity import longest_gaps
 from tablewright.operators.sales.warehouse import Warehouse
+from tablewright.operators.shaping import sum_by
 from tablewright.runtime import filesystem
 from tablewright.streaming.jobs import (
     Appended,
@@ -43,7 +43,7 @@ _REGION_SALES_SCHEMA = (
 def ingest_export(lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
     """Unpack arriving export lines into typed ``items``, and quarantine the rejected ones."""
     results = {ITEMS: Appended(_items), REJECTED_LINES: Appended(export.rejected_lines)}
-    return append_results(export.check_lines(lines), results, output, interval)
+    return append_results(export.check_lines(lines, _ITEM_FIELDS), results, output, interval)
 
 
 def track_region_sales(
@@ -54,18 +54,14 @@ def track_region_sales(
     Each batch is summed by the batch report, with its care for hot customers and products, and
     added to the totals from before that batch. Totals are stored exact and rounded when read.
     """
-    path, schema = filesystem.join(output, REGION_SALES), StructType.fromDDL(_REGION_SALES_SCHEMA)
-    totals = KeyedTable(order_lines.sparkSession, path, _REGION_QUARTER, schema, snapshot_every=1)
+    spark, path = order_lines.sparkSession, filesystem.join(output, REGION_SALES)
+    totals = KeyedTable(spark, path, _REGION_QUARTER, _REGION_SALES_SCHEMA, snapshot_every=1)
     tables = {name: dimensions[name] for name in ("Product", "Customer", "Country", "Region")}
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         added = reports.quarterly_region_amounts({**tables, "OrderDetail": batch})
-        summed = (
-            added.unionByName(totals.read(before=batch_id))
-            .groupBy(*_REGION_QUARTER)
-            .agg(F.sum("LineCount").alias("LineCount"), F.sum("amount").alias("amount"))
-        )
-        totals.upsert(summed, batch_id)
+        so_far = added.unionByName(totals.read(before=batch_id))
+        totals.upsert(sum_by(so_far, _REGION_QUARTER, ["LineCount", "amount"]), batch_id)
 
     def read_rounded() -> DataFrame:
         return totals.read().withColumn("Total", round_money("amount", 2)).drop("amount")

@@ -13,6 +13,7 @@ from tablewright.operators.sales import activity, export, normalize, reports
 from tablewright.plans import sales_load, sales_upkeep
 from tablewright.plans.sales_reports import report_sales
 from tablewright.queries import sales_load_sql, sales_reports, sales_reports_sql
+from tablewright.sources.output import UnfinishedOutput
 from tablewright.sources.warehouse import WarehouseFolder
 from tests.awkward_data import lines_of, write_folder
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
@@ -103,6 +104,20 @@ def test_load_fails_if_a_written_table_breaks_a_rule(spark, tmp_path, monkeypatc
         )
 
 
+def test_a_half_replaced_load_is_not_read_until_it_has_run_again(spark, tmp_path, monkeypatch):
+    output = str(tmp_path / "out")
+    sales_load.load_warehouse(spark, write_export(tmp_path / "old.tsv", ZOE), output)
+    source = write_export(tmp_path / "new.tsv", AL)
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(normalize, "build_order_detail", lambda *_: 1 / 0)
+        sales_load.load_warehouse(spark, source, output)
+    with pytest.raises(UnfinishedOutput):
+        WarehouseFolder(spark, output)
+
+    sales_load.load_warehouse(spark, source, output)
+    assert reports.region_totals(WarehouseFolder(spark, output)).collect() == [("East", 12.5)]
+
+
 def test_text_files_load_like_their_line_table(spark, sample_dir, tmp_path):
     per_file = "SELECT file_name, list(line_text ORDER BY line_id) FROM sales_export GROUP BY 1"
     for name, lines in sql_rows(sample_dir, per_file):
@@ -248,5 +263,7 @@ def test_reports_from_shared_sums_equal_those_from_the_lines(spark, awkward_dir,
 
 
 def test_stored_tables_are_never_replaced_in_place(spark, awkward_dir):
+    before = contents(awkward_dir)
     with pytest.raises(ValueError, match="overlaps input"):
         sales_upkeep.delete_by_name(spark, awkward_dir, awkward_dir, {"Region": ["East"]})
+    assert contents(awkward_dir) == before

@@ -144,6 +144,12 @@ def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
         read_gradebook(spark, str(tmp_path)).collect()
 
 
+def test_a_csv_row_with_a_stray_comma_is_refused(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], [range(13), range(14)])
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        read_gradebook(spark, str(tmp_path)).collect()
+
+
 def test_json_arrays_are_read_whether_typed_or_not(spark, tmp_path):
     samples = {"S1": {"GT": "0/1"}}
     typed = {"CHROM": "1", "POS": 7, "QUAL": 2.5, "INFO": {"AC": 1, "ac": "x"}, "SAMPLE": samples}

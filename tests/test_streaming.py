@@ -1,9 +1,9 @@
 """Streams that arrive out of order in several batches, with stops and repeated batches between."""
 
+import gzip
 import os
 
 import pytest
-from pyspark.sql.types import StructType
 
 from tablewright.plans import continuous
 from tablewright.queries import gradebook_sql, sales_load_sql, sales_reports_sql, variants_sql
@@ -90,6 +90,18 @@ def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
     assert rows_of(job.read(variants.INFO_TYPES)) == [("DP", "int", 2)]
 
 
+def test_plain_and_gzip_text_files_can_be_streamed(spark, tmp_path):
+    # Made-up variants.
+    text = b"#CHROM\n1\t7\t.\tA\tG\t.\tPASS\tSIFT_pred=D\n1\t8\t.\tA\tG\t.\tPASS\tSIFT_pred=T\n"
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    for name, content in {"a.vcf": text, "b.vcf.gz": gzip.compress(text)}.items():
+        (source / name).write_bytes(content)
+        job = continuous.publish_harmful(spark, str(source), output, text_files=True).wait()
+    published = job.read(variants.HARMFUL).select("file_name", "POS")
+    assert rows_of(published) == [("a.vcf", 7), ("b.vcf.gz", 7)]
+
+
 def test_results_are_empty_before_anything_arrives(spark, tmp_path):
     (tmp_path / "in").mkdir()
     job = continuous.publish_harmful(spark, str(tmp_path / "in"), str(tmp_path / "out")).wait()
@@ -98,7 +110,7 @@ def test_results_are_empty_before_anything_arrives(spark, tmp_path):
 
 def test_keyed_table_follows_a_dict_through_snapshots(spark, tmp_path):
     ddl = "key string, value bigint"
-    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(ddl), snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], ddl, snapshot_every=3)
     current = {}
     for batch_id, keys in enumerate([["a", None], ["b"], ["a"], [None, "c"], [], ["b"]]):
         changes = dict.fromkeys(keys, batch_id)
@@ -115,7 +127,7 @@ def test_keyed_table_follows_a_dict_through_snapshots(spark, tmp_path):
 
 def test_keyed_table_ignores_a_batch_that_did_not_finish(spark, tmp_path):
     ddl = "key string, value bigint"
-    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(ddl))
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(frame_of(spark, ddl, [("a", 1)]), 0)
     write_rows(tmp_path / "changes-1" / "part-0.parquet", ddl, [("a", 2)])
     assert rows_of(table.read()) == [("a", 1)]
