@@ -37,7 +37,7 @@ def list_length(packed: Column, separator: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space. Never null itself."""
-    return text.isNull() | ~text.rlike(r"\S")
+    return text.isNull() | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def strip(text: Column) -> Column:

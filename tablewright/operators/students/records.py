@@ -14,8 +14,9 @@ from tablewright.functions import text
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.shaping import compute_once
 
-# A well-formed exam: the name in group 1, white space, and the year in group 2.
-_EXAM = r"\s*([^\s,]+)\s+\((\d{4})\)\s*"
+# A well-formed exam is a name without white space, then white space and a year in parentheses.
+_NAME = r"\s*+([^\s,]++)"
+_YEAR = r"\s++\((\d{4})\)\s*+"
 
 
 def build_degrees(records: DataFrame) -> DataFrame:
@@ -30,14 +31,13 @@ def build_exams(records: DataFrame) -> DataFrame:
     """The distinct ``Exam`` and ``Year`` of all well-formed exams, in unusable records too."""
     # Few elements are distinct, so they are matched against the pattern only after merging.
     elements = records.select(F.explode(F.split("exams", ",")).alias("element")).distinct()
-    return (
-        elements.where(text.matches(F.col("element"), _EXAM))
-        .select(
-            F.regexp_extract("element", _EXAM, 1).alias("Exam"),
-            F.regexp_extract("element", _EXAM, 2).try_cast("long").alias("Year"),
-        )
-        .distinct()
+    whole_element = rf"\A{_NAME}{_YEAR}\z"
+    exams = compute_once(
+        elements,
+        Exam=F.regexp_extract("element", whole_element, 1),
+        Year=F.regexp_extract("element", whole_element, 2).try_cast("long"),
     )
+    return exams.dropna(subset="Year").select("Exam", "Year").distinct()
 
 
 def build_students(records: DataFrame) -> DataFrame:
@@ -62,15 +62,19 @@ def build_exam_scores(records: DataFrame) -> DataFrame:
 
     The lists pair by position, and a lone score holds for every exam of its record.
     """
+    between_names = rf"{_YEAR},?\s*+"
     usable = (
         _checked(records)
         .where(F.isnull("reason"))
-        .withColumn("given", F.split("scores", ",").try_cast("array<bigint>"))
+        .select(
+            F.col("student_id").alias("StudentID"),
+            F.array_remove(F.split(text.strip(F.col("exams")), between_names), "").alias("Exam"),
+            F.split("scores", ",").try_cast("array<bigint>").alias("given"),
+        )
     )
     given = F.col("given")
     scores = F.when(F.size(given) == 1, F.array_repeat(given[0], F.size("Exam"))).otherwise(given)
-    pairs = F.arrays_zip("Exam", scores.alias("Score"))
-    return usable.select(F.col("student_id").alias("StudentID"), F.inline(pairs))
+    return usable.select("StudentID", F.inline(F.arrays_zip("Exam", scores.alias("Score"))))
 
 
 def unusable_records(records: DataFrame) -> DataFrame:
@@ -102,14 +106,14 @@ def id_conflicts(records: DataFrame) -> DataFrame:
 
 
 def _checked(records: DataFrame) -> DataFrame:
-    """Add ``Exam``, the names up to the first ill-formed element, and the ``reason`` or null."""
+    """Add the first ``reason`` why a record's lists cannot be paired, or null."""
     exams, scores = F.col("exams"), F.col("scores")
-    names = F.regexp_extract_all(F.concat(exams, F.lit(",")), F.lit(rf"\G{_EXAM},"), 1)
+    lengths_fit = text.list_length(scores, ",").isin(F.lit(1), text.list_length(exams, ","))
     reason = (
         F.when(text.is_blank(exams), "no_exams")
         .when(text.is_blank(scores), "no_scores")
-        .when(F.size("Exam") < text.list_length(exams, ","), "bad_exam")
+        .when(~text.all_match(exams, ",", _NAME + _YEAR), "bad_exam")
         .when(~text.all_match(scores, ",", text.SMALL_INTEGER), "bad_score")
-        .when(~text.list_length(scores, ",").isin(F.lit(1), F.size("Exam")), "length_mismatch")
+        .when(~lengths_fit, "length_mismatch")
     )
-    return compute_once(compute_once(records, Exam=names), reason=reason)
+    return compute_once(records, reason=reason)

@@ -26,7 +26,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     fields after FORMAT. This is a per-line projection, so ``lines`` may be a stream.
     """
     line = F.col("line_text")
-    data = lines.where(~line.startswith("#") & (F.ltrim(line, F.lit(text.WHITE_SPACE)) != ""))
+    data = lines.where(~line.startswith("#") & ~text.is_blank(line))
     reason = F.coalesce(
         F.when(F.size("fields") < len(FIXED_FIELDS), "few_fields"),
         F.when(~text.matches(F.get("fields", FIXED_FIELDS.index("POS")), r"\d{1,18}"), "bad_pos"),
