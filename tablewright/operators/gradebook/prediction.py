@@ -73,7 +73,8 @@ def _fit(training: DataFrame) -> Column:
         array_to_vector("features").alias("features"), _percent(F.col("actual")).alias("label")
     )
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    terms = [F.get("features", at) * float(weight) for at, weight in enumerate(model.coefficients)]
+    weights = map(float, model.coefficients)
+    terms = [F.get("features", index) * weight for index, weight in enumerate(weights)]
     return reduce(add, terms, F.lit(model.intercept))
 
 

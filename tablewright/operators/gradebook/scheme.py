@@ -45,7 +45,7 @@ class Scheme:
         ``cutoffs`` maps each letter to the lowest grade that earns it, in any order.
         """
         fields = dict(settings)
-        fields["assessments"] = tuple(Assessment(**one) for one in settings["assessments"])
+        fields["assessments"] = tuple(Assessment(**entry) for entry in settings["assessments"])
         if "cutoffs" in settings:
             cutoffs = settings["cutoffs"].items()
             fields["cutoffs"] = tuple(sorted(cutoffs, key=itemgetter(1), reverse=True))
@@ -71,7 +71,7 @@ class Scheme:
         rule, because it decides on which side of a half a sum of doubles falls.
         """
         runs = groupby(self.assessments, key=lambda assessment: assessment.weight)
-        terms = [weight * reduce(add, [F.col(one.name) for one in run]) for weight, run in runs]
+        terms = [weight * reduce(add, [F.col(part.name) for part in run]) for weight, run in runs]
         return round_score(reduce(add, terms))
 
     def letter(self, grade: Column) -> Column:

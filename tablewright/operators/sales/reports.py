@@ -16,6 +16,8 @@ from tablewright.operators.sales.warehouse import Warehouse, natural_key
 from tablewright.operators.shaping import sum_by
 from tablewright.runtime.scratch import with_known_size
 
+_MAX_IDS_IN_FILTER = 100
+
 
 def customer_order_lines(tables: Warehouse, name: str) -> DataFrame:
     """Every order line of the customers with that full name, with its product and line total."""
@@ -153,14 +155,17 @@ def quarterly_region_amounts(tables: Warehouse) -> DataFrame:
 
 
 def _lines_of(tables: Warehouse, name: str) -> DataFrame:
+    """The order lines of all customers with a name.
+
+    Their IDs are usually few, and as a filter they reach the scan, which can then skip blocks.
+    """
+    lines = tables["OrderDetail"]
     namesakes = tables["Customer"].where(natural_key("Customer") == name).select("CustomerID")
-    return lookup(
-        tables["OrderDetail"],
-        with_known_size(namesakes, "namesakes"),
-        "CustomerID",
-        spread_by=["OrderID"],
-        how="left_semi",
-    )
+    ids = [row.CustomerID for row in namesakes.take(_MAX_IDS_IN_FILTER + 1)]
+    if len(ids) <= _MAX_IDS_IN_FILTER:
+        return lines.where(F.col("CustomerID").isin(ids))
+    namesakes = with_known_size(namesakes, "namesakes")
+    return lookup(lines, namesakes, "CustomerID", spread_by=["OrderID"], how="left_semi")
 
 
 def _undated_amounts(tables: Warehouse) -> DataFrame:

@@ -34,8 +34,8 @@ def load_warehouse(spark: SparkSession, source: str, output: str) -> dict[str, D
     with folder.as_one_result(SPECS):
         written = folder.write_tables({**dimensions, REJECTED_LINES: rejected})
         tables = {name: written[name] for name in DIMENSIONS}
-        order_lines = normalize.build_order_detail(good, tables)
-        tables["OrderDetail"] = folder.write_table("OrderDetail", order_lines)
+        lines = normalize.build_order_detail(good, tables)
+        tables["OrderDetail"] = folder.write_table("OrderDetail", lines, searched_by="CustomerID")
         require_constraints(tables, TABLES)
     return tables
 

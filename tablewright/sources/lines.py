@@ -135,7 +135,8 @@ def _gunzip(files: DataFrame) -> DataFrame:
     def decompress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for file_name, content in chain.from_iterable(batch.values for batch in batches):
             with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace") as file:
-                rows = ((file_name, at, line.removesuffix("\n")) for at, line in enumerate(file))
+                texts = (line.removesuffix("\n") for line in file)
+                rows = ((file_name, place, text) for place, text in enumerate(texts))
                 yield from map(pd.DataFrame, batched(rows, _LINES_PER_BATCH))
 
     named = files.select(_relative_file_name(files), "content")

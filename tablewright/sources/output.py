@@ -38,10 +38,17 @@ class OutputFolder:
         self._path = filesystem.qualify(spark, path)
         self._inputs = [filesystem.qualify(spark, location) for location in inputs]
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write one Parquet table."""
+    def write_table(self, name: str, rows: DataFrame, searched_by: str | None = None) -> DataFrame:
+        """Write one Parquet table.
+
+        The ``searched_by`` column gets Bloom filters, which let a search for a few of its values
+        skip blocks even though the table is not sorted by it.
+        """
         target = self._claim(name)
-        rows.write.mode("overwrite").parquet(target)
+        writer = rows.write.mode("overwrite")
+        if searched_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{searched_by}", True)
+        writer.parquet(target)
         _log.info("wrote %s", target)
         return self._spark.read.schema(rows.schema).parquet(target)
 

@@ -22,8 +22,8 @@ def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """
     is_parquet = filesystem.is_parquet(spark, location)
     table = spark.read.parquet(str(location)) if is_parquet else read_csv(spark, location)
-    fields = StructType.fromDDL(schema)
-    return table.select(*[F.col(one.name).cast(one.dataType).alias(one.name) for one in fields])
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    return table.select(*[F.col(name).cast(types[name]).alias(name) for name in types])
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:

@@ -39,16 +39,31 @@ class Appended(NamedTuple):
 
 
 def start_query(
-    rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    output: str,
+    results: Sequence[str],
+    interval: str | None,
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``apply``, which after a stop may see one twice.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     works off what has arrived and then ends, which suits being started by a scheduler.
+
+    ``results`` names the folders that ``apply`` writes below ``output``. The checkpoint is named
+    after the first, so several jobs can share an output folder.
     """
+    spark = rows.sparkSession
+    checkpoint = filesystem.join(output, "_checkpoints", results[0])
+    if not filesystem.exists(spark, checkpoint):
+        # Batches would count from 0 again, and mix with whatever is there.
+        for folder in (filesystem.join(output, name) for name in results):
+            if filesystem.exists(spark, folder):
+                raise FileExistsError(f"{folder} exists, but its checkpoint {checkpoint} does not")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    return writer.start(checkpointLocation=filesystem.join(output, "checkpoint"))
+    return writer.start(checkpointLocation=checkpoint)
 
 
 def append_results(
@@ -59,15 +74,12 @@ def append_results(
     Each batch writes a subfolder of its own, so repeating a batch replaces what it wrote before.
     """
 
-    def write(batch: DataFrame, batch_id: int, name: str) -> None:
-        folder = filesystem.join(output, name, f"batch-{batch_id}")
-        results[name].derive(batch).write.save(folder, results[name].file_format, "overwrite")
-
     def write_all(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for name in results:
-                write(batch, batch_id, name)
+            for name, (derive, file_format) in results.items():
+                folder = filesystem.join(output, name, f"batch-{batch_id}")
+                derive(batch).write.format(file_format).mode("overwrite").save(folder)
         finally:
             batch.unpersist()
 
@@ -77,7 +89,7 @@ def append_results(
         written = [folder] if filesystem.exists(spark, folder) else []
         return spark.read.load(written, file_format, derive(rows).schema, recursiveFileLookup=True)
 
-    query = start_query(rows, write_all, output, interval)
+    query = start_query(rows, write_all, output, list(results), interval)
     return StreamJob(query, {name: partial(read, name) for name in results})
 
 
@@ -85,7 +97,7 @@ def upsert_result(
     aggregate: DataFrame, name: str, keys: Sequence[str], output: str, interval: str | None
 ) -> StreamJob:
     """Keep a running aggregate in a ``KeyedTable``, writing only the rows that change."""
-    table = KeyedTable(
-        aggregate.sparkSession, filesystem.join(output, name), keys, aggregate.schema
-    )
-    return StreamJob(start_query(aggregate, table.upsert, output, interval), {name: table.read})
+    path = filesystem.join(output, name)
+    table = KeyedTable(aggregate.sparkSession, path, keys, aggregate.schema)
+    query = start_query(aggregate, table.upsert, output, [name], interval)
+    return StreamJob(query, {name: table.read})

@@ -66,7 +66,7 @@ def track_region_sales(
     def read_rounded() -> DataFrame:
         return totals.read().withColumn("Total", round_money("amount", 2)).drop("amount")
 
-    query = start_query(order_lines, add_batch, output, interval)
+    query = start_query(order_lines, add_batch, output, [REGION_SALES], interval)
     return StreamJob(query, {REGION_SALES: read_rounded})
 
 

@@ -105,5 +105,10 @@ def test_reports_read_only_the_columns_they_need(explain):
     assert "customer_id:bigint,country_id:bigint" in scans
 
 
+def test_one_customers_ids_reach_the_scan_of_order_lines(explain):
+    plan = explain(sales_reports.customer_order_lines, "formatted")
+    assert re.search(r"PushedFilters: .*In\(customer_id", plan)
+
+
 def test_each_task_drops_its_losers_before_a_quarter_is_ranked(explain):
     assert re.search(r"WindowGroupLimit.*Partial", explain(sales_reports.top_customers_per_quarter))

@@ -226,6 +226,12 @@ def test_every_item_is_appended_or_quarantined_once(spark, awkward_dir, tmp_path
     assert rows_of(written) == rows_of(result.orders) == sorted(stored) + rows_of(result.appended)
 
 
+def test_a_name_with_too_many_customers_for_a_filter(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(reports, "_MAX_IDS_IN_FILTER", 1)
+    lines = sales_reports.customer_order_lines(spark, awkward_dir)
+    assert_matches_sql(lines, awkward_dir, sales_reports_sql.CUSTOMER_ORDER_LINES)
+
+
 def test_merges_can_follow_one_another(spark, loaded, tmp_path):
     new_buyer = "Bo Ng|3 Mill Ln|Delft|Holland|West|Ink|Spreads|Sweet|4|5|20200501"
     moved = AL.replace("2 Hill Rd", "9 Bay St")

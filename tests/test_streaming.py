@@ -37,8 +37,9 @@ JOBS = {
 
 def forget_commit(output, batch_id):
     """Leave the checkpoint as a crash would just after a batch has written its results."""
+    (commits,) = output.glob("_checkpoints/*/commits")
     for name in (f"{batch_id}", f".{batch_id}.crc"):
-        (output / "checkpoint" / "commits" / name).unlink()
+        (commits / name).unlink()
 
 
 @pytest.mark.parametrize("start", JOBS)
@@ -102,6 +103,22 @@ def test_plain_and_gzip_text_files_can_be_streamed(spark, tmp_path):
     assert rows_of(published) == [("a.vcf", 7), ("b.vcf.gz", 7)]
 
 
+def test_two_jobs_can_share_an_output_folder(spark, tmp_path):
+    line = "1\t7\t.\tA\tG\t.\tPASS\tSIFT_pred=D"
+    write_rows(tmp_path / "in" / "a.parquet", LINES, [(1, "a.vcf", line)])
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    harmful = continuous.publish_harmful(spark, *folders).wait().read(variants.HARMFUL)
+    types = continuous.track_info_types(spark, *folders).wait().read(variants.INFO_TYPES)
+    assert (harmful.count(), rows_of(types)) == (1, [("SIFT_pred", "str", 1)])
+
+
+def test_results_without_their_checkpoint_are_not_written_over(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "out" / variants.HARMFUL / "batch-3").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        continuous.publish_harmful(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
 def test_results_are_empty_before_anything_arrives(spark, tmp_path):
     (tmp_path / "in").mkdir()
     job = continuous.publish_harmful(spark, str(tmp_path / "in"), str(tmp_path / "out")).wait()
