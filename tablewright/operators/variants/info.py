@@ -30,29 +30,27 @@ def entries(variants: DataFrame, *keep: str) -> DataFrame:
     """One row per entry, overridden ones included: ``info_key`` and ``info_value``."""
     piece = F.col("piece")
     key, value = before_first(piece, "="), after_first(piece, "=")
-    is_missing = piece.endswith("=.") & (value == ".")
     return (
         variants.select(*keep, F.explode(F.split("INFO", ";")).alias("piece"))
-        .where(piece.contains("=") & ~is_missing)
+        .where(is_entry(piece))
         .select(*keep, key.alias("info_key"), value.alias("info_value"))
     )
 
 
-def entry_pairs(key_suffix: str = "") -> Column:
-    """A line's entries, or those whose key has a suffix, as an array of ``(key, value)``."""
-    pieces = F.split("INFO", ";")
-    if key_suffix:
-        pieces = F.filter(pieces, lambda piece: before_first(piece, "=").endswith(key_suffix))
-    halves = F.transform(pieces, lambda piece: F.split(piece, "=", 2))
-    return F.transform(
-        F.filter(halves, lambda half: F.get(half, 1) != "."),
-        lambda half: F.struct(half[0].alias("key"), half[1].alias("value")),
-    )
+def is_entry(piece: Column) -> Column:
+    """Whether a piece of INFO is an entry. Only the pieces that end in ``=.`` have to be split."""
+    is_missing = piece.endswith("=.") & (after_first(piece, "=") == ".")
+    return piece.contains("=") & ~is_missing
 
 
 def final_pairs(key_suffix: str = "") -> Column:
-    """``entry_pairs`` with only the final value of each key."""
-    return last_per_key(entry_pairs(key_suffix))
+    """An array of ``(key, value)`` with the final value of each key, or of those with a suffix."""
+    pieces = F.split("INFO", ";")
+    if key_suffix:
+        pieces = F.filter(pieces, lambda piece: before_first(piece, "=").endswith(key_suffix))
+    halves = F.transform(F.filter(pieces, is_entry), lambda entry: F.split(entry, "=", 2))
+    pairs = F.transform(halves, lambda half: F.struct(half[0].alias("key"), half[1].alias("value")))
+    return last_per_key(pairs)
 
 
 def final_map() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.kinds import kind_name, kind_of
 from tablewright.functions.pairs import has_repeats
+from tablewright.functions.text import before_first
 from tablewright.operators.shaping import compute_once
 from tablewright.operators.variants import info
 
@@ -59,22 +60,23 @@ def type_drift(variants: DataFrame) -> DataFrame:
 def cardinalities(variants: DataFrame) -> DataFrame:
     """For each key, the exact number of lines that have it and about how many values it takes.
 
-    Values go into one HyperLogLog sketch per key and task, so they are never shuffled. They are
-    hashed first, because the sketch would skip empty text.
+    Entries go into one HyperLogLog sketch per key and task, so they are never shuffled. Among the
+    entries of one key there are as many distinct ones as there are distinct values.
     """
-    keys = F.col("pairs.key")
+    entries = F.filter(F.split("INFO", ";"), info.is_entry)
+    keys = F.transform("entries", lambda entry: before_first(entry, "="))
     lines = compute_once(
-        variants.select(info.entry_pairs().alias("pairs")),
-        keys_if_repeated=F.when(has_repeats(keys), keys),
+        variants.select(entries.alias("entries")).withColumn("keys", keys),
+        keys_if_repeated=F.when(has_repeats(F.col("keys")), F.col("keys")),
     )
-    entries = lines.select("keys_if_repeated", F.posexplode_outer("pairs").alias("index", "entry"))
-    is_repeat = F.array_position("keys_if_repeated", F.col("entry.key")) <= F.col("index")
-    sketch = F.hll_sketch_agg(F.xxhash64("entry.value"), _SKETCH_BITS)
+    is_repeat = F.array_position("keys_if_repeated", F.col("info_key")) <= F.col("index")
     return (
-        entries.dropna(subset="index")
-        .groupBy(F.col("entry.key").alias("info_key"))
+        lines.select("keys_if_repeated", F.posexplode_outer("entries").alias("index", "entry"))
+        .dropna(subset="entry")
+        .withColumn("info_key", before_first(F.col("entry"), "="))
+        .groupBy("info_key")
         .agg(
             (F.count("*") - F.count_if(is_repeat)).alias("line_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("entry", _SKETCH_BITS)).alias("distinct_values"),
         )
     )

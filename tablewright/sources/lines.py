@@ -119,11 +119,20 @@ def _positioned_lines(spark: SparkSession, location: str, gzipped: bool) -> Data
 
 
 def _balanced(lines: DataFrame, location: str, gzipped: bool) -> DataFrame:
-    """Shuffle the lines if one compressed file holds more than twice a core's fair share."""
+    """Shuffle the lines if compressed files give one task over twice a core's fair share.
+
+    A scan of the file sizes alone shows that, since it deals whole files to tasks in the same way.
+    """
     spark = lines.sparkSession
     unsplittable = F.when(F.lit(gzipped) | F.col("path").rlike(_COMPRESSED), F.col("length"))
-    largest_share = F.try_divide(F.max(unsplittable), F.sum("length"))
-    if (_whole_files(spark, location).agg(largest_share).first()[0] or 0) > 2 / cores(spark):
+    (largest_share,) = (
+        _whole_files(spark, location)
+        .groupBy(F.spark_partition_id())
+        .agg(F.sum(unsplittable).alias("unsplittable"), F.sum("length").alias("length"))
+        .agg(F.try_divide(F.max("unsplittable"), F.sum("length")))
+        .first()
+    )
+    if (largest_share or 0) > 2 / cores(spark):
         return lines.repartition(shuffle_partitions(spark), "line_id")
     return lines
 

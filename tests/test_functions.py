@@ -1,5 +1,6 @@
 """The shared column expressions, on values whose results are known."""
 
+import contextlib
 import itertools
 import math
 
@@ -30,6 +31,19 @@ def test_kinds(spark):
         assert found == [name] * len(values)
 
 
+def test_kinds_agree_with_python_on_all_short_texts(spark):
+    def python_kind(value):
+        for parse in (int, float):
+            with contextlib.suppress(ValueError):
+                return type(parse(value)).__name__
+        return "str"
+
+    parts = ["", " ", "+", "-", "07", ".", "e", "E", "d", "iNf", "nan"]
+    values = sorted({"".join(chosen) for chosen in itertools.product(parts, repeat=5)})
+    found = evaluate(spark, lambda value: kind_name(kind_of(value)), values)
+    assert dict(zip(values, found)) == {value: python_kind(value) for value in values}
+
+
 def test_only_plain_finite_numbers_are_numbers(spark):
     numbers = {"7": 7.0, " 7. ": 7.0, "-.5": -0.5, "1e3": 1000.0, "\v2\f": 2.0, "1.7e308": 1.7e308}
     assert evaluate(spark, text.to_number, numbers) == list(numbers.values())

@@ -13,7 +13,7 @@ from tablewright.plans import variants as jobs
 from tablewright.queries import variants, variants_sql
 from tablewright.sources.variants import read_records, read_vcf
 from tests.awkward_data import lines_of
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, rows_of, sql_rows
 
 PLAIN = """##fileformat=VCFv4.2
 #CHROM|POS|ID|REF|ALT|QUAL|FILTER|INFO|FORMAT|SA|SB
@@ -59,6 +59,19 @@ def test_each_file_is_read_under_its_own_header(spark, source):
     }
 
 
+def test_real_files_give_the_values_of_their_line_table(spark, sample_dir, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    per_file = "SELECT file_name, list(line_text ORDER BY line_id) FROM vcf_lines GROUP BY 1"
+    for name, lines in sql_rows(sample_dir, per_file):
+        content = "\n".join(lines).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+
+    calls = read_vcf(spark, str(tmp_path)).select(F.explode("SAMPLE").alias("sample_name", "call"))
+    values = calls.select("sample_name", F.explode("call").alias("format_key", "format_value"))
+    expected = f"SELECT * EXCLUDE (line_id) FROM ({variants_sql.SAMPLE_VALUES})"
+    assert_matches_sql(values, sample_dir, expected)
+
+
 def test_written_json_has_real_types(spark, converted):
     records = json_records(f"{converted}/records")
     assert [record["POS"] for record in records] == [100, 200, 300, 400]
