@@ -20,18 +20,18 @@ from tablewright.runtime.scratch import materialize
 _QUARTERLY_SUMS = "QuarterlySums"
 
 
+def prices(tables: Warehouse, *columns: str) -> DataFrame:
+    """Each product's exact ``price`` and only those columns, which helps it fit a broadcast."""
+    price = exact_price(F.col("ProductUnitPrice")).alias("price")
+    return tables["Product"].select("ProductID", price, *columns)
+
+
 def priced(lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Order lines with their product's columns and their ``amount``."""
-    products = products.withColumn("price", exact_price(F.col("ProductUnitPrice")))
+    """Order lines with the columns of ``products``, as ``prices`` gives them, and an ``amount``."""
     joined = lookup(lines, products, "ProductID", spread_by=["OrderID"], how=how)
     return joined.withColumn("amount", F.col("QuantityOrdered") * F.col("price"))
 
 
-def prices(tables: Warehouse) -> DataFrame:
-    """The part of ``Product`` that amounts need, which may fit a broadcast when the rest won't."""
-    return tables["Product"].select("ProductID", "ProductUnitPrice")
-
-
 def customer_amounts(tables: Warehouse) -> DataFrame:
     """``CustomerID``, ``quarter_start`` and ``amount``, in rows that still have to be summed."""
     if _QUARTERLY_SUMS in tables:

@@ -21,7 +21,8 @@ _MAX_IDS_IN_FILTER = 100
 
 def customer_order_lines(tables: Warehouse, name: str) -> DataFrame:
     """Every order line of the customers with that full name, with its product and line total."""
-    return amounts.priced(_lines_of(tables, name), tables["Product"]).select(
+    products = amounts.prices(tables, "ProductName", "ProductUnitPrice")
+    return amounts.priced(_lines_of(tables, name), products).select(
         F.lit(name).alias("Name"),
         "ProductName",
         "OrderDate",
@@ -121,8 +122,8 @@ def monthly_sales_rank(tables: Warehouse) -> DataFrame:
 def category_rank_in_region(tables: Warehouse) -> DataFrame:
     """The product categories of each region, ranked by sales, with their number of customers."""
     categories = tables["ProductCategory"].select("ProductCategoryID", "ProductCategory")
-    products = lookup(tables["Product"], categories, "ProductCategoryID", spread_by=["ProductID"])
-    products = products.select("ProductID", "ProductUnitPrice", "ProductCategory")
+    products = amounts.prices(tables, "ProductCategoryID")
+    products = lookup(products, categories, "ProductCategoryID", spread_by=["ProductID"])
     lines = amounts.priced(tables["OrderDetail"], with_known_size(products, "products"))
 
     # A customer is in one country, so counts of distinct customers add up from there.

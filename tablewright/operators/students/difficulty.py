@@ -9,7 +9,7 @@ from tablewright.functions.literals import array_literal
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.shaping import compute_once
-from tablewright.runtime.scratch import checkpoint, materialize
+from tablewright.runtime.scratch import checkpoint, materialize, with_known_size
 
 # Up to this many exams, their effects are sent to the tasks as one vector of 800 kB at most.
 _MAX_VECTOR_EXAMS = 100_000
@@ -51,7 +51,7 @@ def _fit_as_vector(sittings: DataFrame, exams: DataFrame, size: int, iterations:
     Each student's sittings, at most one per exam, are gathered once. A pass then finds the level
     within the row, and shuffles nothing but one partial sum per exam and task.
     """
-    indexes = exams.select("Exam", F.col("index").cast("int"))
+    indexes = with_known_size(exams.select("Exam", F.col("index").cast("int")), "exams")
     students = checkpoint(
         lookup(sittings, indexes, "Exam", spread_by=["StudentID"])
         .groupBy("StudentID")
@@ -63,9 +63,10 @@ def _fit_as_vector(sittings: DataFrame, exams: DataFrame, size: int, iterations:
     )
 
     def refined(effects: Column) -> Column:
-        unexplained = F.aggregate(
-            "sittings", "all_points", lambda rest, one: rest - one["taken"] * effects[one["index"]]
-        )
+        def without_effect(points: Column, sitting: Column) -> Column:
+            return points - sitting["taken"] * effects[sitting["index"]]
+
+        unexplained = F.aggregate("sittings", "all_points", without_effect)
         levelled = compute_once(students, level=unexplained / F.col("all_taken"))
         means = _mean_without(levelled.select("level", F.inline("sittings")), "level", "index")
         return array_literal([effect for _, effect in sorted(means.collect())], "double")

@@ -61,7 +61,7 @@ def typed_values(records: DataFrame, types: DataFrame, *keep: str) -> DataFrame:
 
 def summarize_records(records: DataFrame) -> DataFrame:
     """Replace the nested parts of records with text INFO by their gene and their sizes."""
-    values = F.aggregate(F.map_values("SAMPLE"), F.lit(0), lambda total, one: total + F.size(one))
+    values = F.aggregate(F.map_values("SAMPLE"), F.lit(0), lambda total, call: total + F.size(call))
     sizes = {"info_keys": F.size("INFO"), "sample_count": F.size("SAMPLE"), "sample_values": values}
     return records.select(
         "*",

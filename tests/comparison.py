@@ -43,7 +43,11 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, tolerance: flo
         expected = connection.sql(sql)
         types = [_SPARK_TYPES[str(sql_type)] for sql_type in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(rows_of(frame), expected.fetchall(), tolerance)
+        try:
+            assert_same_rows(rows_of(frame), expected.fetchall(), tolerance)
+        except AssertionError as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 0.0) -> None:

@@ -1,8 +1,12 @@
 """Every query with an exact result against the same result stated in SQL."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tablewright.queries import (
+    catalogue,
     gradebook,
     gradebook_sql,
     sales_load,
@@ -17,6 +21,7 @@ from tablewright.queries import (
     variants,
     variants_sql,
 )
+from tablewright.runtime.concurrency import run_for_each
 from tests.comparison import assert_matches_sql
 
 SQL = {
@@ -125,11 +130,31 @@ SIZE_DEPENDENT = [
 TOLERANCES = {sales_load.sales_load_and_report: 1e-15}
 
 
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached blocks, as losing every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 @pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query], TOLERANCES.get(query, 0.0))
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, SQL[query], TOLERANCES.get(query, 0.0))
+
+    # On tables this small a query is mostly planning, so the three runs overlap well.
+    run_for_each(spark, check, [sample_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_result_is_the_same_when_planned_for_large_tables(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL[query])
+def test_large_table_plans_are_exact_and_survive_a_loss(spark, awkward_dir, as_if_large, query):
+    result = query(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, SQL[query])
+    lose_executor_data(spark)
+    assert_matches_sql(result, awkward_dir, SQL[query])
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listed, re.MULTILINE) == list(catalogue.QUERIES)
