@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.gradebook.scheme import Scheme
 from tablewright.operators.sales.warehouse import DIMENSIONS
+from tablewright.operators.variants.predictors import Weights
 from tablewright.plans import (
     continuous,
     gradebook,
@@ -45,10 +46,20 @@ def _json_file(path: str) -> Any:
 def _scheme_file(path: str) -> Scheme:
     try:
         return Scheme.from_dict(_json_file(path))
-    except (KeyError, TypeError) as error:
+    except (AttributeError, KeyError, TypeError) as error:
         raise argparse.ArgumentTypeError(f"{path} is not a grading scheme: {error}") from error
 
 
+def _weights_file(path: str) -> Weights:
+    try:
+        return {
+            key: {code: float(weight) for code, weight in codes.items()}
+            for key, codes in _json_file(path).items()
+        }
+    except (AttributeError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path} is not a table of weights: {error}") from error
+
+
 COMMANDS: dict[str, Callable[..., object]] = {
     "load-sales": sales_load.load_warehouse,
     "load-dimension": sales_load.load_dimension,
@@ -103,7 +114,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "table": {"help": "the wide variant table"},
     "gzipped": {"help": "the files are gzip, whatever their names", "action": "store_true"},
     "arrays": {"help": "each file is one JSON array, not JSON Lines", "action": "store_true"},
-    "weights": {"help": "a JSON file with each predictor's code weights", "type": _json_file},
+    "weights": {"help": "a JSON file with each predictor's code weights", "type": _weights_file},
     "interval": {"help": 'keep running, and look for new input this often, such as "1 minute"'},
     "text_files": {"help": "text files arrive, not a line table", "action": "store_true"},
     "query": {"help": "one of %(choices)s", "choices": list(QUERIES), "metavar": "query"},

@@ -40,12 +40,22 @@ def test_grading_by_a_scheme_from_a_file(spark, tmp_path):
     assert rows_of(grades) == [("a", 80, "merit"), ("b", 60, "pass"), ("c", 0, "F")]
 
 
+def test_scoring_by_weights_from_a_file(spark, tmp_path):
+    # A made-up variant.
+    (tmp_path / "a.vcf").write_text("7\t42\t.\tA\tG\t.\tPASS\tM-CAP_pred=D;SIFT_pred=D\n")
+    (tmp_path / "w.json").write_text('{"M-CAP_pred": {"D": 2, "T": 0}}')
+    cli.main(f"score-vcf {tmp_path}/a.vcf {tmp_path}/out --weights {tmp_path}/w.json".split())
+    scores = spark.read.json(f"{tmp_path}/out/scores")
+    assert rows_of(scores.select("sum_predictor_values")) == [(2.0,)]
+
+
+@pytest.mark.parametrize(("command", "option"), [("grade", "--scheme"), ("score-vcf", "--weights")])
 @pytest.mark.parametrize("content", ["{", '{"assessments": [{"name": "Quiz"}]}'])
-def test_a_broken_scheme_is_refused_before_anything_runs(tmp_path, capsys, content):
-    (tmp_path / "scheme.json").write_text(content)
+def test_broken_settings_are_refused_at_once(tmp_path, capsys, command, option, content):
+    (tmp_path / "broken.json").write_text(content)
     with pytest.raises(SystemExit):
-        cli.main(["grade", "book.csv", "out", "--scheme", str(tmp_path / "scheme.json")])
-    assert "scheme.json" in capsys.readouterr().err
+        cli.main([command, "input", "output", option, str(tmp_path / "broken.json")])
+    assert "broken.json" in capsys.readouterr().err
 
 
 def test_a_job_with_several_results_prints_their_sizes(spark, tmp_path, capsys):
