@@ -6,6 +6,8 @@ paired value wins. Spark's map constructors raise an error in both cases.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,14 @@ def has_repeats(keys: Column) -> Column:
     return F.size(F.array_distinct(keys)) < F.size(keys)
 
 
+def repeated_keys(keys: Column) -> Column:
+    """The distinct elements that occur more than once. Only they can be overridden."""
+    ordered = F.sort_array(keys)
+    following = F.slice(ordered, 2, F.size(keys))
+    twins = F.zip_with(ordered, following, lambda key, after: F.when(key == after, key))
+    return F.when(has_repeats(keys), F.array_compact(F.array_distinct(twins))).otherwise(F.array())
+
+
 def last_pairs(keys: Column, values: Column) -> Column:
     """An array of ``(key, value)`` structs in which no key repeats. No element may be null."""
     padded = F.arrays_zip(keys.alias("key"), values.alias("value"))
@@ -26,13 +36,17 @@ def last_per_key(pairs: Column) -> Column:
     """An array of ``(key, value)`` structs without those whose key comes again later."""
 
     def drop_overridden(given: Column) -> Column:
-        def is_last(pair: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(given.key, index + 2, F.size(given)), pair.key)
+        def keep_last(repeated: Column) -> Column:
+            def is_last(pair: Column, index: Column) -> Column:
+                later = F.slice(given.key, index + 2, F.size(given))
+                return ~(F.array_contains(repeated, pair.key) & F.array_contains(later, pair.key))
 
-        return F.when(has_repeats(given.key), F.filter(given, is_last)).otherwise(given)
+            return F.filter(given, is_last)
 
-    # Spark shares no subexpressions with lambdas, so bind the array to evaluate it only once.
-    return F.transform(F.array(pairs), drop_overridden)[0]
+        kept = _bind(repeated_keys(given.key), keep_last)
+        return F.when(has_repeats(given.key), kept).otherwise(given)
+
+    return _bind(pairs, drop_overridden)
 
 
 def last_value(keys: Column, values: Column, key: str) -> Column:
@@ -40,3 +54,8 @@ def last_value(keys: Column, values: Column, key: str) -> Column:
     paired = F.least(F.size(keys), F.size(values))
     from_end = F.array_position(F.reverse(F.slice(keys, 1, paired)), key).cast("int")
     return F.when(from_end > 0, F.get(values, paired - from_end))
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value evaluated once. Spark shares no subexpressions with lambdas."""
+    return F.transform(F.array(value), use)[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import text
 from tablewright.functions.kinds import INT, kind_name, kind_of
-from tablewright.functions.pairs import has_repeats, last_pairs, last_value
+from tablewright.functions.pairs import last_pairs, last_value, repeated_keys
 from tablewright.operators.shaping import compute_once
 
 # Genotypes by the first pattern that matches: all alleles 0, all alleles equal, or any numbers.
@@ -46,18 +46,25 @@ def sample_names() -> Column:
 
 
 def sample_calls(variants: DataFrame, *keep: str) -> DataFrame:
-    """One row per line and ``sample_name``, with the arrays ``format_keys`` and ``pieces``."""
-    calls = _explode_pairs(
-        _with_format_keys(variants), "header_samples", "sample_fields", [*keep, "format_keys"]
+    """One row per line and ``sample_name``, with its line's ``format_keys`` and its ``pieces``.
+
+    ``repeated_format_keys`` lists the keys that the line has more than once.
+    """
+    lines = compute_once(
+        _with_format_keys(variants),
+        repeated_names=repeated_keys(_header_samples()),
+        repeated_format_keys=repeated_keys(F.col("format_keys")),
     )
+    kept = [*keep, "format_keys", "repeated_format_keys"]
+    calls = _explode_pairs(lines, "header_samples", "sample_fields", "repeated_names", kept)
     pieces = F.split("value", ":").alias("pieces")
-    return calls.select(*keep, F.col("key").alias("sample_name"), "format_keys", pieces)
+    return calls.select(*kept, F.col("key").alias("sample_name"), pieces)
 
 
 def sample_values(variants: DataFrame) -> DataFrame:
     """One row per line, sample and FORMAT key that has a value. ``.`` and empty text are kept."""
-    calls = sample_calls(variants, "line_id")
-    values = _explode_pairs(calls, "format_keys", "pieces", ["line_id", "sample_name"])
+    calls, kept = sample_calls(variants, "line_id"), ["line_id", "sample_name"]
+    values = _explode_pairs(calls, "format_keys", "pieces", "repeated_format_keys", kept)
     return values.withColumnsRenamed({"key": "format_key", "value": "format_value"})
 
 
@@ -101,16 +108,17 @@ def call_summary(variants: DataFrame) -> DataFrame:
     )
 
 
-def _explode_pairs(rows: DataFrame, keys: str, values: str, keep: Sequence[str]) -> DataFrame:
+def _explode_pairs(
+    rows: DataFrame, keys: str, values: str, repeated: str, keep: Sequence[str]
+) -> DataFrame:
     """``last_pairs`` of two array columns as rows. Using no lambda, it runs as generated code."""
-    sized = compute_once(
-        rows, paired=F.least(F.size(keys), F.size(values)), repeats=has_repeats(F.col(keys))
-    )
+    sized = compute_once(rows, paired=F.least(F.size(keys), F.size(values)))
     index, key = F.col("index"), F.get(keys, F.col("index"))
     later_keys = F.slice(keys, index + 2, F.greatest(F.col("paired") - index - 1, F.lit(0)))
+    is_overridden = F.array_contains(repeated, key) & F.array_contains(later_keys, key)
     return (
         sized.select("*", F.posexplode_outer(values).alias("index", "value"))
-        .where(key.isNotNull() & ~(F.col("repeats") & F.array_contains(later_keys, key)))
+        .where(key.isNotNull() & ~is_overridden)
         .select(*keep, key.alias("key"), "value")
     )
 

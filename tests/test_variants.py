@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import as_of
-from tablewright.operators.variants import predictors, samples, search, typed, vcf
+from tablewright.operators.variants import damage, predictors, samples, search, typed, vcf
 from tablewright.plans import variants as jobs
 from tablewright.queries import variants, variants_sql
 from tablewright.sources.variants import read_records, read_vcf
@@ -111,6 +111,18 @@ def test_calls_are_counted_by_zygosity(spark):
     assert rows_of(summary) == [("SA", 2, 1, 2, 1, 20.0)]
 
 
+def test_a_cohort_of_thousands_of_samples_is_unpacked_whole(spark):
+    names = [f"S{number}" for number in range(5000)]
+    header = "|".join(["#CHROM|POS|ID|REF|ALT|QUAL|FILTER|INFO|FORMAT", *names])
+    calls = "|".join(f"0/1:{number}" for number in range(len(names)))
+    sites = [f"1|{pos}|.|A|G|.|.|SIFT_pred=D|GT:DP|{calls}" for pos in range(100)]
+    lines = lines_of(spark, header, *sites)
+
+    summary = samples.call_summary(vcf.with_header(vcf.variant_lines(lines), lines))
+    assert rows_of(summary) == sorted((name, 0, 0, 100, 0, int(name[1:])) for name in names)
+    assert rows_of(damage.sample_burden(lines)) == sorted((name, 100, 100, 100) for name in names)
+
+
 def test_record_summaries(spark, converted):
     summaries = typed.summarize_records(read_records(spark, f"{converted}/records"))
     assert [row[-4:] for row in rows_of(summaries)] == [
