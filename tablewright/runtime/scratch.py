@@ -10,12 +10,16 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime import filesystem
 from tablewright.runtime.sizing import fits_broadcast
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _folders_by_application: dict[str, str] = {}
 
@@ -52,6 +56,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it ends.
+
+    They would otherwise wait for a garbage collection, and a chain of materialized steps would
+    need disk for all of its shuffles instead of the largest. A session's own setting is respected.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _lock:
