@@ -7,16 +7,17 @@ clauses, in all and for the length of the text, turns into a probability.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import offsets_of, struct_array
+from tablewright.llm.arrays import struct_array
 from tablewright.llm.batches import valid_text, with_computed
 from tablewright.llm.filters import toxicity_grammar as grammar
 from tablewright.llm.filters.training import (
@@ -32,8 +33,10 @@ from tablewright.runtime.scratch import materialize
 _SEED_LOG_ODDS, _TERM_LOG_ODDS, _INSULT_PRECISION = 5.0, -7.0, 0.9
 _WEAKEST_TERM = 0.25
 _MAX_CANDIDATES = 20_000
-# A toxic text counts half for each chosen term in it. A term has to explain this much to be chosen.
+# A toxic text counts half for each of its words that is explained. A term has to gain this much.
 _EXPLAINED, _LEAST_GAIN = 0.5, 0.5
+# A stem also covers words that no label has seen, so it has to explain clearly more than a word.
+_STEM_DISCOUNT = 0.8
 _RIDGE = 0.3
 
 
@@ -47,7 +50,7 @@ class ToxicityModel:
     insults: Mapping[str, float] = field(
         default_factory=lambda: dict.fromkeys(grammar.SEED_INSULTS, 1.0)
     )
-    coefficients: tuple[float, ...] = (-6.0, 3.0, 5.0)
+    coefficients: tuple[float, ...] = (-8.0, 3.0, 5.0)
 
 
 def fit_toxicity(
@@ -109,9 +112,13 @@ def _learn_insults(sample: DataFrame) -> dict[str, float]:
 
     texts = with_computed(sample, F.col("text"), distinct_words, "words array<string>")
     texts = materialize(texts.drop("text"), "words")
-    strengths = _term_strengths(texts)
-    insults = {**ToxicityModel().insults, **strengths}
-    chosen = _cover(texts.where("label"), strengths)
+    candidates = _candidate_terms(texts)
+    insults = {**ToxicityModel().insults, **{row.term: row.strength for row in candidates}}
+    merits = {
+        row.term: row.strength * row.precision * (_STEM_DISCOUNT if "*" in row.term else 1)
+        for row in candidates
+    }
+    chosen = _cover(texts.where("label"), merits)
     return {
         term: strength
         for term, strength in insults.items()
@@ -119,12 +126,16 @@ def _learn_insults(sample: DataFrame) -> dict[str, float]:
     }
 
 
-def _term_strengths(texts: DataFrame) -> dict[str, float]:
-    """The chance that a term is an insult, for the seed words and the likeliest other terms."""
+def _candidate_terms(texts: DataFrame) -> list[Row]:
+    """The seed words and the likeliest other terms.
+
+    ``strength`` is the chance that the ``term`` is an insult, and ``precision`` the share of its
+    uses that are in toxic texts.
+    """
     counts = [F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")]
     toxic_texts, clean_texts = texts.agg(*counts).first()
     base_rate = (toxic_texts + 1) / (toxic_texts + clean_texts + 2)
-    precision = base_rate + _INSULT_PRECISION * (1 - base_rate)
+    insult_rate = base_rate + _INSULT_PRECISION * (1 - base_rate)
 
     word = F.col("word")
     stems = [
@@ -134,8 +145,8 @@ def _term_strengths(texts: DataFrame) -> dict[str, float]:
     is_seed = F.col("term").isin(grammar.SEED_INSULTS)
     log_odds = (
         F.when(is_seed, _SEED_LOG_ODDS).otherwise(_TERM_LOG_ODDS)
-        + F.sum("toxic") * log(precision / base_rate)
-        + F.sum("clean") * log((1 - precision) / (1 - base_rate))
+        + F.sum("toxic") * log(insult_rate / base_rate)
+        + F.sum("clean") * log((1 - insult_rate) / (1 - base_rate))
     )
     terms = (
         texts.select("label", F.explode("words").alias("word"))
@@ -145,46 +156,52 @@ def _term_strengths(texts: DataFrame) -> dict[str, float]:
         .withColumn("term", F.explode(F.array(word, *stems)))
         .where(F.isnotnull("term"))
         .groupBy("term")
-        .agg(log_odds.alias("log_odds"))
+        .agg(log_odds.alias("log_odds"), F.expr("sum(toxic) / sum(toxic + clean) AS precision"))
         .withColumn("strength", sigmoid(F.col("log_odds")))
         .where(is_seed | (F.col("strength") >= _WEAKEST_TERM))
         .orderBy(is_seed.desc(), F.desc("log_odds"), "term")
         .limit(_MAX_CANDIDATES)
     )
-    return dict(terms.select("term", "strength").collect())
+    return terms.collect()
 
 
-def _cover(toxic_texts: DataFrame, strengths: Mapping[str, float]) -> set[str]:
+def _cover(toxic_texts: DataFrame, merits: Mapping[str, float]) -> set[str]:
     """Choose terms greedily by how much of the toxic texts they explain that others have not.
 
     This leaves out the harmless words of a toxic text that was copied many times with small edits.
     """
-    numbers = {term: number for number, term in enumerate(strengths)}
 
-    def term_numbers(lists: pa.ListArray) -> pa.StructArray:
-        found = (
-            {numbers[term] for word in words for term in grammar.terms_of(word) if term in numbers}
-            for words in lists.to_pylist()
-        )
-        return struct_array(terms=pa.array(found, pa.list_(pa.int32())))
-
-    by_text = with_computed(toxic_texts, F.col("words"), term_numbers, "terms array<int>")
-    lists = by_text.select("terms").toArrow()["terms"].combine_chunks()
-    terms = lists.flatten().to_numpy()
-    holders = lists.value_parent_indices().to_numpy()[np.argsort(terms)]
-    holders = np.split(holders, offsets_of(np.bincount(terms, minlength=len(numbers)))[1:-1])
-
-    unexplained, chosen = np.ones(len(lists)), set()
-    # Gains only fall, so a term whose stale gain still leads after an update is the best.
-    queue = [(-np.inf, number, term) for term, number in numbers.items()]
+    def known_terms(word: str) -> list[str]:
+        return [term for term in grammar.terms_of(word) if term in merits]
+
+    def suspect_words(lists: pa.ListArray) -> pa.StructArray:
+        suspects = (list(filter(known_terms, words)) for words in lists.to_pylist())
+        return struct_array(words=pa.array(suspects, pa.list_(pa.string())))
+
+    by_text = with_computed(toxic_texts, F.col("words"), suspect_words, "words array<string>")
+    lists = by_text.select("words").toArrow()["words"].combine_chunks()
+    sightings = pa.table({"word": lists.flatten(), "text": lists.value_parent_indices()})
+    by_word = sightings.group_by("word").aggregate([("text", "list")]).sort_by("word")
+    unexplained_words = dict(zip(by_word["word"].to_pylist(), by_word["text_list"].to_numpy()))
+    words_of = defaultdict(list)
+    for word in unexplained_words:
+        for term in known_terms(word):
+            words_of[term].append(word)
+
+    text_weights, chosen = np.ones(len(lists)), set()
+    # Gains only fall, so a term that still leads after an update is the best. Of equals, the
+    # longest goes first.
+    queue = sorted((-np.inf, -len(term), term) for term in words_of)
     while queue:
-        _, number, term = heapq.heappop(queue)
-        gain = strengths[term] * unexplained[holders[number]].sum()
+        _, spelling, term = heapq.heappop(queue)
+        words = [word for word in words_of[term] if word in unexplained_words]
+        gain = merits[term] * sum(text_weights[unexplained_words[word]].sum() for word in words)
         if gain < _LEAST_GAIN:
             continue
-        if queue and gain < -queue[0][0]:
-            heapq.heappush(queue, (-gain, number, term))
-        else:
-            chosen.add(term)
-            unexplained[holders[number]] *= _EXPLAINED
+        if queue and (-gain, spelling, term) > queue[0]:
+            heapq.heappush(queue, (-gain, spelling, term))
+            continue
+        chosen.add(term)
+        for word in words:
+            text_weights[unexplained_words.pop(word)] *= _EXPLAINED
     return chosen
