@@ -33,7 +33,9 @@ def text_bytes(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """A join key that is never null, and tells documents apart even if IDs are null or repeat."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # A hash that may be null has the type that it has when read back from Parquet. Joining the two
+    # then needs no cast, after which Spark would shuffle already partitioned rows again.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def with_computed(
