@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import map_groups
+from tablewright.operators.shaping import repeat_rows
 from tablewright.runtime.scratch import materialize
 
 _BINS_PER_GROUP = 1 << 32
@@ -59,11 +60,7 @@ def pack_sequences(
     costs = dict(sequence_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
         raise ValueError("packing needs at least one capacity, and all have to be positive")
-    chunks = materialize(_chunks(docs, max(costs)), "chunks")
-    groups = max(1, ceil(chunks.count() / group_size))
-    # The place in the stored file tells apart rows without an ID, and survives a retry.
-    identity = F.coalesce("doc_id", "_metadata.row_index")
-    dealt = chunks.withColumn("group", F.pmod(F.xxhash64(identity, "chunk"), F.lit(groups)))
+    dealt = _dealt_chunks(docs, max(costs), group_size)
 
     def pack_group(group: pa.RecordBatch) -> dict:
         group = group.sort_by(_LARGEST_FIRST)
@@ -116,11 +113,21 @@ def _first_holding(capacities: Sequence[int], size: int) -> int:
     return next(capacity for capacity in capacities if capacity >= size)
 
 
-def _chunks(docs: DataFrame, longest: int) -> DataFrame:
-    total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(longest))
-    return docs.select(
-        F.col("doc_id").cast("long"),
-        F.posexplode(starts).alias("chunk", "token_start"),
-        total.alias("n_tokens"),
-    ).withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
+def _dealt_chunks(docs: DataFrame, longest: int, group_size: int) -> DataFrame:
+    """The chunks, each with its ``group``. Repeated rows are numbered first, so that they part."""
+    total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total")
+    counted = materialize(docs.groupBy("doc_id", total).count(), "counts")
+    starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(longest))
+    (n_chunks,) = counted.agg(F.sum(F.size(starts) * F.col("count"))).first()
+    groups = ceil((n_chunks or 1) / group_size)
+    return (
+        repeat_rows(counted, "count", "doc_id", "copy")
+        .select("*", F.posexplode(starts).alias("chunk", "token_start"))
+        .select(
+            "doc_id",
+            "chunk",
+            "token_start",
+            F.least(F.col("total") - F.col("token_start"), F.lit(longest)).alias("n_tokens"),
+            F.pmod(F.xxhash64("doc_id", "total", "copy", "chunk"), F.lit(groups)).alias("group"),
+        )
+    )
