@@ -141,7 +141,7 @@ def _candidates(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 def _variants(texts: DataFrame, candidates: DataFrame, crowd: int | None) -> DataFrame:
     """``anchor, digest, copies, crowded, data`` of each distinct candidate segment."""
-    example = F.first(F.struct("owner", "start", "length")).alias("example")
+    example = F.min(F.struct("owner", "start", "length")).alias("example")
     distinct = candidates.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example)
     distinct = distinct.select("anchor", "digest", "copies", "example.*")
     if crowd is None:
