@@ -14,6 +14,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from tablewright.runtime.scratch import materialize
 _SEED_LOG_ODDS, _TERM_LOG_ODDS, _INSULT_PRECISION = 5.0, -7.0, 0.9
 _WEAKEST_TERM = 0.25
 _MAX_CANDIDATES = 20_000
+_SHINGLE_WORDS = 5
 # A toxic text counts half for each of its words that is explained. A term has to gain this much.
 _EXPLAINED, _LEAST_GAIN = 0.5, 0.5
 # A stem also covers words that no label has seen, so it has to explain clearly more than a word.
@@ -58,8 +60,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the texts of at most ``max_rows`` documents that ``labels`` marks 0 or 1.
 
-    Null labels are ignored, and copies of a text count once. Without labels the model is as good
-    as the default.
+    Null labels are ignored. Copies of a text count once, and for the lexicon so do near copies.
+    Without labels the result is the default model.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
     insults = _learn_insults(sample)
@@ -105,13 +107,8 @@ def _with_evidence(docs: DataFrame, insults: Mapping[str, float]) -> DataFrame:
 
 def _learn_insults(sample: DataFrame) -> dict[str, float]:
     """The seed words, and the terms that best explain the toxic texts, with their strengths."""
-
-    def distinct_words(texts: pa.Array) -> pa.StructArray:
-        tokens = (set(grammar.tokenize(grammar.normalize(text))) for text in texts.to_pylist())
-        return struct_array(words=pa.array(tokens, pa.list_(pa.string())))
-
-    texts = with_computed(sample, F.col("text"), distinct_words, "words array<string>")
-    texts = materialize(texts.drop("text"), "words")
+    texts = with_computed(sample, F.col("text"), _describe, "family long, words array<string>")
+    texts = materialize(texts.groupBy("family", "label").agg(F.min("words").alias("words")), "words")
     candidates = _candidate_terms(texts)
     insults = {**ToxicityModel().insults, **{row.term: row.strength for row in candidates}}
     merits = {
@@ -126,6 +123,18 @@ def _learn_insults(sample: DataFrame) -> dict[str, float]:
     }
 
 
+def _describe(texts: pa.Array) -> pa.StructArray:
+    """Each text's distinct words, and its lowest shingle hash, which its near copies mostly share."""
+    families, words = [], []
+    for text in texts.to_pylist():
+        tokens = grammar.tokenize(grammar.normalize(text))
+        shingles = zip(*[tokens[skip:] for skip in range(min(_SHINGLE_WORDS, len(tokens)))])
+        encoded = map(str.encode, map(" ".join, shingles))
+        families.append(min(map(xxhash.xxh3_64_intdigest, encoded), default=0) >> 1)
+        words.append(sorted(set(tokens)))
+    return struct_array(family=pa.array(families), words=pa.array(words, pa.list_(pa.string())))
+
+
 def _candidate_terms(texts: DataFrame) -> list[Row]:
     """The seed words and the likeliest other terms.
 
@@ -168,7 +177,7 @@ def _candidate_terms(texts: DataFrame) -> list[Row]:
 def _cover(toxic_texts: DataFrame, merits: Mapping[str, float]) -> set[str]:
     """Choose terms greedily by how much of the toxic texts they explain that others have not.
 
-    This leaves out the harmless words of a toxic text that was copied many times with small edits.
+    This leaves out harmless words that merely happen to occur beside insults.
     """
 
     def known_terms(word: str) -> list[str]:

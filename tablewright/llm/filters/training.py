@@ -14,6 +14,7 @@ from tablewright.runtime.sizing import cores
 
 _FOLDS = 5
 _NEWTON_STEPS = 100
+_LOTS, _SPARE_ROWS = 1 << 50, 100
 _SAMPLE_TASKS = 64
 
 
@@ -29,8 +30,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     every run, and small enough to broadcast. Null IDs and labels are left out. A text with several
     labels counts once, as true if at least half of them are.
     """
-    known = labels.select("doc_id", F.col(label).cast("boolean").cast("int").alias("label")).dropna()
-    chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+    known = labels.select("doc_id", F.col(label).cast("boolean").cast("int").alias("label"))
+    known = known.dropna().withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)))
+    # Tasks keep about twice as many as are wanted between them, instead of that many each.
+    likely = known.where(F.col("lot") / _LOTS * known.count() < 2 * max_rows + _SPARE_ROWS)
+    chosen = likely.distinct().orderBy("lot", "doc_id", "label").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     tasks = min(cores(docs.sparkSession), _SAMPLE_TASKS)
     by_text = texts.select(valid_text().alias("text"), "label").repartition(tasks, "text")
