@@ -18,19 +18,24 @@ def join_as_of(rows: DataFrame, markers: DataFrame, group: str, position: str) -
     """Add to each row the other columns of the last marker before it in its ``group``, or nulls.
 
     Both sides have ``group`` and an integer ``position`` that never repeats within a group. Each
-    marker governs the span of positions up to the next one. Markers are usually few enough to
+    marker governs the span of positions up to the next one. A span holds only a digest of the
+    marker's content, and equal contents are stored once, so both are usually small enough to
     broadcast, and then the rows do not move. If not, groups are cut into blocks of positions and
     joined block by block, so that no task gets a whole group.
     """
-    payload = [name for name in markers.columns if name not in (group, position)]
+    payload = F.struct(*[name for name in markers.columns if name not in (group, position)])
     markers = checkpoint(
         markers.select(
             F.col(group).alias("_group"),
             F.col(position).alias("_start"),
-            F.struct(*payload).alias("_payload"),
+            F.md5(F.to_json(payload)).alias("_digest"),
+            payload.alias("_payload"),
         )
     )
-    if _few_enough_to_broadcast(markers):
+    payloads = markers.select("_digest", "_payload").dropDuplicates(["_digest"])
+    few_spans, few_payloads = _few_enough_to_broadcast(markers)
+    markers = markers.drop("_payload")
+    if few_spans:
         block = F.lit(0)
         spans = F.broadcast(_spans(markers.withColumn("_block", block)))
     else:
@@ -44,18 +49,24 @@ def join_as_of(rows: DataFrame, markers: DataFrame, group: str, position: str) -
         & (F.col(position) > F.col("_start"))
         & (F.isnull("_end") | (F.col(position) <= F.col("_end")))
     )
-    return rows.join(spans, governs, "left").select(*rows.columns, "_payload.*")
-
-
-def _few_enough_to_broadcast(markers: DataFrame) -> bool:
-    marker_bytes = F.octet_length(F.to_json(F.struct("*")))
-    most, size = (
-        markers.groupBy("_group")
-        .agg(F.count("*").alias("markers"), F.sum(marker_bytes).alias("bytes"))
-        .agg(F.max("markers"), F.sum("bytes"))
-        .first()
-    )
-    return (most or 0) <= _BROADCAST_MARKERS_PER_GROUP and (size or 0) <= _BROADCAST_BYTES
+    marked = rows.join(spans, governs, "left").select(*rows.columns, "_digest")
+    if few_payloads:
+        joined = marked.join(F.broadcast(payloads), "_digest", "left")
+    else:
+        joined = lookup(marked, payloads, "_digest", spread_by=[position], how="left")
+    return joined.select(*rows.columns, "_payload.*")
+
+
+def _few_enough_to_broadcast(markers: DataFrame) -> tuple[bool, bool]:
+    """Whether the spans are, and whether the distinct contents are."""
+    span_bytes = F.octet_length(F.to_json(F.struct("_group", "_start", "_digest")))
+    payload_bytes = F.octet_length(F.to_json("_payload"))
+    groups = markers.groupBy("_group").agg(F.count("*").alias("n"), F.sum(span_bytes).alias("span"))
+    contents = markers.groupBy("_digest").agg(F.max(payload_bytes).alias("payload"))
+    sizes = groups.unionByName(contents, allowMissingColumns=True)
+    most, spans, payloads = sizes.agg(F.max("n"), F.sum("span"), F.sum("payload")).fillna(0).first()
+    few_spans = most <= _BROADCAST_MARKERS_PER_GROUP and spans <= _BROADCAST_BYTES
+    return few_spans, payloads <= _BROADCAST_BYTES
 
 
 def _block_of(position: str) -> Column:

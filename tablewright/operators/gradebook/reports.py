@@ -84,5 +84,7 @@ def score_quartiles(book: DataFrame, scheme: Scheme = STANDARD, accuracy: int =
         }
 
     # One task merges all partial summaries, so their number must not grow with the input.
-    scores = parse_scores(book, scheme).coalesce(shuffle_partitions(book.sparkSession))
+    scores, tasks = parse_scores(book, scheme), shuffle_partitions(book.sparkSession)
+    if scores.rdd.getNumPartitions() > tasks:
+        scores = scores.repartition(tasks, "row_id")
     return summary_rows(scores, map(distribution, scheme.names))

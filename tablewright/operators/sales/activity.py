@@ -10,6 +10,7 @@ from tablewright.operators.joins import join_for_sum, lookup
 from tablewright.operators.sales import amounts
 from tablewright.operators.sales.warehouse import Warehouse, natural_key
 from tablewright.operators.shaping import compute_once, repeat_rows
+from tablewright.runtime.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -54,19 +55,21 @@ def max_days_without_order(tables: Warehouse) -> DataFrame:
     gaps = longest_gaps(tables["OrderDetail"], F.count("*").alias("lines"))
     customers = lookup(tables["Customer"], tables["Country"], "CountryID", spread_by=["CustomerID"])
     copies = F.when(F.col("MaxDaysWithoutOrder") > 0, 1).otherwise(F.col("lines") - 1)
-    named = gaps.join(customers, "CustomerID").withColumn("copies", copies)
+    named = gaps.join(customers, "CustomerID").select(
+        "CustomerID",
+        "FirstName",
+        "LastName",
+        "Country",
+        "OrderDate",
+        "PreviousOrderDate",
+        F.col("MaxDaysWithoutOrder").cast("double"),
+        copies.alias("copies"),
+    )
+    # Repeating and sorting each read their input twice, which must not find the gaps again.
     return (
-        repeat_rows(named, "copies", "CustomerID", "copy")
+        repeat_rows(materialize(named, "gaps"), "copies", "CustomerID", "copy")
         .orderBy(F.desc("MaxDaysWithoutOrder"), F.desc("CustomerID"), "copy")
-        .select(
-            "CustomerID",
-            "FirstName",
-            "LastName",
-            "Country",
-            "OrderDate",
-            "PreviousOrderDate",
-            F.col("MaxDaysWithoutOrder").cast("double"),
-        )
+        .drop("copies", "copy")
     )
 
 

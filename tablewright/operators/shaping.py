@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime.sizing import cores, estimated_bytes
+from tablewright.runtime.sizing import cores, estimated_bytes, shuffle_partitions
 
 _SMALLEST_FILE_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
@@ -70,15 +70,15 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str, key: str, copy_number: str) -> DataFrame:
     """Give each row as often as its ``copies`` column says, numbered in ``copy_number``.
 
-    Copies are made in chunks that are dealt out to all tasks, so one row may stand for billions.
+    A row with many copies is cut into chunks that are dealt out to all tasks, so it may stand for
+    billions. The other rows are not shuffled.
     """
-    chunk_starts = F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))
-    first = F.col("_first_copy")
-    last = F.least(first + (_COPIES_PER_CHUNK - 1), F.col(copies))
-    return (
-        rows.where(F.col(copies) > 0)
-        .withColumn("_first_copy", F.explode(chunk_starts))
-        .repartition(cores(rows.sparkSession), key, "_first_copy")
-        .withColumn(copy_number, F.explode(F.sequence(first, last)))
-        .drop("_first_copy")
+    count, first = F.col(copies), F.col("_first_copy")
+    few = rows.where(count.between(1, _COPIES_PER_CHUNK)).withColumn("_first_copy", F.lit(1))
+    chunks = (
+        rows.where(count > _COPIES_PER_CHUNK)
+        .withColumn("_first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(shuffle_partitions(rows.sparkSession), key, "_first_copy")
     )
+    numbers = F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), count))
+    return few.unionByName(chunks).withColumn(copy_number, F.explode(numbers)).drop("_first_copy")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
+from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.shaping import compute_once
+from tablewright.runtime.scratch import with_known_size
 
 # A well-formed exam is a name without white space, then white space and a year in parentheses.
 _NAME = r"\s*+([^\s,]++)"
@@ -93,15 +95,14 @@ def id_conflicts(records: DataFrame) -> DataFrame:
     One distinct record means a plain repeat. Several names suggest that two people share the ID.
     """
     contents = F.struct("full_name", "degree", "exams", "scores")
-    return (
-        records.groupBy(F.col("student_id").alias("StudentID"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct(contents).alias("distinct_records"),
-            F.count_distinct("full_name").alias("distinct_names"),
-            F.count_distinct("degree").alias("distinct_degrees"),
-        )
-        .where(F.col("record_count") > 1)
+    repeated = records.groupBy("student_id").count().where("count > 1").select("student_id")
+    repeated = with_known_size(repeated, "repeated")
+    affected = lookup(records, repeated, "student_id", spread_by=["exams", "scores"], how="left_semi")
+    return affected.groupBy(F.col("student_id").alias("StudentID")).agg(
+        F.count("*").alias("record_count"),
+        F.count_distinct(contents).alias("distinct_records"),
+        F.count_distinct("full_name").alias("distinct_names"),
+        F.count_distinct("degree").alias("distinct_degrees"),
     )
 
 
