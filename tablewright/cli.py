@@ -64,9 +64,11 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-sales": sales_load.load_warehouse,
     "load-dimension": sales_load.load_dimension,
     "quarantine-sales": sales_load.quarantine_export,
+    "price-history": sales_load.store_price_history,
     "report-sales": sales_reports.report_sales,
     "load-and-report-sales": sales_reports.load_and_report,
     "audit-sales": sales_upkeep.audit_constraints,
+    "repair-sales": sales_upkeep.repair_warehouse,
     "merge-sales": sales_upkeep.merge_export,
     "upsert-customers": sales_upkeep.upsert_customers,
     "upsert-products": sales_upkeep.upsert_products,
@@ -76,6 +78,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "prepare-class": gradebook.prepare_class,
     "list-flags": gradebook.flag_report,
     "grade": gradebook.grade_gradebook,
+    "import-vcf": variants.import_variants,
     "audit-vcf": variants.audit_lines,
     "vcf-to-json": variants.convert_to_json,
     "vcf-to-table": variants.store_wide_table,
@@ -101,7 +104,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "dimension": {"help": "a sales table other than the order lines", "choices": DIMENSIONS},
     "name": {"help": "the exact name of the rows to delete"},
     "customer": {"help": "the full name that the single-customer reports are about"},
-    "copy_stored": {"help": "also copy the stored rows that do not change", "action": "store_true"},
+    "copy_stored": {"help": "copy unchanged rows instead of linking them", "action": "store_true"},
     "class_list": {"help": "a table with row_id and full_name"},
     "raw_points": {"help": "a table with row_id and the points of each assessment"},
     "scheme": {"help": "a JSON file with the course's grading scheme", "type": _scheme_file},
@@ -112,7 +115,7 @@ _PARAMETERS: dict[str, dict[str, Any]] = {
     "records": {"help": "the JSON variant records"},
     "scores": {"help": "the saved JSON predictor scores"},
     "table": {"help": "the wide variant table"},
-    "gzipped": {"help": "the files are gzip, whatever their names", "action": "store_true"},
+    "keys": {"help": "the INFO keys that get a column, if not all", "nargs": "+"},
     "arrays": {"help": "each file is one JSON array, not JSON Lines", "action": "store_true"},
     "weights": {"help": "a JSON file with each predictor's code weights", "type": _weights_file},
     "interval": {"help": 'keep running, and look for new input this often, such as "1 minute"'},

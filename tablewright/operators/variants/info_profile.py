@@ -13,7 +13,8 @@ from tablewright.functions.kinds import kind_name, kind_of
 from tablewright.functions.pairs import has_repeats
 from tablewright.functions.text import before_first
 from tablewright.operators.shaping import compute_once
-from tablewright.operators.variants import info
+from tablewright.operators.variants import info, vcf
+from tablewright.runtime.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -24,19 +25,38 @@ def info_values(variants: DataFrame) -> DataFrame:
     return info.entries(variants).distinct()
 
 
-def info_types(variants: DataFrame) -> DataFrame:
+def info_types(variants: DataFrame, *by: str) -> DataFrame:
     """Each key's ``inferred_type``, the widest kind of its entries, and its ``entry_count``.
 
-    On a stream this is a running aggregate in which a type can only widen.
+    The columns ``by`` keep groups of lines apart. On a stream this is a running aggregate in which
+    a type can only widen.
     """
     widest = kind_name(F.max(kind_of(F.col("info_value"))))
     return (
-        info.entries(variants)
-        .groupBy("info_key")
+        info.entries(variants, *by)
+        .groupBy("info_key", *by)
         .agg(widest.alias("inferred_type"), F.count("*").alias("entry_count"))
     )
 
 
+def types_and_other_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass: ``info_types`` of the variant lines, and the headers and rejected lines.
+
+    Each of those few other lines rides through the aggregate as a group of its own, with a single
+    empty entry. The variant lines form one group, whose columns are constants.
+    """
+    is_variant = F.isnull("reason")
+    constants = {"line_id": 0, "file_name": "", "line_text": "", "reason": ""}
+    groups = [F.when(is_variant, constants[name]).otherwise(F.col(name)) for name in constants]
+    entries = F.when(is_variant, F.col("INFO")).otherwise("=")
+    checked = vcf.check_lines(lines, keep_all=True)
+    wanted = checked.where(~F.col("reason").eqNullSafe(vcf.NO_DATA) | vcf.is_header())
+    rows = wanted.select(*groups, entries).toDF(*constants, "INFO")
+    found = materialize(info_types(rows, *constants), "profile")
+    is_type = F.col("reason") == ""
+    return found.where(is_type).drop(*constants), found.where(~is_type).select(*constants)
+
+
 def type_drift(variants: DataFrame) -> DataFrame:
     """The keys that would get different types if each file were converted on its own.
 

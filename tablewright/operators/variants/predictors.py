@@ -48,6 +48,16 @@ def judge_lines(lines: DataFrame, weights: Weights = WEIGHTS, **info_keys: str)
     return _judge(info.with_final_values(vcf.check_lines(lines), wanted), weights)
 
 
+def line_verdicts(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
+    """One row for every line, with just what scores and quarantine need: a small part of its size."""
+    checked = vcf.check_lines(lines, keep_all=True)
+    judged = _judge(info.with_final_values(checked, {key: key for key in weights}), weights)
+    rejected_text = F.when(F.col("reason") != vcf.NO_DATA, F.col("line_text")).alias("line_text")
+    return judged.select(
+        "line_id", "file_name", *vcf.SITE, *code_columns(weights).values(), *VERDICT, rejected_text
+    )
+
+
 def judge_records(records: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     """``judge_lines`` for stored records, whose INFO is a map of texts.
 
@@ -61,14 +71,6 @@ def judge_records(records: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     return _judge(records.withColumns({**codes, "reason": F.lit(None).cast("string")}), weights)
 
 
-def verdicts(judged_lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
-    """Judged lines cut down to what scores and quarantine need, a small part of their size."""
-    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    return judged_lines.select(
-        "line_id", "file_name", *vcf.SITE, *code_columns(weights).values(), *VERDICT, rejected_text
-    )
-
-
 def scored(judged: DataFrame) -> DataFrame:
     """The judged rows that are scored. A sum of 0 is kept."""
     return judged.where(F.isnull("reason") & (F.col("predictor_count") > 0))

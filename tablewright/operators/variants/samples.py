@@ -39,10 +39,15 @@ def nest_samples(variants: DataFrame) -> DataFrame:
     )
 
 
-def sample_names() -> Column:
-    """The sorted keys that ``SAMPLE`` would have, without the cost of parsing the values."""
-    paired = F.slice(_header_samples(), 1, F.size("sample_fields"))
-    return F.sort_array(F.array_distinct(paired))
+def sample_text(nested: Column | str = "SAMPLE") -> Column:
+    """Nested samples as tab-separated ``name:KEY=value`` texts, with names and keys in order."""
+
+    def spelled(name: Column, values: Column) -> Column:
+        pairs = F.sort_array(F.map_entries(values))
+        pieces = F.transform(pairs, lambda pair: F.concat(pair.key, F.lit("="), pair.value))
+        return F.concat_ws(":", name, pieces)
+
+    return F.array_join(F.sort_array(F.map_entries(F.transform_values(nested, spelled))).value, "\t")
 
 
 def sample_calls(variants: DataFrame, *keep: str) -> DataFrame:

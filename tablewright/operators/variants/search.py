@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.variants import vcf
@@ -23,6 +23,11 @@ KEPT_INFO_KEYS = tuple(
 )
 
 
+def site_bucket(chrom: Column, pos: Column, buckets: int) -> Column:
+    """In which of so many buckets the variants at a position lie."""
+    return F.pmod(F.hash(chrom, pos.try_cast("long")), F.lit(buckets))
+
+
 def at_site(variants: DataFrame, chrom: str, ref: str, alt: str, pos: int) -> DataFrame:
     """The variants at one site. The filter is plain enough to reach a Parquet or JSON scan."""
     return variants.where(

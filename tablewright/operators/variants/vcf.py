@@ -15,19 +15,23 @@ from tablewright.operators.shaping import compute_once
 
 FIXED_FIELDS = ("CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO")
 SITE = ("CHROM", "POS", "REF", "ALT")
+NO_DATA = "no_data"
 
 _NAMED_FIELDS = (*FIXED_FIELDS, "FORMAT")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, keep_all: bool = False) -> DataFrame:
     """The data lines with their fields as text, and the ``reason`` why one is not a variant.
 
-    Blank lines and those that start with ``#`` hold no data. ``sample_fields`` is an array of the
-    fields after FORMAT. This is a per-line projection, so ``lines`` may be a stream.
+    Blank lines and those that start with ``#`` hold no data; ``keep_all`` keeps them with the reason
+    ``NO_DATA``. ``sample_fields`` is an array of the fields after FORMAT. This is a per-line
+    projection, so ``lines`` may be a stream.
     """
     line = F.col("line_text")
-    data = lines.where(~line.startswith("#") & ~text.is_blank(line))
+    holds_data = ~line.startswith("#") & ~text.is_blank(line)
+    data = lines if keep_all else lines.where(holds_data)
     reason = F.coalesce(
+        F.when(F.lit(keep_all) & ~holds_data, NO_DATA),
         F.when(F.size("fields") < len(FIXED_FIELDS), "few_fields"),
         F.when(~text.matches(F.get("fields", FIXED_FIELDS.index("POS")), r"\d{1,18}"), "bad_pos"),
     )
@@ -45,8 +49,14 @@ def variant_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that have a ``reason``, in the shape of a quarantine."""
-    return checked.dropna(subset="reason").select("line_id", "file_name", "reason", "line_text")
+    """The checked data lines that have a ``reason``, in the shape of a quarantine."""
+    rejected = checked.where(F.col("reason") != NO_DATA)
+    return rejected.select("line_id", "file_name", "reason", "line_text")
+
+
+def is_header() -> Column:
+    """Whether a line is one that names samples."""
+    return F.col("line_text").startswith("#CHROM")
 
 
 def with_numbers(variants: DataFrame) -> DataFrame:
@@ -67,9 +77,8 @@ def with_header(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
     It is null without such a line. Merged files have several headers with different samples.
     """
-    line = F.col("line_text")
-    headers = lines.where(line.startswith("#CHROM")).select(
-        "file_name", "line_id", _after_format(_fields(line)).alias("header_samples")
+    headers = lines.where(is_header()).select(
+        "file_name", "line_id", _after_format(_fields(F.col("line_text"))).alias("header_samples")
     )
     return join_as_of(rows, headers, group="file_name", position="line_id")
 

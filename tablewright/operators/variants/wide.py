@@ -3,47 +3,35 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.shaping import compute_once
 from tablewright.operators.variants import info, vcf
-from tablewright.operators.variants.typed import CASTS
+from tablewright.operators.variants.typed import CASTS, type_variants
 
-_MAX_INFO_COLUMNS = 500
 
+def wide_table(
+    variants: DataFrame, types: DataFrame, keys: Collection[str] | None = None
+) -> DataFrame:
+    """Replace INFO by one typed column for each key that ``info_types`` lists, in order of key.
 
-class InfoColumn(NamedTuple):
-    """The column that holds one INFO key."""
-
-    name: str
-    key: str
-    inferred_type: str
-
-
-def info_columns(types: DataFrame) -> list[InfoColumn]:
-    """Columns for the most frequent of the keys that ``info_types`` lists, in order of key."""
-    frequent = types.orderBy(F.desc("entry_count"), "info_key").take(_MAX_INFO_COLUMNS)
-    chosen = dict(sorted((row.info_key, row.inferred_type) for row in frequent))
-    return [InfoColumn(name, key, chosen[key]) for name, key in zip(_column_names(chosen), chosen)]
-
-
-def wide_table(variants: DataFrame, columns: Sequence[InfoColumn]) -> DataFrame:
-    """Replace INFO by the typed ``columns``. Each holds its key in its ``info_key`` metadata.
-
-    Keys without a column of their own stay as text in the map ``other_info``, so none is lost.
+    Each column holds its key in its ``info_key`` metadata. With ``keys``, only those get a column,
+    and all others stay, typed as well, in the map ``other_info``.
     """
-    parsed = compute_once(variants, INFO=info.final_map())
-    typed = [
-        CASTS[inferred_type](F.col("INFO")[key]).alias(name, metadata={"info_key": key})
-        for name, key, inferred_type in columns
+    wanted = types if keys is None else types.where(F.col("info_key").isin(list(keys)))
+    chosen = dict(sorted(wanted.select("info_key", "inferred_type").collect()))
+    columns = [
+        CASTS[chosen[key]](F.col("_values")[key]).alias(name, metadata={"info_key": key})
+        for name, key in zip(_column_names(chosen), chosen)
     ]
-    keys = [column.key for column in columns]
-    others = F.map_filter("INFO", lambda key, _value: ~key.isin(keys)).alias("other_info")
-    return vcf.with_numbers(parsed).select("*", *typed, others).drop("INFO")
+    parsed = compute_once(variants, _values=info.final_map())
+    if keys is None:
+        return vcf.with_numbers(parsed).select("*", *columns).drop("INFO", "_values")
+    others = F.map_filter("INFO", lambda key, _value: ~key.isin(list(chosen))).alias("other_info")
+    return type_variants(parsed, types).select("*", *columns, others).drop("INFO", "_values")
 
 
 def _column_names(keys: Iterable[str]) -> list[str]:

@@ -7,7 +7,7 @@ take the exports or VCF files themselves if ``text_files`` is set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tablewright.operators.gradebook.scheme import STANDARD, Scheme
 from tablewright.operators.variants.predictors import WEIGHTS, Weights
@@ -33,16 +33,14 @@ def track_region_sales(
     spark: SparkSession, warehouse: str, output: str, interval: str | None = None
 ) -> StreamJob:
     """Keep quarterly sales by region current as a warehouse's order lines grow."""
-    tables = WarehouseFolder(spark, warehouse)
-    return sales.track_region_sales(_order_lines(spark, tables), tables, output, interval)
+    return sales.track_region_sales(WarehouseFolder(spark, warehouse), output, interval)
 
 
 def track_order_gaps(
     spark: SparkSession, warehouse: str, output: str, interval: str | None = None
 ) -> StreamJob:
     """Keep each customer's longest gap current as a warehouse's order lines grow."""
-    order_lines = _order_lines(spark, WarehouseFolder(spark, warehouse))
-    return sales.track_order_gaps(order_lines, output, interval)
+    return sales.track_order_gaps(WarehouseFolder(spark, warehouse), output, interval)
 
 
 def publish_harmful(
@@ -79,9 +77,3 @@ def track_latest_grades(
     """Keep each student's current grade as a gradebook table grows."""
     rows = stream_files(spark, source, gradebook_schema(scheme))
     return gradebook.track_latest_grades(rows, output, interval, scheme)
-
-
-def _order_lines(spark: SparkSession, tables: WarehouseFolder) -> DataFrame:
-    schema = tables.layout.specs["OrderDetail"].schema
-    rows = stream_files(spark, tables.location("OrderDetail"), schema)
-    return tables.layout.from_disk("OrderDetail", rows)

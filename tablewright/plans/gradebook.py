@@ -10,10 +10,25 @@ from tablewright.sources.gradebook import raw_points_schema, read_gradebook
 from tablewright.sources.output import OutputFolder
 from tablewright.sources.tables import CLASS_ROSTER, read_table
 
+GRADES = "grades"
+PADDED_RECORDS = "padded_records"
+REJECTED_RECORDS = "quarantine/records"
 
-def flag_report(spark: SparkSession, source: str, scheme: Scheme = STANDARD) -> DataFrame:
-    """The rows with flagged work in the gradebook at ``source``: CSV files or a table."""
-    return cells.count_flags(read_gradebook(spark, source, scheme), scheme)
+
+def flag_report(
+    spark: SparkSession, source: str, scheme: Scheme = STANDARD, output: str | None = None
+) -> DataFrame:
+    """The rows with flagged work in the gradebook at ``source``: CSV files or a table.
+
+    CSV records with too many cells go to ``quarantine/records`` below ``output``. Without an output
+    folder they fail the job, so that no flag is lost unseen.
+    """
+    book = read_gradebook(spark, source, scheme)
+    if output is not None:
+        OutputFolder(spark, output, inputs=[source]).write_table(REJECTED_RECORDS, book.rejects)
+    elif rejected := book.rejects.first():
+        raise ValueError(f"row {rejected.row_id} has too many cells; name an output to quarantine it")
+    return cells.count_flags(book.rows, scheme)
 
 
 def grade_gradebook(
@@ -21,17 +36,20 @@ def grade_gradebook(
 ) -> DataFrame:
     """Grade the gradebook at ``source``, and return the grades with the class summary.
 
-    The graded rows are written to ``grades``. Cells that are neither number, flag nor blank are
-    graded as missing, and listed in ``invalid_cells`` for someone to look at.
+    The graded rows are written to ``grades``. Cells that are neither number, flag nor blank, and
+    those left off the end of a CSV record, are graded as missing, and listed in ``invalid_cells``
+    and ``padded_records`` for someone to look at. Overlong records go to ``quarantine/records``.
     """
     book = read_gradebook(spark, source, scheme)
     written = OutputFolder(spark, output, inputs=[source]).write_tables(
         {
-            "grades": grading.grade(book, scheme),
-            "invalid_cells": cells.invalid_cells(book, scheme),
+            GRADES: grading.grade(book.rows, scheme),
+            "invalid_cells": cells.invalid_cells(book.rows, scheme),
+            PADDED_RECORDS: book.padded,
+            REJECTED_RECORDS: book.rejects,
         }
     )
-    return reports.grade_report(written["grades"], scheme)
+    return reports.grade_report(written[GRADES], scheme)
 
 
 def prepare_class(
@@ -45,6 +63,6 @@ def prepare_class(
         {
             "percents": points.scale_scores(points.build_roster(names), clipped, scheme),
             "score_stats": points.compare_score_stats(clipped, scheme),
-            "grades": points.grade_raw_points(names, raw, scheme),
+            GRADES: points.grade_raw_points(names, raw, scheme),
         }
     )

@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.constraints import require_constraints
-from tablewright.operators.sales import export, normalize
+from tablewright.operators.sales import export, normalize, prices
 from tablewright.operators.sales.warehouse import DIMENSIONS, SPECS, TABLES
 from tablewright.sources.lines import read_lines, scan_lines, stage_lines
 from tablewright.sources.output import OutputFolder
 
 REJECTED_LINES = "quarantine/lines"
+PRICE_HISTORY = "price_history"
 
 
 def load_warehouse(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
@@ -47,6 +48,19 @@ def load_dimension(spark: SparkSession, source: str, output: str, dimension: str
     return folder.write_table(dimension, normalize.build_dimension(good, dimension))
 
 
+def store_price_history(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write each product's dated price periods to ``price_history``, and return them.
+
+    Rejected lines go to ``quarantine/lines``.
+    """
+    checked = stage_export(spark, source, ["ProductUnitPrice", *export.ITEM_LISTS])
+    results = {
+        PRICE_HISTORY: prices.price_history(export.good_lines(checked)),
+        REJECTED_LINES: export.rejected_lines(checked),
+    }
+    return OutputFolder(spark, output, inputs=[source]).write_tables(results)[PRICE_HISTORY]
+
+
 def quarantine_export(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the lines that a load would reject to ``quarantine/lines``, and return them."""
     rejected = export.rejected_lines(export.check_lines(read_lines(spark, source)))

@@ -1,7 +1,10 @@
-"""Jobs on stored sales tables: merging exports in, deleting rows and auditing the rules.
+"""Jobs on stored sales tables: merging exports in, deleting rows, auditing and repairing.
 
 None of them changes the stored tables. New versions go to the output folder in the layout of the
 input, so a job that is run again starts from the same state and applies nothing twice.
+
+The output of a merge is a whole warehouse, ready for reports or the next merge. It links to the
+stored rows that did not change, so its input has to stay. With ``copy_stored`` it stands alone.
 """
 
 from __future__ import annotations
@@ -11,11 +14,14 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators import constraints
+from tablewright.operators import constraints, repair
 from tablewright.operators.sales import export, merge
-from tablewright.operators.sales.warehouse import DIMENSIONS, TABLES, Warehouse, natural_key
+from tablewright.operators.sales.warehouse import TABLES, Warehouse, natural_key
+from tablewright.operators.shaping import union_all
 from tablewright.plans.sales_load import REJECTED_LINES, stage_export
+from tablewright.runtime import filesystem
 from tablewright.runtime.concurrency import run_for_each
 from tablewright.sources.output import OutputFolder
 from tablewright.sources.warehouse import Layout, WarehouseFolder
@@ -51,7 +57,7 @@ def upsert_customers(spark: SparkSession, source: str, warehouse: str, output: s
 
     Rejected lines and lines whose country is not stored are quarantined.
     """
-    return _MergeJob(spark, source, warehouse, output, ["Customer"]).upsert("Customer")
+    return _merge(spark, source, warehouse, output, ["Customer"])["Customer"]
 
 
 def upsert_products(spark: SparkSession, source: str, warehouse: str, output: str) -> DataFrame:
@@ -59,7 +65,7 @@ def upsert_products(spark: SparkSession, source: str, warehouse: str, output: st
 
     Rejected lines and items whose category is not stored are quarantined.
     """
-    return _MergeJob(spark, source, warehouse, output, ["Product"]).upsert("Product")
+    return _merge(spark, source, warehouse, output, ["Product"])["Product"]
 
 
 def append_orders(
@@ -67,12 +73,12 @@ def append_orders(
 ) -> AppendedOrders:
     """Turn the export's items into order lines that follow the stored ones.
 
-    The new lines are written under ``appended/``. The whole order table is returned as a union,
-    which spares rewriting the largest table; ``copy_stored`` writes it out as well. Rejected lines
-    and items whose customer or product is not stored are quarantined and take no number.
+    The new lines are written under ``appended/``, and the output's order table has the stored and
+    the new ones. Rejected lines and items whose customer or product is not stored are quarantined
+    and take no number.
     """
-    job = _MergeJob(spark, source, warehouse, output, ["OrderDetail"])
-    return job.append_orders(job.stored, copy_stored)
+    written = _merge(spark, source, warehouse, output, ["OrderDetail"], copy_stored)
+    return AppendedOrders(written["OrderDetail"], WarehouseFolder(spark, output)["OrderDetail"])
 
 
 def merge_export(
@@ -81,17 +87,11 @@ def merge_export(
     """Upsert an export's customers and products, and then append its orders.
 
     Unlike the three jobs run one by one, this reads the export once and keeps the orders of new
-    customers and products. With ``copy_stored`` the output holds all six tables, and can be the
-    ``warehouse`` of the next merge.
+    customers and products.
     """
-    job = _MergeJob(spark, source, warehouse, output, list(merge.FIELDS_READ))
-    with job.folder.as_one_result(map(job.stored.layout.file_name, _UPSERTS)):
-        merged = run_for_each(spark, job.upsert, _UPSERTS)
-        appended, orders = job.append_orders(ChainMap(merged, job.stored), copy_stored)
-        if copy_stored:
-            unchanged = {name: job.stored[name] for name in DIMENSIONS if name not in merged}
-            _write_tables(job.folder, job.stored.layout, unchanged)
-    return MergedExport(merged["Customer"], merged["Product"], appended, orders)
+    written = _merge(spark, source, warehouse, output, list(merge.FIELDS_READ), copy_stored)
+    orders = WarehouseFolder(spark, output)["OrderDetail"]
+    return MergedExport(written["Customer"], written["Product"], written["OrderDetail"], orders)
 
 
 def delete_by_name(
@@ -109,44 +109,81 @@ def delete_by_name(
         return _write_tables(folder, stored.layout, survivors)
 
 
+def repair_warehouse(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+    """Write the six tables without orphans and doubled dimension rows, and say what became of each.
+
+    Orphans go to ``quarantine/<table>`` with their ``broken_reference``. The result has a row for
+    every stored one, with its references as written in ``parent_key`` and ``product_key``. A rule
+    that is still broken raises ``ConstraintViolation``.
+    """
+    stored = WarehouseFolder(spark, warehouse)
+    folder, layout = OutputFolder(spark, output, inputs=stored.locations()), stored.layout
+    planned = repair.plan_repairs(stored, TABLES)
+    repaired, orphans, outcomes = {}, {}, []
+    is_orphan = F.col("action") == repair.QUARANTINED
+    for spec in TABLES:
+        rows, name = planned[spec.name], layout.specs[spec.name].name
+        repaired[spec.name] = rows.where(F.col("survivor_key") == rows[spec.key])[[*spec.columns]]
+        set_aside = rows.where(is_orphan).select(*spec.columns, "broken_reference")
+        orphans[f"quarantine/{name}"] = layout.to_disk(spec.name, set_aside)
+        references = [F.when(~is_orphan, F.col(column)) for column in spec.foreign_keys]
+        references += [F.lit(None).cast("long")] * (2 - len(references))
+        outcomes.append(rows.select(F.lit(name), spec.key, "action", "survivor_key", *references))
+
+    with folder.as_one_result(map(layout.file_name, stored)):
+        folder.write_tables(orphans)
+        constraints.require_constraints(_write_tables(folder, layout, repaired), TABLES)
+    names = "table_name", "row_key", "action", "survivor_key", "parent_key", "product_key"
+    return union_all(rows.toDF(*names) for rows in outcomes)
+
+
 def audit_constraints(spark: SparkSession, warehouse: str) -> DataFrame:
     """Count the violations of every rule, with tables and columns named as they are on disk."""
     return constraints.check_constraints(*WarehouseFolder(spark, warehouse).as_on_disk())
 
 
-class _MergeJob:
-    """An export that has been checked, and its rejected lines quarantined, for the given tables."""
-
-    def __init__(
-        self, spark: SparkSession, source: str, warehouse: str, output: str, tables: Sequence[str]
-    ) -> None:
-        self.stored = WarehouseFolder(spark, warehouse)
-        self.folder = OutputFolder(spark, output, inputs=[source, *self.stored.locations()])
-        fields = {field for table in tables for field in merge.FIELDS_READ[table]}
-        checked = stage_export(spark, source, fields)
-        self.folder.write_table(REJECTED_LINES, export.rejected_lines(checked))
-        self._good = export.good_lines(checked)
-
-    def upsert(self, dimension: str) -> DataFrame:
-        """Write the stored dimension with the export merged in."""
-        return self._write(dimension, _UPSERTS[dimension](self._good, self.stored))
-
-    def append_orders(self, tables: Warehouse, copy_stored: bool) -> AppendedOrders:
-        """Write the items whose names resolve in ``tables`` as new order lines."""
-        new_lines = merge.new_order_lines(self._good, tables)
-        appended = self._write("OrderDetail", new_lines, prefix="appended/")
-        orders = {"OrderDetail": tables["OrderDetail"].unionByName(appended)}
+def _merge(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    output: str,
+    tables: Sequence[str],
+    copy_stored: bool = False,
+) -> dict[str, DataFrame]:
+    """Merge an export into some tables. Give each merged dimension, and the new order lines."""
+    stored = WarehouseFolder(spark, warehouse)
+    layout = stored.layout
+    if filesystem.qualify(spark, output) == filesystem.qualify(spark, warehouse):
+        raise ValueError(f"output {output} overlaps input {warehouse}")
+    folder = OutputFolder(spark, output, inputs=[source, *stored.locations()])
+    fields = {field for table in tables for field in merge.FIELDS_READ[table]}
+    checked = stage_export(spark, source, fields)
+    good = export.good_lines(checked)
+
+    dimensions = [table for table in tables if table in _UPSERTS]
+    replaced = {table: layout.file_name(table) for table in (stored if copy_stored else dimensions)}
+    appended = {table: f"appended/{layout.file_name(table)}" for table in {*tables} - {*dimensions}}
+    paths = replaced | appended
+
+    def write(table: str, merged: merge.Merged) -> DataFrame:
+        rows = layout.to_disk(table, merged.rows)
+        results = folder.write_tables({paths[table]: rows, UNRESOLVED[table]: merged.unresolved})
+        return layout.from_disk(table, results[paths[table]])
+
+    def upsert(table: str) -> DataFrame:
+        return write(table, _UPSERTS[table](good, stored))
+
+    manifest = stored.manifest_for(replaced, added={} if copy_stored else appended)
+    with folder.as_one_result([*replaced.values(), *appended.values()], **manifest):
+        folder.write_table(REJECTED_LINES, export.rejected_lines(checked))
+        written = run_for_each(spark, upsert, dimensions)
+        current = ChainMap({**written}, stored)
+        if appended:
+            written["OrderDetail"] = write("OrderDetail", merge.new_order_lines(good, current))
+            current["OrderDetail"] = stored["OrderDetail"].unionByName(written["OrderDetail"])
         if copy_stored:
-            orders = _write_tables(self.folder, self.stored.layout, orders)
-        return AppendedOrders(appended, orders["OrderDetail"])
-
-    def _write(self, table: str, merged: merge.Merged, prefix: str = "") -> DataFrame:
-        layout = self.stored.layout
-        name = prefix + layout.file_name(table)
-        written = self.folder.write_tables(
-            {name: layout.to_disk(table, merged.rows), UNRESOLVED[table]: merged.unresolved}
-        )
-        return layout.from_disk(table, written[name])
+            _write_tables(folder, layout, {name: current[name] for name in {*stored} - {*dimensions}})
+    return written
 
 
 def _write_tables(folder: OutputFolder, layout: Layout, tables: Warehouse) -> dict[str, DataFrame]:

@@ -1,13 +1,16 @@
 """Convert, store, search and score variant call files.
 
-``source`` is a file, folder or glob of plain or gzip VCF files, or a line table of them; set
-``gzipped`` if files are gzip without their names saying so. Data lines that are not variants go to
-``quarantine/lines`` with their reason.
+``source`` is a file, folder or glob of plain or gzip VCF files under any name, or a line table of
+them. Data lines that are not variants go to ``quarantine/lines`` with their reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.variants import (
     info_profile,
@@ -23,9 +26,10 @@ from tablewright.runtime import filesystem
 from tablewright.runtime.concurrency import run_together
 from tablewright.runtime.scratch import materialize
 from tablewright.sources import variants as stored
-from tablewright.sources.lines import read_lines, scan_lines
+from tablewright.sources.lines import read_lines, stage_lines
 from tablewright.sources.output import OutputFolder
 
+CALLS = "calls"
 RECORDS = "records"
 INFO_TYPES = "info_types"
 WIDE_TABLE = "variants"
@@ -35,35 +39,45 @@ REJECTED_LINES = "quarantine/lines"
 REJECTED_RECORDS = "quarantine/records"
 
 
-def import_variants(
-    spark: SparkSession, source: str, output: str, gzipped: bool = False
-) -> DataFrame:
-    """Quarantine the malformed lines, and return the variant lines under their headers."""
+def import_variants(spark: SparkSession, source: str, output: str) -> stored.VariantCalls:
+    """Write the nested records to the Parquet table ``calls``, and quarantine the other data lines.
+
+    Both are returned as read back.
+    """
     folder = OutputFolder(spark, output, inputs=[source])
-    return _import(read_lines(spark, source, gzipped), folder)
+    records, rejects = stored.read_vcf(spark, source)
+    written = folder.write_tables({CALLS: records, REJECTED_LINES: rejects})
+    return stored.VariantCalls(written[CALLS], written[REJECTED_LINES])
 
 
-def audit_lines(spark: SparkSession, source: str, output: str, gzipped: bool = False) -> DataFrame:
+def audit_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Quarantine the malformed lines, and list them along with those that lose data."""
     folder = OutputFolder(spark, output, inputs=[source])
-    lines = read_lines(spark, source, gzipped)
+    lines = read_lines(spark, source)
     issues, _ = run_together(
-        spark, lambda: vcf.audit_lines(lines), lambda: _quarantine(lines, folder)
+        spark,
+        lambda: vcf.audit_lines(lines),
+        lambda: folder.write_table(REJECTED_LINES, vcf.rejected_lines(vcf.check_lines(lines))),
     )
     return issues
 
 
-def convert_to_json(
-    spark: SparkSession, source: str, output: str, gzipped: bool = False
-) -> DataFrame:
+def convert_to_json(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write one typed JSON record per variant line to ``records``, and return them as read back.
 
-    INFO types are inferred from the whole input first, and written to ``info_types``.
+    INFO types are inferred from the whole input first, and written to ``info_types``. Records lie
+    in buckets by position, so that a lookup opens just one. Several tasks share a crowded bucket.
     """
     folder = OutputFolder(spark, output, inputs=[source])
-    variants, types = _import_with_types(read_lines(spark, source, gzipped), folder)
-    records = typed.type_variants(samples.nest_samples(variants), types)
-    return folder.write_json(RECORDS, records.select(*stored.RECORD_FIELDS), keep_nulls=True)
+    variants, types = _import_with_types(read_lines(spark, source), folder)
+    buckets = stored.bucket_count(spark, source)
+    bucket = search.site_bucket(F.col("CHROM"), F.col("POS"), buckets)
+    by_bucket = variants.withColumn(stored.BUCKET, bucket).hint("rebalance", stored.BUCKET)
+    records = typed.type_variants(samples.nest_samples(by_bucket), types)
+    records = records.select(*stored.RECORD_FIELDS, stored.BUCKET)
+    written = folder.write_json(RECORDS, records, keep_nulls=True, folders_by=[stored.BUCKET])
+    stored.mark_buckets(spark, filesystem.join(output, RECORDS), buckets)
+    return written
 
 
 def read_info_values(spark: SparkSession, converted: str) -> DataFrame:
@@ -74,17 +88,18 @@ def read_info_values(spark: SparkSession, converted: str) -> DataFrame:
 
 
 def store_wide_table(
-    spark: SparkSession, source: str, output: str, gzipped: bool = False
+    spark: SparkSession, source: str, output: str, keys: Collection[str] | None = None
 ) -> DataFrame:
     """Write the Parquet table ``variants`` with one typed column per INFO key, and return it.
 
     Rows are stored in ranges of CHROM and POS, so a lookup by site skips nearly all blocks by their
-    statistics, while a large chromosome is still spread over many files.
+    statistics, while a large chromosome is still spread over many files. With ``keys``, only those
+    get a column, and the others stay typed in the map ``other_info``.
     """
     folder = OutputFolder(spark, output, inputs=[source])
-    variants, types = _import_with_types(read_lines(spark, source, gzipped), folder)
+    variants, types = _import_with_types(read_lines(spark, source), folder)
     by_site = samples.nest_samples(vcf.sort_by_site(variants))
-    return folder.write_table(WIDE_TABLE, wide.wide_table(by_site, wide.info_columns(types)))
+    return folder.write_table(WIDE_TABLE, wide.wide_table(by_site, types, keys))
 
 
 def find_variant(
@@ -98,9 +113,10 @@ def find_variant(
 ) -> DataFrame:
     """The typed JSON records at one site: fixed fields, the chosen INFO keys and all samples.
 
-    Set ``arrays`` if each file at ``records`` holds one JSON array instead of JSON Lines.
+    Of the records that ``convert_to_json`` wrote, one bucket is read, and of any others all. Set
+    ``arrays`` if each file at ``records`` holds one JSON array instead of JSON Lines.
     """
-    typed_records = stored.read_typed_records(spark, records, arrays)
+    typed_records = stored.read_records_near(spark, records, chrom, pos, arrays)
     return search.find_variant(typed_records, chrom, ref, alt, pos)
 
 
@@ -129,7 +145,7 @@ def score_records(
 
 
 def score_files(
-    spark: SparkSession, source: str, output: str, gzipped: bool = False, weights: Weights = WEIGHTS
+    spark: SparkSession, source: str, output: str, weights: Weights = WEIGHTS
 ) -> DataFrame:
     """Score VCF files directly, write the scored lines to ``scores``, and return those.
 
@@ -137,8 +153,7 @@ def score_files(
     Lines with an unknown predictor code are quarantined along with the malformed ones.
     """
     folder = OutputFolder(spark, output, inputs=[source])
-    judged = predictors.judge_lines(scan_lines(spark, source, gzipped), weights)
-    verdicts = materialize(predictors.verdicts(judged, weights), "verdicts")
+    verdicts = stage_lines(spark, source, partial(predictors.line_verdicts, weights=weights))
     scores = predictors.scored(verdicts).select(*vcf.SITE, *code_columns(weights).values(), SUM)
     return _write_scores(folder, scores, REJECTED_LINES, vcf.rejected_lines(verdicts))
 
@@ -154,28 +169,18 @@ def keep_harmful(
     return OutputFolder(spark, output, inputs=[scores]).write_json(HARMFUL, kept)
 
 
-def _quarantine(lines: DataFrame, folder: OutputFolder) -> DataFrame:
-    return folder.write_table(REJECTED_LINES, vcf.rejected_lines(vcf.check_lines(lines)))
+def _import_with_types(lines: DataFrame, folder: OutputFolder) -> tuple[DataFrame, DataFrame]:
+    """Write the INFO types and the quarantine. Give the variants under their headers, and the types.
 
-
-def _import(lines: DataFrame, folder: OutputFolder) -> DataFrame:
-    """The variant lines under their headers, which are found while the quarantine is written."""
-    variants, _ = run_together(
-        lines.sparkSession,
-        lambda: vcf.with_header(vcf.variant_lines(lines), lines),
-        lambda: _quarantine(lines, folder),
-    )
-    return variants
-
-
-def _import_with_types(lines: DataFrame, folder: OutputFolder) -> list[DataFrame]:
-    """The imported variant lines, and the written table of their INFO types."""
-    types = info_profile.info_types(vcf.variant_lines(lines))
-    return run_together(
+    This takes one pass over the lines, and using the variants a second.
+    """
+    types, others = info_profile.types_and_other_lines(lines)
+    variants, written = run_together(
         lines.sparkSession,
-        lambda: _import(lines, folder),
-        lambda: folder.write_table(INFO_TYPES, types),
+        lambda: vcf.with_header(vcf.variant_lines(lines), others),
+        lambda: folder.write_tables({INFO_TYPES: types, REJECTED_LINES: vcf.rejected_lines(others)}),
     )
+    return variants, written[INFO_TYPES]
 
 
 def _write_scores(

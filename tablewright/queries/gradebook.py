@@ -99,4 +99,4 @@ def _raw_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _book(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_gradebook(spark, table_path(data_dir, "gradebook"))
+    return read_gradebook(spark, table_path(data_dir, "gradebook")).rows

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.dependencies import dependency_profile
 from tablewright.operators.joins import lookup
 from tablewright.operators.sales import export, export_audits, normalize
 from tablewright.plans import sales_load, sales_reports
 from tablewright.queries import table_path
 from tablewright.queries.sales_reports import KEY_ACCOUNT
-from tablewright.runtime.scratch import scratch_path
+from tablewright.runtime.scratch import scratch_path, with_known_size
 from tablewright.sources import sales
 from tablewright.sources.lines import read_lines
 
@@ -64,8 +65,8 @@ def sales_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = tables["Country"].select("CountryID", "RegionID")
     products = tables["Product"].select("ProductID", "ProductCategoryID", "ProductUnitPrice")
 
-    linked = lookup(lines, customers, "CustomerID", spread_by=["OrderID"])
-    linked = lookup(linked, countries, "CountryID", spread_by=["OrderID"])
+    homes = lookup(customers, countries, "CountryID", spread_by=["CustomerID"])
+    linked = lookup(lines, with_known_size(homes, "homes"), "CustomerID", spread_by=["OrderID"])
     linked = lookup(linked, products, "ProductID", spread_by=["OrderID"], sample_from=lines)
     return linked.select(
         *lines.columns, "CountryID", "RegionID", "ProductCategoryID", "ProductUnitPrice"
@@ -95,6 +96,19 @@ def price_resolution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_audits.price_drift(export.good_lines(_checked_lines(spark, data_dir)))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's dated price periods, which a load reduces to one price."""
+    output = scratch_path(spark, "sales")
+    return sales_load.store_price_history(spark, export_path(data_dir), output)
+
+
+def export_dependency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of an item's eleven fields determine which others, and how nearly."""
+    good = export.good_lines(_checked_lines(spark, data_dir))
+    items = export.unpack(good, export.LIST_FIELDS, export.item_count(), export.CUSTOMER_FIELDS)
+    return dependency_profile(items, export.FIELDS)
+
+
 def export_path(data_dir: str) -> str:
     """Where a data folder keeps the export's lines."""
     return table_path(data_dir, "sales_export")

@@ -240,3 +240,56 @@ SELECT product AS ProductName, item_count, kept::DOUBLE AS kept_price,
        {to_double("at_kept - at_own")} AS drift
 FROM revenues
 """
+
+PRICE_PERIODS = f"""
+WITH {GOOD_LINES_AND_ITEMS},
+days AS (
+    SELECT product, order_day, last(price::DOUBLE ORDER BY line_id, item_no) AS day_price
+    FROM items GROUP BY 1, 2
+),
+changes AS (
+    FROM days
+    QUALIFY day_price IS DISTINCT FROM lag(day_price) OVER (PARTITION BY product ORDER BY order_day)
+),
+periods AS (
+    SELECT product AS ProductName, row_number() OVER in_time AS version,
+           day_price AS ProductUnitPrice, order_day AS valid_from,
+           lead(order_day) OVER in_time AS valid_to
+    FROM changes WINDOW in_time AS (PARTITION BY product ORDER BY order_day)
+)
+SELECT periods.*, count(*) AS item_count
+FROM periods JOIN items
+    ON product = ProductName AND order_day >= valid_from AND coalesce(order_day < valid_to, true)
+GROUP BY ALL
+"""
+
+FIELD_DEPENDENCIES = f"""
+WITH {GOOD_LINES_AND_ITEMS},
+names AS (
+    SELECT unnest(listed) AS name, generate_subscripts(listed, 1) AS place
+    FROM (SELECT ['Name', 'Address', 'City', 'Country', 'Region', 'ProductName', 'ProductCategory',
+                  'ProductCategoryDescription', 'ProductUnitPrice', 'QuantityOrdered', 'OrderDate']
+                 AS listed)
+),
+pairs AS (
+    SELECT a.name AS determinant, b.name AS dependent, a.place AS one, b.place AS other
+    FROM names AS a JOIN names AS b ON a.name <> b.name
+),
+wide AS (
+    SELECT [good.full_name, Address, City, good.Country, Region, product, category,
+            descriptions[item_no], price, quantity_text, date_text] AS cells
+    FROM items JOIN good USING (line_id)
+),
+by_value AS (
+    SELECT one, other, count(*) AS versions, sum(n) - max(n) AS surplus
+    FROM (
+        SELECT one, other, cells[one] AS value, cells[other], count(*) AS n
+        FROM wide, pairs GROUP BY ALL
+    )
+    GROUP BY one, other, value
+)
+SELECT determinant, dependent, count(versions) AS value_count,
+       count(*) FILTER (versions > 1) AS conflicting_values,
+       coalesce(sum(surplus), 0)::BIGINT AS violating_items, violating_items = 0 AS holds
+FROM pairs LEFT JOIN by_value USING (one, other) GROUP BY 1, 2
+"""

@@ -54,6 +54,11 @@ def cascade_delete(
     )
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each row when orphans are quarantined and doubled dimension rows merge."""
+    return sales_upkeep.repair_warehouse(spark, data_dir, scratch_path(spark, "sales"))
+
+
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers with the export's merged in, and what happened to each."""
     output = scratch_path(spark, "sales")

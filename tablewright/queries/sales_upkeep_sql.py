@@ -159,3 +159,36 @@ SELECT (SELECT coalesce(max(order_id), 0) FROM wh_order_detail)
        CustomerID, ProductID, order_day AS OrderDate, quantity AS QuantityOrdered
 FROM items JOIN buyers USING (full_name) JOIN goods USING (product)
 """
+
+
+def _repaired(table: str, content: str | None, *parents: str) -> str:
+    """The outcome for each row of ``wh_<table>``. Rows merge if their ``content`` is equal."""
+    joins = " ".join(
+        f"LEFT JOIN {parent} AS p{at} ON own.{parent}_id = p{at}.row_key"
+        for at, parent in enumerate(parents)
+    )
+    targets = [f"p{at}.survivor_key" for at in range(len(parents))]
+    sound = " AND ".join(["true", *[f"{target} IS NOT NULL" for target in targets]])
+    moved = " OR ".join(["false", *[f"{to} <> own.{of}_id" for to, of in zip(targets, parents)]])
+    key = "own." + _KEYS[f"wh_{table}"]
+    parent, product, *_ = [*targets, "NULL::BIGINT", "NULL::BIGINT"]
+    survivor = f"max({key}) OVER (PARTITION BY {content}, {parent})" if content else key
+    return f"""{table} AS (
+    SELECT 'wh_{table}' AS table_name, {key} AS row_key,
+           CASE WHEN NOT ({sound}) THEN 'quarantined' WHEN {survivor} <> {key} THEN 'merged'
+                WHEN {moved} THEN 'repointed' ELSE 'kept' END AS action,
+           if({sound}, {survivor}, NULL) AS survivor_key, if({sound}, {parent}, NULL) AS parent_key,
+           if({sound}, {product}, NULL) AS product_key
+    FROM wh_{table} AS own {joins})"""
+
+
+REPAIR_OUTCOMES = f"""
+WITH {_repaired("region", "region_name")},
+{_repaired("country", "country_name", "region")},
+{_repaired("customer", "first_name, last_name, address, city", "country")},
+{_repaired("product_category", "category_name, category_description")},
+{_repaired("product", "product_name, product_unit_price", "product_category")},
+{_repaired("order_detail", None, "customer", "product")}
+FROM region UNION ALL FROM country UNION ALL FROM customer UNION ALL FROM product_category
+UNION ALL FROM product UNION ALL FROM order_detail
+"""

@@ -13,7 +13,7 @@ from tablewright.streaming import gradebook, sales, variants
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order items unpacked from arriving export lines."""
     job = continuous.ingest_export(spark, table_path(data_dir, "sales_export"), _output(spark))
-    return job.wait().read(sales.ITEMS)
+    return job.wait().read(sales.ITEMS).drop("file_name")
 
 
 def stream_quarterly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.variants import (
+    cohort,
     damage,
     info,
     info_profile,
@@ -25,8 +26,8 @@ COHORT_FILE = "cohort_merged.vcf.gz"
 
 def parse_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per variant line with its fixed fields as text and the names of its samples."""
-    variants = jobs.import_variants(spark, vcf_path(data_dir), scratch_path(spark, "variants"))
-    return variants.withColumn("names", samples.sample_names()).select(
+    records, _ = jobs.import_variants(spark, vcf_path(data_dir), scratch_path(spark, "variants"))
+    return records.withColumn("names", F.sort_array(F.map_keys("SAMPLE"))).select(
         "line_id",
         "file_name",
         *vcf.FIXED_FIELDS,
@@ -35,6 +36,21 @@ def parse_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def import_vcf_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line as stored, with all its sample values, or as rejected, with its text."""
+    output = scratch_path(spark, "variants")
+    records, rejects = jobs.import_variants(spark, vcf_path(data_dir), output)
+    stored = records.select(
+        "line_id",
+        "file_name",
+        F.lit("stored").alias("status"),
+        *vcf.FIXED_FIELDS,
+        samples.sample_text().alias("sample_text"),
+    )
+    rejected = rejects.withColumnsRenamed({"reason": "status", "line_text": "rejected_text"})
+    return stored.unionByName(rejected, allowMissingColumns=True)
+
+
 def parse_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's values, unpacked by each line's own FORMAT keys."""
     return samples.sample_values(_variants_with_headers(spark, data_dir))
@@ -50,6 +66,11 @@ def sample_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.call_summary(_variants_with_headers(spark, data_dir))
 
 
+def cohort_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequency of each alternative allele among all samples, each counted once."""
+    return cohort.allele_frequencies(_variants_with_headers(spark, data_dir))
+
+
 def vcf_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be parsed, or that lose data when parsed."""
     return jobs.audit_lines(spark, vcf_path(data_dir), scratch_path(spark, "variants"))
@@ -90,10 +111,10 @@ def vcf_to_typed_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_wide_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the variants with one typed column per INFO key, and show the table.
 
-    The two nested columns are shown as JSON text.
+    The nested samples are shown as JSON text.
     """
     table = jobs.store_wide_table(spark, vcf_path(data_dir), scratch_path(spark, "variants"))
-    return table.withColumns({name: F.to_json(name) for name in ("SAMPLE", "other_info")})
+    return table.withColumn("SAMPLE", F.to_json("SAMPLE"))
 
 
 def find_variants_batch(

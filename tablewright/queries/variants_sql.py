@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from tablewright.operators.variants.predictors import WEIGHTS
 from tablewright.queries.shared_sql import (
     SMALL_INTEGER,
     any_fails,
@@ -14,13 +13,25 @@ from tablewright.queries.shared_sql import (
 )
 from tablewright.queries.variants import COHORT_FILE
 
+# The predictors' code weights, stated apart from the scoring code so that tests can compare them.
+_CODE_WEIGHTS = {
+    "FATHMM MetaLR MetaSVM SIFT": {"D": 1, "T": 0},
+    "LRT": {"D": 1, "N": 0, "U": 0},
+    "MutationAssessor": {"H": 1, "M": 0.5, "L": 0.25, "N": 0},
+    "MutationTaster": {"D": 1, "A": 1, "P": 0, "N": 0},
+    "PROVEAN fathmm_MKL_coding": {"D": 1, "N": 0},
+    "Polyphen2_HDIV Polyphen2_HVAR": {"D": 1, "P": 0.5, "B": 0},
+}
+PREDICTOR_KEYS = sorted(f"{name}_pred" for names in _CODE_WEIGHTS for name in names.split())
+
 _WEIGHT_ROWS = ", ".join(
-    f"('{key}', '{code}', {weight}::DOUBLE)"
-    for key, codes in WEIGHTS.items()
+    f"('{name}_pred', '{code}', {weight}::DOUBLE)"
+    for names, codes in _CODE_WEIGHTS.items()
+    for name in names.split()
     for code, weight in codes.items()
 )
 _PIVOTED_CODES = ", ".join(
-    f"max(info_value) FILTER (info_key = '{key}') AS {key}" for key in WEIGHTS
+    f"max(info_value) FILTER (info_key = '{key}') AS {key}" for key in PREDICTOR_KEYS
 )
 
 PARSED_LINES = f"""
@@ -296,3 +307,50 @@ SELECT line_id,
        POS % 4 = 0 AS held_out, sum_predictor_values
 FROM scored LEFT JOIN (SELECT * FROM finals WHERE info_key = 'CLNSIG') USING (line_id)
 """
+
+STORED_AND_REJECTED_LINES = f"""
+WITH {PARSED_LINES},
+spelled AS (
+    SELECT line_id, string_agg(sample_name || pairs, chr(9) ORDER BY sample_name) AS sample_text
+    FROM (
+        SELECT line_id, sample_name,
+               string_agg(':' || format_key || '=' || format_value, '' ORDER BY format_key) AS pairs
+        FROM call_values GROUP BY 1, 2
+    )
+    GROUP BY line_id
+)
+SELECT line_id, file_name, 'stored' AS status, CHROM, pos_text AS POS, ID, REF, ALT,
+       qual_text AS QUAL, "FILTER", INFO, coalesce(sample_text, '') AS sample_text
+FROM variants LEFT JOIN spelled USING (line_id)
+UNION ALL BY NAME
+SELECT line_id, file_name, reason AS status, line_text AS rejected_text
+FROM data_lines WHERE reason IS NOT NULL
+"""
+
+ALLELE_FREQUENCIES = f"""
+WITH {PARSED_LINES},
+listed AS (
+    SELECT DISTINCT line_id, CHROM, POS, REF, string_split(ALT, ',') AS alleles,
+           unnest(string_split(ALT, ',')) AS allele
+    FROM variants
+),
+genotypes AS (
+    SELECT line_id, sample_name, regexp_split_to_array(format_value, '[/|]') AS pieces
+    FROM call_values WHERE format_key = 'GT'
+),
+counted AS (
+    SELECT CHROM, POS, REF, allele, sample_name, len(pieces) AS ploidy,
+           len(list_filter(pieces, lambda x: alleles[try_cast(x AS INTEGER)] = allele)) AS copies
+    FROM listed JOIN genotypes USING (line_id)
+    WHERE NOT {any_fails("pieces", "[0-9]+")}
+          AND list_max(list_transform(pieces, lambda x: try_cast(x AS DOUBLE))) <= len(alleles)
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY CHROM, POS, REF, allele, sample_name)
+)
+SELECT CHROM, POS, REF, allele, count(sample_name) AS called_samples,
+       coalesce(sum(ploidy), 0)::BIGINT AS allele_number,
+       coalesce(sum(copies), 0)::BIGINT AS allele_count, count(*) FILTER (copies > 0) AS carriers,
+       sum(copies) / sum(ploidy) AS frequency
+FROM (SELECT DISTINCT CHROM, POS, REF, allele FROM listed WHERE allele NOT IN ('.', ''))
+LEFT JOIN counted USING (CHROM, POS, REF, allele)
+GROUP BY ALL
+"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# What a Parquet file starts with: its magic bytes, and the first byte of a Thrift structure.
+PARQUET_SIGNATURE = b"PAR1\x15"
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -13,11 +17,39 @@ def join(folder: str, *names: str) -> str:
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether a location ends in ``.parquet``, or is a folder of files that do."""
-    if str(location).rstrip("/").endswith(".parquet"):
-        return True
-    system, files = _resolve(spark, join(location, "*.parquet"))
-    return bool(system.globStatus(files))
+    """Whether the first data file at a location is Parquet, or without one, whether its name is."""
+    first = first_data_file(spark, location)
+    if first is None:
+        return str(location).rstrip("/").endswith(".parquet")
+    system, resolved = _resolve(spark, first)
+    with closing(system.open(resolved)) as file:
+        return file.readNBytes(len(PARQUET_SIGNATURE)) == PARQUET_SIGNATURE
+
+
+def first_data_file(spark: SparkSession, location: str) -> str | None:
+    """The URI of one file in or below a file, folder or glob that is neither empty nor hidden."""
+    system, pattern = _resolve(spark, location)
+
+    def search(statuses) -> str | None:
+        for status in statuses:
+            path = status.getPath()
+            if status.isDirectory():
+                entries = system.listStatus(path)
+                if found := search(entry for entry in entries if not _is_hidden(entry)):
+                    return found
+            elif status.getLen() and not _is_hidden(status):
+                return path.toString()
+        return None
+
+    return search(system.globStatus(pattern) or [])
+
+
+def base_folder(spark: SparkSession, location: str) -> str:
+    """The URI of the folder that a location names, or else of the one its file or glob lies in."""
+    uri = qualify(spark, location)
+    if is_file(spark, uri):
+        return uri.rpartition("/")[0]
+    return re.sub(r"/[^/]*[*?\[{].*", "", uri)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -72,6 +104,11 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(resolved)
 
 
+def _is_hidden(status) -> bool:
+    """Whether Spark passes over a file or folder for its name."""
+    return bool(re.match(r"\.|_[^=]*$", status.getPath().getName()))
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

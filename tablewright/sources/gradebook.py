@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
 from tablewright.operators.gradebook.scheme import NAME_COLUMNS, STANDARD, Scheme
 from tablewright.runtime import filesystem
-from tablewright.sources.lines import in_reading_order
-from tablewright.sources.tables import read_csv, read_table
+from tablewright.sources.csv_files import read_csv
+from tablewright.sources.tables import read_table
+from tablewright.sources.text_files import in_reading_order
+
+
+class Gradebook(NamedTuple):
+    """The rows to grade, those of them that were ``padded``, and the ``rejects`` that are too long.
+
+    The last two have ``row_id``, the names, ``cell_count``, ``file_name`` and the ``record``'s text.
+    """
+
+    rows: DataFrame
+    padded: DataFrame
+    rejects: DataFrame
 
 
 def gradebook_schema(scheme: Scheme = STANDARD) -> str:
@@ -22,19 +36,36 @@ def raw_points_schema(scheme: Scheme = STANDARD) -> str:
     return ", ".join(["row_id bigint", *[f"{name} double" for name in scheme.names]])
 
 
-def read_gradebook(spark: SparkSession, location: str, scheme: Scheme = STANDARD) -> DataFrame:
+def read_gradebook(spark: SparkSession, location: str, scheme: Scheme = STANDARD) -> Gradebook:
     """Read a gradebook table in Parquet, or a file, folder or glob of CSV files."""
-    if filesystem.is_parquet(spark, location):
-        return tidy_gradebook(read_table(spark, location, gradebook_schema(scheme)), scheme)
-    return read_gradebook_csv(spark, location, scheme)
+    if not filesystem.is_parquet(spark, location):
+        return read_gradebook_csv(spark, location, scheme)
+    rows = tidy_gradebook(read_table(spark, location, gradebook_schema(scheme)), scheme)
+    origin = "0L AS cell_count", "'' AS file_name", "'' AS record"
+    none = rows.selectExpr("row_id", *NAME_COLUMNS, *origin).limit(0)
+    return Gradebook(rows, none, none)
+
 
+def read_gradebook_csv(spark: SparkSession, location: str, scheme: Scheme = STANDARD) -> Gradebook:
+    """Read CSV files with a header. Without a ``row_id`` column, records count from 0 as read.
 
-def read_gradebook_csv(spark: SparkSession, location: str, scheme: Scheme = STANDARD) -> DataFrame:
-    """Read CSV files with a header. Without a ``row_id`` column, rows count from 0 as read."""
-    cells = read_csv(spark, location)
-    if "row_id" not in map(str.lower, cells.columns):
-        cells = in_reading_order(cells, "row_id", first_id=0)
-    return tidy_gradebook(cells, scheme)
+    Cells left off the end of a record are missing scores. A record with more cells than the header
+    is rejected, since a stray comma has moved its scores to other assessments.
+    """
+    files = read_csv(spark, location)
+    if "row_id" in files.header:
+        records = files.records.withColumn("row_id", files.cell("row_id").cast("long"))
+    else:
+        records = in_reading_order(files.records.withColumnRenamed("position", "row_id"), "row_id", 0)
+
+    surplus = files.surplus_cells()
+    cell_count = F.size("cells").cast("long").alias("cell_count")
+    described = ["row_id", *map(files.cell, NAME_COLUMNS), cell_count, "file_name", "record"]
+    return Gradebook(
+        rows=records.where(surplus <= 0).select("row_id", *map(files.cell, _text_columns(scheme))),
+        padded=records.where(surplus < 0).select(*described),
+        rejects=records.where(surplus > 0).select(*described),
+    )
 
 
 def tidy_gradebook(cells: DataFrame, scheme: Scheme = STANDARD) -> DataFrame:

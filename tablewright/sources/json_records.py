@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
 def write_json(
-    records: DataFrame, path: str, mode: str = "errorifexists", keep_nulls: bool = False
+    records: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    keep_nulls: bool = False,
+    folders_by: Sequence[str] = (),
 ) -> None:
     """Write JSON Lines, which unlike one big array can be written and read in parallel.
 
-    Null fields are left out of a record unless ``keep_nulls`` is set.
+    Null fields are left out of a record unless ``keep_nulls`` is set. The columns
+    ``folders_by`` name subfolders instead of being fields.
     """
-    records.write.json(path, mode, ignoreNullFields=not keep_nulls)
+    records.write.partitionBy(*folders_by).json(path, mode, ignoreNullFields=not keep_nulls)
 
 
 def read_json(

@@ -3,39 +3,25 @@
 Order lines are numbered, and VCF headers apply, in reading order. A line table carries that order
 as data, so no later step depends on how the files were split.
 
-A *location* is a line table in Parquet, or a file, folder or glob of text files.
-Compressed files are recognized by their extension and may be mixed with plain ones. With
-``gzipped``, files are gzip whatever their name; without it such a file fails the read.
+A *location* is a line table in Parquet, or a file, folder or glob of text files. Plain and
+compressed files may be mixed, and gzip is recognized under any name.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
-import os.path
-import re
-from collections.abc import Callable, Iterator
-from itertools import batched, chain
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lookup
-from tablewright.operators.numbering import running_total
-from tablewright.operators.shaping import quoted, spread
+from tablewright.operators.shaping import spread
 from tablewright.runtime import filesystem
 from tablewright.runtime.scratch import materialize
-from tablewright.runtime.sizing import cores, shuffle_partitions
 from tablewright.sources.tables import LINES, read_table
+from tablewright.sources.text_files import in_reading_order, positioned_lines
 
-# Spark decompresses files with these extensions by itself, each file in a single task.
-_COMPRESSED = r"\.(?:gz|gzip|zst|zstd|lz4|snappy|deflate)$"
-_GZIP_SIGNATURE = b"\x1f\x8b"
-_LINES_PER_BATCH = 1000
 
-
-def read_lines(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines at a location, numbered from 1 if they come from text files.
 
     Text is copied to scratch once. That fixes the numbers whatever fails later, and lets many
@@ -44,7 +30,7 @@ def read_lines(spark: SparkSession, location: str, gzipped: bool = False) -> Dat
     if filesystem.is_parquet(spark, location):
         lines = read_table(spark, location, LINES)
     else:
-        lines = _numbered(_positioned_lines(spark, location, gzipped), "line_id", first_id=1)
+        lines = in_reading_order(positioned_lines(spark, location), "line_id", first_id=1)
     return spread(lines, "line_id")
 
 
@@ -57,110 +43,16 @@ def stage_lines(
     """
     if filesystem.is_parquet(spark, location):
         return materialize(parse(read_lines(spark, location)), "lines")
-    lines = _positioned_lines(spark, location, gzipped=False)
-    return _numbered(parse(_balanced(lines, location, gzipped=False)), "line_id", first_id=1)
+    lines = positioned_lines(spark, location, balanced=True)
+    return in_reading_order(parse(lines), "line_id", first_id=1)
 
 
-def scan_lines(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
+def scan_lines(spark: SparkSession, location: str) -> DataFrame:
     """``read_lines`` for a single pass that needs no order, which spares copying the files.
 
     Lines from text files have a null ``line_id``.
     """
     if filesystem.is_parquet(spark, location):
         return read_lines(spark, location)
-    lines = _balanced(_positioned_lines(spark, location, gzipped), location, gzipped)
+    lines = positioned_lines(spark, location, balanced=True)
     return lines.withColumn("line_id", F.lit(None).cast("long"))
-
-
-def in_reading_order(scan: DataFrame, id_column: str, first_id: int) -> DataFrame:
-    """Number the rows of a file scan by file, then place in the file, and add ``file_name``."""
-    return _numbered(_positioned(scan, id_column), id_column, first_id)
-
-
-def _positioned(scan: DataFrame, id_column: str) -> DataFrame:
-    """Put each row's position and ``file_name`` in front of a file scan's columns."""
-    position = _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return scan.select(position.alias(id_column), _relative_file_name(scan), "*")
-
-
-def _position(split: Column, place: Column) -> Column:
-    """The byte at which a row's split starts, and a number that rises by one within the split."""
-    return F.struct(split.cast("long").alias("split"), place.alias("place"))
-
-
-def _numbered(positioned: DataFrame, id_column: str, first_id: int) -> DataFrame:
-    """Store the rows, and turn their positions into numbers without gaps."""
-    stored = materialize(positioned, "lines")
-    split, place = F.col(id_column)["split"], F.col(id_column)["place"]
-    rows, keys = stored.withColumn("_split", split), ["file_name", "_split"]
-
-    splits = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.min(place).alias("first_place"))
-    shifts = running_total(splits, keys, "rows", "first_id", first_id).select(
-        *keys, (F.col("first_id") - F.col("first_place")).alias("_shift")
-    )
-    return (
-        lookup(rows, materialize(shifts, "splits"), keys, spread_by=[id_column])
-        .withColumn(id_column, place + F.col("_shift"))
-        .select(*map(quoted, stored.columns))
-    )
-
-
-def _positioned_lines(spark: SparkSession, location: str, gzipped: bool) -> DataFrame:
-    text = spark.read.schema("line_text string").text(str(location), recursiveFileLookup=True)
-    if gzipped and not all(re.search(_COMPRESSED, uri) for uri in text.inputFiles()):
-        has_extension = F.col("_metadata.file_name").rlike(_COMPRESSED)
-        others = _whole_files(spark, location).where(~has_extension)
-        return _positioned(text.where(has_extension), "line_id").unionByName(_gunzip(others))
-
-    is_gzip = F.startswith(F.col("line_text").cast("binary"), F.lit(_GZIP_SIGNATURE))
-    error = F.raise_error(F.concat("file_name", F.lit(" is gzip; read it as gzipped")))
-    checked = F.when(is_gzip, error).otherwise(F.col("line_text"))
-    return _positioned(text, "line_id").withColumn("line_text", checked)
-
-
-def _balanced(lines: DataFrame, location: str, gzipped: bool) -> DataFrame:
-    """Shuffle the lines if compressed files give one task over twice a core's fair share.
-
-    A scan of the file sizes alone shows that, since it deals whole files to tasks in the same way.
-    """
-    spark = lines.sparkSession
-    unsplittable = F.when(F.lit(gzipped) | F.col("path").rlike(_COMPRESSED), F.col("length"))
-    (largest_share,) = (
-        _whole_files(spark, location)
-        .groupBy(F.spark_partition_id())
-        .agg(F.sum(unsplittable).alias("unsplittable"), F.sum("length").alias("length"))
-        .agg(F.try_divide(F.max("unsplittable"), F.sum("length")))
-        .first()
-    )
-    if (largest_share or 0) > 2 / cores(spark):
-        return lines.repartition(shuffle_partitions(spark), "line_id")
-    return lines
-
-
-def _gunzip(files: DataFrame) -> DataFrame:
-    """Lines of gzip files that Spark would not recognize. Each file may have up to 2 GB."""
-
-    # Defined here, the function is sent to the executors, which then need no copy of this package.
-    def decompress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for file_name, content in chain.from_iterable(batch.values for batch in batches):
-            with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace") as file:
-                texts = (line.removesuffix("\n") for line in file)
-                rows = ((file_name, place, text) for place, text in enumerate(texts))
-                yield from map(pd.DataFrame, batched(rows, _LINES_PER_BATCH))
-
-    named = files.select(_relative_file_name(files), "content")
-    lines = named.mapInPandas(decompress, "file_name string, place bigint, line_text string")
-    position = _position(F.lit(0), F.col("place"))
-    return lines.select(position.alias("line_id"), "file_name", "line_text")
-
-
-def _whole_files(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
-
-
-def _relative_file_name(scan: DataFrame) -> Column:
-    """The path below the folder all files share, which keeps files of equal name apart."""
-    folders = [[step for step in uri.split("/")[:-1] if step] for uri in scan.inputFiles()]
-    shared_steps = len(os.path.commonprefix(folders))
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{shared_steps}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

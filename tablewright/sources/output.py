@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +22,17 @@ _log = logging.getLogger(__name__)
 # Holds an empty marker file for each result, which tells results from anything else in the folder.
 _MARKERS = "_results"
 _STATUS, _UNFINISHED, _FINISHED = "_STATUS", "unfinished", "finished"
+_MANIFEST = "_MANIFEST"
 
 
 class UnfinishedOutput(Exception):
     """A folder holds results that belong together from a job that is running or has failed."""
 
 
+class InputReplaced(Exception):
+    """Tables were written anew after a stream had read them, or after others were linked to them."""
+
+
 class OutputFolder:
     """Writes each result to a named subfolder and hands it back as read from there.
 
@@ -56,24 +64,29 @@ class OutputFolder:
         """Write several Parquet tables side by side."""
         return run_for_each(self._spark, lambda name: self.write_table(name, tables[name]), tables)
 
-    def write_json(self, name: str, records: DataFrame, keep_nulls: bool = False) -> DataFrame:
-        """Write one folder of JSON Lines."""
+    def write_json(
+        self, name: str, records: DataFrame, keep_nulls: bool = False, folders_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write one folder of JSON Lines. The columns ``folders_by`` only name its subfolders."""
         target = self._claim(name)
-        write_json(records, target, "overwrite", keep_nulls)
+        write_json(records, target, "overwrite", keep_nulls, folders_by)
         _log.info("wrote %s", target)
-        return read_json(self._spark, target, records.schema)
+        return read_json(self._spark, target, records.drop(*folders_by).schema)
 
     @contextmanager
-    def as_one_result(self, names: Iterable[str]) -> Iterator[None]:
+    def as_one_result(self, names: Iterable[str], **manifest: Any) -> Iterator[None]:
         """Mark the folder as unfinished until the block has written the named results.
 
         This is for tables that refer to each other. After a stop, some could be new and some from
-        an earlier run, and ``require_finished`` keeps readers from joining those.
+        an earlier run, and ``require_finished`` keeps readers from joining those. The ``manifest``
+        is stored with a ``version`` that is new in every run.
         """
         for name in names:
             self._claim(name)
         status = filesystem.join(self._path, _STATUS)
         filesystem.write_text(self._spark, status, _UNFINISHED)
+        content = json.dumps({"version": uuid.uuid4().hex, **manifest}, indent=2)
+        filesystem.write_text(self._spark, filesystem.join(self._path, _MANIFEST), content)
         yield
         filesystem.write_text(self._spark, status, _FINISHED)
 
@@ -98,6 +111,15 @@ def require_finished(spark: SparkSession, folder: str) -> None:
         raise UnfinishedOutput(f"the last job that wrote {folder} has not finished; run it again")
 
 
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The manifest of a finished folder. One that no job wrote as a whole has the empty version."""
+    require_finished(spark, folder)
+    path = filesystem.join(folder, _MANIFEST)
+    if not filesystem.exists(spark, path):
+        return {"version": ""}
+    return json.loads(filesystem.read_text(spark, path))
+
+
 def _overlap(target: str, location: str) -> bool:
     """Whether one path lies within the other. The location may hold wildcards."""
     pattern = re.sub(r"\{[^}]*\}", "*", location)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tablewright.functions.text import list_length
 from tablewright.runtime import filesystem
+from tablewright.sources.csv_files import read_csv
 
 LINES = "line_id bigint, file_name string, line_text string"
 STUDENT_RECORDS = "student_id bigint, full_name string, degree string, exams string, scores string"
@@ -15,34 +15,33 @@ CLASS_ROSTER = "row_id bigint, full_name string"
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """The columns in ``schema`` of a Parquet table or of CSV files.
+    """The columns in ``schema`` of a Parquet table, partitioned or not, or of CSV files.
 
     Columns are found by name. A missing one is an error, where handing the schema to Spark's
-    reader would fill it with nulls.
+    reader would fill it with nulls. A short CSV record is padded with nulls, and a long one fails
+    the read, whichever columns are used.
     """
-    is_parquet = filesystem.is_parquet(spark, location)
-    table = spark.read.parquet(str(location)) if is_parquet else read_csv(spark, location)
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    if filesystem.is_parquet(spark, location):
+        table = _read_parquet(spark, location)
+    else:
+        files = read_csv(spark, location)
+        error = F.format_string("a record of %s has too many cells: %s", "file_name", "record")
+        fitting = files.records.where(F.isnull(F.assert_true(files.surplus_cells() <= 0, error)))
+        table = fitting.select(*map(files.cell, types))
     return table.select(*[F.col(name).cast(types[name]).alias(name) for name in types])
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files with a header. Cells come back as unchanged text, except that empty is null.
-
-    Headers that disagree fail the read, as does a row of another width when all columns are read.
-    Files are split among tasks unless a quoted cell spans lines, in which case each has to be read
-    from its start.
-    """
-    return spark.read.csv(
-        str(location),
-        header=True,
-        escape='"',
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=_has_quoted_line_break(spark, location),
-    )
-
-
-def _has_quoted_line_break(spark: SparkSession, location: str) -> bool:
-    quotes = list_length(F.col("value"), '"') - 1
-    return not spark.read.text(str(location)).where(quotes % 2 == 1).isEmpty()
+def _read_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """Read partition values as text, which keeps ``007`` from becoming ``7``."""
+    base = filesystem.base_folder(spark, location)
+    some_file = filesystem.first_data_file(spark, location) or base
+    folders = some_file.removeprefix(base).split("/")[1:-1]
+    partition_columns = {folder.partition("=")[0] for folder in folders if "=" in folder}
+    if not partition_columns:
+        return spark.read.parquet(str(location), recursiveFileLookup=True)
+    fields = [
+        StructField(field.name, StringType()) if field.name in partition_columns else field
+        for field in spark.read.option("basePath", base).parquet(str(location)).schema
+    ]
+    return spark.read.option("basePath", base).schema(StructType(fields)).parquet(str(location))

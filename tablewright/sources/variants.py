@@ -1,11 +1,18 @@
-"""Variant records as JSON: typed records, predictor scores, and archives of JSON arrays."""
+"""Variant call files, and variants as JSON: typed records, scores, and archives of JSON arrays."""
 
 from __future__ import annotations
 
+from math import ceil
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.variants import samples, vcf
 from tablewright.operators.variants.predictors import SUM, WEIGHTS, Weights
+from tablewright.operators.variants.search import site_bucket
+from tablewright.runtime import filesystem
+from tablewright.runtime.sizing import estimated_bytes
 from tablewright.sources.json_records import read_json
 from tablewright.sources.lines import read_lines
 
@@ -19,14 +26,52 @@ _TYPED_RECORD = {**_TEXT_RECORD, "POS": "bigint", "QUAL": "double", "INFO": "map
 
 RECORD_FIELDS = tuple(_TEXT_RECORD)
 
+# Typed records lie in one folder per bucket, beside a file that says how many buckets there are.
+BUCKET, _BUCKET_COUNT = "site_bucket", "_SITE_BUCKETS"
+_FEWEST_BUCKETS, _MOST_BUCKETS, _INPUT_BYTES_PER_BUCKET = 16, 1 << 16, 32 << 20
+
+
+class VariantCalls(NamedTuple):
+    """Every data line of some VCF files, as either a record or a reject with its reason."""
 
-def read_vcf(spark: SparkSession, location: str, gzipped: bool = False) -> DataFrame:
+    records: DataFrame
+    rejects: DataFrame
+
+
+def read_vcf(spark: SparkSession, location: str) -> VariantCalls:
     """Read plain or gzip VCF files, each under its own headers, or a line table of them.
 
-    Gives one row per variant line: the eight fixed fields as text and a nested ``SAMPLE``.
+    A record has its line's ID and file, the eight fixed fields as text and a nested ``SAMPLE``.
     """
-    lines = read_lines(spark, location, gzipped)
-    return samples.nest_samples(vcf.with_header(vcf.variant_lines(lines), lines))
+    lines = read_lines(spark, location)
+    records = samples.nest_samples(vcf.with_header(vcf.variant_lines(lines), lines))
+    return VariantCalls(records, vcf.rejected_lines(vcf.check_lines(lines)))
+
+
+def bucket_count(spark: SparkSession, source: str) -> int:
+    """How many buckets suit the records made from the files at ``source``."""
+    files = spark.read.load(str(source), "binaryFile", recursiveFileLookup=True)
+    by_size = ceil(estimated_bytes(files) / _INPUT_BYTES_PER_BUCKET)
+    return min(max(by_size, _FEWEST_BUCKETS), _MOST_BUCKETS)
+
+
+def mark_buckets(spark: SparkSession, records: str, buckets: int) -> None:
+    """Note that the records in a folder are laid out by ``site_bucket``."""
+    filesystem.write_text(spark, filesystem.join(records, _BUCKET_COUNT), str(buckets))
+
+
+def read_records_near(
+    spark: SparkSession, location: str, chrom: str, pos: int, arrays: bool = False
+) -> DataFrame:
+    """The typed records that may be at a position: one bucket of them, or all if there are none."""
+    marker = filesystem.join(location, _BUCKET_COUNT)
+    if not filesystem.is_file(spark, marker):
+        return read_typed_records(spark, location, arrays)
+    bucket = site_bucket(F.lit(chrom), F.lit(pos), int(filesystem.read_text(spark, marker)))
+    folder = filesystem.join(location, f"{BUCKET}={spark.range(1).select(bucket).first()[0]}")
+    if filesystem.exists(spark, folder):
+        return read_typed_records(spark, folder)
+    return spark.read.json([], _ddl(_TYPED_RECORD))
 
 
 def read_typed_records(spark: SparkSession, location: str, arrays: bool = False) -> DataFrame:

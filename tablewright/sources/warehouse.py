@@ -3,19 +3,24 @@
 There are two layouts. ``LOADED`` is what a load writes: folders ``Region`` to ``OrderDetail`` with
 the column names that the operators use. ``STORED`` is that of the long-lived tables which exports
 are merged into: ``wh_region.parquet`` to ``wh_order_detail.parquet`` with snake-case columns.
+
+A folder need not hold its tables itself. Its manifest may list the *parts* of each, some of which
+lie in the folders that it was made from, so that adding orders does not copy the stored ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.constraints import TableSpec
 from tablewright.operators.sales.warehouse import SPECS
+from tablewright.operators.shaping import union_all
 from tablewright.runtime import filesystem
-from tablewright.sources.output import require_finished
+from tablewright.sources.output import InputReplaced, read_manifest
 
 
 @dataclass(frozen=True)
@@ -88,12 +93,18 @@ class WarehouseFolder(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        require_finished(spark, folder)
-        self._spark = spark
-        self._folder = folder
+        self.spark = spark
+        self._folder = filesystem.qualify(spark, folder)
         self._opened: dict[str, DataFrame] = {}
+        manifest = read_manifest(spark, folder)
+        self._parts = manifest.get("parts", {})
+        self._versions = manifest.get("versions", {})
+        self.require_unchanged()
+        self.version = self._versions[self._folder] = manifest["version"]
+
         stored = (filesystem.join(folder, STORED.file_name(table)) for table in SPECS)
-        self.layout = STORED if any(filesystem.exists(spark, path) for path in stored) else LOADED
+        is_stored = manifest.get("stored") or any(filesystem.exists(spark, path) for path in stored)
+        self.layout = STORED if is_stored else LOADED
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -111,14 +122,31 @@ class WarehouseFolder(Mapping[str, DataFrame]):
         specs = self.layout.specs
         return {specs[table].name: self._read(table) for table in self}, list(specs.values())
 
-    def locations(self) -> list[str]:
-        """The paths of the six tables."""
-        return [self.location(table) for table in self]
-
-    def location(self, table: str) -> str:
-        """The path of one table."""
-        return filesystem.join(self._folder, self.layout.file_name(table))
+    def locations(self, *tables: str) -> list[str]:
+        """The paths of all parts of the given tables, or of all six."""
+        return [
+            part if ":/" in part else filesystem.join(self._folder, part)
+            for table in tables or self
+            for part in self._parts.get(table, [self.layout.file_name(table)])
+        ]
+
+    def require_unchanged(self) -> None:
+        """Raise ``InputReplaced`` if this folder, or one that it links to, has been written anew."""
+        for folder, version in self._versions.items():
+            if read_manifest(self.spark, folder)["version"] != version:
+                raise InputReplaced(f"the tables in {folder} are no longer those that were used")
+
+    def manifest_for(self, replaced: Mapping[str, str], added: Mapping[str, str]) -> dict[str, Any]:
+        """The manifest of a folder with these tables, where some have a new version or a new part.
+
+        Both mappings go from tables to paths within that folder.
+        """
+        parts = {table: self.locations(table) for table in self}
+        parts |= {table: [path] for table, path in replaced.items()}
+        parts |= {table: [*parts[table], path] for table, path in added.items()}
+        versions = self._versions if len(replaced) < len(self) else {}
+        return {"stored": self.layout is STORED, "parts": parts, "versions": versions}
 
     def _read(self, table: str) -> DataFrame:
         schema = self.layout.specs[table].schema
-        return self._spark.read.schema(schema).parquet(self.location(table))
+        return union_all(map(self.spark.read.schema(schema).parquet, self.locations(table)))

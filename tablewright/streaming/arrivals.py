@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.runtime import filesystem
 from tablewright.runtime.sizing import cores
 from tablewright.sources.tables import LINES
+from tablewright.sources.text_files import relative_file_name, unless_gzip
 
 # A backlog is worked off in batches sized to the cluster, so that a stop loses little work.
 _BATCH_BYTES_PER_CORE = 256 << 20
 # By default Spark silently skips a file that arrives with a modification time over a week old.
 _ANY_FILE_AGE = "36500d"
+# Each batch of text files numbers its lines in a range of its own, this large.
+_IDS_PER_BATCH = 10**12
+_SPLIT = "split_start"
 
 
 def stream_files(
@@ -37,10 +41,30 @@ def stream_files(
 def stream_lines(spark: SparkSession, location: str, text_files: bool = False) -> DataFrame:
     """A growing line table, or with ``text_files`` the lines of arriving plain or gzip files.
 
-    Lines from text files have a null ``line_id``.
+    Lines from text files have a null ``line_id`` until ``with_line_ids`` numbers their batch.
     """
     if not text_files:
         return stream_files(spark, location, LINES)
-    return stream_files(spark, location, "line_text string", "text").select(
-        F.lit(None).cast("long").alias("line_id"), "_metadata.file_name", "line_text"
+    lines = stream_files(spark, location, "line_text string", "text").select(
+        F.lit(None).cast("long").alias("line_id"),
+        relative_file_name(spark, location),
+        "line_text",
+        F.col("_metadata.file_block_start").alias(_SPLIT),
     )
+    return lines.withColumn("line_text", unless_gzip("line_text"))
+
+
+def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
+    """A batch of ``stream_lines`` as a line table. Lines from text files are numbered.
+
+    They count from ``batch_id * 10**12 + 1``, file after file. A batch that is repeated has the same
+    files, and so gives the same numbers, however they are split this time.
+    """
+    if _SPLIT not in batch.columns:
+        return batch
+    lines, keys = batch.withColumn("place", F.monotonically_increasing_id()), ["file_name", _SPLIT]
+    splits = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    # The size of a batch bounds its number of splits, so one task can add them up.
+    shift = F.sum("lines").over(Window.orderBy(*keys)) - F.col("last") + batch_id * _IDS_PER_BATCH
+    shifted = lines.join(F.broadcast(splits.select(*keys, shift.alias("shift"))), keys)
+    return shifted.selectExpr("place + shift AS line_id", "file_name", "line_text")

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.runtime import filesystem
+from tablewright.sources.output import InputReplaced
+from tablewright.sources.warehouse import WarehouseFolder
+from tablewright.streaming.arrivals import with_line_ids
 from tablewright.streaming.keyed_table import KeyedTable
 
 
@@ -44,6 +47,7 @@ def start_query(
     output: str,
     results: Sequence[str],
     interval: str | None,
+    origin: WarehouseFolder | None = None,
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``apply``, which after a stop may see one twice.
 
@@ -52,6 +56,9 @@ def start_query(
 
     ``results`` names the folders that ``apply`` writes below ``output``. The checkpoint is named
     after the first, so several jobs can share an output folder.
+
+    ``origin`` is the warehouse that the rows come from, if any. Were it written anew, the stream
+    would take its files for new rows, so the query then refuses to go on or to resume.
     """
     spark = rows.sparkSession
     checkpoint = filesystem.join(output, "_checkpoints", results[0])
@@ -60,44 +67,70 @@ def start_query(
         for folder in (filesystem.join(output, name) for name in results):
             if filesystem.exists(spark, folder):
                 raise FileExistsError(f"{folder} exists, but its checkpoint {checkpoint} does not")
+    if origin is not None:
+        _pin_version(spark, checkpoint, origin.version)
+
+    def checked_apply(batch: DataFrame, batch_id: int) -> None:
+        if origin is not None:
+            origin.require_unchanged()
+        apply(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(checked_apply).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
 
 
 def append_results(
-    rows: DataFrame, results: Mapping[str, Appended], output: str, interval: str | None
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    results: Mapping[str, Appended],
+    output: str,
+    interval: str | None,
 ) -> StreamJob:
-    """Feed several append-only folders from one pass over the stream.
+    """Feed several append-only folders from one ``parse`` of a stream of lines.
 
     Each batch writes a subfolder of its own, so repeating a batch replaces what it wrote before.
     """
 
     def write_all(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = parse(with_line_ids(batch, batch_id)).persist()
         try:
             for name, (derive, file_format) in results.items():
                 folder = filesystem.join(output, name, f"batch-{batch_id}")
-                derive(batch).write.format(file_format).mode("overwrite").save(folder)
+                derive(parsed).write.format(file_format).mode("overwrite").save(folder)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def read(name: str) -> DataFrame:
         derive, file_format = results[name]
-        spark, folder = rows.sparkSession, filesystem.join(output, name)
+        spark, folder = lines.sparkSession, filesystem.join(output, name)
         written = [folder] if filesystem.exists(spark, folder) else []
-        return spark.read.load(written, file_format, derive(rows).schema, recursiveFileLookup=True)
+        schema = derive(parse(lines)).schema
+        return spark.read.load(written, file_format, schema, recursiveFileLookup=True)
 
-    query = start_query(rows, write_all, output, list(results), interval)
+    query = start_query(lines, write_all, output, list(results), interval)
     return StreamJob(query, {name: partial(read, name) for name in results})
 
 
 def upsert_result(
-    aggregate: DataFrame, name: str, keys: Sequence[str], output: str, interval: str | None
+    aggregate: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    output: str,
+    interval: str | None,
+    origin: WarehouseFolder | None = None,
 ) -> StreamJob:
     """Keep a running aggregate in a ``KeyedTable``, writing only the rows that change."""
     path = filesystem.join(output, name)
     table = KeyedTable(aggregate.sparkSession, path, keys, aggregate.schema)
-    query = start_query(aggregate, table.upsert, output, [name], interval)
+    query = start_query(aggregate, table.upsert, output, [name], interval, origin)
     return StreamJob(query, {name: table.read})
+
+
+def _pin_version(spark: SparkSession, checkpoint: str, version: str) -> None:
+    """Store the input's version with a new checkpoint, and require it of an old one."""
+    pin = filesystem.join(checkpoint, "input-version")
+    if not filesystem.exists(spark, pin):
+        filesystem.write_text(spark, pin, version)
+    elif filesystem.read_text(spark, pin) != version:
+        raise InputReplaced(f"{checkpoint} is of an earlier load; start in a new output folder")

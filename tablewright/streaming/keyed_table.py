@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablewright.operators.shaping import union_all
 from tablewright.runtime import filesystem
 
-_COMMITTED = "_COMMITTED"
+_COMMITTED, _LATEST = "_COMMITTED", "_LATEST"
 
 
 class KeyedTable:
@@ -50,6 +50,7 @@ class KeyedTable:
             folder, rows = self._folder("changes", batch_id), changed
         rows.write.mode("overwrite").parquet(folder)
         filesystem.write_text(self._spark, filesystem.join(folder, _COMMITTED), "")
+        filesystem.write_text(self._spark, filesystem.join(self._path, _LATEST), str(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of each key, or that which was current before the given batch."""
@@ -57,6 +58,11 @@ class KeyedTable:
         return self._merge(parts) if parts else self._load([])
 
     def _next_batch(self) -> int:
+        """Follow the pointer to the latest batch. Only while it is being written are all listed."""
+        pointer = filesystem.join(self._path, _LATEST)
+        if filesystem.exists(self._spark, pointer):
+            if latest := filesystem.read_text(self._spark, pointer):
+                return int(latest) + 1
         markers = filesystem.glob(self._spark, filesystem.join(self._path, "*", _COMMITTED))
         batches = [int(re.search(rf"-(\d+)/{_COMMITTED}$", marker)[1]) for marker in markers]
         return max(batches, default=-1) + 1

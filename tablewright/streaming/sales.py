@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.rounding import round_money
 from tablewright.operators.sales import export, reports
 from tablewright.operators.sales.activity import longest_gaps
-from tablewright.operators.sales.warehouse import Warehouse
-from tablewright.operators.shaping import sum_by
+from tablewright.operators.shaping import sum_by, union_all
 from tablewright.runtime import filesystem
+from tablewright.sources.warehouse import WarehouseFolder
+from tablewright.streaming.arrivals import stream_files
 from tablewright.streaming.jobs import (
     Appended,
     StreamJob,
@@ -43,20 +46,22 @@ _REGION_SALES_SCHEMA = (
 def ingest_export(lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
     """Unpack arriving export lines into typed ``items``, and quarantine the rejected ones."""
     results = {ITEMS: Appended(_items), REJECTED_LINES: Appended(export.rejected_lines)}
-    return append_results(export.check_lines(lines, _ITEM_FIELDS), results, output, interval)
+    parse = partial(export.check_lines, fields=_ITEM_FIELDS)
+    return append_results(lines, parse, results, output, interval)
 
 
 def track_region_sales(
-    order_lines: DataFrame, dimensions: Warehouse, output: str, interval: str | None = None
+    stored: WarehouseFolder, output: str, interval: str | None = None
 ) -> StreamJob:
     """Keep ``region_sales``, the line count and total of every region and quarter.
 
     Each batch is summed by the batch report, with its care for hot customers and products, and
     added to the totals from before that batch. Totals are stored exact and rounded when read.
     """
+    order_lines = _order_lines(stored)
     spark, path = order_lines.sparkSession, filesystem.join(output, REGION_SALES)
     totals = KeyedTable(spark, path, _REGION_QUARTER, _REGION_SALES_SCHEMA, snapshot_every=1)
-    tables = {name: dimensions[name] for name in ("Product", "Customer", "Country", "Region")}
+    tables = {name: stored[name] for name in ("Product", "Customer", "Country", "Region")}
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         added = reports.quarterly_region_amounts({**tables, "OrderDetail": batch})
@@ -66,18 +71,27 @@ def track_region_sales(
     def read_rounded() -> DataFrame:
         return totals.read().withColumn("Total", round_money("amount", 2)).drop("amount")
 
-    query = start_query(order_lines, add_batch, output, [REGION_SALES], interval)
+    query = start_query(order_lines, add_batch, output, [REGION_SALES], interval, origin=stored)
     return StreamJob(query, {REGION_SALES: read_rounded})
 
 
-def track_order_gaps(order_lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
+def track_order_gaps(
+    stored: WarehouseFolder, output: str, interval: str | None = None
+) -> StreamJob:
     """Keep ``order_gaps``, the longest gap of every customer with orders on two or more dates.
 
     A late line can split a known gap, so the state is each customer's set of order dates.
     """
-    gaps = longest_gaps(order_lines).where(F.col("MaxDaysWithoutOrder") > 0).drop("LastOrderDate")
-    return upsert_result(gaps, ORDER_GAPS, ["CustomerID"], output, interval)
+    gaps = longest_gaps(_order_lines(stored)).drop("LastOrderDate")
+    gaps = gaps.where(F.col("MaxDaysWithoutOrder") > 0)
+    return upsert_result(gaps, ORDER_GAPS, ["CustomerID"], output, interval, origin=stored)
+
+
+def _order_lines(stored: WarehouseFolder) -> DataFrame:
+    schema = stored.layout.specs["OrderDetail"].schema
+    parts = [stream_files(stored.spark, part, schema) for part in stored.locations("OrderDetail")]
+    return stored.layout.from_disk("OrderDetail", union_all(parts))
 
 
 def _items(checked: DataFrame) -> DataFrame:
-    return export.order_items(export.good_lines(checked), *_ITEM_FIELDS)
+    return export.order_items(export.good_lines(checked), *_ITEM_FIELDS, "file_name")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def publish_harmful(
 
     Scoring needs no header. Malformed lines and lines with an unknown code are quarantined.
     """
-    verdicts = predictors.verdicts(predictors.judge_lines(lines, weights), weights)
+    judge = partial(predictors.line_verdicts, weights=weights)
     results = {HARMFUL: Appended(_harmful, "json"), REJECTED_LINES: Appended(vcf.rejected_lines)}
-    return append_results(verdicts, results, output, interval)
+    return append_results(lines, judge, results, output, interval)
 
 
 def track_info_types(lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:

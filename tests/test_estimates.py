@@ -6,13 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.functions.text import WHITE_SPACE
 from tablewright.operators.gradebook.prediction import predict_assessment
 from tablewright.operators.gradebook.scheme import STANDARD
 from tablewright.operators.students import difficulty
-from tablewright.operators.variants import wide
 from tablewright.operators.variants.pathogenicity import predict_pathogenicity
+from tablewright.plans.variants import store_wide_table
 from tablewright.queries import (
     gradebook,
     gradebook_sql,
@@ -117,14 +118,20 @@ def test_wide_table_holds_every_typed_value(spark, data_dir):
     assert found == expected
 
 
-def test_wide_table_keeps_rarer_keys_in_a_map(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(wide, "_MAX_INFO_COLUMNS", 3)
-    table = variants.variant_wide_typed_table(spark, awkward_dir)
-    own_columns = {field.metadata["info_key"] for field in table.schema if field.metadata}
-    in_map = {(row.line_id, key) for row in table.collect() for key in json.loads(row.other_info)}
-    expected = {(row[0], row[4]) for row in sql_rows(awkward_dir, variants_sql.TYPED_INFO_VALUES)}
-    assert len(own_columns) == 3
-    assert in_map == {(line, key) for line, key in expected if key not in own_columns}
+def test_wide_table_keeps_unnamed_keys_typed_in_a_map(spark, awkward_dir, tmp_path):
+    source = variants.vcf_path(awkward_dir)
+    table = store_wide_table(spark, source, str(tmp_path), keys=["SIFT_pred", "absent"])
+    assert [field.name for field in table.schema if field.metadata] == ["INFO_SIFT_pred"]
+    in_map = {
+        (line_id, key): value
+        for line_id, others in table.select("line_id", F.to_json("other_info")).collect()
+        for key, value in json.loads(others).items()
+    }
+    assert in_map == {
+        (row[0], row[4]): next((value for value in row[5:] if value is not None), None)
+        for row in sql_rows(awkward_dir, variants_sql.TYPED_INFO_VALUES)
+        if row[4] != "SIFT_pred"
+    }
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.gradebook import grading, points
@@ -82,3 +83,26 @@ def test_sums_that_overflow_do_not_earn_the_best_letter(spark):
         spark, gradebook_schema(), [(0, "u", "f", "l", *["1e308"] * 5, *["-1e308"] * 4)]
     )
     assert grading.grade(book).first().LetterGrade == "F"
+
+
+def test_short_records_are_graded_and_long_ones_quarantined(spark, tmp_path):
+    # A made-up class, in which one record is cut short and one has a decimal comma.
+    header = "username,first_name,last_name,Hw1,Hw2,Hw3,Hw4,Hw5,Exam1,Exam2,Exam3,Exam4"
+    records = ["short,,,AI_ISSUE,100,100,100,100,60", "long,,,72,5,AI_ISSUE,1,1,1,1,1,1,1"]
+    source, output = tmp_path / "book.csv", str(tmp_path / "out")
+    source.write_text("\n".join([header, *records]))
+
+    jobs.grade_gradebook(spark, str(source), output)
+    written = {
+        name: rows_of(spark.read.parquet(f"{output}/{name}").select("username", column))
+        for name, column in [
+            (jobs.GRADES, "Grade"),
+            (jobs.PADDED_RECORDS, "cell_count"),
+            (jobs.REJECTED_RECORDS, "cell_count"),
+        ]
+    }
+    assert list(written.values()) == [[("short", 65)], [("short", 9)], [("long", 13)]]
+    flagged = jobs.flag_report(spark, str(source), output=output)
+    assert rows_of(flagged) == [(0, "short", None, None, 1)]
+    with pytest.raises(ValueError, match="row 1 has too many cells"):
+        jobs.flag_report(spark, str(source))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tablewright.operators import joins
 from tablewright.queries import (
     gradebook,
     sales_load,
@@ -112,3 +113,23 @@ def test_one_customers_ids_reach_the_scan_of_order_lines(explain):
 
 def test_each_task_drops_its_losers_before_a_quarter_is_ranked(explain):
     assert re.search(r"WindowGroupLimit.*Partial", explain(sales_reports.top_customers_per_quarter))
+
+
+def test_only_customers_with_many_equal_gaps_are_dealt_out(explain, configure):
+    configure("spark.sql.shuffle.partitions", 64)
+    plan = explain(sales_reports.max_days_without_order).splitlines()
+    (at,) = [number for number, line in enumerate(plan) if "REPARTITION_BY_NUM" in line]
+    assert ", 64)" in plan[at] and "> 100000" in "".join(plan[at:])
+
+
+def test_following_order_lines_samples_no_join(spark, awkward_dir, as_if_large, monkeypatch):
+    sampled, find = [], joins._hot_keys
+
+    def record(facts, keys):
+        sampled.append((facts.columns, facts._jdf.queryExecution().optimizedPlan().toString()))
+        return find(facts, keys)
+
+    monkeypatch.setattr(joins, "_hot_keys", record)
+    sales_load.sales_warehouse_load(spark, awkward_dir)
+    plans = [plan for columns, plan in sampled if "OrderID" in columns]
+    assert plans and not any("Join" in plan for plan in plans)

@@ -38,11 +38,14 @@ SQL = {
     sales_load.export_file_reconciliation: sales_load_sql.FILE_RECONCILIATION,
     sales_load.export_name_conflicts: sales_load_sql.NAME_CONFLICTS,
     sales_load.price_resolution_drift: sales_load_sql.PRICE_DRIFT,
+    sales_load.product_price_history: sales_load_sql.PRICE_PERIODS,
+    sales_load.export_dependency_profile: sales_load_sql.FIELD_DEPENDENCIES,
     sales_upkeep.key_lookup: sales_upkeep_sql.KEY_LOOKUP,
     sales_upkeep.check_constraints: sales_upkeep_sql.CONSTRAINT_VIOLATIONS,
     sales_upkeep.orphan_order_impact: sales_upkeep_sql.SALES_BY_MISSING_LINK,
     sales_upkeep.repeated_order_lines: sales_upkeep_sql.REPEATED_ORDER_LINES,
     sales_upkeep.cascade_delete: sales_upkeep_sql.SURVIVING_KEYS,
+    sales_upkeep.warehouse_repair: sales_upkeep_sql.REPAIR_OUTCOMES,
     sales_upkeep.customer_upsert: sales_upkeep_sql.MERGED_CUSTOMERS,
     sales_upkeep.product_upsert: sales_upkeep_sql.MERGED_PRODUCTS,
     sales_upkeep.order_detail_append: sales_upkeep_sql.APPENDED_ORDER_LINES,
@@ -86,9 +89,11 @@ SQL = {
     gradebook.flag_grade_impact: gradebook_sql.FLAG_IMPACT,
     gradebook.infer_column_types: gradebook_sql.COLUMN_TYPES,
     variants.parse_variants: variants_sql.VARIANT_LINES,
+    variants.import_vcf_nested: variants_sql.STORED_AND_REJECTED_LINES,
     variants.parse_samples: variants_sql.SAMPLE_VALUES,
     variants.infer_sample_field_types: variants_sql.SAMPLE_FIELD_TYPES,
     variants.sample_call_summary: variants_sql.SAMPLE_CALLS,
+    variants.cohort_allele_frequencies: variants_sql.ALLELE_FREQUENCIES,
     variants.vcf_line_audit: variants_sql.LINE_ISSUES,
     variants.extract_info: variants_sql.PACKED_INFO,
     variants.info_values: variants_sql.INFO_VALUES,
@@ -113,6 +118,7 @@ SQL = {
 SIZE_DEPENDENT = [
     sales_load.sales_warehouse_load,
     sales_upkeep.cascade_delete,
+    sales_upkeep.warehouse_repair,
     sales_upkeep.customer_upsert,
     sales_upkeep.order_detail_append,
     sales_upkeep.orphan_order_impact,
@@ -121,6 +127,7 @@ SIZE_DEPENDENT = [
     sales_reports.max_days_without_order,
     sales_reports.overdue_customers,
     sales_reports.category_rank_in_region,
+    students.student_id_conflicts,
     students.student_load_and_report,
     variants.gene_damage_ranking,
     streams.stream_quarterly_region_sales,

@@ -13,7 +13,7 @@ from tablewright.operators.sales import activity, export, normalize, reports
 from tablewright.plans import sales_load, sales_upkeep
 from tablewright.plans.sales_reports import report_sales
 from tablewright.queries import sales_load_sql, sales_reports, sales_reports_sql
-from tablewright.sources.output import UnfinishedOutput
+from tablewright.sources.output import InputReplaced, UnfinishedOutput
 from tablewright.sources.warehouse import WarehouseFolder
 from tests.awkward_data import lines_of, write_folder
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
@@ -202,8 +202,6 @@ def test_reports_come_in_order(spark, sample_dir, configure, query, order):
 def test_merging_an_export_again_changes_nothing(spark, awkward_dir, tmp_path, job, table, reason):
     source, before = f"{awkward_dir}/sales_export.parquet", contents(awkward_dir)
     first = job(spark, source, awkward_dir, str(tmp_path / "first"))
-    for parent in ("wh_country.parquet", "wh_product_category.parquet"):
-        shutil.copy(f"{awkward_dir}/{parent}", tmp_path / "first")
     second = job(spark, source, str(tmp_path / "first"), str(tmp_path / "second"))
 
     assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
@@ -226,6 +224,21 @@ def test_every_item_is_appended_or_quarantined_once(spark, awkward_dir, tmp_path
     assert rows_of(written) == rows_of(result.orders) == sorted(stored) + rows_of(result.appended)
 
 
+def test_appends_chain_without_copying_the_stored_orders(spark, loaded, tmp_path):
+    source, first, second = write_export(tmp_path / "a.tsv", ZOE), tmp_path / "1", tmp_path / "2"
+    sales_upkeep.append_orders(spark, source, loaded, str(first))
+    for _ in range(2):
+        sales_upkeep.append_orders(spark, source, str(first), str(second))
+        tables = WarehouseFolder(spark, str(second))
+        assert [row[0] for row in rows_of(tables["OrderDetail"])] == list(range(1, 10))
+        assert reports.region_totals(tables).collect() == [("West", 15.0), ("East", 12.5)]
+    assert spark.read.parquet(*map(str, second.glob("[!_]*/OrderDetail"))).count() == 2
+
+    sales_upkeep.append_orders(spark, source, loaded, str(first))
+    with pytest.raises(InputReplaced):
+        WarehouseFolder(spark, str(second))
+
+
 def test_a_name_with_too_many_customers_for_a_filter(spark, awkward_dir, as_if_large, monkeypatch):
     monkeypatch.setattr(reports, "_MAX_IDS_IN_FILTER", 1)
     lines = sales_reports.customer_order_lines(spark, awkward_dir)

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.sales.export import HEADER
 from tablewright.runtime import scratch
+from tablewright.sources import text_files as text_files_module
 from tablewright.sources.gradebook import read_gradebook
 from tablewright.sources.json_records import read_json
 from tablewright.sources.lines import read_lines, scan_lines, stage_lines
@@ -20,15 +22,15 @@ from tablewright.sources.output import OutputFolder
 from tablewright.sources.sales import read_sales_tsv
 from tablewright.sources.tables import CLASS_ROSTER, read_table
 from tablewright.sources.variants import read_records
-from tests.awkward_data import awkward_rows, write_rows
+from tests.awkward_data import SCHEMAS, awkward_rows, write_rows
 from tests.comparison import rows_of
 
 CSV_HEADER = "username first_name last_name Hw1 Hw2 Hw3 Hw4 Hw5 Exam1 Exam2 Exam3 Exam4".split()
 
 
-def write_csv(path, header, rows):
+def write_csv(path, header, rows, line_end="\r\n"):
     with open(path, "w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([header, *rows])
+        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
 
 
 @pytest.fixture
@@ -105,49 +107,118 @@ def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, text_files):
 
 
 def test_gzip_files_are_read_whatever_their_name(spark, tmp_path):
-    names = ["a.bgz", "b.gz", "c d.vcf"]
-    for name in names:
-        (tmp_path / name).write_bytes(
-            gzip.compress("one\r\nü\n".encode()) + gzip.compress(b"\nend")
-        )
-    lines = [(name, line) for name in names for line in ("one", "ü", "", "end")]
+    members = ["\ufeffone\r\nü\n".encode(), b"\nend"]
+    zipped, plain = b"".join(map(gzip.compress, members)), b"".join(members)
+    files = {"a.bgz": zipped, "b.gz": zipped, "c d%é.vcf": zipped, "d.vcf": plain, "e.gz": plain}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    lines = [(name, line) for name in files for line in ("one", "ü", "", "end")]
     expected = [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
-    assert rows_of(read_lines(spark, str(tmp_path), gzipped=True)) == expected
-    unnumbered = scan_lines(spark, str(tmp_path), gzipped=True)
-    assert rows_of(unnumbered.drop("line_id")) == sorted(lines)
-    with pytest.raises(SparkRuntimeException, match="c d.vcf is gzip"):
-        scan_lines(spark, f"{tmp_path}/*.vcf").collect()
+    assert rows_of(read_lines(spark, str(tmp_path))) == expected
+    assert rows_of(scan_lines(spark, str(tmp_path)).drop("line_id")) == sorted(lines)
+    assert rows_of(read_lines(spark, f"{tmp_path}/a.bgz")) == expected[:4]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_csv_cells_come_back_unchanged(spark, configure, tmp_path, line_breaks):
+def test_a_gzip_file_is_unpacked_in_blocks_and_may_not_be_cut_off(tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files_module, "_BLOCK_BYTES", 64)
+    lines = [b"x" * (number % 9) for number in range(2000)]
+    path = tmp_path / "a.vcf"
+    path.write_bytes(gzip.compress(b"\r\n".join(lines)))
+    blocks = list(text_files_module._blocks_of_lines(path.as_uri(), is_gzip=True))
+    assert sum(blocks, []) == lines and max(map(len, blocks)) < 64
+    path.write_bytes(path.read_bytes()[:-9])
+    with pytest.raises(EOFError):
+        list(text_files_module._blocks_of_lines(path.as_uri(), is_gzip=True))
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("sales_export", "file_name"),
+        ("vcf_lines", "file_name"),
+        ("student_records", "shard"),
+        ("gradebook", "shard"),
+    ],
+)
+def test_partitioned_tables_read_like_flat_ones(spark, awkward_dir, tmp_path, table, column):
+    flat = read_table(spark, f"{awkward_dir}/{table}.parquet", SCHEMAS[table])
+    sharded = flat.selectExpr("*", f"pmod({flat.columns[0]}, 3) AS shard", "2020 AS year")
+    sharded.write.partitionBy("year", column).parquet(str(tmp_path / "table"))
+    for location in ("table", "table/year=*"):
+        assert rows_of(read_table(spark, str(tmp_path / location), SCHEMAS[table])) == rows_of(flat)
+
+
+def test_partition_values_and_names_without_a_suffix_stay_as_they_are(spark, tmp_path):
+    write_rows(tmp_path / "file_name=007" / "0000_0", "line_id bigint, line_text string", [(1, "x")])
+    assert rows_of(read_lines(spark, str(tmp_path))) == [(1, "007", "x")]
+
+
+def test_parquet_among_text_files_is_never_read_as_text(spark, tmp_path):
+    (tmp_path / "a.vcf").write_text("PAR1\t1\t.\tA\tG\t.\t.\t.")
+    assert read_lines(spark, str(tmp_path)).count() == 1
+    write_rows(tmp_path / "deep" / "b.vcf", CLASS_ROSTER, [(1, "x")])
+    with pytest.raises(ValueError, match="deep/b.vcf .* is Parquet"):
+        text_files_module.positioned_lines(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_cells_come_back_unchanged(spark, configure, tmp_path, line_end):
     configure("spark.sql.files.maxPartitionBytes", 2000)
-    rows = [row for row in awkward_rows()["gradebook"] if line_breaks or "\n" not in str(row[3])]
-    write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], rows[:100])
-    write_csv(tmp_path / "b.csv", ["row_id", *CSV_HEADER], rows[100:])
-    book = read_gradebook(spark, str(tmp_path))
+    dice, pieces = random.Random(0), ['"', '""', ",", "\n", "\r\n", "a", " ", '",']
+    rows = awkward_rows()["gradebook"]
+    for row_id in range(10**6, 10**6 + 99):
+        rows.append((row_id, *["".join(dice.choices(pieces, k=3)) for _ in CSV_HEADER]))
+    write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], rows[:100], line_end)
+    write_csv(tmp_path / "b.csv", ["row_id", *CSV_HEADER], rows[100:], line_end)
+    book = read_gradebook(spark, str(tmp_path)).rows
     assert rows_of(book) == sorted((row[0], *[cell or None for cell in row[1:]]) for row in rows)
-    assert (book.rdd.getNumPartitions() > 2) != line_breaks
 
 
-def test_csv_without_row_ids_is_numbered_and_read_by_column_name(spark, tmp_path):
-    rows = [[f"{column}-{number}" for column in CSV_HEADER] for number in range(50)]
-    write_csv(tmp_path / "book.csv", CSV_HEADER[::-1], [row[::-1] for row in rows])
-    book = read_gradebook(spark, str(tmp_path / "book.csv"))
+def test_only_a_file_with_a_line_break_in_a_cell_is_read_in_one_piece(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+
+    def tasks_for_the_large_file(name):
+        records = [f"{number},{name if number == 7 else 'O Neil'}" for number in range(1000)]
+        (tmp_path / "large.csv").write_text("\n".join(["row_id,full_name", *records]))
+        table = read_table(spark, str(tmp_path), CLASS_ROSTER).where("row_id >= 0")
+        rows = table.withColumn("task", F.spark_partition_id()).collect()
+        assert len(rows) == 1000 and sorted(rows)[7].full_name == name
+        return len({row.task for row in rows})
+
+    tasks = tasks_for_the_large_file("O Neil")
+    assert tasks > 10 and tasks_for_the_large_file('O"Neil') == tasks
+    (tmp_path / "small.csv").write_text('row_id,full_name\n-1,"two\nlines"')
+    assert tasks_for_the_large_file("O Neil") == tasks
+
+
+@pytest.mark.parametrize(("line_end", "suffix"), [("\r", ""), ("\n", "\nand more")])
+def test_csv_without_row_ids_is_numbered_and_read_by_column_name(spark, tmp_path, line_end, suffix):
+    rows = [[f"{column}-{number}{suffix}" for column in CSV_HEADER] for number in range(50)]
+    write_csv(tmp_path / "book.csv", CSV_HEADER[::-1], [row[::-1] for row in rows], line_end)
+    book = read_gradebook(spark, str(tmp_path / "book.csv")).rows
     assert rows_of(book) == [(number, *row) for number, row in enumerate(rows)]
 
 
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], [range(13)])
     write_csv(tmp_path / "b.csv", ["row_id", *CSV_HEADER[::-1]], [range(13)])
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_gradebook(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="does not have the header"):
+        read_gradebook(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("columns", [["row_id"], ["row_id", "Hw1"], ["*"]])
+def test_short_records_are_padded_and_long_ones_rejected(spark, tmp_path, columns):
+    write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], [[size] * size for size in (1, 12, 13, 14)])
+    rows, padded, rejects = read_gradebook(spark, str(tmp_path))
+    assert [row[0] for row in rows_of(rows.select(*columns))] == [1, 12, 13]
+    assert rows_of(padded.select("row_id", "cell_count")) == [(1, 1), (12, 12)]
+    assert rows_of(rejects.select("cell_count", "record")) == [(14, ",".join(["14"] * 14))]
 
 
-def test_a_csv_row_with_a_stray_comma_is_refused(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], [range(13), range(14)])
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        read_gradebook(spark, str(tmp_path)).collect()
+def test_a_long_record_fails_a_table_whichever_columns_are_used(spark, tmp_path):
+    (tmp_path / "class.csv").write_text("row_id,full_name\n1\n2,Ng,Bo")
+    with pytest.raises(SparkRuntimeException, match="too many cells: 2,Ng,Bo"):
+        read_table(spark, str(tmp_path), CLASS_ROSTER).select("row_id").collect()
 
 
 def test_json_arrays_are_read_whether_typed_or_not(spark, tmp_path):

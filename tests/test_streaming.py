@@ -4,20 +4,26 @@ import gzip
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tablewright.plans import continuous
+from tablewright.plans.sales_load import load_warehouse
 from tablewright.queries import gradebook_sql, sales_load_sql, sales_reports_sql, variants_sql
+from tablewright.sources.output import InputReplaced
 from tablewright.sources.tables import LINES
+from tablewright.sources.warehouse import WarehouseFolder
 from tablewright.streaming import gradebook, sales, variants
 from tablewright.streaming.keyed_table import KeyedTable
 from tests.awkward_data import SCHEMAS, awkward_rows, frame_of, write_rows
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.test_sales import ZOE, write_export
 
 JOBS = {
     continuous.ingest_export: (
         "sales_export",
         {
-            sales.ITEMS: sales_load_sql.ORDER_ITEMS,
+            sales.ITEMS: f"""SELECT items.*, file_name FROM ({sales_load_sql.ORDER_ITEMS}) AS items
+                JOIN sales_export USING (line_id)""",
             sales.REJECTED_LINES: sales_load_sql.REJECTED_LINES,
         },
     ),
@@ -99,8 +105,41 @@ def test_plain_and_gzip_text_files_can_be_streamed(spark, tmp_path):
     for name, content in {"a.vcf": text, "b.vcf.gz": gzip.compress(text)}.items():
         (source / name).write_bytes(content)
         job = continuous.publish_harmful(spark, str(source), output, text_files=True).wait()
-    published = job.read(variants.HARMFUL).select("file_name", "POS")
-    assert rows_of(published) == [("a.vcf", 7), ("b.vcf.gz", 7)]
+    published = job.read(variants.HARMFUL).select("line_id", "file_name", "POS")
+    assert rows_of(published) == [(2, "a.vcf", 7), (10**12 + 2, "b.vcf.gz", 7)]
+
+
+def test_lines_of_text_files_keep_their_keys_when_a_batch_is_repeated(spark, configure, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    for name in ("b.tsv", "a.tsv"):
+        write_export(source / name, "cut|line", *[ZOE] * 98)
+    expected = [
+        (first + line, item, name)
+        for first, name in ((0, "a.tsv"), (100, "b.tsv"))
+        for line in range(3, 101)
+        for item in (1, 2)
+    ]
+    for split_bytes in (1000, 1 << 20):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        job = continuous.ingest_export(spark, str(source), str(output), text_files=True).wait()
+        assert rows_of(job.read(sales.ITEMS).select("line_id", "item_no", "file_name")) == expected
+        assert rows_of(job.read(sales.REJECTED_LINES).select("line_id")) == [(2,), (102,)]
+        forget_commit(output, 0)
+
+
+def test_a_reload_stops_a_stream_instead_of_doubling_its_totals(spark, tmp_path):
+    source, loaded = write_export(tmp_path / "a.tsv", ZOE), str(tmp_path / "sales")
+    load_warehouse(spark, source, loaded)
+    opened_before = WarehouseFolder(spark, loaded)
+    job = continuous.track_region_sales(spark, loaded, str(tmp_path / "out")).wait()
+
+    load_warehouse(spark, source, loaded)
+    with pytest.raises(InputReplaced, match="earlier load"):
+        continuous.track_region_sales(spark, loaded, str(tmp_path / "out"))
+    with pytest.raises(StreamingQueryException, match="InputReplaced"):
+        sales.track_region_sales(opened_before, str(tmp_path / "out")).wait()
+    assert rows_of(job.read(sales.REGION_SALES)) == [("West", 2020, "Q1", 2, 5.0)]
 
 
 def test_two_jobs_can_share_an_output_folder(spark, tmp_path):

@@ -29,7 +29,7 @@ X|400|.|G|A|30|PASS|SIFT_pred=D;LRT_pred=nan
 
 
 def json_records(folder):
-    lines = [line for part in Path(folder).glob("*.json") for line in part.read_text().splitlines()]
+    lines = [line for part in Path(folder).rglob("*.json") for line in part.open()]
     return sorted(map(json.loads, lines), key=lambda record: int(record["POS"]))
 
 
@@ -51,7 +51,7 @@ def converted(spark, source, tmp_path_factory):
 
 
 def test_each_file_is_read_under_its_own_header(spark, source):
-    assert dict(read_vcf(spark, source).select("POS", "SAMPLE").collect()) == {
+    assert dict(read_vcf(spark, source).records.select("POS", "SAMPLE").collect()) == {
         "0100": {"SA": {"GT": "0/1", "DP": "9"}, "SB": {"GT": "./."}},
         "200": {"SA": {"GT": "1/1"}, "SB": {"GT": "0/0"}},
         "300": {"SC": {"GT": "0/1", "DP": "."}},
@@ -59,6 +59,18 @@ def test_each_file_is_read_under_its_own_header(spark, source):
     }
 
 
+def test_an_import_accounts_for_every_data_line(spark, source, tmp_path):
+    for _ in range(2):
+        records, rejects = jobs.import_variants(spark, source, str(tmp_path))
+    assert rows_of(records.select("line_id", samples.sample_text())) == [
+        (3, "SA:DP=9:GT=0/1\tSB:GT=./."),
+        (4, "SA:GT=1/1\tSB:GT=0/0"),
+        (7, "SC:DP=.:GT=0/1"),
+        (8, ""),
+    ]
+    assert rows_of(rejects) == [(5, "a.vcf", "few_fields", "1\tcut")]
+
+
 def test_real_files_give_the_values_of_their_line_table(spark, sample_dir, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 50_000)
     per_file = "SELECT file_name, list(line_text ORDER BY line_id) FROM vcf_lines GROUP BY 1"
@@ -66,7 +78,8 @@ def test_real_files_give_the_values_of_their_line_table(spark, sample_dir, confi
         content = "\n".join(lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
-    calls = read_vcf(spark, str(tmp_path)).select(F.explode("SAMPLE").alias("sample_name", "call"))
+    records = read_vcf(spark, str(tmp_path)).records
+    calls = records.select(F.explode("SAMPLE").alias("sample_name", "call"))
     values = calls.select("sample_name", F.explode("call").alias("format_key", "format_value"))
     expected = f"SELECT * EXCLUDE (line_id) FROM ({variants_sql.SAMPLE_VALUES})"
     assert_matches_sql(values, sample_dir, expected)
@@ -95,6 +108,29 @@ def test_lookup_delivers_the_whole_record_with_chosen_keys(spark, converted):
     assert len(set(search.KEPT_INFO_KEYS)) == 46
 
 
+def test_a_lookup_opens_one_bucket_and_finds_what_a_full_scan_does(spark, sample_dir, tmp_path):
+    records = jobs.convert_to_json(spark, variants.vcf_path(sample_dir), str(tmp_path))
+    site = records.groupBy("CHROM", "REF", "ALT", "POS").count().orderBy(F.desc("count")).first()
+    pruned, scanned = (
+        jobs.find_variant(spark, *site[:4], f"{tmp_path}/{path}") for path in ("records", "records/s*")
+    )
+    buckets = [{Path(file).parent for file in found.inputFiles()} for found in (pruned, scanned)]
+    assert list(map(len, buckets)) == [1, 16]
+    assert pruned.count() == site["count"] > 1
+    assert sorted(pruned.toJSON().collect()) == sorted(scanned.toJSON().collect())
+
+
+def test_every_one_of_many_keys_gets_a_typed_column(spark, tmp_path, capsys):
+    common = ";".join(f"K{number}={number}" for number in range(599))
+    lines = [f"1\t{pos}\t.\tA\tG\t.\t.\t{common}" for pos in range(3)]
+    (tmp_path / "a.vcf").write_text("\n".join(lines) + ";rarest=7")
+    table = jobs.store_wide_table(spark, str(tmp_path / "a.vcf"), str(tmp_path / "out"))
+    assert [kind for name, kind in table.dtypes if name.startswith("INFO_")] == ["bigint"] * 600
+    found = table.where("INFO_rarest = 7").select("POS", "INFO_K598")
+    found.explain("formatted")
+    assert rows_of(found) == [(2, 598)] and "EqualTo(INFO_rarest,7)" in capsys.readouterr().out
+
+
 def test_lookup_in_the_wide_table_reaches_the_scan(spark, source, tmp_path, capsys):
     jobs.store_wide_table(spark, source, str(tmp_path))
     matches = jobs.find_in_table(spark, "1", "C", "T", 200, str(tmp_path / jobs.WIDE_TABLE))
@@ -141,9 +177,9 @@ def test_stored_records_and_files_score_alike(spark, source, converted, tmp_path
     unknown = spark.read.parquet(str(tmp_path / "a" / jobs.REJECTED_RECORDS))
     assert rows_of(unknown.select("POS", "reason")) == [(400, "unknown_code")]
     rejected = spark.read.parquet(str(tmp_path / "b" / jobs.REJECTED_LINES))
-    assert rows_of(rejected.select("file_name", "reason")) == [
-        ("a.vcf", "few_fields"),
-        ("b.vcf.gz", "unknown_code"),
+    assert rows_of(rejected.select("line_id", "file_name", "reason")) == [
+        (5, "a.vcf", "few_fields"),
+        (8, "b.vcf.gz", "unknown_code"),
     ]
 
 
@@ -159,7 +195,7 @@ def test_harmful_scores_are_saved_beside_their_input(spark, source, tmp_path):
 def test_callers_may_weigh_keys_of_any_spelling(spark):
     weights = {"fathmm-MKL_coding_pred": {"D": 2.0}, "GERP++.pred": {"x": 0.5}}
     lines = lines_of(spark, "1|1|.|A|G|.|.|fathmm-MKL_coding_pred=D;GERP++.pred=x;GERP_pred=y")
-    scores = predictors.scored(predictors.verdicts(predictors.judge_lines(lines, weights), weights))
+    scores = predictors.scored(predictors.line_verdicts(lines, weights))
     assert rows_of(scores.select(predictors.SUM)) == [(2.5,)]
 
 
