@@ -1,6 +1,6 @@
 """A Spark session for the command line and for tests.
 
-The rest of the library works with any session it is given and never changes its settings.
+The rest of the library works with any session it is given and never overrides its settings.
 """
 
 from __future__ import annotations
