@@ -100,9 +100,10 @@ def map_groups(
             batch = pa.concat_batches([*held, batch])
             groups = run_offsets(*[batch[key].to_numpy() for key in keys])
             sizes = np.add.reduceat(_sizes(batch.to_struct_array()) + _ROW_SIZE, groups[:-1])
-            runs = [batch[groups[run.start] : groups[run.stop]] for run in slices(sizes, piece_size)]
-            yield from runs[:-1]
-            held = runs[-1:]
+            runs = slices(sizes, piece_size)
+            *whole, last = (batch[groups[run.start] : groups[run.stop]] for run in runs)
+            yield from whole
+            held = [last]
         yield from held
 
     grouped = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -53,7 +53,8 @@ def format_conversations(
     parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(entry)).alias("turns"))
 
     def escaped(turn: Column) -> Column:
-        role = F.replace(F.replace(turn["role"], F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+        role = F.replace(turn["role"], F.lit("%"), F.lit("%25"))
+        role = F.replace(role, F.lit("\n"), F.lit("%0A"))
         return F.struct(
             escape(role).alias("role"),
             escape(turn["text"]).alias("text"),
@@ -92,7 +93,7 @@ def loss_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     """The unescaped text under each span of a loss mask."""
     return F.transform(
         loss_spans,
-        lambda span: unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"])),
+        lambda span: unescape(F.substring(formatted, span.start + 1, span.end - span.start)),
     )
 
 

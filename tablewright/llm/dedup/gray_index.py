@@ -1,7 +1,7 @@
 """A tree over 64-bit fingerprints that finds all within a few differing bits of each other.
 
 Fingerprints that are close in Gray order share many bits. Each node of the tree takes over the bits
-that all fingerprints below it share, so a search pays for them once and leaves a whole node when the
+that all fingerprints below it share, so a search pays for them once and leaves a node when the
 differences it has added up pass the limit. See Tang et al., "Efficient Processing of
 Hamming-Distance-Based Similarity-Search Queries Over MapReduce" (2015).
 """

@@ -111,12 +111,12 @@ def _repeats(texts: DataFrame, window: int, grams: Sequence[int], crowd: int) ->
     return (
         lookup(candidates, spans, ["anchor", "digest"], spread_by=["owner", "start"])
         .select("owner", F.col("start").alias("origin"), F.inline("spans"))
-        .select("owner", *[(F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")])
+        .selectExpr("owner", "origin + start AS start", "origin + end AS end")
     )
 
 
 def _candidates(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """``anchor, owner, start, length, digest`` of the segments whose anchor occurs twice or more."""
+    """``anchor, owner, start, length, digest`` of the segments whose anchor is not unique."""
 
     def describe(piece: pa.RecordBatch) -> dict:
         data, offsets = bytes_of(piece["data"])
@@ -166,7 +166,8 @@ def _copy_segments(piece: pa.RecordBatch) -> dict:
     starts = np.repeat(offsets[:-1], list_lengths(piece["wanted"])) + wanted["start"].to_numpy()
     lengths = wanted["length"].to_numpy()
     content = data.tobytes()
-    copied = b"".join([content[at : at + size] for at, size in zip(starts.tolist(), lengths.tolist())])
+    edges = zip(starts.tolist(), (starts + lengths).tolist())
+    copied = b"".join([content[start:end] for start, end in edges])
     columns = dict(zip(wanted.schema.names, wanted.columns))
     return {**columns, "data": binary_array(copied, offsets_of(lengths))}
 

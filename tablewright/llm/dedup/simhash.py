@@ -36,7 +36,7 @@ def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add ``fingerprint``, the 64 bits of each whole text's SimHash as a signed long.
 
     A to Z are lower-cased and ASCII white space separates words. A bit is set if it is set in over
-    half of the XXH64 hashes of the shingles, repeats included. A text of fewer words is one shingle,
+    half of the XXH64 hashes of the shingles, repeats included. A shorter text is one shingle,
     and a null or blank one has the fingerprint 0.
     """
     if shingle_words < 1:

@@ -47,7 +47,8 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarr
     match_ends, matched = np.arange(len(text)), 0
     while len(starts):
         difference = fours[starts + matched] ^ fours[others + matched]
-        match_ends[starts] = starts + matched + (np.bitwise_count(~difference & (difference - 1)) >> 4)
+        equal_low_bits = np.bitwise_count(~difference & (difference - 1))
+        match_ends[starts] = starts + matched + equal_low_bits // 16
         equal = np.flatnonzero(difference == 0)
         starts, others, matched = starts[equal], others[equal], matched + 4
     return np.maximum.accumulate(match_ends) - np.arange(len(text))
@@ -75,7 +76,9 @@ def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.n
     return suffixes
 
 
-def _scan(text: np.ndarray, wanted: np.ndarray, counts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _scan(
+    text: np.ndarray, wanted: np.ndarray, counts: np.ndarray, seeds: np.ndarray
+) -> np.ndarray:
     """The ``wanted`` suffixes in order, of which ``counts`` start with each symbol.
 
     Each symbol has a bucket of free slots followed by its seeds. Every suffix that the scan meets

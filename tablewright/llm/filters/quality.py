@@ -131,7 +131,8 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
         seen = F.col(_SITE)[f"{level}_seen"] - F.isnotnull(chance).cast("int")
         return (good + strength * prior) / (seen + strength)
 
-    prior = F.greatest(F.least("path_prior", F.lit(_MOST_CERTAIN_SITE)), 1 - F.lit(_MOST_CERTAIN_SITE))
+    prior = F.least("path_prior", F.lit(_MOST_CERTAIN_SITE))
+    prior = F.greatest(prior, F.lit(1 - _MOST_CERTAIN_SITE))
     site_log_odds = F.log(prior / (1 - prior)) - log(model.base_rate / (1 - model.base_rate))
     return (
         joined.withColumn("host_prior", posterior("host", overall, host_strength))
@@ -148,7 +149,8 @@ def _fit_sites(
     """Each path's and its host's sums, the overall mean, and the strengths of the two priors."""
     sums = ["seen", "good", "squares"]
     totals = [F.count(chance), F.nvl(F.sum(chance), F.lit(0.0)), F.sum(chance * chance)]
-    paths = materialize(judged.groupBy(_HOST, _PATH).agg(*totals).toDF(_HOST, _PATH, *sums), "paths")
+    paths = judged.groupBy(_HOST, _PATH).agg(*totals).toDF(_HOST, _PATH, *sums)
+    paths = materialize(paths, "paths")
 
     seen, good = F.col("seen").cast("double"), F.col("good")
     of_paths = {
@@ -211,7 +213,7 @@ def _prior_strengths(sums: Row) -> tuple[float, float]:
 
 
 def _features(texts: list[bytes]) -> np.ndarray:
-    """A row for each whole text: its shares of kinds of bytes, its size, and how it repeats itself."""
+    """A row for each whole text: its shares of kinds of bytes, its size, and its repetitions."""
     rows = np.zeros((len(texts), _N_FEATURES))
     for row, text in zip(rows, texts):
         words, lines = text.split(), text.splitlines()

@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _signals() -> list[Column]:
-    """The clauses' weight, and their weight per thousand characters, of which there are 500 at least."""
+    """The clauses' weight, in all and per 1,000 characters. A short text counts as 500."""
     thousands = F.greatest(F.length("text") / 1000, F.lit(0.5))
     return [F.log1p("clause_weight"), F.log1p(F.col("clause_weight") / thousands)]
 
@@ -108,7 +108,8 @@ def _with_evidence(docs: DataFrame, insults: Mapping[str, float]) -> DataFrame:
 def _learn_insults(sample: DataFrame) -> dict[str, float]:
     """The seed words, and the terms that best explain the toxic texts, with their strengths."""
     texts = with_computed(sample, F.col("text"), _describe, "family long, words array<string>")
-    texts = materialize(texts.groupBy("family", "label").agg(F.min("words").alias("words")), "words")
+    texts = texts.groupBy("family", "label").agg(F.min("words").alias("words"))
+    texts = materialize(texts, "words")
     candidates = _candidate_terms(texts)
     insults = {**ToxicityModel().insults, **{row.term: row.strength for row in candidates}}
     merits = {
@@ -124,7 +125,7 @@ def _learn_insults(sample: DataFrame) -> dict[str, float]:
 
 
 def _describe(texts: pa.Array) -> pa.StructArray:
-    """Each text's distinct words, and its lowest shingle hash, which its near copies mostly share."""
+    """Each text's distinct words, and its lowest shingle hash, which most near copies share."""
     families, words = [], []
     for text in texts.to_pylist():
         tokens = grammar.tokenize(grammar.normalize(text))

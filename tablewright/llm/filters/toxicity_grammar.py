@@ -111,7 +111,7 @@ def _negation(reach: int, tag: int) -> tuple[int, int, float]:
 
 
 def _reported_speech(state: tuple[bool, bool], tag: int) -> tuple[tuple[bool, bool], int, float]:
-    """A match in quotes, or after a verb of saying, is not the writer's. A closing quote ends both."""
+    """A match in quotes, or after a verb of saying and before any quote, is not the writer's."""
     quoted, attributed = state
     if tag == Tag.QUOTE:
         return (not quoted, False), tag, 1.0
@@ -173,7 +173,8 @@ class ClauseGrammar:
         clauses = []
         for number in sorted({bisect_left(ends, start) for start in strengths}):
             begin, end = ends[number - 1] + 1, ends[number]
-            tokens = [(word[0], strengths.get(word.start())) for word in _TOKEN.finditer(text, begin, end)]
+            words = _TOKEN.finditer(text, begin, end)
+            tokens = [(word[0], strengths.get(word.start())) for word in words]
             tags = [Tag.INSULT if strength else CUE_TAGS.get(word, 0) for word, strength in tokens]
             weight = sum(
                 arc_weight * (strength or 1.0)
@@ -185,7 +186,7 @@ class ClauseGrammar:
         return clauses
 
     def _find_terms(self, text: str) -> dict[int, float]:
-        """Where a word starts that is an insult or a verb of violence, and its strength as insult."""
+        """Where each insult or verb of violence starts, and its strength as an insult."""
         strengths: dict[int, float] = {}
         for last, (length, whole, stem) in self._finder.iter(text):
             start = last + 1 - length

@@ -38,11 +38,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     tasks = min(cores(docs.sparkSession), _SAMPLE_TASKS)
     by_text = texts.select(valid_text().alias("text"), "label").repartition(tasks, "text")
-    return materialize(by_text.groupBy("text").agg((F.avg("label") >= 0.5).alias("label")), "sample")
+    majority = (F.avg("label") >= 0.5).alias("label")
+    return materialize(by_text.groupBy("text").agg(majority), "sample")
 
 
 def collect_features(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded sample's ``features``, lists of ``size`` numbers, as a matrix, and its ``label``."""
+    """A bounded sample's ``features`` as a matrix of ``size`` columns, and its ``label``."""
     table = rows.select("features", "label").toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     order = np.lexsort(features.T)

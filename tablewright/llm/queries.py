@@ -91,7 +91,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_tokens(encode_texts(read_documents(spark, data_dir))).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -70,7 +70,8 @@ def top_inner_products(
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, vectors)]
     kind = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, vectors = _usable(queries, kind), _usable(vectors, kind)
-    sizes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, vectors)]
+    extent = F.count("*"), F.max(F.size("embedding"))
+    sizes = [side.agg(*extent).first() for side in (queries, vectors)]
     width = max(1, *[widest or 0 for _, widest in sizes])
     query_blocks, vector_blocks = (max(1, ceil(n * width / block_components)) for n, _ in sizes)
     vector_blocks = max(vector_blocks, ceil(cores(spark) / query_blocks))
@@ -78,15 +79,16 @@ def top_inner_products(
     def search(asking: pa.Table, searched: pa.Table) -> pa.Table:
         query_ids, ids = asking["vec_id"].to_numpy(), searched["vec_id"].to_numpy()
         index = NormSortedIndex(ids, _matrix(searched, width), k)
-        rows, found, scores = index.search(_matrix(asking, width), query_ids if skip_own_id else None)
+        own_ids = query_ids if skip_own_id else None
+        rows, found, scores = index.search(_matrix(asking, width), own_ids)
         return pa.table({"query_id": query_ids[rows], "vec_id": found, "score": scores})
 
     tasks = max(shuffle_partitions(spark), 2 * vector_blocks)
     queries = _deal(queries, ("query_block", query_blocks), ("vector_block", vector_blocks))
     vectors = _deal(vectors, ("vector_block", vector_blocks), ("query_block", query_blocks))
     pair = ["query_block", "vector_block"]
-    queries, vectors = (side.repartition(tasks, *pair).groupBy(*pair) for side in (queries, vectors))
-    best = queries.cogroup(vectors).applyInArrow(search, f"query_id long, vec_id long, score {kind}")
+    left, right = (side.repartition(tasks, *pair).groupBy(*pair) for side in (queries, vectors))
+    best = left.cogroup(right).applyInArrow(search, f"query_id long, vec_id long, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -99,7 +101,7 @@ class NormSortedIndex:
         lengths = np.linalg.norm(vectors, axis=1)
         content = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
         order = np.lexsort([ids, np.unique(content, return_inverse=True)[1], -lengths])
-        # Among equal vectors only the lowest IDs can win: k of them, and one to stand in for a query.
+        # Of equal vectors only the k lowest IDs can win, and one more in case a query is skipped.
         order = order[ranges(0, np.diff(run_offsets(content[order]))) <= k]
         self._ids, self._vectors, self._lengths = ids[order], vectors[order], lengths[order]
 
@@ -114,7 +116,8 @@ class NormSortedIndex:
         tiles = np.array_split(np.arange(len(queries)), 1 + len(queries) // _QUERY_TILE)
         found = []
         for tile in tiles:
-            rows, *rest = self._search_tile(queries[tile], None if own_ids is None else own_ids[tile])
+            skipped = None if own_ids is None else own_ids[tile]
+            rows, *rest = self._search_tile(queries[tile], skipped)
             found.append((tile[rows], *rest))
         return [np.concatenate(column) for column in zip(*found)]
 

@@ -96,7 +96,8 @@ class ByteCodec:
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of IDs."""
         ids = lists.flatten().fill_null(-1).to_numpy()
-        spellings = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
+        out_of_range = (ids < 0) | (ids >= len(self._spellings))
+        spellings = self._spellings.take(pa.array(ids, mask=out_of_range))
         data, token_offsets = bytes_of(spellings)
         offsets = offsets_of(list_lengths(lists))
         unknown = np.diff(np.searchsorted(pc.indices_nonzero(spellings.is_null()), offsets))

@@ -81,7 +81,8 @@ class PrefixProgram:
             for byte in reversed(spelling):
                 node = edges.setdefault((node, byte), len(edges) + 1)
             token_at[node, ends_word] = token
-        if any((edges.get((0, byte)), end) not in token_at for byte in range(256) for end in (0, 1)):
+        byte_nodes = [edges.get((0, byte)) for byte in range(256)]
+        if any((node, end) not in token_at for node in byte_nodes for end in (False, True)):
             raise ValueError("every byte needs a token, inside a word and at its end")
 
         longest = [[self._no_token], [self._no_token]]
@@ -123,7 +124,9 @@ class PrefixProgram:
             tokens[undecided] = self._shorter[tried[unfit]]
         return tokens
 
-    def _stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int) -> np.ndarray:
+    def _stay_apart(
+        self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int
+    ) -> np.ndarray:
         """Whether no merge ranked below ``until`` crosses the border between two tokens.
 
         Their merges are undone from the latest on. The pair that each step lays bare at the border

@@ -25,7 +25,7 @@ _GRAPHEME = regex.compile(r"\X")
 
 
 def check_supported(definition: str) -> None:
-    """Raise ``ValueError`` unless a ``tokenizer.json`` is of the kind that this module counts for."""
+    """Raise ``ValueError`` unless a ``tokenizer.json`` is of the kind that this module knows."""
     settings = json.loads(definition)
     normalizers = (settings["normalizer"] or {}).get("normalizers", [])
     splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -84,7 +84,7 @@ class WordTokenizer:
         ]
 
     def _composed(self, text: str) -> tuple[str, np.ndarray | slice]:
-        """A form of the text that normalizes code point by code point, and its prefixes' lengths."""
+        """A form of the text whose code points normalize one by one, and its prefixes' lengths."""
         if _maps_one_to_one(text):
             return text, slice(None)
         forms, cuts = [], [0]

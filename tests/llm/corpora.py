@@ -52,7 +52,7 @@ def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], *clashing: str) -> DataFrame:
-    """Rows of ``doc_id`` and ``text``, with further columns of the given names to get in the way."""
+    """Rows of ``doc_id`` and ``text``, with columns of the given names to get in the way."""
     docs = frame(spark, "doc_id long, text string", rows)
     return docs.select("*", *[F.lit("extra").alias(name) for name in clashing])
 

@@ -35,7 +35,8 @@ def test_odd_rows_encode_like_the_library_and_come_back(spark, name):
     rows, ranks = odd_rows(), rank_path(name)
     encoded = byte_bpe.encode_texts(documents(spark, rows, "token_ids", "decoded"), str(ranks))
     encode = library_encoder(ranks.read_text())
-    assert picked(byte_bpe.decode_tokens(encoded, str(ranks)), "doc_id", "token_ids", "decoded") == [
+    decoded = byte_bpe.decode_tokens(encoded, str(ranks))
+    assert picked(decoded, "doc_id", "token_ids", "decoded") == [
         (doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows
     ]
 
@@ -47,7 +48,8 @@ def test_ties_and_unordered_ranks_merge_like_the_library_at_every_length(seed):
     tokens = [bytes([byte]) for byte in range(256)] + dice.sample(merged, 20)
     ranks = "\n".join(f"{base64.b64encode(token).decode()} {at}" for at, token in enumerate(tokens))
     texts = ["".join(dice.choices("aab", k=size)) for size in [*range(40), 1024, 1025, 3000] * 2]
-    found = byte_bpe.ByteCodec(ranks).encode(pa.array(texts), regex.compile(byte_bpe.DEFAULT_PATTERN))
+    splitter = regex.compile(byte_bpe.DEFAULT_PATTERN)
+    found = byte_bpe.ByteCodec(ranks).encode(pa.array(texts), splitter)
     assert found.to_pylist() == list(map(library_encoder(ranks), texts))
 
 

@@ -7,7 +7,7 @@ from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = ["<", "|", "\\", "<|", "<\\|", "\n", "%0A", "%", "$1", "é", "<|im_end|>\n", "<|im_start|>"]
+HOSTILE = [*"<|\\\n%é", "<|", "<\\|", "%0A", "$1", "<|im_end|>\n", "<|im_start|>"]
 
 
 def read_back(formatted):
@@ -35,7 +35,7 @@ def test_hostile_and_odd_turns_come_back_exactly(spark):
         for number in range(300)
     }
     conversations[300] = [("assistant", text or "") for text in [*ODD_TEXTS, prose(40_000)]]
-    rows = [(key, at, *turn) for key, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [(key, at, *turn) for key in conversations for at, turn in enumerate(conversations[key])]
     found = read_back(format_conversations(frame(spark, TURNS, dice.sample(rows, len(rows)))))
     for key, turns in conversations.items():
         parsed, masked, formatted = found[key]
@@ -44,7 +44,7 @@ def test_hostile_and_odd_turns_come_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(None, 0, None, None), (None, 1, "b", "y"), (None, 1, "b", "x"), *[(None, 1, "a", "z")] * 2]
+    rows = [(None, 0, None, None), *[(None, 1, *turn) for turn in ("by", "bx", "az", "az")]]
     turns = frame(spark, TURNS, rows).selectExpr("*", "1 AS part", "1 AS turns", "1 AS formatted")
     parsed, masked, _ = read_back(format_conversations(turns, loss_roles=["b", ""]))[None]
     assert parsed == [("", ""), ("a", "z"), ("a", "z"), ("b", "x"), ("b", "y")]

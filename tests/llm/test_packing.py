@@ -30,7 +30,8 @@ def plain_best_fit(sizes, costs):
 
 def bins_of(rows):
     """Each bin's capacity and fill, after checking that its chunks lie end to end within it."""
-    placed = sorted((r.bin_id, r.bin_capacity, r.bin_offset, r.n_tokens) for r in rows if r.n_tokens)
+    rows = [row for row in rows if row.n_tokens]
+    placed = sorted((row.bin_id, row.bin_capacity, row.bin_offset, row.n_tokens) for row in rows)
     bins = []
     for _, chunks in groupby(placed, lambda chunk: chunk[0]):
         _, capacities, offsets, sizes = zip(*chunks)
@@ -97,6 +98,6 @@ def test_query_places_every_token_of_the_sample_documents(spark, sample_dir):
     placed, tokens = queries.packed_sequences(spark, sample_dir).collect(), Counter()
     for row in placed:
         tokens[row.doc_id] += row.n_tokens
-    assert tokens == {row[0]: row.n_tokens for row in queries.token_counts(spark, sample_dir).collect()}
+    assert tokens == dict(queries.token_counts(spark, sample_dir)[["doc_id", "n_tokens"]].collect())
     capacities, fills = zip(*bins_of(placed))
     assert sum(fills) / sum(capacities) > 0.99

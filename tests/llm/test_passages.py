@@ -66,7 +66,8 @@ def test_a_text_that_needs_many_levels_of_recursion():
 def test_each_window_is_in_one_segment_and_equal_ones_share_its_anchor(monkeypatch, window, gram):
     monkeypatch.setattr(anchors, "_BLOCK", 64)
     dice = random.Random(0)
-    texts = [bytes(dice.choices(b"aaab", k=size)) for size in (0, 300, 5, 20, 0, 400)] + [b"ab" * 90]
+    texts = [bytes(dice.choices(b"aaab", k=size)) for size in (0, 300, 5, 20, 0, 400)]
+    texts.append(b"ab" * 90)
     segments = anchors.cut_segments(*bytes_of(pa.array(texts * 2)), window, gram)
     places, anchor_of = [], {}
     for row, start, length, anchor, _ in zip(*segments):
@@ -91,7 +92,12 @@ def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark, as_if_larg
     noise = ["".join(dice.choices("ab", k=dice.randint(0, 30))) for _ in range(200)]
     texts = [before + line + after for before, after in pairwise(noise)] + [prose(30, 1)] * 100
     find = passages._candidates
-    monkeypatch.setattr(passages, "_candidates", lambda *args: levels.append(args[2]) or find(*args))
+
+    def record_level(texts, window, gram):
+        levels.append(gram)
+        return find(texts, window, gram)
+
+    monkeypatch.setattr(passages, "_candidates", record_level)
     assert_removes_like_counting(spark, list(enumerate(texts)), 24, crowd=2)
     assert levels == [4, 21, 24]
 

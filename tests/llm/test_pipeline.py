@@ -26,7 +26,8 @@ IDS = {name: doc_id for doc_id, name in enumerate(PLANTED, start=1000)}
 
 
 def as_row(doc_id, text):
-    return doc_id, text, "en" if doc_id else None, "web" if text else None, text and len(text) or None
+    n_chars = None if text is None else len(text)
+    return doc_id, text, "en" if doc_id else None, "web" if text else None, n_chars
 
 
 def write_data_folder(folder, texts, labels):
@@ -49,7 +50,8 @@ def labelled_dir(tmp_path_factory):
 def test_each_stage_removes_its_own_faults_and_nothing_else(spark, labelled_dir):
     clean = [*[(number, prose(80, number)) for number in range(20)], (None, prose(80, "no id"))]
     rows = [as_row(*row) for row in [*clean, clean[5], *zip(IDS.values(), PLANTED.values())]]
-    docs = frame(spark, DOCUMENTS, rows).selectExpr("*", "7 AS toxicity", "7 AS quality", "7 AS `a.b`")
+    clashing = "7 AS toxicity", "7 AS quality", "7 AS `a.b`"
+    docs = frame(spark, DOCUMENTS, rows).selectExpr("*", *clashing)
     schema, gone = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before = {row.doc_id for row in docs.collect()}

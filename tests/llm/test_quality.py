@@ -75,7 +75,8 @@ def test_odd_rows_on_null_sites(spark):
     rows = odd_rows()
     texts = [prose(50, seed) if seed % 2 else "BUY!! NOW!! " * seed for seed in range(60)]
     marks = [*[(seed, seed % 2) for seed in range(60)], (1, 1), (2, None), (None, 0)]
-    model = fit_quality(documents(spark, list(enumerate(texts)), "features"), frame(spark, LABELS, marks))
+    labelled = documents(spark, list(enumerate(texts)), "features")
+    model = fit_quality(labelled, frame(spark, LABELS, marks))
     docs = documents(spark, rows, "quality", "text_quality", "seen", "good")
     scored = score_quality(docs, model, F.when(F.col("doc_id") > 5, "host"), F.lit(None))
     found = picked(scored, "text", "quality", "good")
@@ -88,11 +89,12 @@ def test_odd_rows_on_null_sites(spark):
 def test_without_labels_every_text_passes(spark):
     model = fit_quality(documents(spark, []), frame(spark, LABELS, []))
     assert score_pages(spark, model, []) == []
-    assert all(row.quality > 0.5 for row in score_pages(spark, model, [(JUNK, "a", ""), (GOOD, "b", "")]))
+    rows = score_pages(spark, model, [(JUNK, "a", ""), (GOOD, "b", "")])
+    assert all(row.quality > 0.5 for row in rows)
 
 
 def test_sites_of_urls(spark):
-    urls = [("https://WWW.Example.org/en/a/1?x=/y/",), ("http://m.example.org/top.html",), ("no url",)]
+    urls = [("https://WWW.Example.org/en/a/1?x=/y/",), ("http://m.example.org/top",), ("no url",)]
     sites = frame(spark, "url string", urls).select(*url_site("url"))
     assert rows_of(sites) == [(None, None), ("example.org", "en"), ("m.example.org", "")]
 
@@ -100,6 +102,6 @@ def test_sites_of_urls(spark):
 def test_query_is_accurate_on_held_out_documents(spark, large_sample_dir):
     truth = dict(sql_rows(large_sample_dir, "SELECT doc_id, quality FROM labels"))
     rows = queries.quality_scores(spark, large_sample_dir).collect()
-    tested = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row[0] in truth]
+    tested = [(truth.get(row.doc_id), row.predicted) for row in rows if row.held_out]
     caught, missed, false_alarms = map(tested.count, [(0, 0), (0, 1), (1, 0)])
     assert caught > 50 and missed <= 0.03 * caught and false_alarms <= 0.03 * caught

@@ -17,7 +17,8 @@ def plain_digest(text):
         triplet = data[at] + 256 * data[at - near] + 65536 * data[at - far]
         counts[triplet * multiplier % 2**32 // 2**24] += 1
     quartiles = [sorted(counts)[place] for place in (63, 127, 191)]
-    header = [int(log(len(data) - 3, 1.5)), *[16 * q // max(quartiles[2], 1) for q in quartiles[:2]]]
+    ratios = [16 * quartile // max(quartiles[2], 1) for quartile in quartiles[:2]]
+    header = [int(log(len(data) - 3, 1.5)), *ratios]
     bits = "".join(GRAY_CODES[sum(count > quartile for quartile in quartiles)] for count in counts)
     return bytes(header).hex() + f"{int(bits, 2):0128x}"
 
@@ -40,7 +41,8 @@ def test_odd_rows_get_the_digest_of_their_whole_text(spark):
 
 
 def test_differences_reach_both_bounds_and_are_null_for_other_strings(spark):
-    digests = [*[plain_digest(prose(size, size)) for size in (0, 3, 90, 100, 900)], "ffffff" + "a" * 128]
+    digests = [plain_digest(prose(size, size)) for size in (0, 3, 90, 100, 900)]
+    digests.append("ffffff" + "a" * 128)
     pairs = list(product(digests, repeat=2))
     broken = [(digests[1], other) for other in (None, "", "0" * 133, "g" * 134)]
     table = frame(spark, "one string, other string", pairs + broken)

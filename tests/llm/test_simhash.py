@@ -24,14 +24,15 @@ def plain_simhash(text):
 
 
 def plain_roots(prints, distance):
-    links = [pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    links = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
     return highest_connected(list(prints), links)
 
 
 def plain_groups(rows):
     prints = [plain_simhash(text) for _, text in rows]
     roots, names = plain_roots(set(prints), 2), {}
-    for doc_id, value in sorted((r[0], value) for r, value in zip(rows, prints) if r[0] is not None):
+    named = [(doc_id, value) for (doc_id, _), value in zip(rows, prints) if doc_id is not None]
+    for doc_id, value in sorted(named):
         names.setdefault(roots[value], doc_id)
     return [(row[0], value, names.get(roots[value])) for row, value in zip(rows, prints)]
 
@@ -92,7 +93,7 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     staying = {row for row, (doc_id, _, name) in zip(rows, expected) if doc_id == name}
     assert_same_rows(picked(kept, "doc_id", "text"), list(staying))
-    assert {0, 77, 80} <= {row[0] for row in staying} and not {1, 2, 90} & {row[0] for row in staying}
+    assert {0, 1, 2, 77, 80, 90} & {doc_id for doc_id, _ in staying} == {0, 77, 80}
 
 
 def test_an_empty_table_gives_no_rows(spark):

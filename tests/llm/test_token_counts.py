@@ -13,7 +13,7 @@ from tablewright.llm.tokens.word_tokenizer import WordTokenizer
 from tests.comparison import rows_of, sql_rows
 from tests.llm.corpora import documents, odd_rows, picked, prose
 
-FRAGMENTS = [*"abest'!1 \nΣÉß漢😀\x1c\x85", "re", "ll", "ing", "aaaaaaaa", "</w>", "<|", "<|endoftext|>"]
+FRAGMENTS = [*"abest'!1 \nΣÉß漢😀\x1c\x85", *"re ll ing aaaaaaaa </w> <| <|endoftext|>".split()]
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +83,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="word-end"):
-        counts.count_tokens(documents(spark, []), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+        other_kind = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        counts.count_tokens(documents(spark, []), other_kind)
 
 
 def test_query_counts_the_sample_documents(spark, sample_dir, count):

@@ -1,4 +1,4 @@
-"""The clause grammar and what labels teach it. All insults and threats are made up for the tests."""
+"""The clause grammar and what labels teach it. All insults and threats here are made up."""
 
 import random
 import zlib
@@ -111,7 +111,8 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_copied_text(spark):
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text", "int(id % 2) AS toxic")
     first = rows_of(labelled_sample(docs, docs, "toxic", 20))
-    assert len(first) == 20 and first == rows_of(labelled_sample(docs, docs.repartition(3), "toxic", 20))
+    assert len(first) == 20
+    assert first == rows_of(labelled_sample(docs, docs.repartition(3), "toxic", 20))
 
 
 def test_without_rows_the_model_is_the_default(spark):
@@ -130,7 +131,7 @@ def test_query_is_accurate_on_held_out_documents(spark, large_sample_dir):
     truth = dict(sql_rows(large_sample_dir, "SELECT doc_id, toxic FROM labels"))
     rows = queries.toxicity_scores(spark, large_sample_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    tested = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row[0] in truth]
+    tested = [(truth.get(row.doc_id), row.predicted) for row in rows if row.held_out]
     caught, missed, false_alarms = map(tested.count, [(1, 1), (1, 0), (0, 1)])
     # About one in twenty of the texts labelled toxic holds no insult at all.
     assert caught > 50 and missed <= 0.08 * caught and false_alarms <= 0.05 * caught
