@@ -73,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _shielded(docs: DataFrame, *inputs: str) -> DataFrame:
     """The ``inputs`` of an operator, and the other columns under names that no output can take."""
-    return docs.toDF(*[name if name in inputs else f"_{at}" for at, name in enumerate(docs.columns)])
+    names = [name if name in inputs else f"_{place}" for place, name in enumerate(docs.columns)]
+    return docs.toDF(*names)
 
 
 def _restored(result: DataFrame, shielded: DataFrame, docs: DataFrame) -> DataFrame:
