@@ -15,7 +15,7 @@ _MEASURES = ["value_count", "conflicting_values", "violating_items"]
 
 
 def dependency_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ordered pair of text columns, how nearly the ``determinant`` fixes the ``dependent``.
+    """For each ordered pair of text columns, how nearly ``determinant`` fixes ``dependent``.
 
     ``value_count`` counts the determinant's values, ``conflicting_values`` those that occur with
     several dependent values, and ``violating_items`` the fewest rows to remove so that none does.

@@ -97,7 +97,7 @@ def id_conflicts(records: DataFrame) -> DataFrame:
     contents = F.struct("full_name", "degree", "exams", "scores")
     repeated = records.groupBy("student_id").count().where("count > 1").select("student_id")
     repeated = with_known_size(repeated, "repeated")
-    affected = lookup(records, repeated, "student_id", spread_by=["exams", "scores"], how="left_semi")
+    affected = lookup(records, repeated, "student_id", spread_by=["scores"], how="left_semi")
     return affected.groupBy(F.col("student_id").alias("StudentID")).agg(
         F.count("*").alias("record_count"),
         F.count_distinct(contents).alias("distinct_records"),

@@ -17,7 +17,7 @@ def allele_frequencies(variants: DataFrame) -> DataFrame:
 
     A genotype is usable if each of its pieces is the number of one of its line's alleles. A sample
     that was sequenced several times counts once, with its usable genotype from the last line.
-    ``allele_number`` counts the pieces of those genotypes, ``allele_count`` the pieces that name the
+    ``allele_number`` counts the pieces of those genotypes, ``allele_count`` those that name the
     allele, and ``carriers`` the samples with any. An allele without genotypes has no ``frequency``.
     """
     lines = compute_once(variants, POS=F.col("POS").cast("long"), alleles=F.split("ALT", ","))

@@ -49,7 +49,7 @@ def judge_lines(lines: DataFrame, weights: Weights = WEIGHTS, **info_keys: str)
 
 
 def line_verdicts(lines: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
-    """One row for every line, with just what scores and quarantine need: a small part of its size."""
+    """One row for every line, cut down to the small part that scores and quarantine need."""
     checked = vcf.check_lines(lines, keep_all=True)
     judged = _judge(info.with_final_values(checked, {key: key for key in weights}), weights)
     rejected_text = F.when(F.col("reason") != vcf.NO_DATA, F.col("line_text")).alias("line_text")

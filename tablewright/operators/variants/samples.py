@@ -47,7 +47,8 @@ def sample_text(nested: Column | str = "SAMPLE") -> Column:
         pieces = F.transform(pairs, lambda pair: F.concat(pair.key, F.lit("="), pair.value))
         return F.concat_ws(":", name, pieces)
 
-    return F.array_join(F.sort_array(F.map_entries(F.transform_values(nested, spelled))).value, "\t")
+    by_name = F.sort_array(F.map_entries(F.transform_values(nested, spelled)))
+    return F.array_join(by_name.value, "\t")
 
 
 def sample_calls(variants: DataFrame, *keep: str) -> DataFrame:

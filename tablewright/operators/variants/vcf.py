@@ -23,7 +23,7 @@ _NAMED_FIELDS = (*FIXED_FIELDS, "FORMAT")
 def check_lines(lines: DataFrame, keep_all: bool = False) -> DataFrame:
     """The data lines with their fields as text, and the ``reason`` why one is not a variant.
 
-    Blank lines and those that start with ``#`` hold no data; ``keep_all`` keeps them with the reason
+    Blank lines and those that start with ``#`` hold no data; ``keep_all`` keeps them, marked as
     ``NO_DATA``. ``sample_fields`` is an array of the fields after FORMAT. This is a per-line
     projection, so ``lines`` may be a stream.
     """

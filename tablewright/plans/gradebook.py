@@ -27,7 +27,7 @@ def flag_report(
     if output is not None:
         OutputFolder(spark, output, inputs=[source]).write_table(REJECTED_RECORDS, book.rejects)
     elif rejected := book.rejects.first():
-        raise ValueError(f"row {rejected.row_id} has too many cells; name an output to quarantine it")
+        raise ValueError(f"row {rejected.row_id} has too many cells; name an output for quarantine")
     return cells.count_flags(book.rows, scheme)
 
 

@@ -182,7 +182,8 @@ def _merge(
             written["OrderDetail"] = write("OrderDetail", merge.new_order_lines(good, current))
             current["OrderDetail"] = stored["OrderDetail"].unionByName(written["OrderDetail"])
         if copy_stored:
-            _write_tables(folder, layout, {name: current[name] for name in {*stored} - {*dimensions}})
+            copies = {name: current[name] for name in stored if name not in dimensions}
+            _write_tables(folder, layout, copies)
     return written
 
 

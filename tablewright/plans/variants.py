@@ -170,15 +170,16 @@ def keep_harmful(
 
 
 def _import_with_types(lines: DataFrame, folder: OutputFolder) -> tuple[DataFrame, DataFrame]:
-    """Write the INFO types and the quarantine. Give the variants under their headers, and the types.
+    """Write the INFO types and the quarantine. Give the variants with their headers, and the types.
 
     This takes one pass over the lines, and using the variants a second.
     """
     types, others = info_profile.types_and_other_lines(lines)
+    rejected = vcf.rejected_lines(others)
     variants, written = run_together(
         lines.sparkSession,
         lambda: vcf.with_header(vcf.variant_lines(lines), others),
-        lambda: folder.write_tables({INFO_TYPES: types, REJECTED_LINES: vcf.rejected_lines(others)}),
+        lambda: folder.write_tables({INFO_TYPES: types, REJECTED_LINES: rejected}),
     )
     return variants, written[INFO_TYPES]
 

@@ -29,7 +29,8 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                name = module.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, module.read_bytes())
         path = filesystem.qualify(spark, scratch_path(spark, _PACKAGE.name) + ".zip")
         filesystem.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)

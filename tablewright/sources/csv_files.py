@@ -27,7 +27,7 @@ _ENDS_IN_OPEN_CELL = rf'(?:(?:{_QUOTED_CELL}|(?!"))[^,]*+,)*+{_OPENED_CELL}'
 
 
 class CsvFiles(NamedTuple):
-    """The header's names in lower case, and ``position, file_name, record, cells`` of each record."""
+    """The header's names in lower case, and each ``position, file_name, record, cells``."""
 
     header: list[str]
     records: DataFrame
@@ -107,15 +107,15 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("file_name").orderBy("position")
     reversals = F.count_if(if_closed & ~if_open).over(so_far)
     settled = F.when(if_closed == if_open, if_closed.cast("int") + F.col("reversals"))
-    state = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0)) + F.col("reversals")
+    state = F.nvl(F.last(settled, ignorenulls=True).over(so_far), F.lit(0)) + F.col("reversals")
     is_end = F.col("state") % 2 == 0
-    ordered = F.sort_array(F.collect_list(F.struct("position", "record")))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))["record"]
     return (
         ends.withColumn("reversals", reversals)
         .withColumn("state", state)
         .withColumn("number", F.count_if(is_end).over(so_far) - is_end.cast("int"))
         .groupBy("file_name", "number")
-        .agg(F.min("position").alias("position"), F.array_join(ordered.record, "\n").alias("record"))
+        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("record"))
         .sortWithinPartitions("file_name", "number")
         .select("position", "file_name", "record")
     )
@@ -128,4 +128,5 @@ def _cells(record: Column) -> Column:
 
     cell = rf"((?:{_QUOTED_CELL})?+[^,]*+),"
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(cell))
-    return F.when(record.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(cells, unquoted)).otherwise(F.split(record, ","))

@@ -18,7 +18,7 @@ from tablewright.sources.text_files import in_reading_order
 class Gradebook(NamedTuple):
     """The rows to grade, those of them that were ``padded``, and the ``rejects`` that are too long.
 
-    The last two have ``row_id``, the names, ``cell_count``, ``file_name`` and the ``record``'s text.
+    The last two have ``row_id``, the names, ``cell_count``, ``file_name`` and the raw ``record``.
     """
 
     rows: DataFrame
@@ -56,7 +56,8 @@ def read_gradebook_csv(spark: SparkSession, location: str, scheme: Scheme = STAN
     if "row_id" in files.header:
         records = files.records.withColumn("row_id", files.cell("row_id").cast("long"))
     else:
-        records = in_reading_order(files.records.withColumnRenamed("position", "row_id"), "row_id", 0)
+        positioned = files.records.withColumnRenamed("position", "row_id")
+        records = in_reading_order(positioned, "row_id", first_id=0)
 
     surplus = files.surplus_cells()
     cell_count = F.size("cells").cast("long").alias("cell_count")

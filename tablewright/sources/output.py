@@ -30,7 +30,7 @@ class UnfinishedOutput(Exception):
 
 
 class InputReplaced(Exception):
-    """Tables were written anew after a stream had read them, or after others were linked to them."""
+    """Tables were written anew after a stream had read them, or others were linked to them."""
 
 
 class OutputFolder:
@@ -65,7 +65,11 @@ class OutputFolder:
         return run_for_each(self._spark, lambda name: self.write_table(name, tables[name]), tables)
 
     def write_json(
-        self, name: str, records: DataFrame, keep_nulls: bool = False, folders_by: Sequence[str] = ()
+        self,
+        name: str,
+        records: DataFrame,
+        keep_nulls: bool = False,
+        folders_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write one folder of JSON Lines. The columns ``folders_by`` only name its subfolders."""
         target = self._claim(name)

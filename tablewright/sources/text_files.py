@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import codecs
 import gzip
-import re
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -126,7 +125,7 @@ def _inspect_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _summarize(files: DataFrame) -> Row:
-    """Which kinds of files there are, and the most that one task gets of those that do not split."""
+    """Which kinds of files there are, and the most that one task gets of the unsplittable ones."""
     kinds = {
         "misnamed": F.col("misnamed"),
         "well_named": ~F.col("misnamed"),

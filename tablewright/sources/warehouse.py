@@ -131,7 +131,7 @@ class WarehouseFolder(Mapping[str, DataFrame]):
         ]
 
     def require_unchanged(self) -> None:
-        """Raise ``InputReplaced`` if this folder, or one that it links to, has been written anew."""
+        """Raise ``InputReplaced`` if this folder, or one it links to, has been written anew."""
         for folder, version in self._versions.items():
             if read_manifest(self.spark, folder)["version"] != version:
                 raise InputReplaced(f"the tables in {folder} are no longer those that were used")

@@ -57,7 +57,7 @@ def stream_lines(spark: SparkSession, location: str, text_files: bool = False) -
 def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
     """A batch of ``stream_lines`` as a line table. Lines from text files are numbered.
 
-    They count from ``batch_id * 10**12 + 1``, file after file. A batch that is repeated has the same
+    They count from ``batch_id * 10**12 + 1``, file after file. A repeated batch has the same
     files, and so gives the same numbers, however they are split this time.
     """
     if _SPLIT not in batch.columns:

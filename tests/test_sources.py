@@ -149,7 +149,8 @@ def test_partitioned_tables_read_like_flat_ones(spark, awkward_dir, tmp_path, ta
 
 
 def test_partition_values_and_names_without_a_suffix_stay_as_they_are(spark, tmp_path):
-    write_rows(tmp_path / "file_name=007" / "0000_0", "line_id bigint, line_text string", [(1, "x")])
+    path = tmp_path / "file_name=007" / "0000_0"
+    write_rows(path, "line_id bigint, line_text string", [(1, "x")])
     assert rows_of(read_lines(spark, str(tmp_path))) == [(1, "007", "x")]
 
 
@@ -208,7 +209,8 @@ def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("columns", [["row_id"], ["row_id", "Hw1"], ["*"]])
 def test_short_records_are_padded_and_long_ones_rejected(spark, tmp_path, columns):
-    write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], [[size] * size for size in (1, 12, 13, 14)])
+    records = [[size] * size for size in (1, 12, 13, 14)]
+    write_csv(tmp_path / "a.csv", ["row_id", *CSV_HEADER], records)
     rows, padded, rejects = read_gradebook(spark, str(tmp_path))
     assert [row[0] for row in rows_of(rows.select(*columns))] == [1, 12, 13]
     assert rows_of(padded.select("row_id", "cell_count")) == [(1, 1), (12, 12)]

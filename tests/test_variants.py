@@ -112,7 +112,7 @@ def test_a_lookup_opens_one_bucket_and_finds_what_a_full_scan_does(spark, sample
     records = jobs.convert_to_json(spark, variants.vcf_path(sample_dir), str(tmp_path))
     site = records.groupBy("CHROM", "REF", "ALT", "POS").count().orderBy(F.desc("count")).first()
     pruned, scanned = (
-        jobs.find_variant(spark, *site[:4], f"{tmp_path}/{path}") for path in ("records", "records/s*")
+        jobs.find_variant(spark, *site[:4], f"{tmp_path}/records{glob}") for glob in ("", "/s*")
     )
     buckets = [{Path(file).parent for file in found.inputFiles()} for found in (pruned, scanned)]
     assert list(map(len, buckets)) == [1, 16]

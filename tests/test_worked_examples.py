@@ -62,7 +62,7 @@ TABLES = {
         (104, "Di", "Fox", "4 Rd", "Bern", 98),
     ],
     "wh_product_category": [(1, "Drinks", "Hot"), (2, "Spreads", "Sweet")],
-    "wh_product": [(1, "Tea", 2.5, 1), (2, "Jam", 1.005, 2), (3, "Tea", 3.0, 1), (4, "Ink", 4.0, 77)],
+    "wh_product": [(1, "Tea", 2.5, 1), (2, "Jam", 1.005, 2), (3, "Tea", 3, 1), (4, "Ink", 4, 77)],
     "wh_order_detail": [
         (1, 100, 1, day(1), 2),
         (2, 100, 1, day(1), 2),
@@ -249,19 +249,22 @@ def test_a_repair_keeps_its_orphans_and_leaves_nothing_to_repair(spark, worked_d
 
 def test_each_predictor_code_has_its_weight(spark):
     codes_by_weight = {
-        1.0: """FATHMM=D LRT=D MetaLR=D MetaSVM=D MutationAssessor=H MutationTaster=D MutationTaster=A
+        1.0: """FATHMM=D LRT=D MetaLR=D MetaSVM=D MutationAssessor=H
+            MutationTaster=D MutationTaster=A
             PROVEAN=D Polyphen2_HDIV=D Polyphen2_HVAR=D SIFT=D fathmm_MKL_coding=D""",
         0.5: "MutationAssessor=M Polyphen2_HDIV=P Polyphen2_HVAR=P",
         0.25: "MutationAssessor=L",
         0.0: """FATHMM=T LRT=N LRT=U MetaLR=T MetaSVM=T MutationAssessor=N MutationTaster=P
-            MutationTaster=N PROVEAN=N Polyphen2_HDIV=B Polyphen2_HVAR=B SIFT=T fathmm_MKL_coding=N""",
+            MutationTaster=N PROVEAN=N Polyphen2_HDIV=B Polyphen2_HVAR=B SIFT=T
+            fathmm_MKL_coding=N""",
     }
     expected = {
         code.replace("=", "_pred="): weight
         for weight, codes in codes_by_weight.items()
         for code in codes.split()
     }
-    judged = predictors.judge_lines(lines_of(spark, *[f"1|1|.|A|G|.|.|{info}" for info in expected]))
+    lines = lines_of(spark, *[f"1|1|.|A|G|.|.|{info}" for info in expected])
+    judged = predictors.judge_lines(lines)
     assert dict(judged.select("INFO", predictors.SUM).collect()) == expected
     assert sum(map(len, predictors.WEIGHTS.values())) == len(expected)
 
