@@ -45,7 +45,8 @@ def format_conversations(
 
     A null role or text is empty. Turns without a number come last, in the part that is null. Turns
     with the same number are ordered by role and text, and repeated rows are all kept. Rows without
-    a ``conv_id`` form one conversation. Other columns are dropped.
+    a ``conv_id`` form one conversation. Texts of any length are kept whole. Other columns are
+    dropped, whatever their names, and an empty table gives no rows.
     """
     role, text = valid_text("role"), valid_text("text")
     entry = F.struct(F.col("turn"), role.alias("role"), text.alias("text"))

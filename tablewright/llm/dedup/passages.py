@@ -54,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 200, crowd: int = 10
     * ``kept_bytes``: exactly the remaining bytes. ``text`` lacks the remains of cut characters.
 
     A text shorter than the window stays as it is, and a null text stays null and keeps no bytes.
-    Repeated rows are copies of each other. IDs may be null or repeat.
+    Repeated rows are copies of each other. IDs may be null or repeat, and texts have any length.
+    Columns that have an added name are replaced, and an empty table stays empty.
 
     Args:
         docs: Rows with a ``doc_id`` and a ``text``. They are read three times.

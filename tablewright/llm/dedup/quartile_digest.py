@@ -47,6 +47,7 @@ def with_digest(docs: DataFrame, text: str = "text", name: str = "fingerprint")
 
     Every text has one, however short or long, and equal texts have equal digests. That of a null
     or empty text is all zeros. Rows do not affect each other, so IDs may be null or repeat.
+    Columns that have an added name are replaced, and an empty table stays empty.
     """
 
     def compute(texts: pa.Array) -> pa.StructArray:

@@ -56,7 +56,8 @@ def near_duplicate_groups(
 
     The component is the smallest ID that links of at most ``max_distance`` bits lead to, the row's
     own included. Null and blank texts are linked like any other. Repeated rows each keep a row. A
-    null ID takes part but never names a component, unless the component has no other.
+    null ID takes part but never names a component, unless the component has no other. Texts of any
+    length are hashed whole, other columns may have any name, and an empty table gives no rows.
 
     ``max_cell`` is the most fingerprints that one index searches against each other. It affects
     only the balance of the work.
@@ -68,7 +69,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_cell: int = 50_000
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each group: that with the smallest ``doc_id``."""
+    """Keep one row, with all its columns, of each of the ``near_duplicate_groups``.
+
+    It is that with the smallest ``doc_id``, nulls last. Of repeated rows one stays, and among other
+    rows with one ID a hash of the text decides.
+    """
     members = _members(docs, shingle_words, max_distance, max_cell)
     keepers = members.where(F.col("key") == F.col("keeper")).select(F.col("key").alias(_KEY))
     distinct = docs.withColumn(_KEY, row_key()).dropDuplicates([_KEY])

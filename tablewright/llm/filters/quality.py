@@ -101,6 +101,8 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
     The priors are posterior means over all other documents of the site; a document is no evidence
     for its own prior. A null or blank text scores 0 and says nothing about its site. A null host or
     path is the empty one. IDs may be null or repeat, and repeated rows each count and score alike.
+    Texts of any length are judged whole. Columns that have an added name are replaced, and an empty
+    table stays empty.
 
     Args:
         docs: Rows with a ``doc_id`` and a ``text``. They are read twice, and shuffled only if the

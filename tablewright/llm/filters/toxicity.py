@@ -77,6 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     That is ``n_clauses`` with a match, their total ``clause_weight``, and the ``worst_clause`` in
     lower case: of equals the first, and null if there is none. Only the whole ``text`` is read, so
     IDs may be null or repeat. A null or empty text scores like any other without a match.
+    Columns that have an added name are replaced, and an empty table stays empty.
     """
     intercept, *weights = model.coefficients
     log_odds = sum(weight * signal for weight, signal in zip(weights, _signals())) + intercept

@@ -54,7 +54,7 @@ def top_inner_products(
     integers, and doubles otherwise. A shorter vector, an empty one too, is filled up with zeros.
     Rows take no part if their ID or vector is null, a component is null or not finite, or the
     vector is so long that a score could overflow. Of rows with one ID, that with the greatest
-    vector stands for all. Other columns are ignored.
+    vector stands for all. Other columns are ignored, and an empty side gives no rows.
 
     Args:
         queries: Rows with an integer ``vec_id`` and an ``embedding``.

@@ -43,7 +43,8 @@ def encode_texts(
 
     Every match of ``pattern``, which has no capturing groups, is encoded on its own. Special
     strings are ordinary text. A null or empty text gives an empty list. Rows do not affect each
-    other, so IDs may be null or repeat.
+    other, so they may repeat and IDs may be null. A text may have any length.
+    Columns that have an added name are replaced, and an empty table stays empty.
     """
     shared = _share_ranks(docs.sparkSession, ranks)
     splitter = regex.compile(pattern)

@@ -26,6 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 204
     they have ``fit_tokens``. Counts are those of the ``tokenizers`` library with no tokens added;
     a special string in a text is one token. A null or empty text has none. Each row is counted on
     its own and as a whole, whatever its length, its ID or its repeats.
+    Columns that have an added name are replaced, and an empty table stays empty.
 
     Args:
         docs: Rows with a ``text``.

@@ -48,7 +48,8 @@ def pack_sequences(
     A document longer than the largest capacity is cut into chunks of that size and a rest. One
     whose count is null, zero or negative keeps one row, with no tokens and no bin. Rows with null
     or repeated IDs are packed like any other, and chunks of equal size go in order of ID. The
-    result does not depend on how the input is partitioned. Other columns are dropped.
+    result does not depend on how the input is partitioned. Other columns are dropped, whatever
+    their names, and an empty table gives no rows.
 
     Args:
         docs: Rows with an integer ``doc_id`` and ``n_tokens``.

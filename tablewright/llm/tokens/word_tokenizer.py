@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ _WORD_PATTERN = "|".join(_CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _UNSEEN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
 _GRAPHEME = regex.compile(r"\X")
+_STRETCH = re.compile(r".{1,2200000}[^ ]*", re.DOTALL)
 
 
 def check_supported(definition: str) -> None:
@@ -76,7 +78,11 @@ class WordTokenizer:
 
     def _ordinary_counts(self, texts: Sequence[str]) -> list[np.ndarray]:
         forms, cuts = zip(*map(self._composed, texts))
-        totals = self._running_counts(" " + " ".join(forms))
+        # No word spans a space, so even one huge text can be counted a stretch at a time.
+        parts = [np.zeros(1, np.int32)]
+        for stretch in _STRETCH.finditer(" " + " ".join(forms)):
+            parts.append(self._running_counts(stretch[0]) + parts[-1][-1])
+        totals = np.concatenate(parts[1:])
         offsets = offsets_of(np.array([len(form) + 1 for form in forms]))
         return [
             totals[start:end][places] - totals[start]

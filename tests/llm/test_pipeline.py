@@ -7,6 +7,7 @@ from tablewright.runtime.scratch import materialize
 from tests.awkward_data import write_rows
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import frame, picked, prose
+from tests.test_queries import lose_executor_data
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PASSAGE = prose(60, "passage")
@@ -69,3 +70,17 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, labelled_dir)
 
 def test_the_whole_run_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_data_folder(tmp_path, [], [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "stage",
+    [corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages, corpus_pipeline.pack],
+)
+def test_a_stage_gives_the_same_rows_after_a_reshuffle_and_a_loss(spark, as_if_large, stage):
+    rows = [as_row(number, prose(50, number % 40) + PASSAGE * (number % 2)) for number in range(60)]
+    expected = rows_of(stage(spark, frame(spark, DOCUMENTS, rows), ""))
+    shuffled = frame(spark, DOCUMENTS, rows).repartition(5)
+    result = stage(spark, shuffled, "")
+    for _ in range(2):
+        assert rows_of(result) == expected
+        lose_executor_data(spark)

@@ -2,14 +2,14 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.llm import queries
-from tablewright.llm.tokens import counts
-from tablewright.llm.tokens.word_tokenizer import WordTokenizer
+from tablewright.llm.tokens import counts, word_tokenizer
 from tests.comparison import rows_of, sql_rows
 from tests.llm.corpora import documents, odd_rows, picked, prose
 
@@ -28,7 +28,7 @@ def count(library):
 
 @pytest.fixture(scope="module")
 def tokenizer(library):
-    return WordTokenizer(library.to_str())
+    return word_tokenizer.WordTokenizer(library.to_str())
 
 
 @pytest.mark.parametrize("n_texts", [5, 1500])
@@ -47,6 +47,13 @@ def test_totals_hold_across_unicode(tokenizer, count):
     assert [table[-1] for table in tokenizer.prefix_counts(texts)] == list(map(count, texts))
 
 
+def test_a_text_counts_the_same_in_stretches(tokenizer, monkeypatch):
+    texts = [prose(300), "", "it's  x" * 40]
+    whole = [table.tolist() for table in tokenizer.prefix_counts(texts)]
+    monkeypatch.setattr(word_tokenizer, "_STRETCH", re.compile(r".{1,50}[^ ]*", re.DOTALL))
+    assert [table.tolist() for table in tokenizer.prefix_counts(texts)] == whole
+
+
 def test_a_cut_inside_a_recomposed_character_counts_the_whole_character(tokenizer, count):
     text = "zxe\N{COMBINING ACUTE ACCENT}"
     (table,) = tokenizer.prefix_counts([text])
