@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labelled
 documents that the filters learn from. All but the last return the columns of ``docs``.
+
+In every stage, texts of any length count whole, any column may be null, further columns pass
+through whatever their names, and an empty table stays empty. Repeated rows are judged alike until
+the third stage keeps one of them.
 """
 
 from __future__ import annotations
@@ -40,7 +44,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeat of 200 bytes or more, and drop the documents that this leaves empty."""
+    """Cut every repeat of 200 bytes or more, and drop the documents that this leaves empty.
+
+    ``n_chars`` follows the cut text. Texts that were null or empty before stay as they are.
+    """
     inputs = _shielded(docs, "doc_id", "text", "n_chars")
     cut = remove_repeated_passages(inputs, window=200)
     is_whole = F.size("removed_spans") == 0
@@ -50,7 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the place of every document's tokens in sequences of 512 to 4,096 tokens."""
+    """Give the place of every document's tokens in sequences of 512 to 4,096 tokens.
+
+    A document without tokens keeps a row that has no bin.
+    """
     return pack_sequences(count_tokens(docs.select("doc_id", "text")))
 
 
