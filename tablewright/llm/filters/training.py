@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import valid_text
 from tablewright.runtime.scratch import materialize
-from tablewright.runtime.sizing import cores
 
 _FOLDS = 5
 _NEWTON_STEPS = 100
 _LOTS, _SPARE_ROWS = 1 << 50, 100
-_SAMPLE_TASKS = 64
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -36,10 +34,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     likely = known.where(F.col("lot") / _LOTS * known.count() < 2 * max_rows + _SPARE_ROWS)
     chosen = likely.distinct().orderBy("lot", "doc_id", "label").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    tasks = min(cores(docs.sparkSession), _SAMPLE_TASKS)
-    by_text = texts.select(valid_text().alias("text"), "label").repartition(tasks, "text")
     majority = (F.avg("label") >= 0.5).alias("label")
-    return materialize(by_text.groupBy("text").agg(majority), "sample")
+    return materialize(texts.groupBy(valid_text().alias("text")).agg(majority), "sample")
 
 
 def collect_features(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
