@@ -40,6 +40,8 @@ _OPPOSITE_QUARTILES = 6
 # What each step beyond the first adds for a header byte, and the most that one byte may add.
 _HEADER_STEP, _HEADER_LIMIT = 12, 96
 MAX_DIFFERENCE = _BUCKETS * _OPPOSITE_QUARTILES + _HEADER_BYTES * _HEADER_LIMIT
+# Of the 16 pairs of quartiles, six are one apart, four are two apart and two are opposite.
+_CHANCE_DIFFERENCE = _BUCKETS * (6 * 1 + 4 * 2 + 2 * _OPPOSITE_QUARTILES) / 16
 
 
 def with_digest(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -92,8 +94,8 @@ def difference(one: Column | str, other: Column | str) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The difference of two digests on a scale from 0, for the greatest, to 1, for none."""
-    return 1 - difference(one, other) / MAX_DIFFERENCE
+    """From 1 for equal digests to 0 for those no closer than by chance, or that are no digests."""
+    return F.greatest(1 - difference(one, other) / _CHANCE_DIFFERENCE, F.lit(0.0))
 
 
 def _count_triplets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
