@@ -21,7 +21,6 @@ from tablewright.operators.sales import export, merge
 from tablewright.operators.sales.warehouse import TABLES, Warehouse, natural_key
 from tablewright.operators.shaping import union_all
 from tablewright.plans.sales_load import REJECTED_LINES, stage_export
-from tablewright.runtime import filesystem
 from tablewright.runtime.concurrency import run_for_each
 from tablewright.sources.output import OutputFolder
 from tablewright.sources.warehouse import Layout, WarehouseFolder
@@ -102,7 +101,7 @@ def delete_by_name(
     ``names`` maps dimensions to the names to delete, such as ``{"Region": ["North"]}``.
     """
     stored = WarehouseFolder(spark, warehouse)
-    folder = OutputFolder(spark, output, inputs=stored.locations())
+    folder = OutputFolder(spark, output, inputs=stored.inputs())
     where = {dimension: natural_key(dimension).isin(*gone) for dimension, gone in names.items()}
     with folder.as_one_result(map(stored.layout.file_name, stored)):
         survivors = constraints.cascade_delete(stored, TABLES, where)
@@ -117,7 +116,7 @@ def repair_warehouse(spark: SparkSession, warehouse: str, output: str) -> DataFr
     that is still broken raises ``ConstraintViolation``.
     """
     stored = WarehouseFolder(spark, warehouse)
-    folder, layout = OutputFolder(spark, output, inputs=stored.locations()), stored.layout
+    folder, layout = OutputFolder(spark, output, inputs=stored.inputs()), stored.layout
     planned = repair.plan_repairs(stored, TABLES)
     repaired, orphans, outcomes = {}, {}, []
     is_orphan = F.col("action") == repair.QUARANTINED
@@ -153,9 +152,7 @@ def _merge(
     """Merge an export into some tables. Give each merged dimension, and the new order lines."""
     stored = WarehouseFolder(spark, warehouse)
     layout = stored.layout
-    if filesystem.qualify(spark, output) == filesystem.qualify(spark, warehouse):
-        raise ValueError(f"output {output} overlaps input {warehouse}")
-    folder = OutputFolder(spark, output, inputs=[source, *stored.locations()])
+    folder = OutputFolder(spark, output, inputs=[source, *stored.inputs()])
     fields = {field for table in tables for field in merge.FIELDS_READ[table]}
     checked = stage_export(spark, source, fields)
     good = export.good_lines(checked)

@@ -17,10 +17,12 @@ def join(folder: str, *names: str) -> str:
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether the first data file at a location is Parquet, or without one, whether its name is."""
+    """Whether a location is named like Parquet, or its first data file is, or starts like it."""
+    if str(location).rstrip("/").endswith(".parquet"):
+        return True
     first = first_data_file(spark, location)
-    if first is None:
-        return str(location).rstrip("/").endswith(".parquet")
+    if first is None or first.endswith(".parquet"):
+        return first is not None
     system, resolved = _resolve(spark, first)
     with closing(system.open(resolved)) as file:
         return file.readNBytes(len(PARQUET_SIGNATURE)) == PARQUET_SIGNATURE

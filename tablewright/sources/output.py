@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 # Holds an empty marker file for each result, which tells results from anything else in the folder.
 _MARKERS = "_results"
 _STATUS, _UNFINISHED, _FINISHED = "_STATUS", "unfinished", "finished"
-_MANIFEST = "_MANIFEST"
+MANIFEST = "_MANIFEST"
 
 
 class UnfinishedOutput(Exception):
@@ -85,21 +85,26 @@ class OutputFolder:
         an earlier run, and ``require_finished`` keeps readers from joining those. The ``manifest``
         is stored with a ``version`` that is new in every run.
         """
+        manifest_path = self._apart_from_inputs(MANIFEST)
         for name in names:
             self._claim(name)
         status = filesystem.join(self._path, _STATUS)
         filesystem.write_text(self._spark, status, _UNFINISHED)
         content = json.dumps({"version": uuid.uuid4().hex, **manifest}, indent=2)
-        filesystem.write_text(self._spark, filesystem.join(self._path, _MANIFEST), content)
+        filesystem.write_text(self._spark, manifest_path, content)
         yield
         filesystem.write_text(self._spark, status, _FINISHED)
 
-    def _claim(self, name: str) -> str:
-        """The path for a result, marked as one before anything is written there."""
+    def _apart_from_inputs(self, name: str) -> str:
         target = filesystem.join(self._path, name)
         for location in self._inputs:
             if _overlap(target, location):
                 raise ValueError(f"output {target} overlaps input {location}")
+        return target
+
+    def _claim(self, name: str) -> str:
+        """The path for a result, marked as one before anything is written there."""
+        target = self._apart_from_inputs(name)
         marker = filesystem.join(self._path, _MARKERS, name)
         if not filesystem.is_file(self._spark, marker):
             if filesystem.exists(self._spark, target):
@@ -118,7 +123,7 @@ def require_finished(spark: SparkSession, folder: str) -> None:
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The manifest of a finished folder. One that no job wrote as a whole has the empty version."""
     require_finished(spark, folder)
-    path = filesystem.join(folder, _MANIFEST)
+    path = filesystem.join(folder, MANIFEST)
     if not filesystem.exists(spark, path):
         return {"version": ""}
     return json.loads(filesystem.read_text(spark, path))

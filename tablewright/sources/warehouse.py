@@ -20,7 +20,7 @@ from tablewright.operators.constraints import TableSpec
 from tablewright.operators.sales.warehouse import SPECS
 from tablewright.operators.shaping import union_all
 from tablewright.runtime import filesystem
-from tablewright.sources.output import InputReplaced, read_manifest
+from tablewright.sources.output import MANIFEST, InputReplaced, read_manifest
 
 
 @dataclass(frozen=True)
@@ -130,6 +130,10 @@ class WarehouseFolder(Mapping[str, DataFrame]):
             for part in self._parts.get(table, [self.layout.file_name(table)])
         ]
 
+    def inputs(self) -> list[str]:
+        """What a job on these tables may not write over: their parts and their manifests."""
+        return [*self.locations(), *[filesystem.join(path, MANIFEST) for path in self._versions]]
+
     def require_unchanged(self) -> None:
         """Raise ``InputReplaced`` if this folder, or one it links to, has been written anew."""
         for folder, version in self._versions.items():

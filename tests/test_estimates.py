@@ -118,6 +118,11 @@ def test_wide_table_holds_every_typed_value(spark, data_dir):
     assert found == expected
 
 
+def test_wide_table_of_a_panel_with_hundreds_of_keys(spark, sample_dir, tmp_path):
+    (tmp_path / "vcf_lines.parquet").symlink_to(f"{sample_dir}/vcf_panel_lines.parquet")
+    test_wide_table_holds_every_typed_value(spark, str(tmp_path))
+
+
 def test_wide_table_keeps_unnamed_keys_typed_in_a_map(spark, awkward_dir, tmp_path):
     source = variants.vcf_path(awkward_dir)
     table = store_wide_table(spark, source, str(tmp_path), keys=["SIFT_pred", "absent"])

@@ -233,6 +233,8 @@ def test_appends_chain_without_copying_the_stored_orders(spark, loaded, tmp_path
         assert [row[0] for row in rows_of(tables["OrderDetail"])] == list(range(1, 10))
         assert reports.region_totals(tables).collect() == [("West", 15.0), ("East", 12.5)]
     assert spark.read.parquet(*map(str, second.glob("[!_]*/OrderDetail"))).count() == 2
+    with pytest.raises(ValueError, match="overlaps input"):
+        sales_upkeep.append_orders(spark, source, str(second), loaded)
 
     sales_upkeep.append_orders(spark, source, loaded, str(first))
     with pytest.raises(InputReplaced):
