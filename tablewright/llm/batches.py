@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from tablewright.runtime.sizing import shuffle_partitions
 _RESULT = "_tablewright_result"
 # What a row counts for besides its content, so that a piece of empty rows is bounded too.
 _ROW_SIZE = 16
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def valid_text(name: str = "text") -> Column:
@@ -50,7 +51,7 @@ def with_computed(
     Only ``source`` travels to Python. ``compute`` gets about ``piece_size`` bytes or list elements
     at a time, always in whole rows, and returns one struct for each.
     """
-    ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
@@ -111,7 +112,7 @@ def map_groups(
 
 
 def _map(rows: DataFrame, pieces: Callable, compute: Callable, schema: str) -> DataFrame:
-    ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -122,6 +123,17 @@ def _map(rows: DataFrame, pieces: Callable, compute: Callable, schema: str) -> D
     return rows.mapInArrow(compute_rows, fields)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Send the package, and make Arrow batches small unless the session has set their size.
+
+    A batch is held several times over, off the JVM's heap and in Python, and neither gives that
+    memory back. At Spark's default of 64 MB this adds hundreds of megabytes for each core.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     """The bytes of strings plus the elements of lists in each row."""
     if pa.types.is_struct(values.type):

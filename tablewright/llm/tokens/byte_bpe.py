@@ -33,7 +33,6 @@ DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces are padded to the next of these lengths. A matrix takes time in the square of its width,
 # so a piece beyond the last one, such as a megabyte without a space, goes through a heap instead.
 _WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
-_PIECE_BYTES = 2 << 20
 
 
 def encode_texts(
@@ -52,7 +51,7 @@ def encode_texts(
     def encode(texts: pa.Array) -> pa.StructArray:
         return struct_array(token_ids=_worker_codec(shared.value).encode(texts, splitter))
 
-    return with_computed(docs, valid_text(), encode, "token_ids array<int>", _PIECE_BYTES)
+    return with_computed(docs, valid_text(), encode, "token_ids array<int>")
 
 
 def decode_tokens(rows: DataFrame, ranks: str | None = None) -> DataFrame:

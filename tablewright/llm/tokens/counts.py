@@ -16,7 +16,6 @@ from tablewright.llm.tokens.vocabulary import read_vocabulary
 from tablewright.llm.tokens.word_tokenizer import WordTokenizer, check_supported
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_PIECE_BYTES = 2 << 20
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
@@ -86,7 +85,7 @@ def _with_prefix_tables(
     def compute(texts: pa.Array) -> pa.StructArray:
         return read(_worker_tokenizer(shared.value).prefix_counts(texts.to_pylist()))
 
-    return with_computed(docs, valid_text(), compute, schema, _PIECE_BYTES)
+    return with_computed(docs, valid_text(), compute, schema)
 
 
 @lru_cache(maxsize=1)
