@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tablewright.llm.arrays import list_lengths, run_offsets, slices
+from tablewright.operators.shaping import compute_once
 from tablewright.runtime.shipping import ship_package
 from tablewright.runtime.sizing import shuffle_partitions
 
@@ -49,7 +50,8 @@ def with_computed(
     """Add the columns in ``schema``, which ``compute`` derives from the values of ``source``.
 
     Only ``source`` travels to Python. ``compute`` gets about ``piece_size`` bytes or list elements
-    at a time, always in whole rows, and returns one struct for each.
+    at a time, always in whole rows, and returns one struct for each. It runs once per row, even if
+    a later filter uses the new columns.
     """
     _prepare_session(rows.sparkSession)
     fields = StructType.fromDDL(schema)
@@ -61,7 +63,7 @@ def with_computed(
                 yield compute(values[piece]).cast(arrow_type)
 
     return (
-        rows.withColumn(_RESULT, F.arrow_udf(compute_columns, fields)(source))
+        compute_once(rows, **{_RESULT: F.arrow_udf(compute_columns, fields)(source)})
         .withColumns({name: F.col(_RESULT)[name] for name in fields.names})
         .drop(_RESULT)
     )
