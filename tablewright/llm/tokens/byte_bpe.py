@@ -24,6 +24,7 @@ from tablewright.llm.arrays import (
     struct_array,
 )
 from tablewright.llm.batches import valid_text, with_computed
+from tablewright.llm.tokens.pieces import split_texts
 from tablewright.llm.tokens.vocabulary import ABSENT, PairTable, read_vocabulary
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -88,7 +89,7 @@ class ByteCodec:
 
     def encode(self, texts: pa.Array, splitter: regex.Pattern) -> pa.ListArray:
         """The token IDs of each text. Each distinct piece is merged once."""
-        pieces = pa.array(map(splitter.findall, texts.to_pylist()), pa.list_(pa.binary()))
+        pieces = split_texts(texts, splitter)
         distinct = pieces.values.dictionary_encode()
         by_piece = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return list_array(by_piece.values, by_piece.offsets.to_numpy()[pieces.offsets.to_numpy()])

@@ -3,8 +3,9 @@
 import base64
 import os
 import random
+import sys
 from hashlib import sha256
-from itertools import product
+from itertools import batched, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,6 +54,16 @@ def test_ties_and_unordered_ranks_merge_like_the_library_at_every_length(seed):
     assert found.to_pylist() == list(map(library_encoder(ranks), texts))
 
 
+def test_every_character_is_split_like_the_library():
+    # The contraction is a piece of its own only after a letter, a digit or white space.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), sys.maxunicode]
+    texts = ["".join(f"{chr(code)}'s" for code in some) for some in batched(codes, 1000)]
+    ranks, splitter = rank_path().read_text(), regex.compile(byte_bpe.DEFAULT_PATTERN)
+    found = byte_bpe.ByteCodec(ranks).encode(pa.array(texts), splitter).to_pylist()
+    encode = library_encoder(ranks)
+    assert [text[0] for text, ids in zip(texts, found, strict=True) if ids != encode(text)] == []
+
+
 def test_lists_that_no_encoder_gives(spark):
     lists = [(None,), ([],), ([64, None],), ([-1],), ([10**6],), ([64, 127],)]
     decoded = byte_bpe.decode_tokens(frame(spark, "token_ids array<int>", lists))
