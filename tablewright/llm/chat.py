@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +27,42 @@ from tablewright.llm.arrays import (
     struct_array,
 )
 from tablewright.llm.batches import map_pieces, valid_text
+from tablewright.operators.joins import lookup
+from tablewright.operators.numbering import running_total
+from tablewright.operators.shaping import repeat_rows
+from tablewright.runtime.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
-_FORMATTED = "part long, formatted string, loss_spans array<struct<start int, end int>>"
+_TURN = ["turn", "role", "text"]
+_FORMATTED = "part long, page long, formatted string, loss_spans array<struct<start int, end int>>"
 _TURNS_AT_ONCE = 1 << 12
 
 
 def format_conversations(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_turns: int = 4096
 ) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, formatted, loss_spans``.
+    """Turn ``conv_id, turn, role, text`` into ``conv_id, part, page, formatted, loss_spans``.
 
     ``loss_spans`` has the ``start`` and ``end``, in code points from 0, of the text of each turn
-    whose role is in ``loss_roles``. A conversation is one row, part 0, unless its turn numbers
-    reach ``part_turns``. It then continues in further parts, which concatenate to the whole, so a
-    runaway conversation is spread over many tasks.
+    whose role is in ``loss_roles``.
+
+    No row holds more than ``part_turns`` turns, so a runaway conversation is spread over many
+    tasks. A conversation is page 0 of part 0 unless its turn numbers reach that bound, and it then
+    continues in further parts. A part has further pages only if missing or repeated numbers
+    overfill it. In order of part and page, the rows concatenate to the whole.
 
     A null role or text is empty. Turns without a number come last, in the part that is null. Turns
     with the same number are ordered by role and text, and repeated rows are all kept. Rows without
     a ``conv_id`` form one conversation. Texts of any length are kept whole. Other columns are
     dropped, whatever their names, and an empty table gives no rows.
     """
-    role, text = valid_text("role"), valid_text("text")
-    entry = F.struct(F.col("turn"), role.alias("role"), text.alias("text"))
-    part = F.call_function("div", F.col("turn").cast("long"), F.lit(part_turns)).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    if part_turns < 1:
+        raise ValueError("a part has to hold at least one turn")
+    key = F.struct("conv_id", _quotient(F.col("turn"), part_turns).alias("part"))
+    rows = turns.select(key, "turn", valid_text("role"), valid_text("text")).toDF("key", *_TURN)
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns")
+    parts = _with_pages(rows, part_turns).groupBy("key.conv_id", "key.part", "page").agg(in_order)
 
     def escaped(turn: Column) -> Column:
         role = F.replace(turn["role"], F.lit("%"), F.lit("%25"))
@@ -98,6 +109,33 @@ def loss_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     )
 
 
+def _with_pages(rows: DataFrame, page_turns: int) -> DataFrame:
+    """Add each turn's ``page``, from its place among all turns with its ``key``.
+
+    Only the turns of overfull parts are numbered. Equal ones are merged for that, and the others
+    are sorted in ranges, so no task sees a whole part.
+    """
+    first_page = F.lit(0).cast("long").alias("page")
+    overfull = rows.groupBy("key").count().where(F.col("count") > page_turns)
+    overfull = materialize(overfull, "overfull")
+    if overfull.isEmpty():
+        return rows.select("*", first_page)
+
+    origins = running_total(overfull, ["key"], "count", "origin").drop("count")
+    with_origins = partial(lookup, rows, materialize(origins, "origins"), "key", spread_by=_TURN)
+    distinct = materialize(with_origins().groupBy("key", "origin", *_TURN).count(), "turns")
+    placed = running_total(distinct, ["key", *_TURN], "count", "before")
+    page = _quotient(F.col("before") - F.col("origin") + F.col("copy") - 1, page_turns)
+    paged = repeat_rows(placed, "count", "before", "copy").select(*rows.columns, page.alias("page"))
+    return with_origins(how="left_anti").select("*", first_page).unionByName(paged)
+
+
+def _quotient(number: Column, divisor: int) -> Column:
+    """Integer division that rounds down, for negative numbers too."""
+    number = number.cast("long")
+    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
+
+
 def _assemble(parts: pa.RecordBatch) -> dict:
     """Scatter the five segments of every turn into one buffer, a column of segments at a time."""
     roles, texts, has_loss = parts["turns"].flatten().flatten()
@@ -123,6 +161,7 @@ def _assemble(parts: pa.RecordBatch) -> dict:
     return {
         "conv_id": parts["conv_id"],
         "part": parts["part"],
+        "page": parts["page"],
         "formatted": binary_array(buffer, byte_starts[first_turns * len(segments)]),
         "loss_spans": list_array(spans, offsets_of(masked)[first_turns]),
     }

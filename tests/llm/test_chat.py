@@ -1,6 +1,7 @@
 """Chat formatting, and reading it back. All conversations here are made up for the tests."""
 
 import random
+from itertools import batched
 
 from tablewright.llm.chat import TURN_START, format_conversations, loss_texts, parse_turns
 from tests.comparison import rows_of
@@ -55,9 +56,28 @@ def test_a_runaway_conversation_comes_in_parts_that_add_up(spark):
     rows = [(1, at, "assistant", f"turn {at}") for at in [*range(-20, 100), None]]
     parts = format_conversations(frame(spark, TURNS, rows), part_turns=16)
     unnumbered, *numbered = rows_of(parts.select("part", loss_texts("formatted", "loss_spans")))
-    assert len(numbered) == 8
+    assert [len(texts) for _, texts in numbered] == [4, *[16] * 7, 4]
     assert [text for _, texts in [*numbered, unnumbered] for text in texts] == [r[3] for r in rows]
 
 
+def test_missing_and_repeated_numbers_fill_pages_of_bounded_size(spark, as_if_large):
+    texts = {
+        (None, 3): [f"tie {at:03}" for at in range(70)],
+        (1, None): ["a", *["b"] * 40, "c"],
+        (1, 20): ["same"] * 17,
+        (2, 0): ["just fits"] * 16,
+    }
+    rows = [(*key, "assistant", text) for key in texts for text in texts[key]]
+    turns = frame(spark, TURNS, random.Random(0).sample(rows, len(rows)))
+    pages = format_conversations(turns, part_turns=16)
+    found = pages.select("conv_id", "part", "page", loss_texts("formatted", "loss_spans")).collect()
+    expected = {
+        (conv_id, None if turn is None else turn // 16, page): list(some)
+        for conv_id, turn in texts
+        for page, some in enumerate(batched(texts[conv_id, turn], 16))
+    }
+    assert len(found) == len(expected) and {row[:3]: row[3] for row in found} == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_conversations(frame(spark, TURNS, [])).collect() == []
