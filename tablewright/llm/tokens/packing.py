@@ -9,19 +9,17 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import map_groups
+from tablewright.operators.joins import lookup
 from tablewright.operators.shaping import repeat_rows
 from tablewright.runtime.scratch import materialize
 
 _BINS_PER_GROUP = 1 << 32
 _LARGEST_FIRST = [("n_tokens", "descending"), ("doc_id", "ascending"), ("chunk", "ascending")]
-_PLACEMENTS = (
-    "doc_id long, chunk int, token_start long, n_tokens long, "
-    "bin_id long, bin_capacity int, bin_offset int"
-)
+_PLACE = "chunk int, token_start long, n_tokens long, bin_id long, bin_capacity int, bin_offset int"
 
 
 def sequence_costs(
@@ -52,7 +50,7 @@ def pack_sequences(
     their names, and an empty table gives no rows.
 
     Args:
-        docs: Rows with an integer ``doc_id`` and ``n_tokens``.
+        docs: Rows with ``n_tokens`` and a ``doc_id``: a number, a string or a struct of such.
         costs: The permitted lengths with the cost of one sequence each; ``sequence_costs()`` if
             not given.
         group_size: About how many chunks are packed together. Chunks are dealt to groups by hash,
@@ -73,7 +71,52 @@ def pack_sequences(
         names = [*group.schema.names, "bin_id", "bin_capacity", "bin_offset"]
         return dict(zip(names, [*group.columns, *placed]))
 
-    return map_groups(dealt, ["group"], pack_group, _PLACEMENTS, piece_size=0)
+    schema = f"doc_id {dealt.schema['doc_id'].dataType.simpleString()}, {_PLACE}"
+    return map_groups(dealt, ["group"], pack_group, schema, piece_size=0)
+
+
+def pack_token_ids(
+    docs: DataFrame,
+    pad_id: int,
+    costs: Mapping[int, float] | None = None,
+    group_size: int = 20_000,
+) -> DataFrame:
+    """Pack ``doc_id, token_ids`` by ``pack_sequences`` into the sequences that a trainer reads.
+
+    The result has one row per sequence: its ``bin_id``, its ``token_ids``, filled up to its
+    capacity with ``pad_id``, and its ``segments`` in order. Each of those has the ``doc_id``,
+    ``token_start``, ``n_tokens`` and ``bin_offset`` of a chunk, from which attention masks follow.
+
+    A null or empty list has no tokens to place. Lists of any length are placed whole, once for each
+    row, even if IDs are null or repeat. Other columns are dropped, whatever their names, and an
+    empty table gives no rows.
+    """
+    costs = sequence_costs() if costs is None else costs
+    key = F.struct("doc_id", F.xxhash64("token_ids").alias("digest")).alias("doc_id")
+    n_tokens = F.array_size("token_ids").alias("n_tokens")
+    stored = materialize(docs.select(key, "token_ids", n_tokens), "tokens")
+    placed = materialize(pack_sequences(stored, costs, group_size), "placements")
+
+    longest = max(costs)
+    cut = F.transform(
+        _chunk_starts(F.col("n_tokens"), longest), lambda at: F.slice("token_ids", at + 1, longest)
+    )
+    chunks = stored.dropDuplicates(["doc_id"]).select("doc_id", F.posexplode(cut))
+    filled = lookup(
+        placed.dropna(subset="bin_id"),
+        chunks.toDF("doc_id", "chunk", "tokens"),
+        ["doc_id", "chunk"],
+        spread_by=["bin_id"],
+    )
+
+    segment = F.struct("doc_id.doc_id", "token_start", "n_tokens", "bin_offset").alias("segment")
+    contents = F.sort_array(F.collect_list(F.struct("bin_offset", segment, "tokens")))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("bin_capacity") - F.sum("n_tokens")).cast("int"))
+    bins = filled.groupBy("bin_id", "bin_capacity").agg(
+        F.concat(F.flatten(contents["tokens"]), padding).alias("token_ids"),
+        contents["segment"].alias("segments"),
+    )
+    return bins.drop("bin_capacity")
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> np.ndarray:
@@ -114,11 +157,15 @@ def _first_holding(capacities: Sequence[int], size: int) -> int:
     return next(capacity for capacity in capacities if capacity >= size)
 
 
+def _chunk_starts(n_tokens: Column, longest: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(n_tokens - 1, F.lit(0)), F.lit(longest))
+
+
 def _dealt_chunks(docs: DataFrame, longest: int, group_size: int) -> DataFrame:
     """The chunks, each with its ``group``. Repeated rows are numbered first, so that they part."""
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total")
     counted = materialize(docs.groupBy("doc_id", total).count(), "counts")
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(longest))
+    starts = _chunk_starts(F.col("total"), longest)
     (n_chunks,) = counted.agg(F.sum(F.size(starts) * F.col("count"))).first()
     groups = ceil((n_chunks or 1) / group_size)
     return (

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 
 from tablewright.llm import queries
-from tablewright.llm.tokens.packing import best_fit, pack_sequences, sequence_costs
+from tablewright.llm.tokens.packing import best_fit, pack_sequences, pack_token_ids, sequence_costs
 from tests.comparison import rows_of
 from tests.llm.corpora import frame
 
@@ -88,7 +88,28 @@ def test_many_groups_pack_tightly_however_the_input_is_split(spark, configure):
     assert rows_of(pack_sequences(docs.repartition(5), group_size=1000)) == rows_of(packed)
 
 
+def test_sequences_hold_every_token_once_and_then_padding(spark, as_if_large):
+    rows = [("a", [1, 2, 3]), ("a", [4, 5, 6]), (None, [7]), ("b", None), ("c", [])]
+    rows += [("long", list(range(2005))), *[("again", [8] * 13)] * 50]
+    docs = frame(spark, "doc_id string, token_ids array<int>", rows)
+    docs = docs.selectExpr("*", "'x' AS n_tokens", "'x' AS segments")
+    found = Counter()
+    for _, tokens, segments in pack_token_ids(docs, -1, {5: 6, 10: 10}, group_size=40).collect():
+        end = 0
+        for doc_id, token_start, n_tokens, bin_offset in segments:
+            assert bin_offset == end
+            end += n_tokens
+            found[doc_id, token_start, *tokens[bin_offset:end]] += 1
+        assert tokens[end:] == [-1] * ((5 if end <= 5 else 10) - end)
+    assert found == Counter(
+        (doc_id, start, *ids[start : start + 10])
+        for doc_id, ids in rows
+        for start in range(0, len(ids or []), 10)
+    )
+
+
 def test_an_empty_table_gives_no_rows_and_no_capacity_is_refused(spark):
+    assert pack_token_ids(frame(spark, "doc_id long, token_ids array<int>", []), 0).collect() == []
     assert pack_sequences(frame(spark, COUNTS, [])).collect() == []
     with pytest.raises(ValueError, match="capacity"):
         pack_sequences(frame(spark, COUNTS, []), {})
