@@ -33,7 +33,6 @@ from tablewright.runtime.scratch import materialize
 # the texts with an insult that are toxic.
 _SEED_LOG_ODDS, _TERM_LOG_ODDS, _INSULT_PRECISION = 5.0, -7.0, 0.9
 _WEAKEST_TERM = 0.25
-_MAX_CANDIDATES = 20_000
 _SHINGLE_WORDS = 5
 # A toxic text counts half for each of its words that is explained. A term has to gain this much.
 _EXPLAINED, _LEAST_GAIN = 0.5, 0.5
@@ -56,15 +55,22 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 30_000
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    max_rows: int = 30_000,
+    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Learn a model from the texts of at most ``max_rows`` documents that ``labels`` marks 0 or 1.
 
     Null labels are ignored. Copies of a text count once, and for the lexicon so do near copies.
     Without labels the result is the default model.
+
+    Every word and stem of those texts is weighed. The lexicon is then chosen from the built-in
+    insults and the ``max_terms`` likeliest others, which bounds the size of the model.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
-    insults = _learn_insults(sample)
+    insults = _learn_insults(sample, max_terms)
     signals = _with_evidence(sample, insults).withColumn("features", F.array(*_signals()))
     prior = ToxicityModel().coefficients
     coefficients = fit_logistic(*collect_features(signals, len(prior) - 1), prior, _RIDGE)
@@ -106,12 +112,12 @@ def _with_evidence(docs: DataFrame, insults: Mapping[str, float]) -> DataFrame:
     return with_computed(docs, valid_text(), weigh, schema)
 
 
-def _learn_insults(sample: DataFrame) -> dict[str, float]:
+def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     """The seed words, and the terms that best explain the toxic texts, with their strengths."""
     texts = with_computed(sample, F.col("text"), _describe, "family long, words array<string>")
     texts = texts.groupBy("family", "label").agg(F.min("words").alias("words"))
     texts = materialize(texts, "words")
-    candidates = _candidate_terms(texts)
+    candidates = _candidate_terms(texts, max_terms)
     insults = {**ToxicityModel().insults, **{row.term: row.strength for row in candidates}}
     merits = {
         row.term: row.strength * row.precision * (_STEM_DISCOUNT if "*" in row.term else 1)
@@ -137,8 +143,8 @@ def _describe(texts: pa.Array) -> pa.StructArray:
     return struct_array(family=pa.array(families), words=pa.array(words, pa.list_(pa.string())))
 
 
-def _candidate_terms(texts: DataFrame) -> list[Row]:
-    """The seed words and the likeliest other terms.
+def _candidate_terms(texts: DataFrame, max_terms: int) -> list[Row]:
+    """The seed words and the ``max_terms`` likeliest other terms.
 
     ``strength`` is the chance that the ``term`` is an insult, and ``precision`` the share of its
     uses that are in toxic texts.
@@ -171,9 +177,9 @@ def _candidate_terms(texts: DataFrame) -> list[Row]:
         .withColumn("strength", sigmoid(F.col("log_odds")))
         .where(is_seed | (F.col("strength") >= _WEAKEST_TERM))
         .orderBy(is_seed.desc(), F.desc("log_odds"), "term")
-        .limit(_MAX_CANDIDATES)
+        .take(len(grammar.SEED_INSULTS) + max_terms)
     )
-    return terms.collect()
+    return terms[: sum(row.term in grammar.SEED_INSULTS for row in terms) + max_terms]
 
 
 def _cover(toxic_texts: DataFrame, merits: Mapping[str, float]) -> set[str]:

@@ -108,6 +108,14 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_copied_text(spark):
     assert [round(score) for (score,) in picked(scored, "toxicity")] == [0, 1] * 21
 
 
+def test_a_bounded_lexicon_keeps_the_likeliest_insults(spark):
+    marks = ["oaf"] * 30 + ["git"] * 15 + [""] * 200
+    rows = [(number, f"{prose(20, number)} {mark}") for number, mark in enumerate(marks)]
+    labels = frame(spark, LABELS, [(number, int(mark != "")) for number, mark in enumerate(marks)])
+    model = fit_toxicity(documents(spark, rows), labels, max_terms=1)
+    assert model.insults.keys() == {"oaf", *ToxicityModel().insults}
+
+
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text", "int(id % 2) AS toxic")
     first = rows_of(labelled_sample(docs, docs, "toxic", 20))
