@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from enum import IntEnum
 from functools import reduce
 
@@ -19,7 +19,7 @@ from tablewright.llm.filters.transducers import Transducer
 
 Tag = IntEnum(
     "Tag",
-    "WORD PAUSE QUOTE INSULT INTENSIFIER VIOLENCE INTENT TARGET NEGATOR REPORT "
+    "WORD PAUSE QUOTE INSULT INTENSIFIER VIOLENCE INTENT TARGET NEGATOR WRITER REPORT "
     "ABUSE VOW URGING MATCH",
     start=0,
 )
@@ -52,6 +52,7 @@ _CUES = {
         ain't aren't can't didn't doesn't don't isn't never no nobody not shouldn't wasn't weren't
         won't wouldn't kein keine nicht nie niemals jamais pas jamás nunca
     """,
+    Tag.WRITER: "i we ich wir je nous yo",
     Tag.REPORT: """
         according alleged called calls claimed claims posted quoted reported said says shouted told
         tweeted wrote yelled nannte sagte schrieb disait déclaré traité dijo escribió llamó
@@ -68,6 +69,8 @@ _INTENT_REACH, _TARGET_REACH, _VICTIM_REACH, _NEGATION_REACH = 4, 5, 3, 4
 STEM_LENGTHS = range(4, 9)
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[,()—"“”„«»]""")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
+# A quotation may span clauses, but has to be closed within its line.
+_QUOTATION = re.compile(r'["“”„«»][^"“”„«»\n]*+["“”„«»]')
 
 
 def _insult(primed: bool, tag: int) -> tuple[bool, int, float]:
@@ -110,13 +113,17 @@ def _negation(reach: int, tag: int) -> tuple[int, int, float]:
     return _remaining(reach, tag, Tag.NEGATOR, _NEGATION_REACH), tag, weight
 
 
-def _reported_speech(state: tuple[bool, bool], tag: int) -> tuple[tuple[bool, bool], int, float]:
-    """A match in quotes, or after a verb of saying and before any quote, is not the writer's."""
-    quoted, attributed = state
+def _reported_speech(state: tuple[bool, ...], tag: int) -> tuple[tuple[bool, ...], int, float]:
+    """A match in quotes, or after a verb of saying and before any quote, is not the writer's.
+
+    A verb of saying right after "I" or "we" excuses nothing.
+    """
+    quoted, attributed, after_writer = state
     if tag == Tag.QUOTE:
-        return (not quoted, False), tag, 1.0
+        return (not quoted, False, False), tag, 1.0
     weight = _REPORTED if tag == Tag.MATCH and (quoted or attributed) else 1.0
-    return (quoted, attributed or tag == Tag.REPORT), tag, weight
+    attributed |= tag == Tag.REPORT and not after_writer
+    return (quoted, attributed, tag == Tag.WRITER), tag, weight
 
 
 def _remaining(reach: int, tag: int, cue: Tag, full_reach: int) -> int:
@@ -141,6 +148,20 @@ def terms_of(word: str) -> list[str]:
     return [word, *[word[:length] + "*" for length in STEM_LENGTHS if length < len(word)]]
 
 
+def _clause(text: str, begin: int, end: int, quotes: list[int]) -> Iterator[tuple[str, int]]:
+    """A clause's tokens and their places, led by the quote that is still open at its start.
+
+    ``quotes`` has the places of the marks that open and close quotations. Stray marks are skipped.
+    """
+    first, stop = bisect_left(quotes, begin), bisect_left(quotes, end)
+    if first % 2:
+        yield '"', quotes[first - 1]
+    paired = set(quotes[first:stop])
+    for token in _TOKEN.finditer(text, begin, end):
+        if CUE_TAGS.get(token[0]) != Tag.QUOTE or token.start() in paired:
+            yield token[0], token.start()
+
+
 class ClauseGrammar:
     """The composed transducer with a lexicon of insults, each with a strength from 0 to 1."""
 
@@ -150,7 +171,7 @@ class ClauseGrammar:
             (_threat, 0),
             (_target, (0, 0, 0.0)),
             (_negation, 0),
-            (_reported_speech, (False, False)),
+            (_reported_speech, (False, False, False)),
         ]
         parts = [Transducer.from_rule(rule, start, len(Tag)) for rule, start in rules]
         self._machine = reduce(Transducer.compose, parts)
@@ -170,11 +191,11 @@ class ClauseGrammar:
         if not strengths:
             return []
         ends = [-1, *[mark.start() for mark in _CLAUSE_END.finditer(text)], len(text)]
+        quotes = [at for pair in _QUOTATION.finditer(text) for at in (pair.start(), pair.end() - 1)]
         clauses = []
         for number in sorted({bisect_left(ends, start) for start in strengths}):
             begin, end = ends[number - 1] + 1, ends[number]
-            words = _TOKEN.finditer(text, begin, end)
-            tokens = [(word[0], strengths.get(word.start())) for word in words]
+            tokens = [(word, strengths.get(at)) for word, at in _clause(text, begin, end, quotes)]
             tags = [Tag.INSULT if strength else CUE_TAGS.get(word, 0) for word, strength in tokens]
             weight = sum(
                 arc_weight * (strength or 1.0)

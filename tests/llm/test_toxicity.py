@@ -73,6 +73,25 @@ def test_the_clause_decides_what_a_word_weighs(weigh):
     assert weigh("Not you. He said so; idiot") == weigh("idiot")
 
 
+# Made-up sentences, and whether the insult in each is the writer's own.
+@pytest.mark.parametrize(
+    ("text", "is_own"),
+    [
+        ('The note read "Go away. You are an idiot. Stay away."', False),
+        ("„Geh weg! You are an idiot“", False),
+        ('"Hello there!" You are an idiot.', True),
+        ('With that 5" screen you are an idiot', True),
+        ('A 5" screen\nyou are an idiot\nA 7" screen', True),
+        ("I said you are an idiot", True),
+        ("I heard that he said you are an idiot", False),
+    ],
+)
+def test_only_the_words_of_others_are_discounted(text, is_own):
+    machine = ClauseGrammar({"idiot": 1.0})
+    ((weight, _),), ((full, _),) = map(machine.matched_clauses, (text, "you are an idiot"))
+    assert weight == full if is_own else weight < full / 10
+
+
 def test_the_default_model_tells_attacks_from_mentions(spark):
     scored = score_toxicity(documents(spark, list(enumerate(TOXIC + HARMLESS))), ToxicityModel())
     assert [text for text, score in picked(scored, "text", "toxicity") if score >= 0.5] == TOXIC
