@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tablewright.functions.rounding import round_money
 from tablewright.operators.sales import amounts
 from tablewright.operators.sales.warehouse import Warehouse
 from tablewright.operators.shaping import sum_by
+from tablewright.runtime.sizing import shuffle_partitions
+
+_LINES_PER_TASK = 1_000_000
 
 
 def orphan_impact(tables: Warehouse) -> DataFrame:
@@ -45,9 +50,17 @@ def orphan_impact(tables: Warehouse) -> DataFrame:
 
 
 def repeated_lines(order_lines: DataFrame) -> DataFrame:
-    """Groups of order lines that differ only in their ID, as a file loaded twice leaves them."""
+    """Groups of order lines that differ only in their ID, as a file loaded twice leaves them.
+
+    Nearly every line is a group of its own, so grouping before the shuffle would hold a whole file
+    split in memory and save nothing. The lines are counted first, and dealt out to as many tasks
+    as they need. All four values choose the task, so a frequent customer or product is not hot.
+    """
+    values = ["CustomerID", "ProductID", "OrderDate", "QuantityOrdered"]
+    needed = math.ceil(order_lines.count() / _LINES_PER_TASK)
     return (
-        order_lines.groupBy("CustomerID", "ProductID", "OrderDate", "QuantityOrdered")
+        order_lines.repartition(max(needed, shuffle_partitions(order_lines.sparkSession)), *values)
+        .groupBy(*values)
         .agg(
             F.count("*").alias("LineCount"),
             F.min("OrderID").alias("FirstOrderID"),

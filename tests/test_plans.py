@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import joins
+from tablewright.operators.sales import order_audits
 from tablewright.queries import (
     gradebook,
     sales_load,
@@ -13,6 +15,7 @@ from tablewright.queries import (
     students,
     variants,
 )
+from tablewright.runtime.sizing import shuffle_partitions
 
 # The JVM does not compile longer methods to machine code, which makes them several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -133,3 +136,13 @@ def test_following_order_lines_samples_no_join(spark, awkward_dir, as_if_large,
     sales_load.sales_warehouse_load(spark, awkward_dir)
     plans = [plan for columns, plan in sampled if "OrderID" in columns]
     assert plans and not any("Join" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("growth", [2, 12])
+def test_repeats_are_sought_among_a_million_order_lines_per_task(spark, capsys, growth):
+    millions = growth * shuffle_partitions(spark)
+    columns = ["OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"]
+    lines = spark.range(millions * 1_000_000).withColumns(dict.fromkeys(columns, F.col("id")))
+    order_audits.repeated_lines(lines).explain()
+    _, shuffle, before_shuffle = re.split(r"(Exchange .*)", capsys.readouterr().out)
+    assert f", {millions})" in shuffle and "Aggregate" not in before_shuffle
