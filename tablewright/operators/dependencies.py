@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array_literal
-from tablewright.operators.shaping import sum_by
+from tablewright.operators.shaping import sum_by, union_all
+from tablewright.runtime.scratch import materialize
+from tablewright.runtime.sizing import cores
 
 _MEASURES = ["value_count", "conflicting_values", "violating_items"]
+_VALUE_PAIRS_PER_TASK = 2_000_000
 
 
 def dependency_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,25 +24,50 @@ def dependency_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     several dependent values, and ``violating_items`` the fewest rows to remove so that none does.
     Each unordered pair is counted once for both directions, and on the map side first, so a
     frequent value is not hot.
+
+    The rows are written to scratch once. The more there are, the fewer column pairs share a
+    grouping, down to one, and each grouping reads only its own columns.
     """
+    stored = materialize(rows.select(*dict.fromkeys(columns)), "profiled")
     pairs = list(combinations(columns, 2))
     directed = [names for one, other in pairs for names in ((one, other), (other, one))]
-    both = [F.struct(F.col(one).alias("one"), F.col(other).alias("other")) for one, other in pairs]
-    counts = (
-        rows.select(F.posexplode(F.array(*both)))
-        .groupBy("pos", "col.one", "col.other")
-        .count()
-        .select("pos", "count", F.posexplode(F.array("one", "other")).alias("way", "value"))
-    )
-    by_value = counts.groupBy((2 * F.col("pos") + F.col("way")).alias("id"), "value").agg(
-        F.lit(1), (F.count("*") > 1).cast("int"), F.sum("count") - F.max("count")
-    )
+    step = _pairs_per_grouping(stored)
+    by_value = [
+        _measures_by_value(stored, pairs[start : start + step], first_id=2 * start)
+        for start in range(0, len(pairs), step)
+    ]
     every_pair = rows.sparkSession.range(len(directed), numPartitions=1)
     every_pair = every_pair.withColumns(dict.fromkeys(_MEASURES, F.lit(0)))
     names = F.get(array_literal(directed, "array<string>"), F.col("id").cast("int"))
-    return sum_by(every_pair.union(by_value.drop("value")), ["id"], _MEASURES).select(
+    return sum_by(union_all([every_pair, *by_value]), ["id"], _MEASURES).select(
         names[0].alias("determinant"),
         names[1].alias("dependent"),
         *_MEASURES,
         (F.col("violating_items") == 0).alias("holds"),
     )
+
+
+def _pairs_per_grouping(rows: DataFrame) -> int:
+    """How many column pairs the tasks of one grouping can hold even if no two rows are alike."""
+    spark = rows.sparkSession
+    tasks = min(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, tasks * _VALUE_PAIRS_PER_TASK // max(1, rows.count()))
+
+
+def _measures_by_value(
+    rows: DataFrame, pairs: Sequence[tuple[str, str]], first_id: int
+) -> DataFrame:
+    """Each determinant value's measures. ``id`` numbers both directions of each pair in turn."""
+    both = [F.struct(F.col(one).alias("one"), F.col(other).alias("other")) for one, other in pairs]
+    counts = (
+        rows.select(F.posexplode(F.array(*both)))
+        .groupBy("pos", "col.one", "col.other")
+        .count()
+        .select("pos", "count", F.posexplode(F.array("one", "other")).alias("way", "value"))
+    )
+    by_value = counts.groupBy((first_id + 2 * F.col("pos") + F.col("way")).alias("id"), "value")
+    return by_value.agg(
+        F.lit(1).alias("value_count"),
+        (F.count("*") > 1).cast("int").alias("conflicting_values"),
+        (F.sum("count") - F.max("count")).alias("violating_items"),
+    ).drop("value")

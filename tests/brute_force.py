@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import permutations
 from statistics import fmean
 
 import numpy as np
@@ -49,3 +50,16 @@ def adjusted_averages(scores: Sequence[tuple[int, str, int]], iterations: int =
 def area_under_roc(positives: Sequence[float], negatives: Sequence[float]) -> float:
     """The share of pairs in which the positive scores higher, with ties counting half."""
     return float(np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2
+
+
+def dependency_measures(rows: Sequence[tuple], names: Sequence[str]) -> list[tuple]:
+    """For each ordered pair of columns, the first one's values, conflicts and surplus rows."""
+    measures = []
+    for (one, determinant), (other, dependent) in permutations(enumerate(names), 2):
+        seen = defaultdict(Counter)
+        for row in rows:
+            seen[row[one]][row[other]] += 1
+        conflicts = sum(len(counts) > 1 for counts in seen.values())
+        surplus = sum(counts.total() - max(counts.values()) for counts in seen.values())
+        measures.append((determinant, dependent, len(seen), conflicts, surplus, surplus == 0))
+    return measures

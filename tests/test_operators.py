@@ -1,13 +1,14 @@
 """The operators that belong to no domain, against plain Python."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import as_of, constraints
+from tablewright.operators import as_of, constraints, dependencies
 from tablewright.operators.components import connected_components
 from tablewright.operators.constraints import TableSpec
 from tablewright.operators.inference import infer_column_types
@@ -16,7 +17,7 @@ from tablewright.operators.numbering import number_children, number_rows, rank_r
 from tablewright.operators.shaping import repeat_rows, summary_rows
 from tablewright.runtime.concurrency import run_for_each, run_together
 from tests.awkward_data import frame_of
-from tests.brute_force import highest_connected
+from tests.brute_force import dependency_measures, highest_connected
 from tests.comparison import rows_of
 
 FAMILY = [
@@ -208,6 +209,27 @@ def test_column_types_widen_and_default_to_int(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("row_count", "columns_read"), [(0, [4]), (10, [4]), (15, [3, 4]), (100, [2] * 6)]
+)
+def test_fewer_column_pairs_share_a_grouping_as_rows_grow(
+    spark, configure, monkeypatch, capsys, row_count, columns_read
+):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(dependencies, "_VALUE_PAIRS_PER_TASK", 60)
+    names, pick = ["a", "b", "c", "d"], random.Random(1).choice
+    rows = [
+        (str(at % 6), str(at % 3), pick(["", " ", None]), pick(["18", "18.0", "x", "X"]))
+        for at in range(row_count)
+    ]
+    table = frame_of(spark, "a string, b string, c string, d string", rows)
+    profile = dependencies.dependency_profile(table, names)
+    profile.explain("formatted")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert sorted(scan.count(":string") for scan in scans) == columns_read
+    assert rows_of(profile) == dependency_measures(rows, names)
+
+
 def test_concurrent_actions_inherit_local_properties_and_raise_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "caller")
